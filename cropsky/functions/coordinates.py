@@ -20,6 +20,12 @@ def legacy_longitude(lon: Column) -> Column:
 LONGITUDE_RULES = {"wrap": wrap_longitude, "abs_shift": legacy_longitude}
 
 
+def lattice_offset(degrees: Column) -> Column:
+    """How far a coordinate lies past the lattice line below it, in quarter degrees."""
+    steps = degrees * POINTS_PER_DEGREE
+    return F.abs(steps - F.floor(steps))
+
+
 def on_lattice(degrees: Column) -> Column:
     """Whether a coordinate is a multiple of a quarter degree."""
     return degrees * POINTS_PER_DEGREE % 1 == 0
@@ -40,3 +46,18 @@ def nearest_lattice_line(degrees: Column) -> Column:
 def area_weight(lat: Column) -> Column:
     """A cell's area relative to that of a cell on the equator."""
     return F.cos(F.radians(lat))
+
+
+def neighbourhood() -> Column:
+    """A number shared by at most 16 cells of a one-degree box, on a grid of any resolution.
+
+    Cells gathered by it mostly lie in one region, so their rows combine before a shuffle by
+    region, while even the largest region is spread over many tasks.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+    return F.xxhash64(F.floor(lat), F.floor(lon), lattice_offset(lat), lattice_offset(lon))
+
+
+def cell_series(*more: Column | str) -> list[Column | str]:
+    """Window keys for each cell, under which rows gathered by ``neighbourhood`` stay in place."""
+    return [neighbourhood(), "lat", "lon", *more]

@@ -10,50 +10,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cropsky.functions.facts import nan_to_null
 
-def by_date(series: Sequence[str]) -> WindowSpec:
+Keys = Sequence[Column | str]
+
+
+def by_date(series: Keys) -> WindowSpec:
     """The rows of each series in date order."""
     return Window.partitionBy(*series).orderBy(F.unix_date("date"))
 
 
-def last_days(series: Sequence[str], days: int) -> WindowSpec:
+def last_days(series: Keys, days: int) -> WindowSpec:
     """The ``days`` calendar days that end on each row's date."""
     return by_date(series).rangeBetween(1 - days, 0)
 
 
-def last_rows(series: Sequence[str], rows: int) -> WindowSpec:
+def last_rows(series: Keys, rows: int) -> WindowSpec:
     """Each row and the ``rows - 1`` before it, however far back they lie."""
     return by_date(series).rowsBetween(1 - rows, 0)
 
 
 def sum_of_last_days(
-    value: Column, series: Sequence[str], days: int, min_values: int | None = None
+    value: Column, series: Keys, days: int, min_values: int | None = None
 ) -> Column:
     """Sum over the trailing calendar days; null with under ``min_values`` values (default: all)."""
-    return _sum_if_filled(value, last_days(series, days), days, min_values)
+    if min_values not in (None, days):
+        return _sum_if_filled(value, last_days(series, days), days, min_values)
+    # A complete window is just the last rows, and one look back is cheaper than counting them.
+    is_unbroken = F.datediff("date", F.lag("date", days - 1).over(by_date(series))) == days - 1
+    total = F.sum(F.coalesce(value, F.lit(float("nan")))).over(last_rows(series, days))
+    return F.when(is_unbroken, nan_to_null(total))
 
 
 def sum_of_last_rows(
-    value: Column, series: Sequence[str], rows: int, min_values: int | None = None
+    value: Column, series: Keys, rows: int, min_values: int | None = None
 ) -> Column:
     """Sum over the trailing rows; null with under ``min_values`` values (default: all)."""
-    return _sum_if_filled(value, last_rows(series, rows), rows, min_values)
+    needed = rows if min_values is None else min_values
+    return _sum_if_filled(value, last_rows(series, rows), rows, needed)
 
 
-def _sum_if_filled(value: Column, frame: WindowSpec, width: int, min_values: int | None) -> Column:
-    needed = width if min_values is None else min_values
+def _sum_if_filled(value: Column, frame: WindowSpec, width: int, needed: int) -> Column:
     if not 1 <= needed <= width:
         raise ValueError(f"a window of {width} cannot require {needed} values")
     return F.when(F.count(value).over(frame) >= needed, F.sum(value).over(frame))
 
 
-def day_before(value: Column | str, series: Sequence[str]) -> Column:
+def day_before(value: Column | str, series: Keys) -> Column:
     """The series' value on the previous calendar day; null if that day has no row."""
     order = by_date(series)
     is_next_day = F.datediff("date", F.lag("date").over(order)) == 1
     return F.when(is_next_day, F.lag(value).over(order))
 
 
-def run_id(series: Sequence[str]) -> Column:
+def run_id(series: Keys) -> Column:
     """A number that the rows of a series share exactly when their dates form an unbroken run."""
     return F.unix_date("date") - F.row_number().over(by_date(series))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropsky.functions.coordinates import cell_series
 from cropsky.functions.windows import sum_of_last_days
 from cropsky.operators.grids import filled_cell_days, observed_cell_days
 from cropsky.schemas import CELL
@@ -59,9 +60,9 @@ def rainfall_return_levels(
 
     A Gumbel distribution is fitted by moments to the maxima of the years with ``min_sums`` sums.
     """
-    total = sum_of_last_days(F.col("value"), CELL, days)
+    total = sum_of_last_days(F.col("value"), cell_series(), days)
     maxima = (
-        filled_cell_days(readings.where(F.col("variable") == "precip"))
+        filled_cell_days(readings.where(F.col("variable") == "precip"), gather=True)
         .withColumn("total", total)
         .groupBy(*CELL, F.year("date"))
         .agg(F.max("total").alias("maximum"), F.count("total").alias("sums"))
@@ -69,7 +70,8 @@ def rainfall_return_levels(
     )
     mean, deviation = F.avg("maximum"), F.stddev_samp("maximum")
     levels = [
-        (mean + _frequency_factor(period) * deviation).alias(f"level_{period}y") for period in periods
+        (mean + _frequency_factor(period) * deviation).alias(f"level_{period}y")
+        for period in periods
     ]
     return (
         maxima.groupBy(*CELL)

@@ -5,7 +5,6 @@ say more than the last day alone. One model serves all series, those without a p
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.windows import by_date, day_before
+from cropsky.functions.coordinates import cell_series
+from cropsky.functions.windows import Keys, by_date, day_before
 from cropsky.models.training import feature_vector, fit_and_predict, report_errors
 from cropsky.operators.grids import observed_cell_days
 from cropsky.operators.indicators import FRI0
@@ -24,14 +24,14 @@ RECENT_DAYS = (2, 7, 30)
 RIDGE_PENALTY = 1e-4
 
 
-def with_recent_past(daily: DataFrame, series: Sequence[str]) -> DataFrame:
+def with_recent_past(daily: DataFrame, series: Keys) -> DataFrame:
     """The rows that follow a ``previous`` day, with the means of the days before them."""
     means = [
         F.avg("value").over(by_date(series).rangeBetween(-days, -1)).alias(f"mean_{days}")
         for days in RECENT_DAYS
     ]
     previous = day_before("value", series).alias("previous")
-    return daily.select(*series, "date", "value", previous, *means).dropna(subset="previous")
+    return daily.select("*", previous, *means).dropna(subset="previous")
 
 
 def _recent_steps() -> list[Column]:
@@ -69,12 +69,12 @@ def forecast_frost(readings: DataFrame, year: int, folder: str) -> DataFrame:
 
     A logistic model learns from earlier years' minima and the season, and is kept in ``folder``.
     """
-    minima = observed_cell_days(readings.where(F.col("variable") == FRI0.variable))
+    minima = observed_cell_days(readings.where(F.col("variable") == FRI0.variable), gather=True)
     frost = FRI0.condition(F.col("value"))
     after_frost = FRI0.condition(F.col("previous")).cast("double")
     turns = F.dayofyear("date") / 365.25 + F.when(F.col("lat") < 0, 0.5).otherwise(0.0)
     features = ["previous", *_recent_steps(), F.cos(math.tau * turns), F.sin(math.tau * turns)]
-    rows = materialize(with_recent_past(minima, CELL)).withColumns(
+    rows = materialize(with_recent_past(minima, cell_series())).withColumns(
         {"features": feature_vector(features), "label": frost.cast("double")}
     )
     cases = fit_and_predict(

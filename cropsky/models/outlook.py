@@ -1,4 +1,10 @@
-"""A mid-season outlook on the stress that a crop will have met by harvest."""
+"""A mid-season outlook on the stress that a crop will have met by harvest.
+
+Exposure is the sum of daily shares. The outlook adds to the exposure so far what the second half
+brought in the series' earlier seasons. One series has too few of those to show their spread, so
+the spread is pooled over all series of the type. It is taken on the square root of the mean share,
+on which mild and harsh regions vary alike.
+"""
 
 from statistics import NormalDist
 
@@ -13,41 +19,33 @@ from cropsky.workspace import materialize
 # An earlier season is a precedent only if it has facts for this much of its second half.
 MIN_COVERAGE = 0.7
 
-_PEERS = ["crop", "type"]
-
 
 def stress_outlook(
     facts: DataFrame, seasons: DataFrame, year: int, confidence: float = 0.8
 ) -> DataFrame:
-    """Per series with facts in the first half of the season: its exposure by harvest.
-
-    Exposure is the sum of daily shares. To the ``exposure_to_date`` comes what the second half
-    brought in the series' earlier seasons. One series has too few of those to show their spread,
-    so that is pooled over its crop, on a square-root scale where mild and harsh regions vary
-    alike. A series without precedents gets its crop's mean and the wider spread between regions.
-    With no spread to go by, ``low`` and ``high`` span all that is possible. ``realised`` is the
-    season's total so far, for back-tests; no other column depends on a date after ``as_of``.
+    """Per series with facts in the first half of the season: ``low``, ``expected`` and ``high``.
+
+    A series without precedents gets the mean of its type and the wider spread between series.
+    With no spread to go by, the range spans all that is possible. ``realised`` is the season's
+    total so far, for back-tests; no other column depends on the season's dates after ``as_of``.
     """
-    series = materialize(_precedents(facts, seasons, year))
-    known = F.col("earlier_seasons")
-    peers = series.groupBy(*_PEERS).agg(
-        F.avg("root").alias("peer_root"),
-        F.try_divide(F.sum((known - 1) * F.col("root_variance")), F.sum(F.when(known > 1, known - 1))).alias("within"),
+    series = materialize(_precedents(_season_halves(facts, seasons), year))
+    freedom = F.when(F.col("earlier_seasons") > 1, F.col("earlier_seasons") - 1)
+    pooled = series.groupBy("type").agg(
+        F.avg("root").alias("usual_root"),
+        F.sum(freedom).alias("freedom"),
+        (F.sum(freedom * F.col("root_variance")) / F.sum(freedom)).alias("within"),
         F.var_samp("root").alias("between"),
     )
-    root = F.coalesce("root", "peer_root")
-    variance = F.when(known > 0, F.col("within") * (1 + 1 / known)).otherwise(
-        F.col("within") + F.col("between")
-    )
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.sqrt(variance)
+    root, margin = F.coalesce("root", "usual_root"), _margin(confidence)
 
-    def by_harvest(root_of_share: Column, unknown: Column) -> Column:
-        possible = F.least(F.greatest(F.coalesce(root_of_share, unknown), F.lit(0.0)), F.lit(1.0))
+    def by_harvest(root_of_share: Column, if_unknown: Column) -> Column:
+        possible = F.least(F.greatest(F.coalesce(root_of_share, if_unknown), F.lit(0)), F.lit(1))
         return F.col("exposure_to_date") + possible * possible * F.col("days_left")
 
     return (
         series.dropna(subset="exposure_to_date")
-        .join(peers, _PEERS)
+        .join(materialize(pooled), "type")
         .select(
             *SERIES,
             F.lit(year).alias("harvest_year"),
@@ -55,38 +53,55 @@ def stress_outlook(
             "days_left",
             "earlier_seasons",
             "exposure_to_date",
-            by_harvest(root - margin, F.lit(0.0)).alias("low"),
+            by_harvest(root - margin, F.lit(0)).alias("low"),
             by_harvest(root, F.col("root_to_date")).alias("expected"),
-            by_harvest(root + margin, F.lit(1.0)).alias("high"),
+            by_harvest(root + margin, F.lit(1)).alias("high"),
             "realised",
         )
     )
 
 
-def _precedents(facts: DataFrame, seasons: DataFrame, year: int) -> DataFrame:
-    """Per series: its season so far, and the root of the mean share of earlier second halves."""
-    harvest, value = F.col("harvest_year"), F.col("value")
-    start = season_start(harvest, F.col("start_month"), F.col("end_month"))
-    end = season_end(harvest, F.col("end_month"))
+def _margin(confidence: float) -> Column:
+    """Half the width of a series' range, on the square-root scale."""
+    known = F.col("earlier_seasons")
+    # Chance alone gives the root of a count of days a variance of 1/4, however alike the few
+    # seasons on record happen to be.
+    within = F.greatest("within", 0.25 / F.col("days_left"))
+    doubt_of_root = F.when(known > 0, within / known).otherwise(F.col("between"))
+    # Student's quantile to first order, which widens the range when the spread rests on little.
+    normal = NormalDist().inv_cdf((1 + confidence) / 2)
+    student = normal + (normal**3 + normal) / (4 * F.col("freedom"))
+    return student * F.sqrt(within + doubt_of_root)
+
+
+def _season_halves(facts: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per series and harvest: the middle of its season, and what came before and after it."""
+    start = season_start(F.col("harvest_year"), F.col("start_month"), F.col("end_month"))
+    end = season_end(F.col("harvest_year"), F.col("end_month"))
     days_left = F.floor((F.datediff(end, start) + 1) / 2).cast("int")
-    early, late = (F.when(side, value) for side in (F.col("date") <= F.col("as_of"), F.col("date") > F.col("as_of")))
+    is_early = F.col("date") <= F.col("as_of")
+    early, late = F.when(is_early, F.col("value")), F.when(~is_early, F.col("value"))
 
     def root_of_mean(shares: Column) -> Column:
-        return F.sqrt(F.greatest(F.avg(shares), F.lit(0.0)))
+        return F.sqrt(F.greatest(F.avg(shares), F.lit(0)))
 
-    halves = (
+    return (
         within_seasons(facts, seasons)
-        .where(harvest <= year)
         .withColumns({"days_left": days_left, "as_of": F.date_sub(end, days_left)})
         .groupBy(*SERIES, "harvest_year", "as_of", "days_left")
         .agg(
             F.sum(early).alias("exposure_to_date"),
             root_of_mean(early).alias("root_to_date"),
-            F.sum(value).alias("realised"),
+            F.sum("value").alias("realised"),
             F.count(late).alias("late_days"),
             root_of_mean(late).alias("late_root"),
         )
     )
+
+
+def _precedents(halves: DataFrame, year: int) -> DataFrame:
+    """Per series: its season of ``year`` beside a summary of the second halves before it."""
+    harvest = F.col("harvest_year")
     is_precedent = (harvest < year) & (F.col("late_days") >= MIN_COVERAGE * F.col("days_left"))
     precedent = F.when(is_precedent, F.col("late_root"))
     present = ("as_of", "days_left", "exposure_to_date", "root_to_date", "realised")

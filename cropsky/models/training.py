@@ -42,7 +42,8 @@ def fit_and_predict(
     model = estimator.fit(training)
     path = f"{folder}/models/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     model.save(path)
-    return type(model).load(path).transform(cases).select(*cases.columns, estimate.alias("estimate"))
+    saved = type(model).load(path)
+    return saved.transform(cases).select(*cases.columns, estimate.alias("estimate"))
 
 
 def report_errors(

@@ -1,7 +1,12 @@
-"""Plot yields explained by the weather of their season."""
+"""Plot yields explained by the weather of their season.
+
+A yield is its crop's mean plus a linear response to how the plot's weather departs from that
+crop's usual weather. Weather is taken per day of data, so a season that the grids cover only in
+part is comparable with a whole one. Rain enters by its logarithm, since more of it helps less.
+"""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropsky.models.training import feature_vector, fit_and_predict, report_errors
@@ -10,43 +15,28 @@ from cropsky.workspace import materialize
 
 RIDGE_PENALTY = 0.01
 
+_WEATHER = ["heat", "frost", "rain"]
+_MEASURES = ["yield_t_ha", *_WEATHER]
+
 
 def predict_yields(plots: DataFrame, year: int, folder: str) -> DataFrame:
     """Predict the yields of ``year`` from the harvests before it.
 
-    A yield is its crop's mean plus a linear response to how the plot's weather departs from that
-    crop's usual weather. Weather is taken per day of data, so a season that the grids cover only
-    in part is comparable with a whole one. Rain enters by its logarithm: more of it helps less.
-
     Args:
         plots: Harvest reports with their season weather.
         folder: Receives the model, the crop means and the held-out errors.
     """
-    weather = {
-        "heat": F.col("heat_days") / F.col("tmax_days"),
-        "frost": F.col("frost_days") / F.col("tmin_days"),
-        "rain": F.log1p(F.col("precip_total") / F.col("precip_days")),
-    }
-    usable = plots.dropna(subset=["heat_days", "frost_days", "precip_total"]).withColumns(weather)
-    usable = materialize(usable.select("report_id", "crop", "harvest_year", "yield_t_ha", *weather))
+    usable = materialize(_weather_per_day(plots))
     is_training = (F.col("harvest_year") < year) & F.isnotnull("yield_t_ha")
-
-    measures = ["yield_t_ha", *weather]
-    means = usable.where(is_training).rollup("crop")
-    means = publish(means.agg(*(F.avg(name).alias(f"usual_{name}") for name in measures)), f"{folder}/crop_means")
-    # The row without a crop holds the means over all crops, which serve for an unseen one.
-    overall = means.where(F.isnull("crop")).first()
-    fallback = {name: overall[name] if overall else 0.0 for name in means.columns[1:]}
-    departure = {name: F.col(name) - F.col(f"usual_{name}") for name in measures}
-    rows = (
-        usable.join(means, "crop", "left")
-        .fillna(fallback)
-        .withColumn("features", feature_vector([departure[name] for name in weather]))
+    rows = _with_crop_means(usable, is_training, folder).withColumns(
+        {
+            "features": feature_vector([_departure(name) for name in _WEATHER]),
+            "label": _departure("yield_t_ha"),
+        }
     )
-
     cases = fit_and_predict(
         LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
-        rows.where(is_training).withColumn("label", departure["yield_t_ha"]),
+        rows.where(is_training),
         rows.where(F.col("harvest_year") == year),
         folder,
         estimate=F.col("prediction"),
@@ -56,3 +46,29 @@ def predict_yields(plots: DataFrame, year: int, folder: str) -> DataFrame:
     predicted = F.greatest(usual + F.col("estimate"), F.lit(0.0))
     report_errors(cases, F.col("yield_t_ha"), predicted, usual, folder)
     return cases.select("report_id", "crop", "yield_t_ha", predicted.alias("predicted"))
+
+
+def _weather_per_day(plots: DataFrame) -> DataFrame:
+    return plots.select(
+        "report_id",
+        "crop",
+        "harvest_year",
+        "yield_t_ha",
+        F.try_divide("heat_days", "tmax_days").alias("heat"),
+        F.try_divide("frost_days", "tmin_days").alias("frost"),
+        F.log1p(F.try_divide("precip_total", "precip_days")).alias("rain"),
+    ).dropna(subset=_WEATHER)
+
+
+def _with_crop_means(usable: DataFrame, is_training: Column, folder: str) -> DataFrame:
+    """Add the training means of each row's crop, or those over all crops for an unseen one."""
+    usual = {f"usual_{name}": F.avg(name) for name in _MEASURES}
+    by_crop = usable.where(is_training).rollup("crop").agg(*(usual[n].alias(n) for n in usual))
+    means = publish(by_crop, f"{folder}/crop_means")
+    overall = means.where(F.isnull("crop")).first()
+    fallback = {name: overall[name] if overall else 0.0 for name in usual}
+    return usable.join(means, "crop", "left").fillna(fallback)
+
+
+def _departure(measure: str) -> Column:
+    return F.col(measure) - F.col(f"usual_{measure}")

@@ -11,10 +11,11 @@ from cropsky.functions.facts import any_null, any_overlong
 from cropsky.functions.rings import is_usable_ring
 from cropsky.operators.joins import fits_broadcast, row_bytes, sized_for_join
 from cropsky.schemas import ENTRY, REGION
-from cropsky.workspace import materialize
+from cropsky.workspace import materialize_measured
 
 logger = logging.getLogger(__name__)
 
+PROBLEMS = ("bad_label", "unknown_crop", "no_polygon", "bad_ring")
 FAN_OUT_SALTS = 64
 
 
@@ -75,15 +76,15 @@ class Catalog:
     """
 
     def __init__(self, entries: DataFrame, seasons: DataFrame, rings: DataFrame):
-        checked = materialize(check_entries(entries, seasons, rings))
-        self._size_bytes = 0
-        by_status = checked.groupBy("status").agg(F.count("*"), F.sum(row_bytes(ENTRY)))
-        for status, count, size in sorted(by_status.collect()):
-            if status == "ok":
-                self._size_bytes = size
-            else:
-                logger.warning("skipping %d catalog entries: %s", count, status)
         is_ok = F.col("status") == "ok"
+        checked, counts = materialize_measured(
+            check_entries(entries, seasons, rings),
+            size=F.sum(F.when(is_ok, row_bytes(ENTRY))),
+            **{problem: F.count_if(F.col("status") == problem) for problem in PROBLEMS},
+        )
+        self._size_bytes = counts.pop("size") or 0
+        if any(counts.values()):
+            logger.warning("skipping catalog entries that cannot be computed: %s", counts)
         self.entries = checked.where(is_ok).select(*ENTRY)
         self.skipped = checked.where(~is_ok).select(*ENTRY, "status")
         self.rings = rings.join(sized_for_join(self.entries, self._size_bytes), REGION, "left_semi")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import area_weight
+from cropsky.functions.coordinates import area_weight, cell_series, neighbourhood
 from cropsky.functions.dates import common_year_day, day_bit, month_start
 from cropsky.functions.windows import by_date, day_before
 from cropsky.operators.grids import clamp_precip, drop_missing, observed_cell_days, side_by_side
@@ -39,8 +39,8 @@ def monthly_boxes(readings: DataFrame) -> DataFrame:
 
 def annual_extremes(readings: DataFrame) -> DataFrame:
     """Per cell and year: the hottest day, coldest night, wettest day and longest dry run."""
-    cell_year = [*CELL, "year"]
-    days = side_by_side(clamp_precip(drop_missing(readings)), VARIABLES)
+    cell_year = cell_series("year")
+    days = side_by_side(clamp_precip(drop_missing(readings)), VARIABLES, gather=True)
     is_dry = F.col("precip") < DRY_DAY_BELOW_MM
     opens_run = is_dry & ~F.coalesce(day_before(is_dry, cell_year), F.lit(False))
     run_start = F.max(F.when(F.col("opens_run"), F.col("date"))).over(by_date(cell_year))
@@ -53,7 +53,7 @@ def annual_extremes(readings: DataFrame) -> DataFrame:
         days.withColumn("year", F.year("date"))
         .withColumn("opens_run", opens_run)
         .withColumn("dry_run", dry_run)
-        .groupBy(*cell_year)
+        .groupBy(*CELL, "year")
         .agg(
             F.max("tmax").alias("max_tmax"),
             earliest_lowest(-F.col("tmax")).alias("hottest_date"),
@@ -100,12 +100,12 @@ def daily_normals(readings: DataFrame, days_each_side: int = 7) -> DataFrame:
     Each day's total is spread over its window where the cell's rows already lie, so the spread
     rows are never shuffled.
     """
-    series = ["variable", *CELL]
+    series = ["nearby", "variable", *CELL]
     totals = (
-        observed_cell_days(readings)
+        observed_cell_days(readings, gather=True)
+        .withColumn("nearby", neighbourhood())
         .select(*series, common_year_day(F.col("date")).alias("day"), "value")
         .dropna(subset="day")
-        .repartition(*series)
         .groupBy(*series, "day")
         .agg(F.count("*").alias("samples"), F.sum("value").alias("total"))
     )
@@ -118,4 +118,5 @@ def daily_normals(readings: DataFrame, days_each_side: int = 7) -> DataFrame:
             F.sum("samples").cast("int").alias("samples"),
             (F.sum("total") / F.sum("samples")).alias("normal"),
         )
+        .drop("nearby")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import area_weight
+from cropsky.functions.coordinates import area_weight, cell_series
 from cropsky.functions.dates import month_start
 from cropsky.functions.windows import by_date
 from cropsky.operators.catalog import Catalog, within_seasons
@@ -25,7 +25,7 @@ COMFORT_TEMPERATURE = 18.0
 
 def _temperature_pairs(readings: DataFrame, mask: Mask) -> DataFrame:
     """Each area's cell-days that have both a maximum and a minimum."""
-    pairs = side_by_side(drop_missing(mask.clip(readings)), TEMPERATURES)
+    pairs = side_by_side(drop_missing(mask.clip(readings)), TEMPERATURES, gather=True)
     return mask.attach(pairs.dropna(subset=TEMPERATURES))
 
 
@@ -70,8 +70,8 @@ def building_degree_days(readings: DataFrame, mask: Mask) -> DataFrame:
 
 def hot_dry_shares(readings: DataFrame, mask: Mask) -> DataFrame:
     """The shares of each area that are hot, in a dry spell, and both at once, per date."""
-    days = side_by_side(clamp_precip(fill_missing(mask.clip(readings))), ["tmax", "precip"])
-    flagged = days.select(
+    cleaned = clamp_precip(fill_missing(mask.clip(readings)))
+    flagged = side_by_side(cleaned, ["tmax", "precip"], gather=True).select(
         *CELL,
         "date",
         HI35.is_met(F.col("tmax")).alias("hot"),
@@ -98,11 +98,11 @@ def unusual_heat_shares(
     """
     maxima = readings.where((F.col("variable") == "tmax") & (F.year("date") <= year))
     is_baseline = F.year("date") < year
-    ranked = Window.partitionBy(*CELL, "month").orderBy(F.desc("is_baseline"), "value")
+    ranked = Window.partitionBy(cell_series("month")).orderBy(F.desc("is_baseline"), "value")
     month = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reaches_percent = F.col("is_baseline") & (F.col("rank") * 100 >= F.col("baseline") * percent)
     compared = (
-        observed_cell_days(mask.clip(maxima))
+        observed_cell_days(mask.clip(maxima), gather=True)
         .withColumns({"month": F.month("date"), "is_baseline": is_baseline})
         .withColumns(
             {"rank": F.row_number().over(ranked), "baseline": F.count_if("is_baseline").over(month)}

@@ -39,7 +39,8 @@ def export_rows(facts: DataFrame) -> DataFrame:
 def split_overlong(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that fit the fact table's text columns, and the others with a ``reason``."""
     overlong = any_overlong(FACT_LABELS)
-    return facts.where(~overlong), facts.where(overlong).withColumn("reason", F.lit("overlong_text"))
+    rejected = facts.where(overlong).withColumn("reason", F.lit("overlong_text"))
+    return facts.where(~overlong), rejected
 
 
 def number_facts(facts: DataFrame, last_id: int) -> DataFrame:

@@ -7,13 +7,14 @@ a missing value is null and never NaN.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import LONGITUDE_RULES
+from cropsky.functions.coordinates import LONGITUDE_RULES, cell_series, neighbourhood
 from cropsky.functions.dates import in_years
 from cropsky.functions.facts import nan_to_null
 from cropsky.functions.windows import sum_of_last_days
+from cropsky.operators.daily import one_row_per_day
 from cropsky.schemas import CELL, CELL_DAY, VARIABLES
 
 # The numbers of days over which precipitation is summed.
@@ -21,8 +22,8 @@ SUM_WIDTHS = (5, 10, 40)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same columns."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """All rows of one or more frames, by column name. A column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def require_variable(variable: str) -> None:
@@ -85,31 +86,40 @@ def clamp_precip(readings: DataFrame) -> DataFrame:
     return readings.withColumn("value", F.when(is_negative_rain, 0.0).otherwise(F.col("value")))
 
 
-def drop_repeats(readings: DataFrame) -> DataFrame:
-    """One row per cell-day. Copies collapse before the shuffle, however many there are."""
-    return readings.groupBy(*CELL_DAY).agg(F.max("value").alias("value"))
+def drop_repeats(readings: DataFrame, gather: bool = False) -> DataFrame:
+    """One row per cell-day.
+
+    ``gather`` brings each neighbourhood's days together, for windows over ``cell_series`` and for
+    daily sums by region.
+    """
+    # A missing value travels as NaN, because null stands for a day without a row.
+    present = {"value": "min(coalesce(value, double('nan')))"}
+    days = one_row_per_day(readings, ["variable", *CELL], present, _gather_keys(gather))
+    return days.select(*CELL_DAY, nan_to_null(F.col("value")).alias("value"))
 
 
-def filled_cell_days(readings: DataFrame) -> DataFrame:
+def filled_cell_days(readings: DataFrame, gather: bool = False) -> DataFrame:
     """Cell-days in which missing values and negative precipitation are 0."""
-    return drop_repeats(clamp_precip(fill_missing(readings)))
+    return drop_repeats(clamp_precip(fill_missing(readings)), gather)
 
 
-def observed_cell_days(readings: DataFrame) -> DataFrame:
+def observed_cell_days(readings: DataFrame, gather: bool = False) -> DataFrame:
     """Cell-days that have a value, with negative precipitation as 0."""
-    return drop_repeats(clamp_precip(drop_missing(readings)))
+    return drop_repeats(clamp_precip(drop_missing(readings)), gather)
 
 
-def side_by_side(readings: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """One row per cell and date with a column per variable, null where it has no value.
+def side_by_side(readings: DataFrame, variables: Sequence[str], gather: bool = False) -> DataFrame:
+    """One row per cell and date with any value, and a column per variable.
 
     A single aggregation both removes repeats and pairs the grids, so no join is needed.
     """
-    values = [
-        F.max(F.when(F.col("variable") == variable, F.col("value"))).alias(variable)
-        for variable in variables
-    ]
-    return readings.groupBy(*CELL, "date").agg(*values)
+    spread = {name: F.when(F.col("variable") == name, F.col("value")) for name in variables}
+    values = {name: f"min({name})" for name in variables}
+    return one_row_per_day(readings.withColumns(spread), CELL, values, _gather_keys(gather))
+
+
+def _gather_keys(gather: bool) -> list[Column]:
+    return [neighbourhood()] if gather else []
 
 
 def with_precip_sums(
@@ -119,10 +129,11 @@ def with_precip_sums(
 
     ``years`` are cut out after summing, so that the sums of their first days cross New Year.
     """
-    rain, value = readings.where(F.col("variable") == "precip"), F.col("value")
-    sums = (sum_of_last_days(value, CELL, days).alias(f"sum_{days}") for days in widths)
+    in_reach = in_years(F.col("date"), years, max(widths) - 1)
+    value, series = F.col("value"), cell_series()
+    sums = (sum_of_last_days(value, series, days).alias(f"sum_{days}") for days in widths)
     return (
-        filled_cell_days(rain.where(in_years(F.col("date"), years, max(widths) - 1)))
+        filled_cell_days(readings.where((F.col("variable") == "precip") & in_reach), gather=True)
         .select(*CELL, "date", value.alias("precip"), *sums)
         .where(in_years(F.col("date"), years))
     )

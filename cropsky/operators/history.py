@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from cropsky.functions.dates import timestamp_literal
 from cropsky.functions.facts import any_null, is_forecast, lead_days
+from cropsky.operators.daily import one_row_per_day
 from cropsky.operators.joins import find_hot_keys, salted_lookup
-from cropsky.schemas import EXPORT_KEY, FACT_COLUMNS, FACT_KEY, HISTORY_COLUMNS
+from cropsky.schemas import EXPORT_KEY, FACT_COLUMNS, FACT_KEY, HISTORY_COLUMNS, SERIES
 
 # A hot key's rows are cut into blocks of 2 ** ID_BLOCK_BITS consecutive ids.
 ID_BLOCK_BITS = 18
@@ -54,12 +55,20 @@ def replaced_rows(history: DataFrame) -> DataFrame:
     return paired.where(F.col("id") < F.col("superseded_by"))
 
 
-def observed_facts(history: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-    """The latest complete row of each fact that is not a forecast, as its key and ``value``."""
+def observed_facts(
+    history: DataFrame, types: Sequence[str] | None = None, gather_by: Sequence[str] = ()
+) -> DataFrame:
+    """The latest complete row of each fact that is not a forecast, as its key and ``value``.
+
+    Args:
+        types: The indicators to keep, or ``None`` for all.
+        gather_by: Label columns to leave the result partitioned by, for the steps that follow.
+    """
     rows = history.where(~any_null(FACT_COLUMNS) & ~is_forecast())
     if types is not None:
         rows = rows.where(F.col("type").isin(list(types)))
-    return latest_rows(rows).select(*FACT_KEY, "value")
+    latest = one_row_per_day(rows, SERIES, {"value": "max_by(value, id)"}, gather_by)
+    return latest.select(*FACT_KEY, "value")
 
 
 def issued_forecasts(history: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropsky.functions.coordinates import cell_series
 from cropsky.functions.dates import in_years
 from cropsky.functions.windows import by_date, sum_of_last_days
 from cropsky.operators.grids import (
@@ -18,7 +20,7 @@ from cropsky.operators.grids import (
     union_all,
 )
 from cropsky.operators.masks import Mask
-from cropsky.schemas import CELL, VARIABLES
+from cropsky.schemas import VARIABLES
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,16 @@ class Share:
 
     def __post_init__(self) -> None:
         require_variable(self.variable)
+        if self.days < 1:
+            raise ValueError(f"{self.code} must span at least one day")
+        if self.code in MEANS.values():
+            raise ValueError(f"{self.code} is the code of a mean")
 
-    def is_met(self, value: Column) -> Column:
-        """Whether a cell-day qualifies; never null."""
-        measure = value if self.days == 1 else sum_of_last_days(value, CELL, self.days)
-        return F.coalesce(self.condition(measure), F.lit(False))
+    def is_met(self, value: Column, *more_keys: str) -> Column:
+        """Whether a cell-day qualifies; never null. ``more_keys`` tell a cell's series apart."""
+        if self.days > 1:
+            value = sum_of_last_days(value, cell_series(*more_keys), self.days)
+        return F.coalesce(self.condition(value), F.lit(False))
 
 
 # The nine published indicators. Thresholds are in degrees Celsius and millimetres.
@@ -66,10 +73,9 @@ INDICATOR_CODES = list(INDICATOR_VARIABLES)
 STRESS_CODES = {"heat": HI35.code, "frost": FRI0.code, "dry": PL40.code, "flood": PG100.code}
 
 
-def shares_of(variable: str, shares: Sequence[Share] = SHARES) -> list[Share]:
-    """The shares that read a variable."""
-    require_variable(variable)
-    return [share for share in shares if share.variable == variable]
+def shares_of(variables: Sequence[str], shares: Sequence[Share] = SHARES) -> list[Share]:
+    """The shares that read any of the variables."""
+    return [share for share in shares if share.variable in variables]
 
 
 def look_back_days(shares: Sequence[Share]) -> int:
@@ -83,46 +89,80 @@ def qualifying_cell_days(readings: DataFrame, share: Share) -> DataFrame:
     readings = clamp_precip(drop_missing(readings.where(F.col("variable") == share.variable)))
     if share.days == 1:
         return drop_repeats(readings.where(share.is_met(value)))
-    return drop_repeats(readings).withColumn("met", share.is_met(value)).where("met").drop("met")
+    flagged = drop_repeats(readings, gather=True).withColumn("met", share.is_met(value))
+    return flagged.where("met").drop("met")
 
 
 def daily_tallies(
     readings: DataFrame,
     mask: Mask,
-    variable: str,
+    variables: Sequence[str],
     shares: Sequence[Share] = SHARES,
     years: Sequence[int] | None = None,
     skip_missing: bool = False,
 ) -> DataFrame:
-    """Per area and date of one variable: ``points``, ``cells``, ``mean`` and ``hits`` by code.
+    """The ``tally_areas`` of some variables' readings.
 
     Cells outside the mask and dates outside the years are dropped at the scan. Sums over days
-    are taken before cells meet their areas, so a cell in several areas is summed only once.
+    are taken before cells meet their areas, so a cell in several areas is summed only once, and
+    variables without such sums are never sorted.
     """
-    shares = shares_of(variable, shares)
-    in_reach = in_years(F.col("date"), years, look_back_days(shares))
+    for variable in variables:
+        require_variable(variable)
+    shares = shares_of(variables, shares)
     clean = observed_cell_days if skip_missing else filled_cell_days
-    flags = {f"met_{index}": share for index, share in enumerate(shares)}
-    flagged = (
-        clean(mask.clip(readings.where((F.col("variable") == variable) & in_reach)))
-        .select("*", *(share.is_met(F.col("value")).alias(flag) for flag, share in flags.items()))
-        .where(in_years(F.col("date"), years))
-    )
-    hits = F.map_from_arrays(
-        F.lit([share.code for share in shares]), F.array(*(F.count_if(flag) for flag in flags))
-    )
+    date, value = F.col("date"), F.col("value")
+
+    def flagged(group: list[str]) -> DataFrame:
+        own = shares_of(group, shares)
+        needed = F.col("variable").isin(group) & in_years(date, years, look_back_days(own))
+        flags = {flag_column(share, shares): share.is_met(value, "variable") for share in own}
+        cell_days = clean(mask.clip(readings.where(needed)), gather=True)
+        return cell_days.withColumns(flags).where(in_years(date, years))
+
+    summed = {share.variable for share in shares if share.days > 1}
+    groups = [sorted(group) for group in (summed, set(variables) - summed) if group]
+    return tally_areas(union_all(map(flagged, groups)), mask, variables, shares)
+
+
+def flag_column(share: Share, shares: Sequence[Share]) -> str:
+    """The name of the column that says whether a cell-day meets one of the shares."""
+    return f"met_{shares.index(share)}"
+
+
+def tally_areas(
+    flagged: DataFrame, mask: Mask, variables: Sequence[str], shares: Sequence[Share]
+) -> DataFrame:
+    """Per area, ``date`` and ``type``: a ``total``, and the area's ``cells`` and ``points``.
+
+    The total of a mean adds up the values, and that of a share counts the flagged cells.
+    """
+    flags = [flag_column(share, shares) for share in shares]
+    totals = [(F.lit(name), F.lit(MEANS[name]), "total") for name in dict.fromkeys(variables)]
+    for share, flag in zip(shares, flags):
+        totals.append((F.lit(share.variable), F.lit(share.code), flag))
+    per_type = F.stack(F.lit(len(totals)), *chain(*totals)).alias("source", "type", "total")
     return (
         mask.attach(flagged)
-        .groupBy(*mask.keys, "date")
+        .groupBy(*mask.keys, "variable", "date")
         .agg(
             F.max("points").alias("points"),
-            F.count("*").alias("cells"),
-            F.avg("value").alias("mean"),
-            hits.cast("map<string, bigint>").alias("hits"),
+            F.count("value").alias("cells"),
+            F.sum("value").alias("total"),
+            *(F.count_if(flag).cast("double").alias(flag) for flag in flags),
         )
+        .select(*mask.keys, "variable", "date", per_type, "cells", "points")
+        .where(F.col("source") == F.col("variable"))
+        .drop("source", "variable")
     )
 
 
+def indicator_value(share_of: str = "points") -> Column:
+    """The value of a tally: its total divided by the cells for a mean, else by ``share_of``."""
+    is_mean = F.col("type").isin(*MEANS.values())
+    return F.col("total") / F.when(is_mean, F.col("cells")).otherwise(F.col(share_of))
+
+
 def daily_indicators(
     readings: DataFrame,
     mask: Mask,
@@ -144,27 +184,21 @@ def daily_indicators(
         share_of_observed: Divide shares by the day's ``cells``. Otherwise they divide by the
             area's lattice ``points``, whether or not those have data.
     """
-    whole = F.col("cells" if share_of_observed else "points")
-
-    def of_variable(variable: str) -> DataFrame:
-        tallies = daily_tallies(readings, mask, variable, shares, years, skip_missing)
-        values = {MEANS[variable]: F.col("mean")}
-        for share in shares_of(variable, shares):
-            values[share.code] = F.col("hits")[share.code] / whole
-        typed = [F.struct(F.lit(code).alias("type"), values[code].alias("value")) for code in values]
-        return tallies.select(*mask.keys, "date", F.inline(F.array(*typed)), "cells", "points")
-
-    return union_all(of_variable(variable) for variable in variables)
+    value = indicator_value("cells" if share_of_observed else "points")
+    tallies = daily_tallies(readings, mask, variables, shares, years, skip_missing)
+    return tallies.select(*mask.keys, "date", "type", value.alias("value"), "cells", "points")
 
 
 def exceedance_counts(readings: DataFrame, mask: Mask, shares: Sequence[Share]) -> DataFrame:
     """Per area, ``rule`` and date with rows: the qualifying ``cells`` and the area's ``points``."""
-    if not shares:
-        raise ValueError("at least one condition is needed")
-    variables = sorted({share.variable for share in shares})
-    tallies = union_all(daily_tallies(readings, mask, variable, shares) for variable in variables)
-    per_rule = tallies.select("*", F.explode("hits").alias("rule", "hit_cells"))
-    return per_rule.select(*mask.keys, "rule", "date", F.col("hit_cells").alias("cells"), "points")
+    tallies = daily_tallies(readings, mask, [share.variable for share in shares], shares)
+    return tallies.where(~F.col("type").isin(*MEANS.values())).select(
+        *mask.keys,
+        F.col("type").alias("rule"),
+        "date",
+        F.col("total").cast("bigint").alias("cells"),
+        "points",
+    )
 
 
 def zero_fill_calendar(daily: DataFrame, series: Sequence[str], count: str) -> DataFrame:
@@ -183,4 +217,4 @@ def exceedance_ratios(readings: DataFrame, mask: Mask, shares: Sequence[Share])
     """The qualifying ``cells`` and their ``ratio`` to the area, on an unbroken calendar."""
     series = [*mask.keys, "rule"]
     counts = zero_fill_calendar(exceedance_counts(readings, mask, shares), series, "cells")
-    return counts.select(*series, "date", "cells", (F.col("cells") / F.col("points")).alias("ratio"))
+    return counts.withColumn("ratio", F.col("cells") / F.col("points")).drop("points")

@@ -9,7 +9,7 @@ from cropsky.functions.coordinates import POINTS_PER_DEGREE
 from cropsky.operators.joins import fits_broadcast, row_bytes, sized_for_join
 from cropsky.operators.spans import interior_spans, span_points, span_width
 from cropsky.schemas import CELL, REGION
-from cropsky.workspace import materialize
+from cropsky.workspace import materialize_measured
 
 POINT_BYTES_PER_TASK = 64 << 20
 
@@ -27,13 +27,16 @@ class Mask:
     def __init__(self, spans: DataFrame, keys: Sequence[str] = REGION):
         self.keys = list(keys)
         area_points = F.sum(span_width()).over(Window.partitionBy(*keys)).alias("points")
-        self.spans = materialize(spans.select(*keys, "row", "west", "east", area_points))
-        size, self._south, self._north = self.spans.agg(
-            F.sum(span_width() * row_bytes(keys)),
-            F.min("row") / POINTS_PER_DEGREE,
-            F.max("row") / POINTS_PER_DEGREE,
-        ).first()
-        self._size_bytes = size or 0
+        self.spans, extent = materialize_measured(
+            spans.select(*keys, "row", "west", "east", area_points),
+            size=F.sum(span_width() * row_bytes(keys)),
+            south=F.min("row") / POINTS_PER_DEGREE,
+            north=F.max("row") / POINTS_PER_DEGREE,
+        )
+        self._size_bytes = extent["size"] or 0
+        self._in_band = F.col("lat").between(extent["south"], extent["north"])
+        tasks = self._size_bytes // POINT_BYTES_PER_TASK + 1
+        self._points = span_points(self.spans if tasks == 1 else self.spans.repartition(tasks))
 
     @classmethod
     def of_rings(cls, rings: DataFrame) -> "Mask":
@@ -42,8 +45,7 @@ class Mask:
 
     def points(self) -> DataFrame:
         """One row per area and point, with the area's number of ``points``."""
-        tasks = self._size_bytes // POINT_BYTES_PER_TASK + 1
-        return span_points(self.spans if tasks == 1 else self.spans.repartition(tasks))
+        return self._points
 
     def clip(self, cells: DataFrame) -> DataFrame:
         """Keep the rows of cells that lie in some area, without shuffling them.
@@ -53,8 +55,7 @@ class Mask:
         points = self.points().select(*CELL)
         if not fits_broadcast(self._size_bytes):
             points = points.distinct()
-        in_band = cells.where(F.col("lat").between(self._south, self._north))
-        return in_band.join(F.broadcast(points), CELL, "left_semi")
+        return cells.where(self._in_band).join(F.broadcast(points), CELL, "left_semi")
 
     def attach(self, cells: DataFrame) -> DataFrame:
         """Repeat each row for every area that holds its cell, with its keys and ``points``."""

@@ -10,8 +10,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from cropsky.workspace import materialize, ship_task_code
 
@@ -102,16 +103,19 @@ def _search(visits: DataFrame, lists: DataFrame, count: int) -> DataFrame:
             best = _squared_distances(queries, candidates).argsort(axis=1)[:, :count]
             rows, columns = np.indices(best.shape)[0].ravel(), best.ravel()
             distance = np.linalg.norm(queries[rows] - candidates[columns], axis=1)
-        return pa.table(
-            {"id": asked["id"].take(rows), "match": offered["id"].take(columns), "distance": distance}
-        )
+        ids, matches = asked["id"].take(rows), offered["id"].take(columns)
+        return pa.table({"id": ids, "match": matches, "distance": distance})
 
     meeting = ["pivot", "query_block", "list_block"]
-    match: Column = F.lit(None).cast(lists.schema["id"].dataType)
-    layout = visits.select("id", match.alias("match"), F.lit(None).cast("double").alias("distance"))
+    layout = (
+        StructType()
+        .add("id", visits.schema["id"].dataType)
+        .add("match", lists.schema["id"].dataType)
+        .add("distance", DoubleType())
+    )
     asked = deal(visits, "query_block", "list_block").groupBy(*meeting)
     offered = deal(lists, "list_block", "query_block").groupBy(*meeting)
-    return _best(asked.cogroup(offered).applyInArrow(compare, layout.schema), count)
+    return _best(asked.cogroup(offered).applyInArrow(compare, layout), count)
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
@@ -119,7 +123,7 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _with_pivot(rows: DataFrame):
+def _with_pivot(rows: DataFrame) -> StructType:
     return rows.withColumn("pivot", F.lit(None).cast("bigint")).schema
 
 

@@ -13,6 +13,7 @@ from cropsky.workspace import materialize
 
 _NORTH_AND_EAST = ((0, 1, 0), (0, 0, 1))
 _NEXT_DAY = ((1, 0, 0),)
+_OWN_ROWS_FIRST = [("is_own", "descending"), *((axis, "ascending") for axis in TILE_SHAPE)]
 _PIECE_SCHEMA = (
     "date date, lat double, lon double, value double, is_own boolean, "
     "piece struct<lat_offset: double, lon_offset: double, day: int, row: int, column: int>"
@@ -30,7 +31,7 @@ def label_patches(cell_days: DataFrame, across_days: bool) -> DataFrame:
 
     def label_tile(tile: pa.Table) -> pa.Table:
         # A piece is named after its first own row, which makes the name unique and repeatable.
-        tile = tile.sort_by([("is_own", "descending"), *((axis, "ascending") for axis in TILE_SHAPE)])
+        tile = tile.sort_by(_OWN_ROWS_FIRST)
         neighbours = neighbour_rows(tile, steps)
         touching = neighbours >= 0
         first = tile.take(
@@ -71,7 +72,8 @@ def droughts(readings: DataFrame) -> DataFrame:
     """Dry cell-days connected in space and time, named after their first date and cell."""
     members = label_patches(qualifying_cell_days(readings, PL40), across_days=True)
     # One pass summarises every event both per date and per cell, however large the event.
-    slices = members.groupingSets([["patch", "date"], ["patch", *CELL]], "patch", "date", *CELL).agg(
+    by_date_or_cell = [["patch", "date"], ["patch", *CELL]]
+    slices = members.groupingSets(by_date_or_cell, "patch", "date", *CELL).agg(
         F.count("*").alias("members"), F.min(F.struct("date", *CELL)).alias("first")
     )
     on_a_date = F.when(F.isnotnull("date"), F.col("members"))

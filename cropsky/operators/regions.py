@@ -81,9 +81,8 @@ def overlaps(mask: Mask) -> DataFrame:
     are compared, and no point is ever listed.
     """
     pieces = cut_into_segments(mask.spans)
-    others = pieces.select(
-        "row", "segment", *(F.col(name).alias(f"other_{name}") for name in [*REGION, "west", "east"])
-    )
+    renamed = (F.col(name).alias(f"other_{name}") for name in [*REGION, "west", "east"])
+    others = pieces.select("row", "segment", *renamed)
     other_region = [f"other_{name}" for name in REGION]
     common = F.least("east", "other_east") - F.greatest("west", "other_west") + 1
     return (

@@ -44,7 +44,6 @@ def running_season_totals(facts: DataFrame, seasons: DataFrame) -> DataFrame:
     start = season_start(F.col("harvest_year"), F.col("start_month"), F.col("end_month"))
     return (
         within_seasons(facts, seasons)
-        .repartition(*ENTRY)
         .select(
             *ENTRY,
             "date",

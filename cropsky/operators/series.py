@@ -1,6 +1,6 @@
 """Time-series views of observed facts, which have one ``value`` per entry, type and date."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsky.functions.dates import month_number, month_start
@@ -171,7 +171,7 @@ def reconcile(stored: DataFrame, computed: DataFrame, tolerance: float = 1e-6) -
 
 def forecast_errors(verified: DataFrame) -> DataFrame:
     """Bias, mean absolute and root mean squared error per country, type and lead time."""
-    error: Column = F.col("value") - F.col("observed")
+    error = F.col("value") - F.col("observed")
     return verified.groupBy("location", "type", "lead_days").agg(
         F.count("*").alias("pairs"),
         F.avg(error).alias("bias"),

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import POINTS_PER_DEGREE
+from cropsky.functions.coordinates import POINTS_PER_DEGREE, lattice_offset
 from cropsky.workspace import ship_task_code
 
 TILE_SHAPE = {"day": 16, "row": 128, "column": 128}
@@ -36,14 +36,15 @@ def map_tiles(
     A tile's rows gain their place (``day``, ``row``, ``column`` and the offsets) and ``is_own``,
     which is false in the rim. Every cell-day is the own row of exactly one tile.
     """
+    ship_task_code()
     lat, lon = (F.col(name) * POINTS_PER_DEGREE for name in ("lat", "lon"))
     rows = cell_days.withColumns(
         {
             "day": F.unix_date("date"),
             "row": F.floor(lat).cast("int"),
             "column": F.floor(lon).cast("int"),
-            "lat_offset": lat - F.floor(lat) + 0.0,
-            "lon_offset": lon - F.floor(lon) + 0.0,
+            "lat_offset": lattice_offset(F.col("lat")),
+            "lon_offset": lattice_offset(F.col("lon")),
         }
     )
     is_own = F.lit(True)

@@ -77,7 +77,9 @@ def frost_free_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return frost_free_periods(read_grids(spark, data_dir, ["tmin"]))
 
 
-def cell_daily_normals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def cell_daily_normals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store every cell's smoothed climate by day of the year, the baseline of anomaly maps."""
     normals = daily_normals(read_grids(spark, data_dir))
     return publish(normals, f"{job_folder(spark, work_dir)}/daily_normals")

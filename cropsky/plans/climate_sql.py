@@ -32,8 +32,9 @@ SELECT {REGION}, date, count(*) FILTER (hot) / max(points) AS hot_share,
     count(*) FILTER (dry) / max(points) AS dry_share,
     count(*) FILTER (hot AND dry) / max(points) AS hot_dry_share
 FROM (SELECT lat, lon, date, value > 35 AS hot FROM filled WHERE variable = 'tmax')
-FULL JOIN (SELECT lat, lon, date, {trailing_sum(40)} < 40 AS dry FROM filled WHERE variable = 'precip')
-    USING (lat, lon, date)
+FULL JOIN (
+    SELECT lat, lon, date, {trailing_sum(40)} < 40 AS dry FROM filled WHERE variable = 'precip'
+) USING (lat, lon, date)
 JOIN (SELECT *, count(*) OVER (PARTITION BY {REGION}) AS points FROM mask) USING (lat, lon)
 GROUP BY ALL"""
 
@@ -61,7 +62,8 @@ CELL_ANNUAL_EXTREMES = f"""{WITH_INPUTS}, days AS (
         PARTITION BY variable, lat, lon, value < 1 ORDER BY date)::INT AS run
     FROM measured
 ), runs AS (
-    SELECT *, count(*) FILTER (value < 1) OVER (PARTITION BY variable, lat, lon, year, run) AS dry_run
+    SELECT *,
+        count(*) FILTER (value < 1) OVER (PARTITION BY variable, lat, lon, year, run) AS dry_run
     FROM days
 )
 SELECT lat, lon, year,
@@ -86,10 +88,12 @@ SELECT lat, lon, year, count(*)::INT AS days,
 FROM days GROUP BY lat, lon, year"""
 
 CELL_DAILY_NORMALS = f"""{WITH_INPUTS}, spread AS (
-    SELECT *, dayofyear(make_date(2002, month(date), day(date)) + unnest(range(-7, 8))::INT) AS number
+    SELECT *,
+        dayofyear(make_date(2002, month(date), day(date)) + unnest(range(-7, 8))::INT) AS number
     FROM measured WHERE NOT (month(date) = 2 AND day(date) = 29)
 )
-SELECT variable, lat, lon, number::INT AS day_of_year, count(*)::INT AS samples, avg(value) AS normal
+SELECT variable, lat, lon, number::INT AS day_of_year, count(*)::INT AS samples,
+    avg(value) AS normal
 FROM spread GROUP BY ALL"""
 
 PLOT_SEASON_WEATHER = f"""{WITH_INPUTS}, plots AS (

@@ -49,10 +49,13 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_observed(
-    spark: SparkSession, data_dir: str, types: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    types: Sequence[str] | None = None,
+    gather_by: Sequence[str] = (),
 ) -> DataFrame:
     """The latest observed value of each stored fact, of some or all types."""
-    return observed_facts(read_history(spark, data_dir), types)
+    return observed_facts(read_history(spark, data_dir), types, gather_by)
 
 
 def read_plot_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

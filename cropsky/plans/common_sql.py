@@ -10,7 +10,9 @@ FACT_KEY = f"date, type, {ENTRY}"
 FACT_COLUMNS = f"ts, {FACT_KEY}, value"
 IS_FORECAST = "coalesce(date > ts, false)"
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in FACT_COLUMNS.split(", "))
-FITS_TABLE = " AND ".join(f"coalesce(length({name}), 0) <= 50" for name in f"type, {ENTRY}".split(", "))
+FITS_TABLE = " AND ".join(
+    f"coalesce(length({name}), 0) <= 50" for name in f"type, {ENTRY}".split(", ")
+)
 HARVEST_YEAR = """CASE
     WHEN start_month <= end_month AND month(date) BETWEEN start_month AND end_month THEN year(date)
     WHEN start_month > end_month AND month(date) >= start_month THEN year(date) + 1
@@ -36,7 +38,8 @@ def inner_points(rings: str) -> str:
         FROM edges GROUP BY {REGION}
     ), sides AS (
         SELECT *, (x2 - x1) * (lat - y1) - (lon - x1) * (y2 - y1) AS side
-        FROM (SELECT {REGION}, lat, unnest(steps) / 4 AS lon FROM box_rows) JOIN edges USING ({REGION})
+        FROM (SELECT {REGION}, lat, unnest(steps) / 4 AS lon FROM box_rows)
+        JOIN edges USING ({REGION})
     )
     SELECT {REGION}, lat, lon FROM sides GROUP BY ALL
     HAVING count(*) FILTER ((y1 > lat) <> (y2 > lat) AND (side > 0) = (y2 > y1)) % 2 = 1
@@ -50,7 +53,9 @@ def trailing_sum(days: int, series: str = "variable, lat, lon") -> str:
     return f"CASE WHEN count(value) OVER {frame} = {days} THEN sum(value) OVER {frame} END"
 
 
-def nine_indicators(cells: str, mask: str = "mask", area: str = REGION, whole: str = "points") -> str:
+def nine_indicators(
+    cells: str, mask: str = "mask", area: str = REGION, whole: str = "points"
+) -> str:
     """The indicators of each area and date, with the ``hits``, ``cells`` and ``points``."""
     return f"""
     SELECT {area}, date, type, count(*) AS cells, points,
@@ -87,7 +92,8 @@ WITH RECURSIVE raw AS (
     SELECT DISTINCT * FROM readings
 ), filled AS (
     SELECT * REPLACE (
-        CASE WHEN value IS NULL OR (variable = 'precip' AND value < 0) THEN 0 ELSE value END AS value)
+        CASE WHEN value IS NULL OR (variable = 'precip' AND value < 0) THEN 0 ELSE value END
+        AS value)
     FROM cell_days
 ), measured AS (
     SELECT * REPLACE (CASE WHEN variable = 'precip' AND value < 0 THEN 0 ELSE value END AS value)

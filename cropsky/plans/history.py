@@ -9,6 +9,7 @@ from cropsky.functions.dates import in_years
 from cropsky.operators.catalog import select_countries
 from cropsky.operators.history import (
     as_of,
+    observed_facts,
     replaced_rows,
     run_summaries,
     value_versions,
@@ -18,6 +19,7 @@ from cropsky.operators.indicators import INDICATOR_CODES
 from cropsky.operators.series import forecast_errors, gap_ranges, reconcile
 from cropsky.plans.common import read_history, read_observed
 from cropsky.plans.runs import crop_weather_facts
+from cropsky.schemas import SERIES
 from cropsky.settings import REPORT_RUN, RunSettings
 from cropsky.sources.stored import publish
 from cropsky.workspace import job_folder
@@ -50,16 +52,16 @@ def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges missing inside each stored series: the work list of a backfill."""
-    return gap_ranges(read_observed(spark, data_dir, INDICATOR_CODES))
+    return gap_ranges(read_observed(spark, data_dir, INDICATOR_CODES, gather_by=SERIES))
 
 
 def history_reconcile(
     spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_RUN
 ) -> DataFrame:
     """Compute the run's years again, and count per series where the stored facts disagree."""
-    stored = read_observed(spark, data_dir).where(in_years(F.col("date"), settings.target_years))
-    computed = crop_weather_facts(spark, data_dir, settings)
-    return reconcile(select_countries(stored, settings.countries), computed)
+    history = read_history(spark, data_dir).where(in_years(F.col("date"), settings.target_years))
+    stored = observed_facts(select_countries(history, settings.countries))
+    return reconcile(stored, crop_weather_facts(spark, data_dir, settings))
 
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ SELECT ts, count(*) AS row_count, count(DISTINCT ({FACT_KEY})) AS fact_keys,
     count(*) FILTER ({IS_FORECAST}) AS forecast_rows,
     count(*) FILTER (id < latest AND NOT {IS_FORECAST}) AS superseded_rows,
     min(date) AS first_date, max(date) AS last_date, min(id) AS first_id, max(id) AS last_id
-FROM (SELECT *, max(id) OVER (PARTITION BY {FACT_KEY}) AS latest FROM weather_history) GROUP BY ts"""
+FROM (SELECT *, max(id) OVER (PARTITION BY {FACT_KEY}) AS latest FROM weather_history)
+GROUP BY ts"""
 
 HISTORY_GAP_RANGES = f"""{WITH_INPUTS}
 SELECT {ENTRY}, type, date + 1 AS gap_start,

@@ -11,7 +11,6 @@ from cropsky.operators.indicators import (
     SHARES,
     Share,
     daily_indicators,
-    daily_tallies,
     exceedance_ratios,
 )
 from cropsky.operators.masks import Mask
@@ -90,16 +89,14 @@ def longitude_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's cells and mean maximum under true wrapping and under the legacy shift."""
     mask = read_mask(spark, data_dir)
     rules = {"wrap": "wrap", "legacy": "abs_shift"}
-    tallies = union_all(
-        daily_tallies(read_grids(spark, data_dir, ["tmax"], rule), mask, "tmax", shares=())
-        .withColumn("rule", F.lit(name))
+    means = union_all(
+        daily_indicators(read_grids(spark, data_dir, ["tmax"], rule), mask, ["tmax"], shares=())
+        .withColumnsRenamed({"cells": f"{name}_cells", "value": f"{name}_tmax"})
         for name, rule in rules.items()
     )
-    under = {name: F.col("rule") == name for name in rules}
-    return tallies.groupBy(*REGION, "date").agg(
-        *(F.sum(under[name].cast("int") * F.col("cells")).alias(f"{name}_cells") for name in rules),
-        *(F.max(F.when(under[name], F.col("mean"))).alias(f"{name}_tmax") for name in rules),
-    )
+    cells, values = ([f"{name}_{measure}" for name in rules] for measure in ("cells", "tmax"))
+    measures = (F.max(name).alias(name) for name in cells + values)
+    return means.groupBy(*REGION, "date").agg(*measures).fillna(0, cells)
 
 
 def one_indicator(spark: SparkSession, data_dir: str, code: str) -> DataFrame:

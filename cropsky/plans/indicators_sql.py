@@ -32,7 +32,8 @@ CUSTOM_EXCEEDANCE_RATIOS = f"""{WITH_INPUTS}, counts AS (
         ) AS hits
     FROM filled JOIN mask USING (lat, lon) GROUP BY {REGION}, date, variable
 ), calendar AS (
-    SELECT {REGION}, rule, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    SELECT {REGION}, rule,
+        unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM counts GROUP BY {REGION}, rule
 )
 SELECT {REGION}, rule, date, coalesce(hits, 0) AS cells, cells / points AS ratio

@@ -13,9 +13,9 @@ from cropsky.sources.exports import export_facts
 from cropsky.sources.fact_table import FactTable
 from cropsky.sources.inputs import read_table
 from cropsky.sources.landing import stage_files
-from cropsky.sources.quarantine import REJECTED_LINES, Quarantine
-from cropsky.sources.sql_tables import CatalogTable, DatabaseTable, create_schema
-from cropsky.sources.stored import StoredTable, publish
+from cropsky.sources.quarantine import REJECTED_LINES, Quarantine, report
+from cropsky.sources.sql_tables import CatalogTable, DatabaseTable, create_schema, rebuild_table
+from cropsky.sources.stored import StoredTable
 from cropsky.workspace import job_folder, materialize
 
 
@@ -63,7 +63,7 @@ def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     label = content_label(facts)
     if not table.has_load(label):
         fitting, overlong = split_overlong(export_facts(facts, f"{folder}/export"))
-        publish(overlong, f"{folder}/overlong_facts/{label}")
+        report(overlong, f"{folder}/overlong_facts/{label}", "facts have overlong text")
         table.load(fitting, label)
     table.clean()
     return table.read()
@@ -81,10 +81,7 @@ def weather_table_rebuild(
     """
     folder = job_folder(spark, work_dir)
     target = target or table_in_new_schema(spark, folder)
-    fitting, overlong = split_overlong(read_history(spark, data_dir))
-    publish(overlong, f"{folder}/overlong_history")
-    target.recreate()
-    target.append(fitting)
+    rebuild_table(target, read_history(spark, data_dir), folder)
     return target.read()
 
 

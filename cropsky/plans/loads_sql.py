@@ -14,6 +14,7 @@ def exported(facts: str) -> str:
 FACTS_CSV_EXPORT = exported("run_facts")
 
 _EIGHT_FIELDS = r"\|".join(['("(?:[^"]|"")*"|[^"|][^|]*|)'] * 8)
+_EACH_FIELD = ", ".join(f"regexp_extract(line, '^{_EIGHT_FIELDS}$', {n})" for n in range(1, 9))
 
 FACTS_CSV_LOAD = rf"""
 WITH files AS (
@@ -23,7 +24,7 @@ WITH files AS (
 ), texts AS (
     SELECT file_id, line_no, [
         CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
-        FOR f IN [{", ".join(f"regexp_extract(line, '^{_EIGHT_FIELDS}$', {n})" for n in range(1, 9))}]
+        FOR f IN [{_EACH_FIELD}]
     ] AS f
     FROM lines WHERE line_no > 1 AND regexp_full_match(line, '{_EIGHT_FIELDS}')
 ), typed AS (

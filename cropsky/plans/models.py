@@ -103,7 +103,7 @@ def analog_year_search(spark: SparkSession, data_dir: str, year: int = REPORT_YE
 
 
 def season_stress_outlook(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """From the middle of the season that ends in ``year``, each stress's likely total by harvest."""
+    """Each stress's likely total by harvest, as seen from the middle of the year's season."""
     facts = read_observed(spark, data_dir, list(STRESS_CODES.values()))
     return stress_outlook(facts, read_seasons(spark, data_dir), year)
 

@@ -36,7 +36,7 @@ def date_gap_check(
 def grid_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw grids by month: repeats, absent days, missing values, stray cells and ranges."""
     return union_all(
-        monthly_profile(read_raw_grid(spark, data_dir, variable), variable) for variable in VARIABLES
+        monthly_profile(read_raw_grid(spark, data_dir, name), name) for name in VARIABLES
     )
 
 

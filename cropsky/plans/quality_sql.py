@@ -12,8 +12,10 @@ DATE_GAP_CHECK = f"""{WITH_INPUTS}, expected AS (
 SELECT {REGION}, variable, year, min(date) AS first_date, max(date) AS last_date,
     count(date)::INT AS days_present,
     coalesce(last_date - first_date + 1 - days_present, 0)::INT AS days_absent,
-    CASE WHEN days_present = 0 THEN 'no_cells' WHEN days_absent > 0 THEN 'gaps' ELSE 'ok' END AS status
-FROM expected LEFT JOIN present USING ({REGION}, variable, year) GROUP BY {REGION}, variable, year"""
+    CASE WHEN days_present = 0 THEN 'no_cells' WHEN days_absent > 0 THEN 'gaps' ELSE 'ok' END
+        AS status
+FROM expected LEFT JOIN present USING ({REGION}, variable, year)
+GROUP BY {REGION}, variable, year"""
 
 GRID_QUALITY_PROFILE = f"""{WITH_INPUTS}, once AS (
     SELECT *, date_trunc('month', time)::DATE AS month, count(*) AS copies FROM raw GROUP BY ALL
@@ -42,7 +44,8 @@ WHERE coalesce(tmin > tmax, true)"""
 SPATIAL_OUTLIER_CHECK = f"""{WITH_INPUTS}, moved AS (
     SELECT variable, date, lat + (step // 3 - 1) / 4 AS lat, lon + (step % 3 - 1) / 4 AS lon,
         value AS nearby
-    FROM (SELECT *, unnest([0, 1, 2, 3, 5, 6, 7, 8]) AS step FROM measured WHERE variable <> 'precip')
+    FROM (SELECT *, unnest([0, 1, 2, 3, 5, 6, 7, 8]) AS step FROM measured)
+    WHERE variable <> 'precip'
 )
 SELECT variable, date, lat, lon, value, count(*)::INT AS neighbours,
     median(nearby) AS neighbour_median

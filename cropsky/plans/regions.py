@@ -1,7 +1,5 @@
 """Jobs on region boundaries and the crop catalog."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cropsky.operators.belts import belts
@@ -12,16 +10,10 @@ from cropsky.plans.common import read_catalog, read_entries, read_mask, read_rin
 from cropsky.schemas import CELL, REGION
 from cropsky.sources.inputs import read_grids, read_table
 from cropsky.sources.landing import read_files, stage_files
-from cropsky.sources.quarantine import REJECTED_FILES, Quarantine
-from cropsky.sources.region_files import (
-    countries_without_file,
-    latest_boundaries,
-    parse_region_files,
-)
+from cropsky.sources.quarantine import report
+from cropsky.sources.region_files import latest_boundaries, load_region_files, parse_region_files
 from cropsky.sources.stored import publish
-from cropsky.workspace import job_folder, materialize
-
-logger = logging.getLogger(__name__)
+from cropsky.workspace import job_folder
 
 
 def region_file_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -32,12 +24,7 @@ def region_file_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     folder = job_folder(spark, work_dir)
     landing = f"{folder}/region_landing"
     stage_files(read_table(spark, data_dir, "region_files"), landing)
-    parsed = materialize(parse_region_files(read_files(spark, landing)))
-    Quarantine(spark, f"{folder}/rejected_region_files", REJECTED_FILES).add(parsed)
-    lacking = publish(countries_without_file(parsed), f"{folder}/countries_without_file").count()
-    if lacking:
-        logger.warning("%d countries have no valid boundary file; see %s", lacking, folder)
-    return publish(latest_boundaries(parsed), f"{folder}/polygons")
+    return load_region_files(read_files(spark, landing), folder)
 
 
 def region_mask_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -45,9 +32,8 @@ def region_mask_build(spark: SparkSession, data_dir: str, work_dir: str | None =
     folder = job_folder(spark, work_dir)
     rings = read_rings(spark, data_dir)
     mask = Mask.of_rings(rings)
-    lacking = publish(regions_without_points(rings, mask), f"{folder}/unmapped_regions").count()
-    if lacking:
-        logger.warning("%d regions have no lattice point; see %s", lacking, folder)
+    unmapped = regions_without_points(rings, mask)
+    report(unmapped, f"{folder}/unmapped_regions", "regions have no lattice point")
     return publish(mask.points().select(*REGION, *CELL), f"{folder}/mask")
 
 

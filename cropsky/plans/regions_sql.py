@@ -7,7 +7,8 @@ REGION_MASK_BUILD = f"{WITH_INPUTS} SELECT * FROM mask"
 CROP_CATALOG_BUILD = f"{WITH_INPUTS} SELECT * FROM catalog"
 
 RING_BOXES = f"""
-SELECT {REGION}, min(v[1]) AS min_lat, max(v[1]) AS max_lat, min(v[2]) AS min_lon, max(v[2]) AS max_lon
+SELECT {REGION}, min(v[1]) AS min_lat, max(v[1]) AS max_lat,
+    min(v[2]) AS min_lon, max(v[2]) AS max_lon
 FROM (SELECT {REGION}, unnest(coordinates) AS v FROM rings WHERE {IS_USABLE_RING}) GROUP BY ALL"""
 
 REGION_COVERAGE = f"""{WITH_INPUTS}

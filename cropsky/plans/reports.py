@@ -14,6 +14,7 @@ from cropsky.operators.series import (
     worst_days,
 )
 from cropsky.plans.common import read_observed, read_seasons
+from cropsky.schemas import ENTRY, SERIES
 from cropsky.settings import REPORT_YEAR
 from cropsky.sources.stored import publish
 from cropsky.workspace import job_folder
@@ -27,18 +28,18 @@ def season_stress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_to_date_precip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainfall since the start of the season, against the same point of the season before."""
-    rain = read_observed(spark, data_dir, [MEANS["precip"]])
+    rain = read_observed(spark, data_dir, [MEANS["precip"]], gather_by=ENTRY)
     return running_season_totals(rain, read_seasons(spark, data_dir))
 
 
 def stress_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more days on which a quarter of a crop region was under one stress."""
-    return spells(read_observed(spark, data_dir, list(STRESS_CODES.values())))
+    return spells(read_observed(spark, data_dir, list(STRESS_CODES.values()), gather_by=SERIES))
 
 
 def indicator_anomalies(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each daily fact of a year as a departure from what earlier years had in that month."""
-    return anomalies(read_observed(spark, data_dir), year)
+    return anomalies(read_observed(spark, data_dir, gather_by=SERIES), year)
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def dashboard_rollup(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def daily_wide_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store one row per crop region and day, with the nine indicators side by side."""
-    wide = wide_days(read_observed(spark, data_dir, INDICATOR_CODES))
+    wide = wide_days(read_observed(spark, data_dir, INDICATOR_CODES, gather_by=ENTRY))
     return publish(wide, f"{job_folder(spark, work_dir)}/daily_wide")
 
 

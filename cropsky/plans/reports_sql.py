@@ -27,7 +27,8 @@ SEASON_TO_DATE_PRECIP = f"""{WITH_INPUTS}, running AS (
     WINDOW season AS (PARTITION BY {ENTRY}, harvest_year ORDER BY date)
 )
 SELECT * FROM running LEFT JOIN (
-    SELECT {ENTRY}, harvest_year + 1 AS harvest_year, season_day, total AS previous_total FROM running
+    SELECT {ENTRY}, harvest_year + 1 AS harvest_year, season_day, total AS previous_total
+    FROM running
 ) USING ({ENTRY}, harvest_year, season_day)"""
 
 STRESS_SPELLS = f"""{WITH_INPUTS}, stressed AS (
@@ -44,7 +45,8 @@ INDICATOR_ANOMALIES = f"""{WITH_INPUTS}, baselines AS (
         stddev_samp(value) AS deviation
     FROM observed WHERE year(date) < 2024 GROUP BY ALL
 )
-SELECT {FACT_KEY}, value, coalesce(days, 0)::INT AS baseline_days, normal, value - normal AS anomaly,
+SELECT {FACT_KEY}, value, coalesce(days, 0)::INT AS baseline_days, normal,
+    value - normal AS anomaly,
     CASE WHEN deviation >= 1e-9 THEN anomaly / deviation END AS z_score
 FROM (SELECT *, month(date) AS month FROM observed WHERE year(date) = 2024)
 LEFT JOIN baselines USING ({ENTRY}, type, month)"""

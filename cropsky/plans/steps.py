@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import LONGITUDE_RULES
+from cropsky.functions.coordinates import LONGITUDE_RULES, cell_series
 from cropsky.functions.rings import is_usable_ring
 from cropsky.functions.windows import sum_of_last_days
 from cropsky.operators import grids
@@ -77,7 +77,8 @@ def union_years(
 
 def lon_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell as delivered, and where each longitude rule puts it."""
-    cells = grids.union_all(read_raw_grid(spark, data_dir, name).select(*CELL) for name in VARIABLES)
+    raw = (read_raw_grid(spark, data_dir, variable) for variable in VARIABLES)
+    cells = grids.union_all(raw).select(*CELL)
     lat, lon = (F.col(name).cast("double") for name in CELL)
     placed = (rule(lon).alias(f"{name}_lon") for name, rule in LONGITUDE_RULES.items())
     return cells.distinct().select(lat, lon, *placed)
@@ -162,8 +163,9 @@ def rolling_sum_days(
     spark: SparkSession, data_dir: str, days: int = 40, min_values: int | None = None
 ) -> DataFrame:
     """Each cell's precipitation over any number of calendar days, given enough of them."""
-    total = sum_of_last_days(F.col("value"), CELL, days, min_values)
-    return clamp_precip(spark, data_dir).select(*CELL, "date", total.alias("rolling_sum"))
+    total = sum_of_last_days(F.col("value"), cell_series(), days, min_values)
+    rain = grids.filled_cell_days(read_grids(spark, data_dir, ["precip"]), gather=True)
+    return rain.select(*CELL, "date", total.alias("rolling_sum"))
 
 
 def rolling_attach(
@@ -186,7 +188,7 @@ def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cell and date, which of the six stress conditions it meets."""
     readings = grids.clamp_precip(grids.fill_missing(read_grids(spark, data_dir)))
     flags = (share.is_met(F.col(share.variable)).alias(share.code.lower()) for share in SHARES)
-    return grids.side_by_side(readings, VARIABLES).select(*CELL, "date", *flags)
+    return grids.side_by_side(readings, VARIABLES, gather=True).select(*CELL, "date", *flags)
 
 
 def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:

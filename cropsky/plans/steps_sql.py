@@ -38,7 +38,8 @@ COUNTRY_FILTER = f"{CROP_CATALOG} WHERE location IN ('Velmora', 'Nowhereland')"
 CROP_SEASON_JOIN = f"{CROP_CATALOG} LEFT JOIN crop_seasons USING (crop)"
 
 POLYGON_LOOKUP = f"""{WITH_INPUTS}
-SELECT {REGION}, record_id, len(coordinates)::INT AS vertices, {IS_USABLE_RING} AS usable FROM rings"""
+SELECT {REGION}, record_id, len(coordinates)::INT AS vertices, {IS_USABLE_RING} AS usable
+FROM rings"""
 
 POLYGON_BBOX = f"{WITH_INPUTS} {RING_BOXES}"
 
@@ -77,7 +78,8 @@ SELECT lat, lon, date,
     bool_or(variable = 'tmin' AND value < 0) AS fri0,
     bool_or(variable = 'precip' AND coalesce(sum_40 < 40, false)) AS pl40,
     bool_or(variable = 'precip' AND coalesce(sum_10 > 100, false)) AS pg100
-FROM (SELECT *, {trailing_sum(10)} AS sum_10, {trailing_sum(40)} AS sum_40 FROM filled) GROUP BY ALL"""
+FROM (SELECT *, {trailing_sum(10)} AS sum_10, {trailing_sum(40)} AS sum_40 FROM filled)
+GROUP BY ALL"""
 
 DAILY_MEAN = f"""{WITH_INPUTS}
 SELECT {REGION}, date, type, value, cells FROM indicators WHERE type IN ('TMAX', 'TMIN', 'PRCP')"""
@@ -102,7 +104,8 @@ EXCEEDANCE_COUNT = f"{_WITH_COUNTS} SELECT * FROM counts"
 
 CALENDAR_ZERO_FILL = f"{_WITH_COUNTS} SELECT * FROM zero_filled"
 
-EXCEEDANCE_RATIO = f"{_WITH_COUNTS} SELECT * EXCLUDE (points), cells / points AS ratio FROM zero_filled"
+EXCEEDANCE_RATIO = f"""{_WITH_COUNTS}
+SELECT * EXCLUDE (points), cells / points AS ratio FROM zero_filled"""
 
 CROP_FANOUT = f"{WITH_INPUTS} SELECT * EXCLUDE (ts) FROM computed"
 

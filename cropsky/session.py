@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs work best under."""
+"""Spark sessions with the settings that the jobs work best under. No job depends on them."""
 
 from collections.abc import Mapping
 
@@ -9,18 +9,35 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Shuffled rows each hold a block of days, so their bytes understate the work in them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # A run has more generated classes than the default 100, and repeats them per year or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session wherever ``spark-submit`` placed it."""
     builder = SparkSession.builder.appName("cropsky")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine, sized for tables of megabytes to gigabytes."""
+    return build_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+            "spark.buffer.pageSize": "2m",
+            **(settings or {}),
+        }
+    )

@@ -87,10 +87,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             {name: _unquote(F.get("fields", place)) for place, name in enumerate(FACT_COLUMNS)}
         )
     )
-    ts = _cast_if(F.col("ts"), _TIMESTAMP, "timestamp_ntz")
-    date = _cast_if(F.col("date"), _DATE, "date")
-    value = _cast_if(F.col("value"), _DECIMAL, "double")
-    typed = texts.withColumns({"has_value": F.col("value") != "", "ts": ts, "date": date, "value": value})
+    typed = texts.withColumns(
+        {
+            "ts": _cast_if(F.col("ts"), _TIMESTAMP, "timestamp_ntz"),
+            "date": _cast_if(F.col("date"), _DATE, "date"),
+            "value": _cast_if(F.col("value"), _DECIMAL, "double"),
+            "has_value": F.col("value") != "",
+        }
+    )
     is_finite = F.coalesce(F.abs("value") < float("inf"), F.lit(False))
     reason = (
         F.when(F.array_join("fields", "|") != line, "bad_quoting")
@@ -100,9 +104,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(any_overlong(FACT_LABELS), "overlong_text")
         .when(F.col("has_value") & ~is_finite, "bad_value")
     )
-    return typed.withColumn("reason", reason).select(
-        *_FILE, "line_no", *FACT_COLUMNS, "reason", F.when(F.isnotnull("reason"), line).alias("line")
-    )
+    bad_line = F.when(F.isnotnull("reason"), line).alias("line")
+    checked = typed.withColumn("reason", reason)
+    return checked.select(*_FILE, "line_no", *FACT_COLUMNS, "reason", bad_line)
 
 
 def _unquote(field: Column) -> Column:

@@ -1,8 +1,13 @@
-"""Tables of the files and lines that a loader set aside."""
+"""Tables of what a job set aside or found amiss."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from cropsky.sources.stored import StoredTable
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from cropsky.sources.stored import StoredTable, publish
+
+logger = logging.getLogger(__name__)
 
 REJECTED_FILES = "file_id bigint, file_name string, reason string"
 REJECTED_LINES = "file_id bigint, file_name string, line_no bigint, line string, reason string"
@@ -18,8 +23,29 @@ class Quarantine:
         """Store the rows that have a ``reason``, unless their file is already here."""
         delivery = ["file_id", "file_name"]
         known = self.read().select(*delivery).distinct()
-        self._table.append(checked.dropna(subset="reason").join(known, delivery, "left_anti"))
+        rejects, counter = _counted(checked.dropna(subset="reason").join(known, delivery, "anti"))
+        self._table.append(rejects)
+        _warn(counter, "rejects were set aside", self._table.log.folder)
 
     def read(self) -> DataFrame:
         """All rejects so far."""
         return self._table.read()
+
+
+def report(findings: DataFrame, folder: str, what: str) -> int:
+    """Store a run's findings in place of earlier ones, warn of them, and return their number."""
+    findings, counter = _counted(findings)
+    publish(findings, folder)
+    return _warn(counter, what, folder)
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    counter = Observation()
+    return rows.observe(counter, F.count("*").alias("rows")), counter
+
+
+def _warn(counter: Observation, what: str, folder: str) -> int:
+    count = counter.get["rows"]
+    if count:
+        logger.warning("%d %s; see %s", count, what, folder)
+    return count

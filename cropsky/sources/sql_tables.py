@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from cropsky.operators.facts import split_overlong
+from cropsky.operators.grids import require_columns
 from cropsky.schemas import FACT_COLUMNS, FACT_LABELS, FACT_SCHEMA, LABEL_LIMIT
+from cropsky.sources.quarantine import report
+from cropsky.sources.stored import empty_frame
 
 # Name and columns of the SQL fact table.
 TABLE_NAME = "weather"
@@ -71,8 +75,11 @@ class DatabaseTable:
 
     def recreate(self) -> None:
         """Drop any table of this name and create it empty from the column definition."""
-        empty = self.spark.createDataFrame([], FACT_SCHEMA).limit(0)
-        self._writer(empty).option("createTableColumnTypes", TEXT_COLUMNS).save(mode="overwrite")
+        writer = self._writer(empty_frame(self.spark, FACT_SCHEMA))
+        # Spark sends Derby a null text as a CLOB, which a VARCHAR column would refuse.
+        if not self._options["url"].startswith("jdbc:derby:"):
+            writer.option("createTableColumnTypes", TEXT_COLUMNS)
+        writer.save(mode="overwrite")
 
     def append(self, facts: DataFrame) -> None:
         """Insert facts by column name, in batches and through a bounded number of connections."""
@@ -85,3 +92,12 @@ class DatabaseTable:
     def _writer(self, facts: DataFrame) -> DataFrameWriter:
         writer = facts.write.format("jdbc").options(**self._options)
         return writer.options(batchsize=ROWS_PER_INSERT, numPartitions=MAX_WRITERS)
+
+
+def rebuild_table(table: CatalogTable | DatabaseTable, facts: DataFrame, work_dir: str) -> None:
+    """Recreate a SQL table with the facts that fit it, and set the others aside in ``work_dir``."""
+    require_columns(facts, FACT_COLUMNS, "a fact table")
+    fitting, overlong = split_overlong(facts)
+    report(overlong, f"{work_dir}/overlong_rows", "rows have overlong text")
+    table.recreate()
+    table.append(fitting)

@@ -1,13 +1,15 @@
-"""Shared storage for checkpoints and job output, and the shipping of task code."""
+"""Shared storage for intermediate tables and job output, and the shipping of task code."""
 
 import atexit
 import shutil
 import sys
 import tempfile
 import uuid
+from functools import cache
+from typing import Any
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,16 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder that lasts
     as long as the process.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.conf.get("spark.master").startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _temporary_folder()
 
 
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+@cache
+def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="cropsky-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
@@ -54,6 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` the rows, and take some aggregates of them in the same pass."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,7 +25,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table, tolerance: float =
     """Both sides have the same columns, types and rows, in any order of rows."""
     found = actual.toArrow()
     assert found.column_names == expected.column_names
-    assert [str(kind) for kind in found.schema.types] == [str(kind) for kind in expected.schema.types]
+    assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows
     found, expected = _in_order(found), _in_order(expected)
     for name in found.column_names:
@@ -61,4 +61,5 @@ def _in_order(table: pa.Table) -> pa.Table:
     def is_computed(name: str) -> bool:
         return pa.types.is_floating(table[name].type) and name not in ("lat", "lon")
 
-    return table.sort_by([(name, "ascending") for name in sorted(table.column_names, key=is_computed)])
+    names = sorted(table.column_names, key=is_computed)
+    return table.sort_by([(name, "ascending") for name in names])
