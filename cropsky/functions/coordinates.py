@@ -56,8 +56,3 @@ def neighbourhood() -> Column:
     """
     lat, lon = F.col("lat"), F.col("lon")
     return F.xxhash64(F.floor(lat), F.floor(lon), lattice_offset(lat), lattice_offset(lon))
-
-
-def cell_series(*more: Column | str) -> list[Column | str]:
-    """Window keys for each cell, under which rows gathered by ``neighbourhood`` stay in place."""
-    return [neighbourhood(), "lat", "lon", *more]

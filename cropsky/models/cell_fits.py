@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import cell_series
 from cropsky.functions.windows import sum_of_last_days
 from cropsky.operators.grids import filled_cell_days, observed_cell_days
-from cropsky.schemas import CELL
+from cropsky.schemas import CELL, CELL_SERIES
 
 CYCLE_ORIGIN = date(2022, 1, 1)
 CYCLE_DAYS = 365.25
@@ -60,7 +59,7 @@ def rainfall_return_levels(
 
     A Gumbel distribution is fitted by moments to the maxima of the years with ``min_sums`` sums.
     """
-    total = sum_of_last_days(F.col("value"), cell_series(), days)
+    total = sum_of_last_days(F.col("value"), CELL_SERIES, days)
     maxima = (
         filled_cell_days(readings.where(F.col("variable") == "precip"), gather=True)
         .withColumn("total", total)

@@ -12,12 +12,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import cell_series
 from cropsky.functions.windows import Keys, by_date, day_before
 from cropsky.models.training import feature_vector, fit_and_predict, report_errors
 from cropsky.operators.grids import observed_cell_days
 from cropsky.operators.indicators import FRI0
-from cropsky.schemas import CELL, REGION
+from cropsky.schemas import CELL, CELL_SERIES, REGION
 from cropsky.workspace import materialize
 
 RECENT_DAYS = (2, 7, 30)
@@ -74,7 +73,7 @@ def forecast_frost(readings: DataFrame, year: int, folder: str) -> DataFrame:
     after_frost = FRI0.condition(F.col("previous")).cast("double")
     turns = F.dayofyear("date") / 365.25 + F.when(F.col("lat") < 0, 0.5).otherwise(0.0)
     features = ["previous", *_recent_steps(), F.cos(math.tau * turns), F.sin(math.tau * turns)]
-    rows = materialize(with_recent_past(minima, cell_series())).withColumns(
+    rows = materialize(with_recent_past(minima, CELL_SERIES)).withColumns(
         {"features": feature_vector(features), "label": frost.cast("double")}
     )
     cases = fit_and_predict(

@@ -1,9 +1,9 @@
 """A mid-season outlook on the stress that a crop will have met by harvest.
 
-Exposure is the sum of daily shares. The outlook adds to the exposure so far what the second half
-brought in the series' earlier seasons. One series has too few of those to show their spread, so
-the spread is pooled over all series of the type. It is taken on the square root of the mean share,
-on which mild and harsh regions vary alike.
+Exposure is the sum of daily shares. The outlook adds to the exposure so far an estimate of the
+second half, blended from the series' own earlier seasons and from what is usual in those months
+over all regions (Buehlmann's credibility model). It works on the square root of the mean share, on
+which mild and harsh regions vary alike, so that their spread can be pooled.
 """
 
 from statistics import NormalDist
@@ -25,19 +25,20 @@ def stress_outlook(
 ) -> DataFrame:
     """Per series with facts in the first half of the season: ``low``, ``expected`` and ``high``.
 
-    A series without precedents gets the mean of its type and the wider spread between series.
     With no spread to go by, the range spans all that is possible. ``realised`` is the season's
     total so far, for back-tests; no other column depends on the season's dates after ``as_of``.
     """
-    series = materialize(_precedents(_season_halves(facts, seasons), year))
-    freedom = F.when(F.col("earlier_seasons") > 1, F.col("earlier_seasons") - 1)
-    pooled = series.groupBy("type").agg(
-        F.avg("root").alias("usual_root"),
-        F.sum(freedom).alias("freedom"),
-        (F.sum(freedom * F.col("root_variance")) / F.sum(freedom)).alias("within"),
-        F.var_samp("root").alias("between"),
-    )
-    root, margin = F.coalesce("root", "usual_root"), _margin(confidence)
+    usual = materialize(_usual_second_halves(facts, seasons, year))
+    precedents = _precedents(_season_halves(facts, seasons), year)
+    series = materialize(precedents.join(usual, ["crop", "type"], "left"))
+
+    known, usual_root = F.col("earlier_seasons"), F.col("usual_root")
+    # Chance alone gives the root of a count of days a variance of 1/4, however alike the few
+    # seasons on record happen to be.
+    within, between = F.greatest("within", 0.25 / F.col("days_left")), F.col("between")
+    credibility = known * between / (known * between + within)
+    root = F.coalesce(usual_root + credibility * (F.col("root") - usual_root), "root", usual_root)
+    margin = _student_quantile(confidence) * F.sqrt(within + (1 - credibility) * between)
 
     def by_harvest(root_of_share: Column, if_unknown: Column) -> Column:
         possible = F.least(F.greatest(F.coalesce(root_of_share, if_unknown), F.lit(0)), F.lit(1))
@@ -45,7 +46,7 @@ def stress_outlook(
 
     return (
         series.dropna(subset="exposure_to_date")
-        .join(materialize(pooled), "type")
+        .join(materialize(_spreads(series)), "type")
         .select(
             *SERIES,
             F.lit(year).alias("harvest_year"),
@@ -61,40 +62,47 @@ def stress_outlook(
     )
 
 
-def _margin(confidence: float) -> Column:
-    """Half the width of a series' range, on the square-root scale."""
-    known = F.col("earlier_seasons")
-    # Chance alone gives the root of a count of days a variance of 1/4, however alike the few
-    # seasons on record happen to be.
-    within = F.greatest("within", 0.25 / F.col("days_left"))
-    doubt_of_root = F.when(known > 0, within / known).otherwise(F.col("between"))
-    # Student's quantile to first order, which widens the range when the spread rests on little.
-    normal = NormalDist().inv_cdf((1 + confidence) / 2)
-    student = normal + (normal**3 + normal) / (4 * F.col("freedom"))
-    return student * F.sqrt(within + doubt_of_root)
+def _middle(harvest: Column) -> dict[str, Column]:
+    """The last day of a season's first half, ``as_of``, and the ``days_left`` after it."""
+    start = season_start(harvest, F.col("start_month"), F.col("end_month"))
+    end = season_end(harvest, F.col("end_month"))
+    days_left = F.floor((F.datediff(end, start) + 1) / 2).cast("int")
+    return {"as_of": F.date_sub(end, days_left), "days_left": days_left}
+
+
+def _root_of_mean(shares: Column | str) -> Column:
+    return F.sqrt(F.greatest(F.avg(shares), F.lit(0)))
+
+
+def _usual_second_halves(facts: DataFrame, seasons: DataFrame, year: int) -> DataFrame:
+    """Per crop and type: what the days left have brought in past years, over all regions."""
+    months = facts.groupBy("type", F.last_day("date").alias("month_end")).agg(
+        F.avg("value").alias("mean")
+    )
+    days_left = F.sequence(F.date_add("as_of", 1), F.date_add("as_of", "days_left"))
+    ahead = seasons.withColumns(_middle(F.lit(year))).withColumn("date", F.explode(days_left))
+    return (
+        months.join(ahead, F.month("month_end") == F.month("date"))
+        .where(F.col("month_end") <= F.col("as_of"))
+        .groupBy("crop", "type")
+        .agg(_root_of_mean("mean").alias("usual_root"))
+    )
 
 
 def _season_halves(facts: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per series and harvest: the middle of its season, and what came before and after it."""
-    start = season_start(F.col("harvest_year"), F.col("start_month"), F.col("end_month"))
-    end = season_end(F.col("harvest_year"), F.col("end_month"))
-    days_left = F.floor((F.datediff(end, start) + 1) / 2).cast("int")
     is_early = F.col("date") <= F.col("as_of")
     early, late = F.when(is_early, F.col("value")), F.when(~is_early, F.col("value"))
-
-    def root_of_mean(shares: Column) -> Column:
-        return F.sqrt(F.greatest(F.avg(shares), F.lit(0)))
-
     return (
         within_seasons(facts, seasons)
-        .withColumns({"days_left": days_left, "as_of": F.date_sub(end, days_left)})
+        .withColumns(_middle(F.col("harvest_year")))
         .groupBy(*SERIES, "harvest_year", "as_of", "days_left")
         .agg(
             F.sum(early).alias("exposure_to_date"),
-            root_of_mean(early).alias("root_to_date"),
+            _root_of_mean(early).alias("root_to_date"),
             F.sum("value").alias("realised"),
             F.count(late).alias("late_days"),
-            root_of_mean(late).alias("late_root"),
+            _root_of_mean(late).alias("late_root"),
         )
     )
 
@@ -111,3 +119,23 @@ def _precedents(halves: DataFrame, year: int) -> DataFrame:
         F.avg(precedent).alias("root"),
         F.var_samp(precedent).alias("root_variance"),
     )
+
+
+def _spreads(series: DataFrame) -> DataFrame:
+    """Per type: the variance ``within`` a series from year to year, and ``between`` series."""
+    known = F.col("earlier_seasons")
+    freedom = F.when(known > 1, known - 1)
+    within = F.sum(freedom * F.col("root_variance")) / F.sum(freedom)
+    apparent = F.avg((F.col("root") - F.col("usual_root")) ** 2)
+    between = apparent - within * F.avg(F.try_divide(F.lit(1), known))
+    return series.groupBy("type").agg(
+        F.sum(freedom).alias("freedom"),
+        within.alias("within"),
+        F.when(between < 0, 0.0).otherwise(between).alias("between"),
+    )
+
+
+def _student_quantile(confidence: float) -> Column:
+    """To first order in the degrees of ``freedom``: wider when the spread rests on few seasons."""
+    normal = NormalDist().inv_cdf((1 + confidence) / 2)
+    return normal + (normal**3 + normal) / (4 * F.col("freedom"))

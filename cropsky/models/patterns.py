@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import cell_series
 from cropsky.operators.grids import observed_cell_days
 from cropsky.operators.packing import pack_series, series_matrix
-from cropsky.schemas import CELL
+from cropsky.schemas import CELL_SERIES
 from cropsky.workspace import materialize, ship_task_code
 
 logger = logging.getLogger(__name__)
@@ -38,10 +37,10 @@ def leading_patterns(readings: DataFrame, modes: int) -> DataFrame:
     A mode's loadings have unit length and add up to at least 0. Absent values count as no anomaly.
     """
     ship_task_code()
-    month = Window.partitionBy(cell_series(F.month("date")))
+    month = Window.partitionBy(*CELL_SERIES, F.month("date"))
     anomaly = F.col("value") - F.avg("value").over(month)
     anomalies = observed_cell_days(readings, gather=True).withColumn("value", anomaly)
-    cells = materialize(pack_series(anomalies, CELL))
+    cells = materialize(pack_series(anomalies, CELL_SERIES))
     per_day = (
         cells.select(F.inline(F.arrays_zip("days", "values")))
         .groupBy("days")

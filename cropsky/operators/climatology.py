@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import area_weight, cell_series, neighbourhood
+from cropsky.functions.coordinates import area_weight
 from cropsky.functions.dates import common_year_day, day_bit, month_start
 from cropsky.functions.windows import by_date, day_before
 from cropsky.operators.grids import clamp_precip, drop_missing, observed_cell_days, side_by_side
 from cropsky.operators.indicators import FRI0
-from cropsky.schemas import CELL, VARIABLES
+from cropsky.schemas import CELL, CELL_SERIES, VARIABLES
 
 DRY_DAY_BELOW_MM = 1.0
 DAYS_PER_YEAR = 365
@@ -39,7 +39,7 @@ def monthly_boxes(readings: DataFrame) -> DataFrame:
 
 def annual_extremes(readings: DataFrame) -> DataFrame:
     """Per cell and year: the hottest day, coldest night, wettest day and longest dry run."""
-    cell_year = cell_series("year")
+    cell_year = [*CELL_SERIES, "year"]
     days = side_by_side(clamp_precip(drop_missing(readings)), VARIABLES, gather=True)
     is_dry = F.col("precip") < DRY_DAY_BELOW_MM
     opens_run = is_dry & ~F.coalesce(day_before(is_dry, cell_year), F.lit(False))
@@ -53,7 +53,7 @@ def annual_extremes(readings: DataFrame) -> DataFrame:
         days.withColumn("year", F.year("date"))
         .withColumn("opens_run", opens_run)
         .withColumn("dry_run", dry_run)
-        .groupBy(*CELL, "year")
+        .groupBy(*cell_year)
         .agg(
             F.max("tmax").alias("max_tmax"),
             earliest_lowest(-F.col("tmax")).alias("hottest_date"),
@@ -63,6 +63,7 @@ def annual_extremes(readings: DataFrame) -> DataFrame:
             earliest_lowest(-F.col("precip")).alias("wettest_date"),
             F.max("dry_run").alias("longest_dry_run"),
         )
+        .drop("neighbourhood")
     )
 
 
@@ -100,10 +101,9 @@ def daily_normals(readings: DataFrame, days_each_side: int = 7) -> DataFrame:
     Each day's total is spread over its window where the cell's rows already lie, so the spread
     rows are never shuffled.
     """
-    series = ["nearby", "variable", *CELL]
+    series = ["variable", *CELL_SERIES]
     totals = (
         observed_cell_days(readings, gather=True)
-        .withColumn("nearby", neighbourhood())
         .select(*series, common_year_day(F.col("date")).alias("day"), "value")
         .dropna(subset="day")
         .groupBy(*series, "day")
@@ -118,5 +118,5 @@ def daily_normals(readings: DataFrame, days_each_side: int = 7) -> DataFrame:
             F.sum("samples").cast("int").alias("samples"),
             (F.sum("total") / F.sum("samples")).alias("normal"),
         )
-        .drop("nearby")
+        .drop("neighbourhood")
     )

@@ -1,4 +1,10 @@
-"""Reducing rows to one per series and day, at a fraction of the usual shuffle."""
+"""Reducing rows to one per series and day, at a fraction of the usual shuffle.
+
+Few rows share a day, so a plain grouping would shuffle nearly all of them, each with its whole
+key. Here the days of a series are pivoted into *blocks* before the shuffle and unfolded after it.
+Copies of a day still collapse on the map side, however many there are. Repartitioning the blocks
+in between costs far less than the shuffle that a window over the days would otherwise add.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,45 +14,34 @@ from pyspark.sql import functions as F
 DAYS_PER_BLOCK = 16
 
 
-def one_row_per_day(
-    rows: DataFrame,
-    series: Sequence[str],
-    aggregates: Mapping[str, str],
-    gather_by: Sequence[Column | str] = (),
-) -> DataFrame:
-    """Group by series and ``date``, leaving out the days on which all aggregates are null.
-
-    Few rows share a day, so a plain grouping would shuffle nearly all of them, each with its whole
-    key. Here a block of days is pivoted into one row before the shuffle and unfolded after it.
-    Copies of a day still collapse on the map side, however many there are.
+def day_blocks(rows: DataFrame, series: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """Per series and block: its ``first_day`` since 1970, and each aggregate as an array by day.
 
     Args:
         aggregates: Each result column and its aggregate function call, in SQL.
-        gather_by: Leave the result partitioned by these expressions of the series' columns.
-            Moving the blocks costs far less than the shuffle that a window would otherwise add.
     """
+
+    def per_slot(call: str) -> Column:
+        slots = (f"{call} FILTER (WHERE slot = {slot})" for slot in range(DAYS_PER_BLOCK))
+        return F.expr(f"array({', '.join(slots)})")
+
     day = F.unix_date("date")
     slot = F.pmod(day, DAYS_PER_BLOCK)
-    blocks = (
+    return (
         rows.withColumns({"first_day": day - slot, "slot": slot})
         .groupBy(*series, "first_day")
-        .agg(*(_per_slot(call).alias(name) for name, call in aggregates.items()))
-    )
-    if gather_by:
-        blocks = blocks.repartition(*gather_by)
-    first, *others = aggregates
-    return (
-        blocks.select(*series, "first_day", F.posexplode(first).alias("slot", first), *others)
-        .select(
-            *series,
-            F.date_from_unix_date(F.col("first_day") + F.col("slot")).alias("date"),
-            first,
-            *(F.get(name, "slot").alias(name) for name in others),
-        )
-        .where(F.coalesce(*aggregates).isNotNull())
+        .agg(*(per_slot(call).alias(name) for name, call in aggregates.items()))
     )
 
 
-def _per_slot(aggregate: str) -> Column:
-    slots = (f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(DAYS_PER_BLOCK))
-    return F.expr(f"array({', '.join(slots)})")
+def unfold_blocks(blocks: DataFrame, arrays: Sequence[str]) -> DataFrame:
+    """One row per ``date`` of each block, leaving out the days on which all arrays are null."""
+    first, *others = arrays
+    kept = [name for name in blocks.columns if name != first]
+    date = F.date_from_unix_date(F.col("first_day") + F.col("slot"))
+    return (
+        blocks.select(*kept, F.posexplode(first).alias("slot", first))
+        .withColumns({"date": date, **{name: F.get(name, "slot") for name in others}})
+        .where(F.coalesce(*arrays).isNotNull())
+        .drop("first_day", "slot")
+    )

@@ -21,7 +21,7 @@ def yearly_quantiles(
     """Estimated quantiles of the cell values per area, variable and year, from merged sketches."""
     estimates = F.percentile_approx("value", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
-        mask.attach(observed_cell_days(mask.clip(readings)))
+        mask.attach(observed_cell_days(mask.clip(readings), gather=True))
         .groupBy(*mask.keys, "variable", F.year("date").alias("year"))
         .agg(
             F.count("*").alias("cell_days"),

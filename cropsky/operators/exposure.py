@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import area_weight, cell_series
+from cropsky.functions.coordinates import area_weight
 from cropsky.functions.dates import month_start
 from cropsky.functions.windows import by_date
 from cropsky.operators.catalog import Catalog, within_seasons
@@ -16,7 +16,7 @@ from cropsky.operators.grids import (
 )
 from cropsky.operators.indicators import HI35, PL40
 from cropsky.operators.masks import Mask
-from cropsky.schemas import CELL, ENTRY, REGION, TEMPERATURES
+from cropsky.schemas import CELL, CELL_SERIES, ENTRY, REGION, TEMPERATURES
 
 # In degrees Celsius: the range in which crops develop, and the base of building degree days.
 GROWTH_FLOOR, GROWTH_CEILING = 10.0, 30.0
@@ -98,7 +98,7 @@ def unusual_heat_shares(
     """
     maxima = readings.where((F.col("variable") == "tmax") & (F.year("date") <= year))
     is_baseline = F.year("date") < year
-    ranked = Window.partitionBy(cell_series("month")).orderBy(F.desc("is_baseline"), "value")
+    ranked = Window.partitionBy(*CELL_SERIES, "month").orderBy(F.desc("is_baseline"), "value")
     month = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reaches_percent = F.col("is_baseline") & (F.col("rank") * 100 >= F.col("baseline") * percent)
     compared = (

@@ -13,7 +13,8 @@ from cropsky.schemas import EXPORT_KEY, FACT_COLUMNS, FACT_LABELS
 
 def stamp(indicators: DataFrame, run_time: datetime) -> DataFrame:
     """Turn the indicators of entries into facts of the run that started at ``run_time``."""
-    return indicators.withColumn("ts", timestamp_literal(run_time)).select(*FACT_COLUMNS)
+    ts = timestamp_literal(run_time.replace(microsecond=0))
+    return indicators.withColumn("ts", ts).select(*FACT_COLUMNS)
 
 
 def to_facts(indicators: DataFrame, catalog: Catalog, run_time: datetime) -> DataFrame:
@@ -44,12 +45,13 @@ def split_overlong(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def number_facts(facts: DataFrame, last_id: int) -> DataFrame:
-    """Give exported facts unique ids above ``last_id`` that rise with ``ts``. Ids have gaps.
+    """Give facts unique ids above ``last_id`` that rise in row order. Ids have gaps.
 
-    The export key is unique, so the sort is total and a retried task hands out the same ids.
+    The order must be fixed, as that of files or of a sort by a unique key is, so that a retried
+    task hands out the same ids.
     """
     new_id = F.monotonically_increasing_id() + F.lit(last_id + 1)
-    return facts.orderBy(*EXPORT_KEY).select(new_id.alias("id"), *FACT_COLUMNS)
+    return facts.select(new_id.alias("id"), *FACT_COLUMNS)
 
 
 def content_label(facts: DataFrame) -> str:

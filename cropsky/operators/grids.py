@@ -7,15 +7,15 @@ a missing value is null and never NaN.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import LONGITUDE_RULES, cell_series, neighbourhood
+from cropsky.functions.coordinates import LONGITUDE_RULES, neighbourhood
 from cropsky.functions.dates import in_years
 from cropsky.functions.facts import nan_to_null
 from cropsky.functions.windows import sum_of_last_days
-from cropsky.operators.daily import one_row_per_day
-from cropsky.schemas import CELL, CELL_DAY, VARIABLES
+from cropsky.operators.daily import day_blocks, unfold_blocks
+from cropsky.schemas import CELL, CELL_DAY, CELL_SERIES, VARIABLES
 
 # The numbers of days over which precipitation is summed.
 SUM_WIDTHS = (5, 10, 40)
@@ -86,16 +86,28 @@ def clamp_precip(readings: DataFrame) -> DataFrame:
     return readings.withColumn("value", F.when(is_negative_rain, 0.0).otherwise(F.col("value")))
 
 
+def cell_blocks(readings: DataFrame) -> DataFrame:
+    """Each cell's ``value`` in blocks of days: NaN where missing, and null without a row."""
+    present = {"value": "min(coalesce(value, double('nan')))"}
+    return day_blocks(readings, ["variable", *CELL], present)
+
+
 def drop_repeats(readings: DataFrame, gather: bool = False) -> DataFrame:
     """One row per cell-day.
 
-    ``gather`` brings each neighbourhood's days together, for windows over ``cell_series`` and for
-    daily sums by region.
+    ``gather`` adds the ``neighbourhood`` and brings its days together, for windows over
+    ``CELL_SERIES`` and for daily sums by region.
     """
-    # A missing value travels as NaN, because null stands for a day without a row.
-    present = {"value": "min(coalesce(value, double('nan')))"}
-    days = one_row_per_day(readings, ["variable", *CELL], present, _gather_keys(gather))
-    return days.select(*CELL_DAY, nan_to_null(F.col("value")).alias("value"))
+    days = unfold_cells(cell_blocks(readings), ["value"], gather)
+    added = ["neighbourhood"] if gather else []
+    return days.select(*CELL_DAY, nan_to_null(F.col("value")).alias("value"), *added)
+
+
+def unfold_cells(blocks: DataFrame, arrays: Sequence[str], gather: bool) -> DataFrame:
+    """Unfold the blocks of cells into days, if asked after gathering them by ``neighbourhood``."""
+    if gather:
+        blocks = blocks.withColumn("neighbourhood", neighbourhood()).repartition("neighbourhood")
+    return unfold_blocks(blocks, arrays)
 
 
 def filled_cell_days(readings: DataFrame, gather: bool = False) -> DataFrame:
@@ -115,11 +127,8 @@ def side_by_side(readings: DataFrame, variables: Sequence[str], gather: bool = F
     """
     spread = {name: F.when(F.col("variable") == name, F.col("value")) for name in variables}
     values = {name: f"min({name})" for name in variables}
-    return one_row_per_day(readings.withColumns(spread), CELL, values, _gather_keys(gather))
-
-
-def _gather_keys(gather: bool) -> list[Column]:
-    return [neighbourhood()] if gather else []
+    days = unfold_cells(day_blocks(readings.withColumns(spread), CELL, values), variables, gather)
+    return days.select(*days.drop(*variables).columns, *variables)
 
 
 def with_precip_sums(
@@ -130,8 +139,8 @@ def with_precip_sums(
     ``years`` are cut out after summing, so that the sums of their first days cross New Year.
     """
     in_reach = in_years(F.col("date"), years, max(widths) - 1)
-    value, series = F.col("value"), cell_series()
-    sums = (sum_of_last_days(value, series, days).alias(f"sum_{days}") for days in widths)
+    value = F.col("value")
+    sums = (sum_of_last_days(value, CELL_SERIES, days).alias(f"sum_{days}") for days in widths)
     return (
         filled_cell_days(readings.where((F.col("variable") == "precip") & in_reach), gather=True)
         .select(*CELL, "date", value.alias("precip"), *sums)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cropsky.functions.dates import timestamp_literal
 from cropsky.functions.facts import any_null, is_forecast, lead_days
-from cropsky.operators.daily import one_row_per_day
+from cropsky.operators.daily import day_blocks, unfold_blocks
 from cropsky.operators.joins import find_hot_keys, salted_lookup
 from cropsky.schemas import EXPORT_KEY, FACT_COLUMNS, FACT_KEY, HISTORY_COLUMNS, SERIES
 
@@ -67,7 +67,8 @@ def observed_facts(
     rows = history.where(~any_null(FACT_COLUMNS) & ~is_forecast())
     if types is not None:
         rows = rows.where(F.col("type").isin(list(types)))
-    latest = one_row_per_day(rows, SERIES, {"value": "max_by(value, id)"}, gather_by)
+    blocks = day_blocks(rows, SERIES, {"value": "max_by(value, id)"})
+    latest = unfold_blocks(blocks.repartition(*gather_by) if gather_by else blocks, ["value"])
     return latest.select(*FACT_KEY, "value")
 
 
@@ -79,7 +80,10 @@ def issued_forecasts(history: DataFrame) -> DataFrame:
 
 def verified_forecasts(history: DataFrame) -> DataFrame:
     """The issued forecasts whose fact was later ``observed``, with that value."""
-    observed = observed_facts(history).withColumnRenamed("value", "observed")
+    # Most days were never forecast. The calendar bounds the list of those that were.
+    days = F.broadcast(forecast_rows(history).select("date").distinct())
+    observed = observed_facts(history.join(days, "date", "left_semi"))
+    observed = observed.withColumnRenamed("value", "observed")
     return salted_lookup(issued_forecasts(history), observed, FACT_KEY, "id")
 
 

@@ -7,7 +7,6 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import cell_series
 from cropsky.functions.dates import in_years
 from cropsky.functions.windows import by_date, sum_of_last_days
 from cropsky.operators.grids import (
@@ -20,7 +19,7 @@ from cropsky.operators.grids import (
     union_all,
 )
 from cropsky.operators.masks import Mask
-from cropsky.schemas import VARIABLES
+from cropsky.schemas import CELL_SERIES, VARIABLES
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ class Share:
     def is_met(self, value: Column, *more_keys: str) -> Column:
         """Whether a cell-day qualifies; never null. ``more_keys`` tell a cell's series apart."""
         if self.days > 1:
-            value = sum_of_last_days(value, cell_series(*more_keys), self.days)
+            value = sum_of_last_days(value, [*CELL_SERIES, *more_keys], self.days)
         return F.coalesce(self.condition(value), F.lit(False))
 
 
@@ -83,14 +82,12 @@ def look_back_days(shares: Sequence[Share]) -> int:
     return max((share.days for share in shares), default=1) - 1
 
 
-def qualifying_cell_days(readings: DataFrame, share: Share) -> DataFrame:
-    """The cell-days whose observed values meet a share's condition."""
-    value = F.col("value")
-    readings = clamp_precip(drop_missing(readings.where(F.col("variable") == share.variable)))
-    if share.days == 1:
-        return drop_repeats(readings.where(share.is_met(value)))
-    flagged = drop_repeats(readings, gather=True).withColumn("met", share.is_met(value))
-    return flagged.where("met").drop("met")
+def qualifying_readings(readings: DataFrame, share: Share) -> DataFrame:
+    """The readings whose observed values meet a share's condition."""
+    observed = clamp_precip(drop_missing(readings.where(F.col("variable") == share.variable)))
+    if share.days > 1:
+        observed = drop_repeats(observed, gather=True)
+    return observed.withColumn("met", share.is_met(F.col("value"))).where("met").drop("met")
 
 
 def daily_tallies(
@@ -109,20 +106,18 @@ def daily_tallies(
     """
     for variable in variables:
         require_variable(variable)
-    shares = shares_of(variables, shares)
     clean = observed_cell_days if skip_missing else filled_cell_days
     date, value = F.col("date"), F.col("value")
 
-    def flagged(group: list[str]) -> DataFrame:
+    def tally(group: list[str]) -> DataFrame:
         own = shares_of(group, shares)
         needed = F.col("variable").isin(group) & in_years(date, years, look_back_days(own))
-        flags = {flag_column(share, shares): share.is_met(value, "variable") for share in own}
-        cell_days = clean(mask.clip(readings.where(needed)), gather=True)
-        return cell_days.withColumns(flags).where(in_years(date, years))
+        flags = {flag_column(share, own): share.is_met(value, "variable") for share in own}
+        flagged = clean(mask.clip(readings.where(needed)), gather=True).withColumns(flags)
+        return tally_areas(flagged.where(in_years(date, years)), mask, group, own)
 
-    summed = {share.variable for share in shares if share.days > 1}
-    groups = [sorted(group) for group in (summed, set(variables) - summed) if group]
-    return tally_areas(union_all(map(flagged, groups)), mask, variables, shares)
+    summed = {share.variable for share in shares_of(variables, shares) if share.days > 1}
+    return union_all(tally(sorted(group)) for group in (summed, set(variables) - summed) if group)
 
 
 def flag_column(share: Share, shares: Sequence[Share]) -> str:

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.operators.grids import drop_repeats, observed_cell_days, union_all
-from cropsky.operators.tiles import CORNERS, SIDES, map_tiles, neighbour_rows, padded_values
-from cropsky.schemas import CELL_DAY, GRID_SCHEMA
+from cropsky.operators.grids import drop_missing, union_all
+from cropsky.operators.tiles import CORNERS, SIDES, Tile, map_tiles
+from cropsky.schemas import GRID_SCHEMA
 from cropsky.workspace import materialize
 
 FILL_STEPS_PER_PASS = 12
@@ -20,22 +20,24 @@ def spatial_outliers(
 ) -> DataFrame:
     """The readings that differ by over ``max_departure`` from the median of the 8 around them."""
 
-    def check_tile(tile: pa.Table) -> pa.Table:
-        values = padded_values(tile)
-        around = np.sort(values[neighbour_rows(tile, SIDES + CORNERS)], axis=1)
+    def check_tile(tile: Tile) -> pa.Table:
+        cells, days = np.nonzero(tile.has_row & tile.is_own[:, None])
+        around = np.sort(tile.values[tile.neighbours(SIDES + CORNERS)[cells], days[:, None]])
         present = np.count_nonzero(~np.isnan(around), axis=1)
-        rows = np.arange(tile.num_rows)
-        median = (around[rows, (present - 1) // 2] + around[rows, present // 2]) / 2
-        is_outlier = (present >= min_neighbours) & (np.abs(values[:-1] - median) > max_departure)
-        return (
-            tile.select([*CELL_DAY, "value"])
-            .append_column("neighbours", pa.array(present, pa.int32()))
-            .append_column("neighbour_median", pa.array(median))
-            .filter(is_outlier & tile["is_own"].to_numpy())
+        middle = np.column_stack([(present - 1) // 2, present // 2])
+        median = np.take_along_axis(around, middle, axis=1).mean(axis=1)
+        values = tile.values[cells, days]
+        odd = (present >= min_neighbours) & (np.abs(values - median) > max_departure)
+        return tile.cell_days(
+            cells[odd],
+            days[odd],
+            value=pa.array(values[odd]),
+            neighbours=pa.array(present[odd], pa.int32()),
+            neighbour_median=pa.array(median[odd]),
         )
 
     schema = f"{GRID_SCHEMA}, neighbours int, neighbour_median double"
-    return map_tiles(observed_cell_days(readings), check_tile, schema, rim_cells=1)
+    return map_tiles(drop_missing(readings), check_tile, schema, rim=1)
 
 
 def fill_holes(readings: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def fill_holes(readings: DataFrame) -> DataFrame:
     steps on its own. Only the open holes and the cells filled last go on to the next pass.
     """
     finished = []
-    pending = drop_repeats(readings)
+    pending = readings
     for steps_done in count(0, FILL_STEPS_PER_PASS):
         holes = materialize(_fill_pass(pending, steps_done))
         filled_last = F.col("fill_round") == steps_done + FILL_STEPS_PER_PASS
@@ -56,27 +58,26 @@ def fill_holes(readings: DataFrame) -> DataFrame:
         pending = holes.where(filled_last | F.isnull("fill_round")).drop("fill_round")
 
 
-def _fill_pass(cell_days: DataFrame, steps_done: int) -> DataFrame:
+def _fill_pass(readings: DataFrame, steps_done: int) -> DataFrame:
     steps = range(steps_done + 1, steps_done + FILL_STEPS_PER_PASS + 1)
 
-    def fill_tile(tile: pa.Table) -> pa.Table:
-        values = padded_values(tile)
-        holes = np.flatnonzero(np.isnan(values[:-1]))
-        sides = neighbour_rows(tile, SIDES)[holes]
-        filled_at = np.zeros(holes.size, np.int32)
+    def fill_tile(tile: Tile) -> pa.Table:
+        cells, days = np.nonzero(tile.has_row & np.isnan(tile.values[:-1]))
+        sides = tile.neighbours(SIDES)[cells]
+        filled_at = np.zeros(cells.size, np.int32)
         for step in steps:
-            around = values[sides]
+            around = tile.values[sides, days[:, None]]
             reached = (filled_at == 0) & ~np.isnan(around).all(axis=1)
             if not reached.any():
                 break
-            values[holes[reached]] = np.nanmean(around[reached], axis=1)
+            tile.values[cells[reached], days[reached]] = np.nanmean(around[reached], axis=1)
             filled_at[reached] = step
-        return (
-            tile.select(CELL_DAY)
-            .take(holes)
-            .append_column("value", pa.array(values[holes], mask=filled_at == 0))
-            .append_column("fill_round", pa.array(filled_at, mask=filled_at == 0))
-            .filter(tile["is_own"].take(holes))
+        holes = tile.cell_days(
+            cells,
+            days,
+            value=pa.array(tile.values[cells, days], mask=filled_at == 0),
+            fill_round=pa.array(filled_at, mask=filled_at == 0),
         )
+        return holes.filter(tile.is_own[cells])
 
-    return map_tiles(cell_days, fill_tile, f"{GRID_SCHEMA}, fill_round int", rim_cells=len(steps))
+    return map_tiles(readings, fill_tile, f"{GRID_SCHEMA}, fill_round int", rim=len(steps))

@@ -1,62 +1,81 @@
 """Stressed cell-days joined into connected patches and events."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropsky.operators.components import connected_components, lowest_connected
-from cropsky.operators.indicators import HI35, PL40, qualifying_cell_days
-from cropsky.operators.tiles import OFFSET, TILE_SHAPE, map_tiles, neighbour_rows
-from cropsky.schemas import CELL
+from cropsky.operators.daily import DAYS_PER_BLOCK
+from cropsky.operators.indicators import HI35, PL40, qualifying_readings
+from cropsky.operators.tiles import OFFSET, Tile, map_tiles
+from cropsky.schemas import CELL, GRID_SCHEMA
 from cropsky.workspace import materialize
 
-_NORTH_AND_EAST = ((0, 1, 0), (0, 0, 1))
-_NEXT_DAY = ((1, 0, 0),)
-_OWN_ROWS_FIRST = [("is_own", "descending"), *((axis, "ascending") for axis in TILE_SHAPE)]
+_NORTH_AND_EAST = ((1, 0), (0, 1))
 _PIECE_SCHEMA = (
-    "date date, lat double, lon double, value double, is_own boolean, "
-    "piece struct<lat_offset: double, lon_offset: double, day: int, row: int, column: int>"
+    f"{GRID_SCHEMA}, is_own boolean, "
+    "piece struct<lat_offset: double, lon_offset: double, row: int, column: int, date: date>"
 )
 
 
-def label_patches(cell_days: DataFrame, across_days: bool) -> DataFrame:
-    """Add a ``patch`` that cell-days of one variable share exactly when a chain of them touch.
+def label_patches(readings: DataFrame, across_days: bool) -> DataFrame:
+    """One variable's cell-days, with a ``patch`` that they share when a chain of them touch.
 
     Cells touch side by side on one date and, with ``across_days``, on consecutive dates. Each
-    tile finds its own connected pieces. A row in the rim belongs to a piece of two tiles and so
-    links them, which leaves a graph far smaller than the cells.
+    tile finds its own connected pieces. A cell-day in the rim belongs to pieces of two tiles and
+    so links them, which leaves a graph far smaller than the cells.
     """
-    steps = _NORTH_AND_EAST + _NEXT_DAY if across_days else _NORTH_AND_EAST
-
-    def label_tile(tile: pa.Table) -> pa.Table:
-        # A piece is named after its first own row, which makes the name unique and repeatable.
-        tile = tile.sort_by(_OWN_ROWS_FIRST)
-        neighbours = neighbour_rows(tile, steps)
-        touching = neighbours >= 0
-        first = tile.take(
-            lowest_connected(tile.num_rows, np.nonzero(touching)[0], neighbours[touching])
-        )
-        piece = first.select([*OFFSET, *TILE_SHAPE]).to_struct_array()
-        labelled = tile.select(["date", *CELL, "value", "is_own"]).append_column("piece", piece)
-        return labelled.filter(first["is_own"])
-
-    labelled = materialize(
-        map_tiles(cell_days, label_tile, _PIECE_SCHEMA, rim_cells=1, rim_days=int(across_days))
-    )
+    find_pieces = partial(_find_pieces, across_days=across_days)
+    labelled = materialize(map_tiles(readings, find_pieces, _PIECE_SCHEMA, rim=1))
     own = labelled.where("is_own")
     rim = labelled.where(~F.col("is_own")).select("date", *CELL, F.col("piece").alias("target"))
     links = own.withColumnRenamed("piece", "source").join(rim, ["date", *CELL])
-    components = connected_components(links, OFFSET if across_days else [*OFFSET, "day"])
+    components = connected_components(links, OFFSET if across_days else [*OFFSET, "date"])
     return own.join(components.withColumnRenamed("node", "piece"), "piece", "left").select(
         "date", *CELL, "value", F.coalesce("component", "piece").alias("patch")
     )
 
 
+def _find_pieces(tile: Tile, across_days: bool) -> pa.Table:
+    """A tile's cell-days, each with its piece, which is named after its first own cell-day."""
+    cells, days = np.nonzero(tile.has_row)
+    members = np.arange(cells.size)
+    member_at = np.full(np.add(tile.has_row.shape, 1), -1)
+    member_at[cells, days] = members
+    touched = member_at[tile.neighbours(_NORTH_AND_EAST)[cells], days[:, None]]
+    if across_days:
+        touched = np.column_stack([touched, member_at[cells, days + 1]])
+    first = lowest_connected(members.size, np.nonzero(touched >= 0)[0], touched[touched >= 0])
+
+    is_own = tile.is_own[cells]
+    rows = tile.cell_days(
+        cells, days, value=pa.array(tile.values[cells, days]), is_own=pa.array(is_own)
+    )
+    places = tile.cells.select([*OFFSET, "row", "column"]).take(cells)
+    pieces = places.append_column("date", rows["date"]).take(first).to_struct_array()
+    labelled = rows.append_column("piece", pieces).filter(is_own[first])
+    if not across_days:
+        return labelled
+
+    # The day after the block is a rim as well. It links only where that day is a member.
+    last = members[is_own & (days == DAYS_PER_BLOCK - 1)]
+    day_after = tile.cell_days(
+        cells[last],
+        days[last] + 1,
+        value=pa.nulls(last.size, pa.float64()),
+        is_own=pa.repeat(False, last.size),
+        piece=pieces.take(last),
+    )
+    return pa.concat_tables([labelled, day_after])
+
+
 def hot_patches(readings: DataFrame) -> DataFrame:
     """Each date's connected patches of hot cells, named after their south-western cell."""
     return (
-        label_patches(qualifying_cell_days(readings, HI35), across_days=False)
+        label_patches(qualifying_readings(readings, HI35), across_days=False)
         .groupBy("date", "patch")
         .agg(
             F.min(F.struct(*CELL)).alias("first"),
@@ -70,7 +89,7 @@ def hot_patches(readings: DataFrame) -> DataFrame:
 
 def droughts(readings: DataFrame) -> DataFrame:
     """Dry cell-days connected in space and time, named after their first date and cell."""
-    members = label_patches(qualifying_cell_days(readings, PL40), across_days=True)
+    members = label_patches(qualifying_readings(readings, PL40), across_days=True)
     # One pass summarises every event both per date and per cell, however large the event.
     by_date_or_cell = [["patch", "date"], ["patch", *CELL]]
     slices = members.groupingSets(by_date_or_cell, "patch", "date", *CELL).agg(

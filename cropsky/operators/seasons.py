@@ -7,7 +7,7 @@ from cropsky.functions.coordinates import nearest_lattice_line
 from cropsky.functions.dates import harvest_year, month_start, season_start
 from cropsky.functions.windows import by_date
 from cropsky.operators.catalog import within_seasons
-from cropsky.operators.grids import clamp_precip, drop_missing, side_by_side
+from cropsky.operators.grids import observed_cell_days
 from cropsky.operators.indicators import FRI0, HI35, STRESS_CODES
 from cropsky.operators.joins import salted_lookup
 from cropsky.schemas import CELL, ENTRY, VARIABLES
@@ -62,15 +62,16 @@ def cell_seasons(readings: DataFrame, seasons: DataFrame) -> DataFrame:
     def days_of(condition: Column) -> Column:
         return F.sum(condition.cast("int"))
 
+    value = {name: F.when(F.col("variable") == name, F.col("value")) for name in VARIABLES}
     measures = {
-        "heat_days": days_of(HI35.condition(F.col("tmax"))),
-        "frost_days": days_of(FRI0.condition(F.col("tmin"))),
-        "precip_total": F.sum("precip"),
-        **{f"{variable}_days": F.count(variable) for variable in VARIABLES},
+        "heat_days": days_of(HI35.condition(value["tmax"])),
+        "frost_days": days_of(FRI0.condition(value["tmin"])),
+        "precip_total": F.sum(value["precip"]),
+        **{f"{name}_days": F.count(value[name]) for name in VARIABLES},
     }
     # Seasons are whole months, so each day is added up once and not once per crop.
     months = (
-        side_by_side(clamp_precip(drop_missing(readings)), VARIABLES)
+        observed_cell_days(readings)
         .groupBy(*CELL, month_start("date").alias("date"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )

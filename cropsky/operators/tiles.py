@@ -1,4 +1,4 @@
-"""Cell-days cut into bounded tiles of space and time, for work on neighbouring cells.
+"""Readings cut into bounded tiles of space and time, for work on neighbouring cells.
 
 Neighbours lie exactly a quarter degree apart, and never across longitude 180. Only cells with the
 same offset from the lattice can be neighbours, so each offset is tiled on its own. That bounds a
@@ -10,66 +10,79 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropsky.functions.coordinates import POINTS_PER_DEGREE, lattice_offset
+from cropsky.operators.grids import cell_blocks
+from cropsky.schemas import CELL
 from cropsky.workspace import ship_task_code
 
-TILE_SHAPE = {"day": 16, "row": 128, "column": 128}
+TILE_SIDE = 128
 OFFSET = ["lat_offset", "lon_offset"]
 
-# Steps to a neighbour, in days, rows and columns.
-SIDES = ((0, -1, 0), (0, 0, -1), (0, 0, 1), (0, 1, 0))
-CORNERS = ((0, -1, -1), (0, -1, 1), (0, 1, -1), (0, 1, 1))
+# Steps to a neighbour, in rows and columns.
+SIDES = ((-1, 0), (0, -1), (0, 1), (1, 0))
+CORNERS = ((-1, -1), (-1, 1), (1, -1), (1, 1))
 
 
-def map_tiles(
-    cell_days: DataFrame,
-    function: Callable[[pa.Table], pa.Table],
-    schema: str,
-    rim_cells: int,
-    rim_days: int = 0,
-) -> DataFrame:
-    """Apply ``function`` to each tile of each variable, together with a rim of nearby rows.
+class Tile:
+    """One variable's square of cells over one block of days, with a rim of the cells around it.
 
-    A tile's rows gain their place (``day``, ``row``, ``column`` and the offsets) and ``is_own``,
-    which is false in the rim. Every cell-day is the own row of exactly one tile.
+    Attributes:
+        cells: One row per cell, with its ``row``, ``column`` and offsets on the lattice.
+        is_own: Per cell, false in the rim. Every cell is the own cell of exactly one tile.
+        has_row: By cell and day, whether there is a reading, be it a missing one.
+        values: By cell and day, NaN without a value. A last row of NaN answers the index -1.
     """
-    ship_task_code()
-    lat, lon = (F.col(name) * POINTS_PER_DEGREE for name in ("lat", "lon"))
-    rows = cell_days.withColumns(
-        {
-            "day": F.unix_date("date"),
-            "row": F.floor(lat).cast("int"),
-            "column": F.floor(lon).cast("int"),
-            "lat_offset": lattice_offset(F.col("lat")),
-            "lon_offset": lattice_offset(F.col("lon")),
-        }
-    )
-    is_own = F.lit(True)
-    for axis, rim in zip(TILE_SHAPE, (rim_days, rim_cells, rim_cells)):
-        first, home, last = (
-            F.floor((F.col(axis) + step) / TILE_SHAPE[axis]).cast("int") for step in (-rim, 0, rim)
+
+    def __init__(self, blocks: pa.Table):
+        # A fixed order, with own cells first, makes a repeated task give the very same result.
+        order = [("is_own", "descending"), ("row", "ascending"), ("column", "ascending")]
+        self.cells = blocks.sort_by(order)
+        self.is_own = self.cells["is_own"].to_numpy()
+        days = pc.list_flatten(self.cells["value"])
+        self.has_row = days.is_valid().to_numpy().reshape(blocks.num_rows, -1)
+        values = days.to_numpy().reshape(self.has_row.shape)
+        self.values = np.pad(values, ((0, 1), (0, 0)), constant_values=np.nan)
+
+    def neighbours(self, steps: Sequence[tuple[int, int]]) -> np.ndarray:
+        """By cell and step, the cell that lies there, or -1 if there is none."""
+        rows, columns = (self.cells[axis].to_numpy() for axis in ("row", "column"))
+        rows, columns = rows - rows.min() + 1, columns - columns.min() + 1
+        cell_at = np.full((rows.max() + 2, columns.max() + 2), -1)
+        cell_at[rows, columns] = np.arange(rows.size)
+        return np.column_stack([cell_at[rows + north, columns + east] for north, east in steps])
+
+    def cell_days(self, cells: np.ndarray, days: np.ndarray, **more: pa.Array) -> pa.Table:
+        """These cells on these days of the block, in the common form and with further columns."""
+        dates = (self.cells["first_day"][0].as_py() + days).astype("datetime64[D]")
+        return pa.table(
+            {
+                "variable": self.cells["variable"].take(cells),
+                "date": pa.array(dates),
+                **{name: self.cells[name].take(cells) for name in CELL},
+                **more,
+            }
         )
-        rows = rows.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)) if rim else home)
-        is_own &= F.col(f"tile_{axis}") == home
-    tile = ["variable", *OFFSET, *(f"tile_{axis}" for axis in TILE_SHAPE)]
-    return rows.withColumn("is_own", is_own).groupBy(*tile).applyInArrow(function, schema)
 
 
-def neighbour_rows(tile: pa.Table, steps: Sequence[tuple[int, int, int]]) -> np.ndarray:
-    """For each row of a tile and each step, the row that lies there, or -1 if there is none."""
-    places = np.stack([tile[axis].to_numpy() for axis in TILE_SHAPE])
-    places = places - places.min(axis=1, keepdims=True) + 1
-    shape = places.max(axis=1) + 2
-    strides = np.array([shape[1] * shape[2], shape[2], 1])
-    flat = strides @ places
-    row_at = np.full(shape.prod(), -1)
-    row_at[flat] = np.arange(tile.num_rows)
-    return row_at[flat[:, None] + np.array(steps) @ strides]
+def map_tiles(
+    readings: DataFrame, function: Callable[[Tile], pa.Table], schema: str, rim: int
+) -> DataFrame:
+    """Apply ``function`` to each tile of the readings, with a rim that many cells wide."""
+    ship_task_code()
+    blocks, is_own = cell_blocks(readings), F.lit(True)
+    for degrees, axis, offset in zip(CELL, ("row", "column"), OFFSET):
+        place = F.floor(F.col(degrees) * POINTS_PER_DEGREE).cast("int")
+        first, home, last = (F.floor((F.col(axis) + step) / TILE_SIDE) for step in (-rim, 0, rim))
+        blocks = blocks.withColumns({axis: place, offset: lattice_offset(F.col(degrees))})
+        blocks = blocks.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+        is_own &= F.col(f"tile_{axis}") == home
 
+    def apply(group: pa.Table) -> pa.Table:
+        return function(Tile(group))
 
-def padded_values(tile: pa.Table) -> np.ndarray:
-    """A tile's values, NaN where missing, followed by one NaN for the index -1 to find."""
-    return np.append(tile["value"].to_numpy(), np.nan)
+    tile = ["first_day", "tile_row", "tile_column", "variable", *OFFSET]
+    return blocks.withColumn("is_own", is_own).groupBy(*tile).applyInArrow(apply, schema)

@@ -5,9 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsky.operators.facts import content_label, split_overlong
+from cropsky.operators.facts import content_label, export_rows, split_overlong
 from cropsky.plans.common import read_history
-from cropsky.schemas import FACT_SCHEMA
+from cropsky.schemas import EXPORT_KEY, FACT_SCHEMA
 from cropsky.sources.export_lines import parse_lines, read_lines
 from cropsky.sources.exports import export_facts
 from cropsky.sources.fact_table import FactTable
@@ -21,7 +21,7 @@ from cropsky.workspace import job_folder, materialize
 
 def facts_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the finished runs' facts as sorted pipe-delimited text, and read them back."""
-    facts = read_table(spark, data_dir, "run_facts")
+    facts = export_rows(read_table(spark, data_dir, "run_facts"))
     return export_facts(facts, f"{job_folder(spark, work_dir)}/export")
 
 
@@ -62,9 +62,9 @@ def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     facts = read_table(spark, data_dir, "run_facts")
     label = content_label(facts)
     if not table.has_load(label):
-        fitting, overlong = split_overlong(export_facts(facts, f"{folder}/export"))
+        fitting, overlong = split_overlong(export_facts(export_rows(facts), f"{folder}/export"))
         report(overlong, f"{folder}/overlong_facts/{label}", "facts have overlong text")
-        table.load(fitting, label)
+        table.load(fitting.orderBy(*EXPORT_KEY), label)
     table.clean()
     return table.read()
 

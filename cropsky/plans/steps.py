@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsky.functions.coordinates import LONGITUDE_RULES, cell_series
+from cropsky.functions.coordinates import LONGITUDE_RULES
 from cropsky.functions.rings import is_usable_ring
 from cropsky.functions.windows import sum_of_last_days
 from cropsky.operators import grids
@@ -38,7 +38,7 @@ from cropsky.plans.common import (
 )
 from cropsky.plans.loads import table_in_new_schema
 from cropsky.plans.runs import SELECTED_RUN
-from cropsky.schemas import CELL, EXPORT_KEY, FACT_KEY, REGION, VARIABLES
+from cropsky.schemas import CELL, CELL_SERIES, EXPORT_KEY, FACT_KEY, REGION, VARIABLES
 from cropsky.settings import REPORT_RUN
 from cropsky.sources.export_lines import parse_lines, read_lines
 from cropsky.sources.exports import export_facts
@@ -163,7 +163,7 @@ def rolling_sum_days(
     spark: SparkSession, data_dir: str, days: int = 40, min_values: int | None = None
 ) -> DataFrame:
     """Each cell's precipitation over any number of calendar days, given enough of them."""
-    total = sum_of_last_days(F.col("value"), cell_series(), days, min_values)
+    total = sum_of_last_days(F.col("value"), CELL_SERIES, days, min_values)
     rain = grids.filled_cell_days(read_grids(spark, data_dir, ["precip"]), gather=True)
     return rain.select(*CELL, "date", total.alias("rolling_sum"))
 
@@ -251,7 +251,7 @@ def sort_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the cleaned fact table, to hand its content to another system, and read it back."""
-    facts = retained_rows(read_history(spark, data_dir))
+    facts = export_rows(retained_rows(read_history(spark, data_dir)))
     return export_facts(facts, f"{job_folder(spark, work_dir)}/history_export")
 
 

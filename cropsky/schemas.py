@@ -5,6 +5,8 @@ TEMPERATURES = ("tmax", "tmin")
 
 CELL = ["lat", "lon"]
 CELL_DAY = ["variable", "date", *CELL]
+# Window keys for gathered cell-days, under which they are not shuffled again.
+CELL_SERIES = ["neighbourhood", *CELL]
 REGION = ["location", "sub_location"]
 ENTRY = [*REGION, "sub_sub_location", "crop"]
 SERIES = [*ENTRY, "type"]

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropsky.operators.indicators import HI35, qualifying_cell_days
+from cropsky.operators.grids import drop_repeats
+from cropsky.operators.indicators import HI35, qualifying_readings
 from cropsky.schemas import CELL
 from cropsky.sources.stored import StoredTable
 
@@ -32,14 +33,15 @@ class HeatWaveAlerts:
 
     def add_batch(self, readings: DataFrame, batch: int) -> None:
         """Take in one batch of readings. A day that is seen again changes nothing."""
-        hot_days = qualifying_cell_days(readings, HI35).select(
+        hot = qualifying_readings(readings, HI35)
+        hot_days = drop_repeats(hot).select(
             *CELL,
             F.col("date").alias("start_date"),
             F.col("date").alias("end_date"),
             F.col("value").alias("peak_tmax"),
         )
         label = f"batch{batch}"
-        known = self._runs.read_partitions_of(hot_days).drop("days")
+        known = self._runs.read_partitions_of(hot).drop("days")
         self._runs.replace_partitions(merge_runs(known.unionByName(hot_days)), label)
         waves = self._runs.read_write(label).where(F.col("days") >= MIN_WAVE_DAYS)
         self._alerts.replace_partitions(waves, label)

@@ -2,6 +2,7 @@ import csv
 from collections import Counter
 from datetime import date, datetime
 
+from cropsky.operators.facts import export_rows
 from cropsky.plans.loads import facts_csv_export, facts_csv_load
 from cropsky.plans.loads_sql import FACTS_CSV_LOAD
 from cropsky.plans.steps import csv_scan, sort_cell_series, sort_export
@@ -26,7 +27,7 @@ def test_the_export_has_the_published_format(spark, tmp_path):
         (RUN, *key, float("nan")),
         (RUN, *key[:-1], None, 9),
     ]
-    export_facts(frame(spark, rows, FACT_SCHEMA), str(tmp_path))
+    export_facts(export_rows(frame(spark, rows, FACT_SCHEMA)), str(tmp_path))
     (file,) = tmp_path.glob("*/*.csv")
     assert file.read_text("utf-8").split("\n") == [
         HEADER,

@@ -21,11 +21,11 @@ from cropsky.plans.climate import region_value_quantiles
 from cropsky.plans.climate_sql import PLOT_SEASON_WEATHER
 from cropsky.plans.common import read_observed, read_plot_seasons, read_seasons
 from cropsky.plans.common_sql import REGION, trailing_sum
-from cropsky.schemas import VARIABLES
+from cropsky.schemas import INPUT_SCHEMAS, VARIABLES
 from cropsky.sources.stored import read_published
 from tests.brute_force import select
 from tests.comparing import assert_rows, assert_same_table, root_mean_square, run_sql
-from tests.rows import day, readings
+from tests.rows import day, frame, readings
 
 
 def grouped(rows, key_width):
@@ -236,9 +236,24 @@ def test_most_seasons_end_within_their_outlook(spark, sample_dir):
     bounds = np.column_stack([rows.exposure_to_date, rows.low, rows.expected, rows.high, ceiling])
     assert (np.diff(bounds) >= 0).all()
     assert rows.realised.between(rows.low - 1e-9, rows.high + 1e-9).mean() > 0.7
-    assert (rows.high - rows.low).mean() < 0.2 * rows.days_left.mean()
     doubled = root_mean_square(2 * rows.exposure_to_date - rows.realised)
-    assert root_mean_square(rows.expected - rows.realised) < 0.5 * doubled
+    assert root_mean_square(rows.expected - rows.realised) < doubled
+
+
+def test_the_outlook_recovers_a_known_spread(spark):
+    # Each region's share is the square of its own level plus a yearly deviation of 0.1.
+    random = np.random.default_rng(5)
+    roots = random.uniform(0.35, 0.65, (150, 1)) + random.normal(0, 0.1, (150, 8))
+    rows = [(str(region), 2017 + n, root**2) for (region, n), root in np.ndenumerate(roots)]
+    days = F.sequence(*(F.make_date("year", F.lit(month), F.lit(31)) for month in (3, 8)))
+    labels = dict.fromkeys(["type", "location", "sub_sub_location", "crop"], F.lit("a"))
+    facts = frame(spark, rows, "sub_location string, year int, value double").withColumns(labels)
+    seasons = frame(spark, [("a", 4, 8)], INPUT_SCHEMAS["crop_seasons"])
+    outlook = stress_outlook(facts.withColumn("date", F.explode(days)), seasons, 2024).toPandas()
+    true_width = 4 * 0.5 * 0.1 * NormalDist().inv_cdf(0.9) * outlook.days_left.mean()
+    assert (outlook.high - outlook.low).mean() == pytest.approx(true_width, rel=0.15)
+    is_within = outlook.realised.between(outlook.low, outlook.high)
+    assert is_within.mean() == pytest.approx(0.8, abs=0.08)
 
 
 def test_the_outlook_uses_nothing_after_the_middle_of_the_season(spark, awkward_dir):

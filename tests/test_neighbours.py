@@ -22,8 +22,7 @@ from tests.rows import day, frame, readings
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    for axis, size in {"day": 2, "row": 5, "column": 7}.items():
-        monkeypatch.setitem(tiles.TILE_SHAPE, axis, size)
+    monkeypatch.setattr(tiles, "TILE_SIDE", 5)
 
 
 def field(days, side):
@@ -70,7 +69,7 @@ def test_drought_events_match_a_flood_fill(spark, data_dir):
 @pytest.mark.parametrize(("across_days", "density"), [(False, 0.6), (True, 0.33)])
 def test_patches_join_across_tiles(spark, small_tiles, across_days, density):
     random = np.random.default_rng(1)
-    members = [cell_day for cell_day in field(5, 20) if random.random() < density]
+    members = [cell_day for cell_day in field(8, 20) if random.random() < density]
     cell_days = readings(spark, [("tmax", *member, 40) for member in members])
     labelled = label_patches(cell_days, across_days).drop("value").collect()
     expected = connected_sets(members, lambda member: touching(member, across_days))

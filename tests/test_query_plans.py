@@ -31,7 +31,8 @@ def test_the_facts_need_one_pruned_scan_per_grid_and_no_python(spark, tiny_dir,
     assert "GreaterThanOrEqual(time,2023-11-23" in scans["precip"]
     assert "GreaterThanOrEqual(lat," in scans["tmin"]
     assert count_steps(plan, "Window") == 1
-    assert count_steps(plan, "Exchange") == 5
+    # Temperatures and rain each shuffle their blocks twice and their regional sums once.
+    assert count_steps(plan, "Exchange") == 6
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
@@ -40,7 +41,7 @@ def test_a_large_mask_and_catalog_are_joined_by_shuffle(spark, awkward_dir, monk
     monkeypatch.setattr(masks, "POINT_BYTES_PER_TASK", 1000)
     facts = runs.crop_weather_facts(spark, awkward_dir)
     plan = plan_of(facts)
-    assert count_steps(plan, "SortMergeJoin") == 2
+    assert count_steps(plan, "SortMergeJoin") == 3
     assert set(re.findall(r"BroadcastHashJoin (\w+)", plan)) == {"LeftSemi"}
     assert_same_table(facts, run_sql(CROP_WEATHER_FACTS, awkward_dir))
 
