@@ -15,6 +15,11 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def null_to_nan(value: Column) -> Column:
+    """NaN for null, where an aggregate must not pass over a missing value."""
+    return F.coalesce(value, F.lit(float("nan")))
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
     return reduce(operator.or_, (F.isnull(name) for name in columns))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cropsky.functions.facts import nan_to_null
+from cropsky.functions.facts import nan_to_null, null_to_nan
 
 Keys = Sequence[Column | str]
 
@@ -38,7 +38,7 @@ def sum_of_last_days(
         return _sum_if_filled(value, last_days(series, days), days, min_values)
     # A complete window is just the last rows, and one look back is cheaper than counting them.
     is_unbroken = F.datediff("date", F.lag("date", days - 1).over(by_date(series))) == days - 1
-    total = F.sum(F.coalesce(value, F.lit(float("nan")))).over(last_rows(series, days))
+    total = F.sum(null_to_nan(value)).over(last_rows(series, days))
     return F.when(is_unbroken, nan_to_null(total))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsky.operators.grids import observed_cell_days
-from cropsky.operators.packing import pack_series, series_matrix
+from cropsky.operators.packing import in_chunks, pack_series, series_matrix
 from cropsky.schemas import CELL_SERIES
 from cropsky.workspace import materialize, ship_task_code
 
@@ -24,7 +24,6 @@ logger = logging.getLogger(__name__)
 BASIS_NUMBERS = 1500 * 1500
 MAX_PASSES = 100
 TOLERANCE = 1e-4
-CELLS_PER_CHUNK = 1024
 NUMBERS_PER_STRIP = 1 << 16
 
 _NEGLIGIBLE_SHARE = 1e-12
@@ -57,7 +56,8 @@ def leading_patterns(readings: DataFrame, modes: int) -> DataFrame:
     shares = explained / squares.sum()
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, matrix in _chunks(batches, days):
+        for chunk in in_chunks(batches):
+            matrix = np.nan_to_num(series_matrix(chunk, days))
             for mode, loadings in enumerate((matrix @ weights).T):
                 yield pa.record_batch(
                     {
@@ -103,7 +103,8 @@ def _covariance_times(cells: DataFrame, days: np.ndarray, basis: np.ndarray) ->
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(basis)
-        for _, matrix in _chunks(batches, days):
+        for chunk in in_chunks(batches):
+            matrix = np.nan_to_num(series_matrix(chunk, days))
             product += matrix.T @ (matrix @ basis)
         numbers = product.ravel()
         for start in range(0, numbers.size, NUMBERS_PER_STRIP):
@@ -121,12 +122,3 @@ def _covariance_times(cells: DataFrame, days: np.ndarray, basis: np.ndarray) ->
 
 def _strip(start: int, numbers: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"start": [start], "numbers": [numbers.tobytes()]})
-
-
-def _chunks(
-    batches: Iterator[pa.RecordBatch], days: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, CELLS_PER_CHUNK):
-            chunk = batch.slice(start, CELLS_PER_CHUNK)
-            yield chunk, np.nan_to_num(series_matrix(chunk, days))

@@ -84,7 +84,7 @@ class Catalog:
         )
         self._size_bytes = counts.pop("size") or 0
         if any(counts.values()):
-            logger.warning("skipping catalog entries that cannot be computed: %s", counts)
+            logger.warning("skipping catalog entries, which crop_catalog_build lists: %s", counts)
         self.entries = checked.where(is_ok).select(*ENTRY)
         self.skipped = checked.where(~is_ok).select(*ENTRY, "status")
         self.rings = rings.join(sized_for_join(self.entries, self._size_bytes), REGION, "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cropsky.functions.coordinates import LONGITUDE_RULES, neighbourhood
 from cropsky.functions.dates import in_years
-from cropsky.functions.facts import nan_to_null
+from cropsky.functions.facts import nan_to_null, null_to_nan
 from cropsky.functions.windows import sum_of_last_days
 from cropsky.operators.daily import day_blocks, unfold_blocks
 from cropsky.schemas import CELL, CELL_DAY, CELL_SERIES, VARIABLES
@@ -88,8 +88,8 @@ def clamp_precip(readings: DataFrame) -> DataFrame:
 
 def cell_blocks(readings: DataFrame) -> DataFrame:
     """Each cell's ``value`` in blocks of days: NaN where missing, and null without a row."""
-    present = {"value": "min(coalesce(value, double('nan')))"}
-    return day_blocks(readings, ["variable", *CELL], present)
+    marked = readings.withColumn("value", null_to_nan(F.col("value")))
+    return day_blocks(marked, ["variable", *CELL], {"value": "min(value)"})
 
 
 def drop_repeats(readings: DataFrame, gather: bool = False) -> DataFrame:

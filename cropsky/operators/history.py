@@ -7,18 +7,16 @@ aggregation that is combined before the shuffle, or it splits the hot keys.
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsky.functions.dates import timestamp_literal
 from cropsky.functions.facts import any_null, is_forecast, lead_days
 from cropsky.operators.daily import day_blocks, unfold_blocks
-from cropsky.operators.joins import find_hot_keys, salted_lookup
+from cropsky.operators.joins import find_hot_keys, hot_key_pieces, salted_lookup
 from cropsky.schemas import EXPORT_KEY, FACT_COLUMNS, FACT_KEY, HISTORY_COLUMNS, SERIES
 
-# A hot key's rows are cut into blocks of 2 ** ID_BLOCK_BITS consecutive ids.
-ID_BLOCK_BITS = 18
-
 
 def latest_rows(
     history: DataFrame, keys: Sequence[str] = FACT_KEY, order: Column | str = "id"
@@ -125,19 +123,18 @@ def value_versions(history: DataFrame) -> DataFrame:
     """One row for each time a fact's value changed, numbered by ``version``.
 
     Each has the ``previous_value``, the number of ``loads`` that repeated it and the ``next_id``
-    that ended it. Hot keys are cut into blocks of ids, which are compacted apart and then joined.
+    that ended it. Hot keys are cut at quantiles of their ids, compacted apart and joined again.
     """
     columns = [*HISTORY_COLUMNS, "version", "previous_value", "loads", "next_id"]
     hot = find_hot_keys(history, FACT_KEY)
     if hot is None:
         return _versions_within(history, FACT_KEY).select(*columns)
-    blocks = history.where(hot).select(
-        F.struct(*FACT_KEY).alias("fact"),
-        F.shiftright("id", ID_BLOCK_BITS).alias("block"),
-        "id",
-        "ts",
-        "value",
+    hot_rows = history.where(hot).select(F.struct(*FACT_KEY).alias("fact"), "id", "ts", "value")
+    pieces = hot_key_pieces(history.sparkSession)
+    cutter = QuantileDiscretizer(
+        numBuckets=pieces, relativeError=0.25 / pieces, inputCol="id", outputCol="block"
     )
+    blocks = cutter.fit(hot_rows).transform(hot_rows)
     joined = _join_blocks(_versions_within(blocks, ["fact", "block"])).select("*", "fact.*")
     ordinary = _versions_within(history.where(~hot), FACT_KEY)
     return ordinary.select(*columns).unionByName(joined.select(*columns))

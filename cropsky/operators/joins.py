@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropsky.workspace import shuffle_partitions
@@ -13,6 +13,7 @@ BROADCAST_BYTES = 128 << 20
 KEY_BUCKETS = 1 << 16
 HOT_KEY_ROWS = 100_000
 HOT_KEY_FACTOR = 4
+PIECES_PER_TASK = 4
 
 
 def row_bytes(labels: Sequence[str]) -> Column:
@@ -48,6 +49,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return bucket.isin(hot) if hot else None
 
 
+def hot_key_pieces(spark: SparkSession) -> int:
+    """Into how many pieces a hot key is cut: enough for hashing to deal them out evenly."""
+    return PIECES_PER_TASK * shuffle_partitions(spark)
+
+
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
@@ -58,8 +64,7 @@ def salted_lookup(
     """
     hot = find_hot_keys(rows, keys)
     if hot is not None:
-        partitions = shuffle_partitions(rows.sparkSession)
-        salts = F.when(hot, HOT_KEY_FACTOR * partitions).otherwise(1).cast("long")
+        salts = F.when(hot, hot_key_pieces(rows.sparkSession)).otherwise(1).cast("long")
         rows = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), salts))
         lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "salt"]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from cropsky.operators.packing import in_chunks
 from cropsky.workspace import materialize, ship_task_code
 
 MAX_PIVOTS = 2048
@@ -49,7 +50,7 @@ def _pick_pivots(candidates: DataFrame) -> np.ndarray:
 
 def _file_under_pivots(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_chunks(batches):
             if pivots.size:
                 nearest = _squared_distances(_vectors(batch), pivots).argmin(axis=1)
                 yield batch.append_column("pivot", pa.array(nearest))
@@ -61,7 +62,7 @@ def _lists_in_reach(queries: DataFrame, pivots: np.ndarray, count: int) -> DataF
     """Each query once for every other pivot whose list may hold a nearer candidate."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_chunks(batches):
             if not pivots.size:
                 continue
             squares = _squared_distances(_vectors(batch), pivots)

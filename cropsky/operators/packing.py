@@ -1,6 +1,6 @@
 """Daily series packed into one row each, for matrix work inside tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_CHUNK = 1024
+
 
 def pack_series(daily: DataFrame, series: Sequence[str]) -> DataFrame:
     """One row per series, with its ``days`` since 1970 and their ``values`` as parallel arrays.
@@ -18,6 +20,13 @@ def pack_series(daily: DataFrame, series: Sequence[str]) -> DataFrame:
     return daily.groupBy(*series).agg(points["day"].alias("days"), points["value"].alias("values"))
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows in pieces whose dense matrices stay small, whatever the size of its batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_PER_CHUNK):
+            yield batch.slice(start, ROWS_PER_CHUNK)
+
+
 def series_matrix(packed: pa.Table | pa.RecordBatch, days: np.ndarray | None = None) -> np.ndarray:
     """Packed series as rows over the sorted ``days`` (default: all of theirs), NaN where absent."""
     own_days = np.asarray(pc.list_flatten(packed["days"]))

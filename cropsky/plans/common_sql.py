@@ -122,8 +122,9 @@ WITH RECURSIVE raw AS (
     FROM indicators JOIN ok_entries USING ({REGION})
 ), observed AS (
     SELECT {FACT_KEY}, value FROM weather_history WHERE {IS_COMPLETE} AND date <= ts
-    QUALIFY id = max(id) OVER (PARTITION BY {FACT_KEY})
+    QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY id DESC) = 1
 ), forecasts AS (
     SELECT *, (date - ts::DATE)::INT AS lead_days FROM weather_history
-    WHERE {IS_COMPLETE} AND date > ts QUALIFY id = max(id) OVER (PARTITION BY ts, {FACT_KEY})
+    WHERE {IS_COMPLETE} AND date > ts
+    QUALIFY row_number() OVER (PARTITION BY ts, {FACT_KEY} ORDER BY id DESC) = 1
 )"""

@@ -13,8 +13,8 @@ from cropsky.sources.landing import ANY_AGE, delivery_columns
 
 # One field and the pipe after it, starting where the field before it ended.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^|]*+)\|'
-_TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_DATE = r"\A\d{4}-\d\d-\d\d\z"
+_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}

@@ -13,7 +13,7 @@ from cropsky.schemas import INPUT_SCHEMAS
 
 def run_sql(statement: str, data_dir: str, **tables: pa.Table) -> pa.Table:
     """Run a statement on the input tables of a folder, of which ``tables`` replace some."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in INPUT_SCHEMAS.keys() - tables.keys():
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         for name, table in tables.items():

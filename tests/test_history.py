@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cropsky.operators import history, joins
+from cropsky.operators import joins
 from cropsky.operators.history import replaced_rows, retained_rows
 from cropsky.operators.joins import find_hot_keys
 from cropsky.plans import climate_sql, history_sql
@@ -50,5 +50,5 @@ def test_splitting_hot_keys_changes_no_result(spark, awkward_dir, monkeypatch, j
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 0)
     monkeypatch.setattr(joins, "KEY_BUCKETS", 64)
     monkeypatch.setattr(joins, "HOT_KEY_FACTOR", 1)
-    monkeypatch.setattr(history, "ID_BLOCK_BITS", 4)
+    monkeypatch.setattr(joins, "PIECES_PER_TASK", 25)
     assert_same_table(job(spark, awkward_dir), run_sql(statement, awkward_dir))
