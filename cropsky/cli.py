@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cropsky.plans import (
+    agronomy,
     climate,
     grids,
     history,
@@ -34,8 +35,8 @@ from cropsky.workspace import job_folder
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    runs, indicators, grids, regions, loads, quality, history, reports, climate, models, streams,
-    steps,
+    runs, indicators, grids, regions, loads, quality, history, reports, climate, agronomy, models,
+    streams, steps,
 )
 
 

@@ -63,6 +63,14 @@ def common_year_day(day: Column) -> Column:
     return F.when(~is_leap | (number < 60), number).when(number > 60, number - 1)
 
 
+def as_in_north(day: Column, lat: Column) -> Column:
+    """The date of the same season in the north: half a year later for a southern latitude.
+
+    Its year is the growing year, from midwinter to midwinter.
+    """
+    return F.when(lat < 0, F.add_months(day, 6)).otherwise(day)
+
+
 def harvest_year(day: Column, start_month: Column, end_month: Column) -> Column:
     """The year in which the season around a date ends. Null outside the season."""
     month, year = F.month(day), F.year(day)

@@ -12,26 +12,29 @@ from pyspark.sql import functions as F
 
 from cropsky.functions.facts import nan_to_null, null_to_nan
 
-Keys = Sequence[Column | str]
 
-
-def by_date(series: Keys) -> WindowSpec:
+def by_date(series: Sequence[str]) -> WindowSpec:
     """The rows of each series in date order."""
     return Window.partitionBy(*series).orderBy(F.unix_date("date"))
 
 
-def last_days(series: Keys, days: int) -> WindowSpec:
+def so_far(series: Sequence[str]) -> WindowSpec:
+    """Each row and all before it."""
+    return by_date(series).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def last_days(series: Sequence[str], days: int) -> WindowSpec:
     """The ``days`` calendar days that end on each row's date."""
     return by_date(series).rangeBetween(1 - days, 0)
 
 
-def last_rows(series: Keys, rows: int) -> WindowSpec:
+def last_rows(series: Sequence[str], rows: int) -> WindowSpec:
     """Each row and the ``rows - 1`` before it, however far back they lie."""
     return by_date(series).rowsBetween(1 - rows, 0)
 
 
 def sum_of_last_days(
-    value: Column, series: Keys, days: int, min_values: int | None = None
+    value: Column, series: Sequence[str], days: int, min_values: int | None = None
 ) -> Column:
     """Sum over the trailing calendar days; null with under ``min_values`` values (default: all)."""
     if min_values not in (None, days):
@@ -43,7 +46,7 @@ def sum_of_last_days(
 
 
 def sum_of_last_rows(
-    value: Column, series: Keys, rows: int, min_values: int | None = None
+    value: Column, series: Sequence[str], rows: int, min_values: int | None = None
 ) -> Column:
     """Sum over the trailing rows; null with under ``min_values`` values (default: all)."""
     needed = rows if min_values is None else min_values
@@ -56,13 +59,13 @@ def _sum_if_filled(value: Column, frame: WindowSpec, width: int, needed: int) ->
     return F.when(F.count(value).over(frame) >= needed, F.sum(value).over(frame))
 
 
-def day_before(value: Column | str, series: Keys) -> Column:
+def day_before(value: Column | str, series: Sequence[str]) -> Column:
     """The series' value on the previous calendar day; null if that day has no row."""
     order = by_date(series)
     is_next_day = F.datediff("date", F.lag("date").over(order)) == 1
     return F.when(is_next_day, F.lag(value).over(order))
 
 
-def run_id(series: Keys) -> Column:
+def run_id(series: Sequence[str]) -> Column:
     """A number that the rows of a series share exactly when their dates form an unbroken run."""
     return F.unix_date("date") - F.row_number().over(by_date(series))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropsky.functions.coordinates import area_weight
-from cropsky.functions.dates import common_year_day, day_bit, month_start
-from cropsky.functions.windows import by_date, day_before
+from cropsky.functions.dates import as_in_north, common_year_day, day_bit, month_start
+from cropsky.functions.windows import day_before, so_far
 from cropsky.operators.grids import clamp_precip, drop_missing, observed_cell_days, side_by_side
 from cropsky.operators.indicators import FRI0
 from cropsky.schemas import CELL, CELL_SERIES, VARIABLES
@@ -43,7 +43,7 @@ def annual_extremes(readings: DataFrame) -> DataFrame:
     days = side_by_side(clamp_precip(drop_missing(readings)), VARIABLES, gather=True)
     is_dry = F.col("precip") < DRY_DAY_BELOW_MM
     opens_run = is_dry & ~F.coalesce(day_before(is_dry, cell_year), F.lit(False))
-    run_start = F.max(F.when(F.col("opens_run"), F.col("date"))).over(by_date(cell_year))
+    run_start = F.max(F.when(F.col("opens_run"), F.col("date"))).over(so_far(cell_year))
     dry_run = F.when(is_dry, F.datediff("date", run_start) + 1).when(~is_dry, 0)
 
     def earliest_lowest(value: Column) -> Column:
@@ -82,10 +82,10 @@ def frost_free_periods(readings: DataFrame) -> DataFrame:
             F.max(frost_date).alias("latest"),
         )
     )
-    as_in_north = F.add_months("month", F.when(F.col("lat") < 0, 6).otherwise(0))
-    before_midsummer = F.month(as_in_north) <= 6
+    in_north = as_in_north(F.col("month"), F.col("lat"))
+    before_midsummer = F.month(in_north) <= 6
     return (
-        months.groupBy(*CELL, F.year(as_in_north).alias("year"))
+        months.groupBy(*CELL, F.year(in_north).alias("year"))
         .agg(
             F.sum("days").cast("int").alias("days"),
             F.max(F.when(before_midsummer, F.col("latest"))).alias("last_frost"),

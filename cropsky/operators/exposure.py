@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cropsky.functions.coordinates import area_weight
 from cropsky.functions.dates import month_start
-from cropsky.functions.windows import by_date
+from cropsky.functions.windows import so_far
 from cropsky.operators.catalog import Catalog, within_seasons
 from cropsky.operators.grids import (
     clamp_precip,
@@ -40,7 +40,7 @@ def season_degree_days(readings: DataFrame, catalog: Catalog, seasons: DataFrame
         .groupBy(*REGION, "date")
         .agg(F.avg((growing("tmax") + growing("tmin")) / 2 - GROWTH_FLOOR).alias("gdd"))
     )
-    season = by_date([*REGION, "crop", "harvest_year"])
+    season = so_far([*REGION, "crop", "harvest_year"])
     per_crop = within_seasons(catalog.with_crops(daily), seasons)
     totals = per_crop.withColumn("season_gdd", F.sum("gdd").over(season))
     per_entry = catalog.fan_out(totals, [*REGION, "crop"])

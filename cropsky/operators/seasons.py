@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cropsky.functions.coordinates import nearest_lattice_line
 from cropsky.functions.dates import harvest_year, month_start, season_start
-from cropsky.functions.windows import by_date
+from cropsky.functions.windows import so_far
 from cropsky.operators.catalog import within_seasons
 from cropsky.operators.grids import observed_cell_days
 from cropsky.operators.indicators import FRI0, HI35, STRESS_CODES
@@ -37,7 +37,7 @@ def season_totals(facts: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def running_season_totals(facts: DataFrame, seasons: DataFrame) -> DataFrame:
     """One type's total since the season began, beside that of the same day a season earlier."""
-    so_far = by_date([*ENTRY, "harvest_year"]).rowsBetween(Window.unboundedPreceding, 0)
+    this_season = so_far([*ENTRY, "harvest_year"])
     season_before = (
         Window.partitionBy(*ENTRY, "season_day").orderBy("harvest_year").rangeBetween(-1, -1)
     )
@@ -49,8 +49,8 @@ def running_season_totals(facts: DataFrame, seasons: DataFrame) -> DataFrame:
             "date",
             "harvest_year",
             (F.datediff("date", start) + 1).alias("season_day"),
-            F.count("*").over(so_far).cast("int").alias("days_counted"),
-            F.sum("value").over(so_far).alias("total"),
+            F.count("*").over(this_season).cast("int").alias("days_counted"),
+            F.sum("value").over(this_season).alias("total"),
         )
         .withColumn("previous_total", F.max("total").over(season_before))
     )
