@@ -30,7 +30,7 @@ from cropsky.settings import RunSettings
 from cropsky.sources.importing import import_files
 from cropsky.sources.sql_tables import DatabaseTable, rebuild_table
 from cropsky.sources.stored import publish
-from cropsky.workspace import job_folder
+from cropsky.workspace import job_folder, scratch_scope
 
 Job = Callable[..., DataFrame]
 
@@ -98,6 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run(job, arguments, args)
 
 
+@scratch_scope()
 def _run(job: Job, arguments: dict[str, Any], args: argparse.Namespace) -> None:
     spark = _session(args)
     if "work_dir" in inspect.signature(job).parameters:

@@ -38,8 +38,3 @@ def is_forecast() -> Column:
 def lead_days() -> Column:
     """Days from the day of a fact's run to the day that it describes."""
     return F.datediff("date", F.col("ts").cast("date"))
-
-
-def delivery_order() -> Column:
-    """Ranks rows by the ``file_id`` that delivered them, with rows from no file first."""
-    return F.coalesce("file_id", F.lit(-(1 << 63)))

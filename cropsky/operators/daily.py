@@ -20,18 +20,27 @@ def day_blocks(rows: DataFrame, series: Sequence[str], aggregates: Mapping[str,
     Args:
         aggregates: Each result column and its aggregate function call, in SQL.
     """
-
-    def per_slot(call: str) -> Column:
-        slots = (f"{call} FILTER (WHERE slot = {slot})" for slot in range(DAYS_PER_BLOCK))
-        return F.expr(f"array({', '.join(slots)})")
-
     day = F.unix_date("date")
     slot = F.pmod(day, DAYS_PER_BLOCK)
-    return (
-        rows.withColumns({"first_day": day - slot, "slot": slot})
-        .groupBy(*series, "first_day")
-        .agg(*(per_slot(call).alias(name) for name, call in aggregates.items()))
-    )
+    by_slot = {name: call + " FILTER (WHERE slot = {slot})" for name, call in aggregates.items()}
+    return merge_blocks(rows.withColumns({"first_day": day - slot, "slot": slot}), series, by_slot)
+
+
+def merge_blocks(
+    blocks: DataFrame, series: Sequence[str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """Merge the rows of each series and ``first_day`` into one block, day by day.
+
+    Args:
+        aggregates: Each result array and the SQL aggregate for its element at ``{slot}``.
+    """
+
+    def array_of(element: str) -> Column:
+        elements = (element.format(slot=slot) for slot in range(DAYS_PER_BLOCK))
+        return F.expr(f"array({', '.join(elements)})")
+
+    arrays = (array_of(element).alias(name) for name, element in aggregates.items())
+    return blocks.groupBy(*series, "first_day").agg(*arrays)
 
 
 def unfold_blocks(blocks: DataFrame, arrays: Sequence[str]) -> DataFrame:

@@ -22,8 +22,8 @@ SUM_WIDTHS = (5, 10, 40)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, by column name. A column that a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+    """All rows of one or more frames, matching their columns by name."""
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
 def require_variable(variable: str) -> None:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsky.operators.grids import union_all
 from cropsky.operators.indicators import (
     INDICATOR_VARIABLES,
     SHARES,
@@ -88,15 +87,18 @@ def national_crop_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def longitude_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's cells and mean maximum under true wrapping and under the legacy shift."""
     mask = read_mask(spark, data_dir)
-    rules = {"wrap": "wrap", "legacy": "abs_shift"}
-    means = union_all(
-        daily_indicators(read_grids(spark, data_dir, ["tmax"], rule), mask, ["tmax"], shares=())
-        .withColumnsRenamed({"cells": f"{name}_cells", "value": f"{name}_tmax"})
-        for name, rule in rules.items()
+
+    def under_rule(rule: str, name: str) -> DataFrame:
+        readings = read_grids(spark, data_dir, ["tmax"], rule)
+        means = daily_indicators(readings, mask, ["tmax"], shares=()).drop("type", "points")
+        return means.withColumnsRenamed({"cells": f"{name}_cells", "value": f"{name}_tmax"})
+
+    return (
+        under_rule("wrap", "wrap")
+        .join(under_rule("abs_shift", "legacy"), [*REGION, "date"], "full")
+        .fillna(0, ["wrap_cells", "legacy_cells"])
+        .select(*REGION, "date", "wrap_cells", "legacy_cells", "wrap_tmax", "legacy_tmax")
     )
-    cells, values = ([f"{name}_{measure}" for name in rules] for measure in ("cells", "tmax"))
-    measures = (F.max(name).alias(name) for name in cells + values)
-    return means.groupBy(*REGION, "date").agg(*measures).fillna(0, cells)
 
 
 def one_indicator(spark: SparkSession, data_dir: str, code: str) -> DataFrame:

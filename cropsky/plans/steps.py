@@ -78,7 +78,7 @@ def union_years(
 def lon_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell as delivered, and where each longitude rule puts it."""
     raw = (read_raw_grid(spark, data_dir, variable) for variable in VARIABLES)
-    cells = grids.union_all(raw).select(*CELL)
+    cells = grids.union_all(grid.select(*CELL) for grid in raw)
     lat, lon = (F.col(name).cast("double") for name in CELL)
     placed = (rule(lon).alias(f"{name}_lon") for name, rule in LONGITUDE_RULES.items())
     return cells.distinct().select(lat, lon, *placed)

@@ -20,7 +20,11 @@ HISTORY_COLUMNS = ["id", *FACT_COLUMNS]
 # Width of the fact table's text columns, in characters.
 LABEL_LIMIT = 50
 
+# Ranks a row that came from no file below every ``file_id``.
+NO_FILE = -(1 << 63)
+
 GRID_SCHEMA = "variable string, date date, lat double, lon double, value double"
+GRID_BLOCK_SCHEMA = "variable string, lat double, lon double, first_day int, value array<double>"
 FACT_SCHEMA = (
     "ts timestamp_ntz, date date, type string, location string, sub_location string, "
     "sub_sub_location string, crop string, value double"

@@ -13,9 +13,10 @@ from cropsky.sources.landing import read_files
 from cropsky.sources.region_files import load_region_files
 from cropsky.sources.stored import empty_frame
 from cropsky.sources.us_catalog import catalog_tables
-from cropsky.workspace import job_folder
+from cropsky.workspace import job_folder, scratch_scope
 
 
+@scratch_scope()
 def import_files(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from cropsky.folders import list_paths
+
 APPEND, REPLACE, REPLACE_PARTITIONS = "append", "replace", "partitions"
 
 _WRITE_NAME = re.compile(r"/write=(\d+)-([a-z]+)-([\w.-]*)$")
@@ -38,13 +40,6 @@ class _Part(NamedTuple):
         return self.write.path + self.partition
 
 
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on any file system that Spark can reach."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [match.getPath().toString() for match in matches or []]
-
-
 class WriteLog:
     """The numbered subfolders of one table or export, in any file format."""
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropsky.functions.dates import month_key
-from cropsky.functions.facts import delivery_order
 from cropsky.operators.history import latest_rows, retained_rows
-from cropsky.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_SCHEMA
+from cropsky.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_SCHEMA, NO_FILE
 from cropsky.sources.export_lines import parse_lines
 from cropsky.sources.quarantine import REJECTED_LINES, Quarantine
 from cropsky.sources.stored import StoredTable
@@ -65,5 +64,5 @@ class CurrentFacts:
         accepted = parsed.where(F.isnull("reason")).select(*FACT_COLUMNS, "file_id", "line_no")
         last_lines = latest_rows(accepted, order=F.struct("file_id", "line_no")).drop("line_no")
         candidates = self._table.read_partitions_of(accepted).unionByName(last_lines)
-        winners = latest_rows(candidates, order=delivery_order())
+        winners = latest_rows(candidates, order=F.coalesce("file_id", F.lit(NO_FILE)))
         self._table.replace_partitions(winners, f"batch{batch}")

@@ -5,14 +5,21 @@ import shutil
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cropsky.folders import ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -51,9 +58,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table is read by column and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(folder.path)
+    _scratch_in_scope.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -63,6 +71,22 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` made inside, and nothing else.
+
+    Results must be stored or collected within the scope, since they may still read those tables.
+    """
+    made: list[ScratchFolder] = []
+    outer = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,8 +4,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from cropsky.folders import list_paths
 from cropsky.sources.stored import StoredTable, publish, read_published
-from cropsky.workspace import materialize, shared_folder
+from cropsky.workspace import materialize, scratch_scope, shared_folder
 from tests.comparing import assert_rows
 from tests.rows import frame, stopping_at_write
 
@@ -72,6 +73,16 @@ def test_intermediate_rows_go_to_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_only_the_intermediate_rows_made_inside_it(spark, table):
+    earlier = materialize(frame(spark, [(1, "a")], SCHEMA))
+    with scratch_scope():
+        inside = materialize(earlier)
+        table.append(inside)
+    assert not any(list_paths(spark, path) for path in inside.inputFiles())
+    assert_rows(earlier, [(1, "a")])
+    assert_rows(table.read(), [(1, "a")])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={"spark.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
