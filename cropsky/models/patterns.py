@@ -75,8 +75,10 @@ def leading_patterns(readings: DataFrame, modes: int) -> DataFrame:
 def _leading_directions(
     cells: DataFrame, days: np.ndarray, modes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """By subspace iteration: the weights that turn a cell's series into its loadings, and the
-    sum of squares that each mode explains."""
+    """The weights that turn a series into loadings, and the sum of squares of each mode.
+
+    They are found by subspace iteration, with a Rayleigh-Ritz step after each pass.
+    """
     width = min(days.size, max(BASIS_NUMBERS // days.size, 2 * modes))
     if width == days.size:
         basis = np.eye(width)

@@ -11,7 +11,7 @@ from cropsky.workspace import shuffle_partitions
 
 BROADCAST_BYTES = 128 << 20
 KEY_BUCKETS = 1 << 16
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 HOT_KEY_FACTOR = 4
 PIECES_PER_TASK = 4
 

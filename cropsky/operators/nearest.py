@@ -83,17 +83,21 @@ def _search(visits: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     """Each visit's best candidates. Both sides of a crowded pivot are cut into blocks."""
     visits = materialize(visits)
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("pivot").agg(F.ceil(F.count("*") / VECTORS_PER_BLOCK).alias(name))
+    def count_blocks(rows: DataFrame, side: str) -> DataFrame:
+        blocks = F.ceil(F.count("*") / VECTORS_PER_BLOCK)
+        return rows.groupBy("pivot").agg(blocks.alias(f"{side}_blocks"))
 
     # At most MAX_PIVOTS rows.
-    sizes = F.broadcast(blocks(visits, "query_block").join(blocks(lists, "list_block"), "pivot"))
+    sizes = F.broadcast(count_blocks(visits, "query").join(count_blocks(lists, "list"), "pivot"))
 
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def deal(rows: DataFrame, side: str, other: str) -> DataFrame:
+        """Put each row in one block of its side, and copy it to every block of the other."""
+        other_blocks = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
         return (
             rows.join(sizes, "pivot")
-            .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn(f"{side}_block", F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks")))
+            .withColumn(f"{other}_block", F.explode(other_blocks))
+            .drop("query_blocks", "list_blocks")
         )
 
     def compare(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -114,8 +118,8 @@ def _search(visits: DataFrame, lists: DataFrame, count: int) -> DataFrame:
         .add("match", lists.schema["id"].dataType)
         .add("distance", DoubleType())
     )
-    asked = deal(visits, "query_block", "list_block").groupBy(*meeting)
-    offered = deal(lists, "list_block", "query_block").groupBy(*meeting)
+    asked = deal(visits, "query", "list").groupBy(*meeting)
+    offered = deal(lists, "list", "query").groupBy(*meeting)
     return _best(asked.cogroup(offered).applyInArrow(compare, layout), count)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsky.functions.coordinates import nearest_lattice_line
-from cropsky.functions.dates import harvest_year, month_start, season_start
+from cropsky.functions.dates import day_bit, harvest_year, month_start, season_start
 from cropsky.functions.windows import so_far
 from cropsky.operators.catalog import within_seasons
 from cropsky.operators.grids import observed_cell_days
@@ -21,16 +21,20 @@ def season_totals(facts: DataFrame, seasons: DataFrame) -> DataFrame:
     def of_type(code: str) -> Column:
         return F.when(F.col("type") == code, F.col("value"))
 
+    means = {"mean_tmax": "TMAX", "mean_tmin": "TMIN"}
+    sums = {"precip_total": "PRCP", **{f"{kind}_days": code for kind, code in STRESS_CODES.items()}}
+    months = facts.groupBy(*ENTRY, month_start("date").alias("month")).agg(
+        F.bit_count(F.bit_or(day_bit("date"))).alias("days"),
+        *(F.sum(of_type(code)).alias(name) for name, code in (means | sums).items()),
+        *(F.count(of_type(code)).alias(f"{name}_facts") for name, code in means.items()),
+    )
     return (
-        within_seasons(facts, seasons)
+        within_seasons(months.withColumnRenamed("month", "date"), seasons)
         .groupBy(*ENTRY, "harvest_year")
         .agg(
-            # At most 366 dates, and one shuffle less than a distinct count.
-            F.size(F.collect_set("date")).alias("days"),
-            F.avg(of_type("TMAX")).alias("mean_tmax"),
-            F.avg(of_type("TMIN")).alias("mean_tmin"),
-            F.sum(of_type("PRCP")).alias("precip_total"),
-            *(F.sum(of_type(code)).alias(f"{kind}_days") for kind, code in STRESS_CODES.items()),
+            F.sum("days").cast("int").alias("days"),
+            *(F.try_divide(F.sum(name), F.sum(f"{name}_facts")).alias(name) for name in means),
+            *(F.sum(name).alias(name) for name in sums),
         )
     )
 

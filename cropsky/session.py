@@ -33,11 +33,13 @@ def local_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+            # Small pages spare short tasks the clearing of large ones. They need this collector:
+            # the default one gives each page a whole heap region.
             "spark.buffer.pageSize": "2m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             **(settings or {}),
         }
     )

@@ -319,7 +319,8 @@ def _export_files():
         "",
         None,
     ]
-    return [(10 - place, "facts.csv", content) for place, content in enumerate(contents)]
+    names = ["facts.csv", "plain after all.csv.gz", ".a:b._COPYING_"]
+    return [(10 - place, names[place % 3], content) for place, content in enumerate(contents)]
 
 
 def _yield_reports(random):

@@ -10,6 +10,8 @@ from tests.awkward import write_awkward_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        # A failed task is tried a second time, as it would be on a cluster.
+        "spark.master": "local[8,2]",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # A zone with clock changes, to show that no result depends on it.

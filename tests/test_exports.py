@@ -2,6 +2,9 @@ import csv
 from collections import Counter
 from datetime import date, datetime
 
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
+
 from cropsky.operators.facts import export_rows
 from cropsky.plans.loads import facts_csv_export, facts_csv_load
 from cropsky.plans.loads_sql import FACTS_CSV_LOAD
@@ -15,6 +18,7 @@ from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.rows import frame, session_setting, stopping_at_write
 
 RUN, DAY = datetime(2025, 1, 15, 6), date(2024, 1, 1)
+LABELS = st.text('|"\\\r\n\t\0 #,a\ufeff\u2028', max_size=5) | st.text(max_size=5)
 LINE = "2025-01-15 06:00:00|2024-01-01|PRCP|US|Kansas||HRW|"
 
 
@@ -37,6 +41,14 @@ def test_the_export_has_the_published_format(spark, tmp_path):
     ]
 
 
+@settings(max_examples=5, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+@given(st.lists(LABELS, min_size=150, max_size=150, unique=True))
+def test_any_label_comes_back_unchanged(spark, tmp_path_factory, labels):
+    rows = [(RUN, DAY, *[label] * 5, 0.1) for label in labels]
+    folder = str(tmp_path_factory.mktemp("export"))
+    assert_rows(export_facts(frame(spark, rows, FACT_SCHEMA), folder), rows)
+
+
 def test_rows_ascend_across_files_in_name_order(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(exports, "ROWS_PER_FILE", 50)
     exported = facts_csv_export(spark, data_dir, str(tmp_path))
