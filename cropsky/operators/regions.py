@@ -77,19 +77,44 @@ def coverage(rings: DataFrame, readings: DataFrame) -> DataFrame:
 def overlaps(mask: Mask) -> DataFrame:
     """Ordered pairs of regions with common points, and their ``share`` of the first region.
 
-    Short pieces of spans meet on their lattice row and segment, so only regions at the same place
-    are compared, and no point is ever listed.
+    Regions with the very same points are compared as one shape, so copies of a boundary cost no
+    more than their rows in the result.
     """
-    pieces = cut_into_segments(mask.spans)
-    renamed = (F.col(name).alias(f"other_{name}") for name in [*REGION, "west", "east"])
-    others = pieces.select("row", "segment", *renamed)
+    # The lattice bounds the number of spans in a region.
+    outline = F.sort_array(F.collect_list(F.struct("row", "west", "east")))
+    regions = materialize(
+        mask.spans.groupBy(*REGION, "points")
+        .agg(outline.alias("outline"))
+        .withColumn("shape", F.sha2(F.to_json("outline"), 256))
+    )
+    shapes = regions.dropDuplicates(["shape"]).select("shape", F.inline("outline"))
     other_region = [f"other_{name}" for name in REGION]
+    share = F.col("shared_points") / F.col("points")
+    return (
+        _shared_points(shapes)
+        .join(regions.drop("outline"), "shape")
+        .repartition(*REGION)
+        .join(regions.select("shape", *REGION).toDF("other_shape", *other_region), "other_shape")
+        .where(F.array(*REGION) != F.array(*other_region))
+        .select(*REGION, *other_region, "shared_points", share.alias("share"))
+    )
+
+
+def _shared_points(shapes: DataFrame) -> DataFrame:
+    """The points that each shape has in common with itself and with others.
+
+    Short pieces of spans meet on their lattice row and segment, so only shapes at the same place
+    are compared, and no point is ever listed.
+    """
+    pieces = cut_into_segments(shapes)
+    renamed = {name: f"other_{name}" for name in ("shape", "west", "east")}
+    others = pieces.withColumnsRenamed(renamed)
     common = F.least("east", "other_east") - F.greatest("west", "other_west") + 1
     return (
         pieces.join(others.hint("merge"), ["row", "segment"])
-        .where((common > 0) & (F.array(*REGION) != F.array(*other_region)))
-        .groupBy(*REGION, *other_region)
-        .agg(F.sum(common).alias("shared_points"), (F.sum(common) / F.max("points")).alias("share"))
+        .where(common > 0)
+        .groupBy("shape", "other_shape")
+        .agg(F.sum(common).alias("shared_points"))
     )
 
 

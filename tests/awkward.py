@@ -178,6 +178,7 @@ def _polygons():
         ("Velmora", "middle", [[-0.4, -0.4], [0.4, 0.4], [-0.4, 0.4], [0.4, -0.4]]),
         ("Ørn", "Middle", box(-40.5, 179.25, -39.75, 180)),
         ("Ørn", "Beyond", box(-40.5, -180, -39.75, -179.3)),
+        ("Ørn", "Twin", box(-40.4, -179.9, -39.8, -179.4)),
         ("Ørn", "Linked", box(0.9, 0.6, 1.1, 0.9)),
         ("Ørn", "Apart", box(1.6, 0.6, 1.9, 0.9)),
         ("Ørn", "Sliver", box(5.05, 5.05, 5.1, 9)),

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 
@@ -48,3 +49,10 @@ def awkward_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the two sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """A new, empty database. Derby comes with Spark and runs inside its process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

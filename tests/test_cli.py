@@ -5,6 +5,7 @@ import pytest
 
 from cropsky.cli import find_jobs, job_arguments, main
 from cropsky.operators.catalog import flatten_catalog
+from cropsky.sources.sql_tables import DatabaseTable
 from cropsky.sources.stored import read_published
 from cropsky.sources.us_catalog import catalog_tables
 from tests.awkward import box, npz
@@ -36,7 +37,7 @@ def test_the_ready_made_catalog_has_34_entries_in_24_states(spark):
     assert (len(entries), len({entry.sub_location for entry in entries})) == (34, 24)
 
 
-def test_downloaded_files_become_a_loaded_fact_table(spark, tmp_path):
+def test_downloaded_files_become_a_loaded_fact_table(spark, database_url, tmp_path):
     grids, regions, data, output = (tmp_path / name for name in ("grids", "regions", "data", "out"))
     grids.mkdir()
     regions.mkdir()
@@ -48,9 +49,10 @@ def test_downloaded_files_become_a_loaded_fact_table(spark, tmp_path):
 
     main(f"import --data {data} --grid-files {grids} --region-files {regions}".split())
     options = f"--countries US --run-time 2025-02-01T08:00 --output {output}"
-    main(f"run yearly_weather_run --data {data} {options}".split())
+    main(f"run yearly_weather_run --data {data} {options} --jdbc-url {database_url}".split())
 
     values = {"TMAX": 36, "HI33": 2 / 9, "HI35": 1 / 9, "HI40": 0}
     entry, run_time = ("US", "Kansas", "", "HRW"), datetime(2025, 2, 1, 8)
     expected = [(run_time, july, code, *entry, value) for code, value in values.items()]
     assert_rows(read_published(spark, str(output)).drop("id"), expected)
+    assert_rows(DatabaseTable(spark, database_url).read(), expected)

@@ -20,18 +20,15 @@ OVERLONG = [(None, None, "TMAX", None, name, "", "rye", 1.0) for name in (LONG_N
 
 
 @pytest.fixture(params=["catalog", "database"])
-def target(request, spark, tmp_path):
+def target(request, spark, database_url, tmp_path):
     """A SQL table whose name is taken by a table of another shape."""
     schema = f"farm_{uuid.uuid4().hex}"
     if request.param == "catalog":
         create_schema(spark, schema, f"{tmp_path}/farm's")
         spark.range(3).write.saveAsTable(f"{schema}.weather")
         return CatalogTable(spark, schema)
-    # Derby comes with Spark and runs inside its process.
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    url = f"jdbc:derby:memory:{schema};create=true"
-    spark.range(3).write.jdbc(url, f"{schema}.weather")
-    return DatabaseTable(spark, url, schema)
+    spark.range(3).write.jdbc(database_url, f"{schema}.weather")
+    return DatabaseTable(spark, database_url, schema)
 
 
 def test_rebuilding_replaces_any_table_and_sets_overlong_rows_aside(spark, target, tmp_path):
