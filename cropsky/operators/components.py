@@ -77,7 +77,8 @@ def _move_to_hosts(edges: DataFrame, hosts: DataFrame) -> DataFrame:
 def _solve_part(edges: pa.Table) -> pa.Table:
     ends = pa.concat_arrays([*edges["source"].chunks, *edges["target"].chunks])
     fields = pa.Table.from_struct_array(ends).to_pandas()
-    numbers = fields.groupby(list(fields), sort=False).ngroup().to_numpy()
+    # Numbered in sorted order, so that a task run again after a loss picks the same names.
+    numbers = fields.groupby(list(fields), sort=True).ngroup().to_numpy()
     nodes = ends.take(np.unique(numbers, return_index=True)[1])
     roots = lowest_connected(len(nodes), *np.split(numbers, 2))
     return pa.table({"node": nodes, "component": nodes.take(roots)})

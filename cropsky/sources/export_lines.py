@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cropsky.functions.facts import any_overlong
 from cropsky.schemas import FACT_COLUMNS, FACT_LABELS
 from cropsky.sources.landing import ANY_AGE, delivery_columns
+from cropsky.workspace import materialize
 
 # One field and the pipe after it, starting where the field before it ended.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^|]*+)\|'
@@ -19,6 +20,8 @@ _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _FILE = ["file_id", "file_name"]
+_BLOCK = ["file_path", "file_block_start"]
+_ORIGIN = [*_BLOCK, "file_size", "file_modification_time"]
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,46 +36,40 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        *delivery_columns(),
-        "_metadata.file_size",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+    return text.select(*(f"_metadata.{name}" for name in _ORIGIN), F.col("value").alias("line"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give the lines of ``read_lines`` their ``line_no``, and take the CR off each CRLF.
+    """Give the lines of ``read_lines`` their file and ``line_no``, and take the CR off each CRLF.
 
-    Lines are numbered within their block and then moved up by the size of the blocks before it,
-    so no task needs a whole file.
+    Lines are numbered within their block as they are read, and then moved up by the lines of the
+    blocks before it. So no task needs a whole file, and no line is shuffled. The files are read
+    only once, because a second scan need not cut them into the same blocks.
     """
-    blocks = Window.partitionBy(*_FILE).orderBy("block")
-    offsets = (
-        lines.groupBy(*_FILE, "file_size", "block")
-        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes"))
-        .select(
-            *_FILE,
-            "block",
-            (F.sum("lines").over(blocks) - F.col("lines")).alias("lines_before"),
-            # Counting an LF for each line overshoots the file only at a last line that has none.
-            F.when(F.sum("bytes").over(blocks) > F.col("file_size"), F.col("lines")).alias("cut"),
+    lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    # Counting an LF for each line overshoots the file only at a last line that has none.
+    lacks_last_lf = F.sum("bytes").over(in_file) > F.col("file_size")
+    blocks = (
+        lines.groupBy(*_ORIGIN)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("position").alias("last_position"),
+            F.sum(F.octet_length("line") + 1).alias("bytes"),
         )
-    )
-    place = F.row_number().over(Window.partitionBy(*_FILE, "block").orderBy("read_order"))
-    is_cut = F.equal_null("place", "cut")
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("place", place)
-        .join(offsets.hint("shuffle_hash"), [*_FILE, "block"])
         .select(
-            *_FILE,
-            (F.col("lines_before") + F.col("place")).alias("line_no"),
-            F.when(is_cut, F.col("line"))
-            .otherwise(F.regexp_replace("line", r"\r\z", ""))
-            .alias("line"),
+            *_BLOCK,
+            *delivery_columns(F.col("file_path"), F.col("file_modification_time")),
+            (F.sum("lines").over(in_file) - F.col("last_position")).alias("shift"),
+            F.when(lacks_last_lf, F.col("last_position")).alias("unended"),
         )
     )
+    has_crlf = F.col("line").endswith("\r") & ~F.equal_null("position", "unended")
+    return lines.join(materialize(blocks), _BLOCK).select(
+        *_FILE,
+        (F.col("position") + F.col("shift")).alias("line_no"),
+        F.substring("line", 1, F.length("line") - has_crlf.cast("int")).alias("line"),
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def field(days, side):
     return list(product(map(day, range(days)), lines, lines))
 
 
+def edges(spark, pairs):
+    """A graph of numbered nodes in one scope."""
+    source, target = (F.struct(F.lit("all").alias("scope"), F.col(end).alias("n")) for end in "ab")
+    return frame(spark, pairs, "a int, b int").withColumns({"source": source, "target": target})
+
+
 def groups(rows):
     """The sets of nodes that share a label, from rows that end in their label."""
     members = defaultdict(list)
@@ -80,13 +86,19 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
     chain = [(node, node + 1) for node in range(150)]
     star = [(1000, leaf) for leaf in range(1001, 1200)]
-    pairs = frame(spark, [*chain, *star, (-1, -2), (-2, -1), (-5, -5)], "a int, b int")
-    source, target = (F.struct(F.lit("all").alias("scope"), F.col(end).alias("n")) for end in "ab")
-    found = connected_components(pairs.withColumns({"source": source, "target": target}), ["scope"])
+    graph = edges(spark, [*chain, *star, (-1, -2), (-2, -1), (-5, -5)])
+    found = connected_components(graph, ["scope"])
     expected = [list(zip(nodes)) for nodes in ((-2, -1), range(151), range(1000, 1200))]
     assert groups(found.select("node.n", "component.n").collect()) == expected
 
 
+def test_a_components_name_does_not_depend_on_the_order_of_its_edges(spark):
+    chain = [(node, node + 1) for node in range(20)]
+    for pairs in (chain, [pair[::-1] for pair in reversed(chain)]):
+        found = connected_components(edges(spark, pairs), ["scope"])
+        assert_rows(found.select("component.n").distinct(), [(0,)])
+
+
 def test_infill_matches_filling_step_by_step(spark, data_dir):
     cell_days = select("SELECT * FROM cell_days WHERE variable <> 'precip'", data_dir)
     assert_rows(missing_cell_infill(spark, data_dir), filled_holes(cell_days))
