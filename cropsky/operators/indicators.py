@@ -20,6 +20,7 @@ from cropsky.operators.grids import (
 )
 from cropsky.operators.masks import Mask
 from cropsky.schemas import CELL_SERIES, VARIABLES
+from cropsky.settings import RunSettings
 
 
 @dataclass(frozen=True)
@@ -184,6 +185,20 @@ def daily_indicators(
     return tallies.select(*mask.keys, "date", "type", value.alias("value"), "cells", "points")
 
 
+def run_indicators(
+    readings: DataFrame, mask: Mask, settings: RunSettings, variables: Sequence[str] = VARIABLES
+) -> DataFrame:
+    """The ``daily_indicators`` of a run's years, under its rules."""
+    return daily_indicators(
+        readings,
+        mask,
+        variables,
+        settings.target_years,
+        skip_missing=settings.skip_missing,
+        share_of_observed=settings.share_of_observed,
+    )
+
+
 def exceedance_counts(readings: DataFrame, mask: Mask, shares: Sequence[Share]) -> DataFrame:
     """Per area, ``rule`` and date with rows: the qualifying ``cells`` and the area's ``points``."""
     tallies = daily_tallies(readings, mask, [share.variable for share in shares], shares)

@@ -17,7 +17,8 @@ class RunSettings:
         longitude_rule: ``"wrap"``, or ``"abs_shift"`` to reproduce facts of the legacy rule.
         skip_missing: Leave missing readings out instead of counting them as 0.
         share_of_observed: Divide shares by the day's cells instead of the region's points.
-        strict: Stop before writing facts if a region has absent days or no cells.
+        strict: Stop before producing facts if a region has absent days or no cells. Jobs that
+            compute only one variable or only changed facts do not check this.
     """
 
     countries: Sequence[str] | None = None
@@ -33,6 +34,11 @@ class RunSettings:
         """The years to compute, each once and in order."""
         return [self.run_time.year - 1] if self.years is None else sorted(set(self.years))
 
+    def require_wrapped_longitudes(self) -> None:
+        """Refuse the legacy longitude rule, for jobs that read grid files."""
+        if self.longitude_rule != "wrap":
+            raise ValueError("grid files are always decoded with wrapped longitudes")
+
     @property
     def scope_label(self) -> str:
         """A short name that is equal for runs that compute the same facts, at whatever time."""

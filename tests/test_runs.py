@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropsky.plans.common import read_history
+from cropsky.plans.common_sql import FACT_KEY, nine_indicators
 from cropsky.plans.loads import history_retention, incremental_load
 from cropsky.plans.loads_sql import HISTORY_RETENTION, TABLE_AFTER_INCREMENTAL_LOAD
 from cropsky.plans.quality_sql import DATE_GAP_CHECK
 from cropsky.plans.runs import (
     BACKFILL_RUN,
     IncompleteSeriesError,
+    crop_weather_facts,
     multi_year_backfill,
     region_facts,
     selected_countries_run,
@@ -68,6 +70,20 @@ def test_a_strict_run_stops_before_writing_facts(spark, awkward_dir, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"date_gaps", "skipped_entries"}
 
 
+def test_a_strict_export_stops_as_well(spark, awkward_dir, tmp_path):
+    with pytest.raises(IncompleteSeriesError):
+        selected_countries_run(spark, awkward_dir, replace(REPORT_RUN, strict=True), str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_runs_rules_reach_its_facts(spark, awkward_dir):
+    settings = replace(REPORT_RUN, years=[2023], skip_missing=True, share_of_observed=True)
+    observed = nine_indicators("measured", whole="cells")
+    facts = f"SELECT {FACT_KEY}, value FROM ({observed}) NATURAL JOIN ok_entries"
+    expected = select(f"{facts} WHERE year(date) = 2023", awkward_dir)
+    assert_rows(crop_weather_facts(spark, awkward_dir, settings).drop("ts"), expected)
+
+
 def test_a_backfill_resumes_with_its_first_unfinished_year(spark, awkward_dir, tmp_path):
     with stopping_at_write("year2023"):
         multi_year_backfill(spark, awkward_dir, work_dir=str(tmp_path))
