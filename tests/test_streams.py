@@ -2,11 +2,15 @@ import pytest
 
 from cropsky.operators.masks import Mask
 from cropsky.plans import streams, streams_sql
+from cropsky.sources.grid_store import GridStore
+from cropsky.sources.landing import stage_files, stream_files
+from cropsky.streaming.batches import start_batches
 from cropsky.streaming.heat_waves import HeatWaveAlerts
 from cropsky.streaming.indicators import LiveIndicators
+from tests.awkward import npz
 from tests.brute_force import latest_cell_days
 from tests.comparing import assert_rows, assert_same_table, run_sql
-from tests.rows import UNIT_SQUARE, day, readings, rings, stopping_at_write
+from tests.rows import UNIT_SQUARE, day, frame, readings, rings, stopping_at_write
 
 
 @pytest.mark.parametrize(
@@ -36,6 +40,31 @@ def test_arriving_grid_files_are_merged_once(spark, data_dir, tmp_path):
     assert len(list(tmp_path.glob("live_grid/grid/*/_SUCCESS"))) == 3
 
 
+def test_a_watching_stream_lets_no_earlier_delivery_overwrite_a_later_one(spark, tmp_path):
+    def deliver(file_id, *values):
+        file = (file_id, "tmax.2024.npz", npz("tmax", day(1), values))
+        stage_files(frame(spark, [file], "file_id long, file_name string, content binary"), landing)
+
+    landing, store = f"{tmp_path}/landing", GridStore(spark, str(tmp_path))
+    deliver(9, float("nan"))
+    query = start_batches(
+        stream_files(spark, landing, files_per_batch=1),
+        lambda files, _: store.merge_files(files),
+        f"{tmp_path}/progress",
+        interval="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        deliver(4, 20, 21)
+        # The first wait may end with a look at the folder that began before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = store.read().select("date", "value", "file_id")
+    assert_rows(stored, [(day(1), None, 9), (day(2), 21, 4)])
+
+
 def test_a_late_row_completes_the_windows_of_later_days(spark, tmp_path):
     def rain(*numbers):
         return readings(spark, [("precip", day(number), 0.5, 0.5, 0.5) for number in numbers])
