@@ -7,10 +7,17 @@ result also shows how well the model does on new text.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropsky.llm.bpe import Vocabulary, decode, encode
+from cropsky.llm.bpe_expressions import concatenate_pieces
+from cropsky.llm.embedding_dedup import link_embeddings
+from cropsky.llm.jaccard import Similarity, jaccard_join
 from cropsky.llm.language import fit_language_identifier, identify_languages
+from cropsky.llm.mixing import mix_corpus
+from cropsky.llm.multi_index import build_index, search
 from cropsky.llm.quality import fit_quality_classifier, score_quality
 from cropsky.llm.sharding import assign_shards, record_bytes
-from cropsky.llm.tables import read_documents, read_labels
+from cropsky.llm.suffix_tree import fit_suffix_tree, score_texts
+from cropsky.llm.tables import read_documents, read_embeddings, read_labels
 from cropsky.llm.toxicity import fit_toxicity_classifier, score_toxicity
 from cropsky.llm.training import in_fold
 
@@ -52,6 +59,55 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, neighbours: int = 20) -> DataFrame:
+    """For every twentieth vector, the others of the largest inner product."""
+    vectors = read_embeddings(spark, data_dir)
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), neighbours)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    vocabulary, ids = Vocabulary.load(rank_file), F.col("token_ids")
+    little_endian = [token.to_bytes(4, "little") for token in range(len(vocabulary.ranks))]
+    return encode(read_documents(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(concatenate_pieces(ids, little_endian), 256).alias("ids_sha256"),
+        F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half the corpus's tokens, with sources, languages and topics more even than they came."""
+    mixed = mix_corpus(read_documents(spark, data_dir))
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join(read_documents(spark, data_dir), Similarity(words=3, threshold=0.9))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vectors that point the same way, and the one to keep of each."""
+    return link_embeddings(read_embeddings(spark, data_dir), threshold=0.9)
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a language model of the corpus."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
+    tree = fit_suffix_tree(docs.where(~held_out))
+    return score_texts(docs, tree).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
