@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cropsky.folders import ScratchFolder
 
@@ -52,16 +53,22 @@ def job_folder(spark: SparkSession, work_dir: str | None) -> str:
     return f"{shared_folder(spark)}/job-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which the enclosing ``scratch_scope`` removes."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    _scratch_in_scope.get([]).append(folder)
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a Parquet table is read by column and tells the planner its true size.
     """
     spark = rows.sparkSession
-    folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.path)
-    _scratch_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,9 +78,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and count them in the same pass."""
+    written, measures = materialize_measured(rows, rows_written=F.count("*"))
+    return written, measures["rows_written"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the tables that ``materialize`` made inside, and nothing else.
+    """On leaving, remove the scratch folders and tables made inside, and nothing else.
 
     Results must be stored or collected within the scope, since they may still read those tables.
     """
