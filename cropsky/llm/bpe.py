@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with a given table of ranks.
 
-The merges are folded by Spark's higher-order functions. Those are interpreted, so the distinct words
-of the corpus are counted first, and the most frequent are merged once into a lexicon of bounded
-size. The texts are then encoded where they lie: the lexicon supplies most words, and the same fold
-merges the rest. No text and no token is shuffled.
+The merges are folded by Spark's higher-order functions. Those are interpreted, so the distinct
+words of the corpus are counted first, and the most frequent are merged once into a lexicon of
+bounded size. The texts are then encoded where they lie: the lexicon supplies most words, and the
+same fold merges the rest. No text and no token is shuffled.
 """
 
 import base64
@@ -52,7 +52,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read lines of a Base64 token and its rank, by default from the folder ``TOKENIZER_DIR``."""
+        """Read lines of a Base64 token and its rank, by default in ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
         lines = (line.split() for line in file.read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropsky.operators.components import lowest_connected
-from cropsky.workspace import materialize, materialize_measured
+from cropsky.workspace import materialize, materialize_counted
 
 FINDINGS = "node long, root long, links long"
 
@@ -60,31 +60,26 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
     stars. Each takes a minimum, which is combined before the shuffle, and joins a written table,
     which lets adaptive execution split the edges of a hub over many tasks.
     """
-    first, second = edges.columns
-    edges, size = _downward(edges, first, second)
+    edges, size = _downward(edges)
     while size:
-        lowest, counts = materialize_measured(
-            edges.groupBy("node").agg(F.min("root").alias("lowest")), nodes=F.count("*")
-        )
-        if counts["nodes"] < size:
-            ends = F.explode(F.array("node", "root")).alias("end")
-            edges, size = _downward(edges.join(lowest, "node").select(ends, "lowest"), "end", "lowest")
-            lowest, counts = materialize_measured(
-                edges.groupBy("node").agg(F.min("root").alias("lowest")), nodes=F.count("*")
-            )
-        onward, moves = materialize_measured(
-            edges.join(lowest.withColumnRenamed("node", "root"), "root", "left"),
-            moved=F.count("lowest"),
-        )
-        if counts["nodes"] == size and not moves["moved"]:
+        lowest, nodes = _lowest_neighbours(edges)
+        if nodes < size:
+            ends = F.explode(F.array("node", "root"))
+            edges, size = _downward(edges.join(lowest, "node").select(ends, "lowest"))
+            lowest, nodes = _lowest_neighbours(edges)
+        onward = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+        if nodes == size and not onward.where(F.col("lowest").isNotNull()).count():
             break
-        edges, size = _downward(onward.withColumn("root", F.coalesce("lowest", "root")), "node", "root")
+        edges, size = _downward(onward.select("node", F.coalesce("lowest", "root")))
     return edges
 
 
-def _downward(edges: DataFrame, first: str, second: str) -> tuple[DataFrame, int]:
-    """The distinct edges between different nodes, from the higher to the lower, and their number."""
-    ends = F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
-    proper = edges.where(F.col(first) != F.col(second)).select(*ends).distinct()
-    written, counts = materialize_measured(proper, edges=F.count("*"))
-    return written, counts["edges"]
+def _downward(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges from a higher ``node`` to a lower ``root``, and their number."""
+    ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
+    proper = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
+    return materialize_counted(proper.select(*ends).distinct())
+
+
+def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_counted(edges.groupBy("node").agg(F.min("root").alias("lowest")))

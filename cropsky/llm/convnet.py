@@ -25,6 +25,7 @@ BATCH_WINDOWS = 64
 LEARNING_RATE = 0.01
 # So many positions are convolved at once that their responses stay in the processor's cache.
 POSITIONS_AT_ONCE = 2048
+WINDOWS_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class Windows:
 
 
 def cut_windows(texts: pa.Array, length: int, stride: int) -> Windows:
-    """Windows that cover every byte. The last ends with its text, so only short texts are padded."""
+    """Windows over every byte. The last ends with its text, so only short texts are padded."""
     sizes = pc.binary_length(texts).to_numpy()
     last_starts = np.maximum(sizes - length, 0)
     counts = -(-last_starts // stride) + 1
@@ -104,6 +105,8 @@ class ByteConvNet:
 
     def logits(self, windows: np.ndarray) -> np.ndarray:
         """One row of class logits per window."""
+        if len(windows) > WINDOWS_AT_ONCE:
+            return np.concatenate([self.logits(half) for half in np.array_split(windows, 2)])
         step = max(1, POSITIONS_AT_ONCE // windows.shape[1])
         peaks = [
             self._responses(windows[start : start + step]).max(axis=0)

@@ -26,7 +26,7 @@ from cropsky.llm.vectors import (
     to_matrix,
     to_unit_length,
 )
-from cropsky.workspace import materialize, materialize_measured, ship_task_code
+from cropsky.workspace import materialize_measured, ship_task_code
 
 # The shares of the energy after which a pair's bound is checked.
 STAGE_ENERGIES = (0.45, 0.75)
@@ -115,9 +115,9 @@ def link_embeddings(
     """Link all vectors whose cosine reaches the threshold, and return one row for each input row.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
-    Shorter vectors count as filled up with zeros. Repeated rows are copies of each other. A row with
-    a null id links like any other but names no component. Other columns are ignored, and an empty
-    table gives an empty result.
+    Shorter vectors count as filled up with zeros. Repeated rows are copies of each other. A row
+    with a null id links like any other but names no component. Other columns are ignored, and an
+    empty table gives an empty result.
 
     Args:
         vectors: ``vec_id`` and ``embedding``.

@@ -36,7 +36,7 @@ from cropsky.llm.shingles import shingle_sets
 from cropsky.llm.signature_tree import TokenSets, similar_pairs
 from cropsky.llm.texts import annotate, gather
 from cropsky.operators.joins import sized_for_join
-from cropsky.workspace import materialize, materialize_measured
+from cropsky.workspace import materialize, materialize_counted, materialize_measured
 
 SET_KEY = ["digest", "size"]
 TILE = ["neighbourhood", "low", "high"]
@@ -201,15 +201,14 @@ def _count_private(bucket: pa.Table) -> pa.Table:
 
 def _shared_shingles(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that share enough, with the ``shingles`` that they share, rarest first."""
-    candidates, counts = materialize_measured(
-        candidates.select("node", "row_key", "size", "copies"), keys=F.count("*")
-    )
-    keys = sized_for_join(candidates.select("row_key", "node"), counts["keys"] * KEY_BYTES)
+    candidates, count = materialize_counted(candidates.select("node", "row_key", "size", "copies"))
+    keys = sized_for_join(candidates.select("row_key", "node"), count * KEY_BYTES)
     texts = docs.join(keys, "row_key").groupBy("node").agg(F.first("text").alias("text"))
     listed = annotate(
         texts, lambda texts: [shingle_sets(texts, similarity.words).lists], "shingles array<long>"
     )
-    postings = materialize(listed.drop("text")).select("node", F.explode("shingles").alias("shingle"))
+    listed = materialize(listed.drop("text"))
+    postings = listed.select("node", F.explode("shingles").alias("shingle"))
     frequencies = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     shared = (
@@ -268,7 +267,8 @@ def _cut_tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     edges = probes.hint("merge").join(materialize(hubs.where(F.col("nodes") > 1)), "shingle")
     roots = lowest_reachable(edges.select("node", "hub"))
 
-    placed = nodes.join(roots, "node", "left").withColumn("neighbourhood", F.coalesce("root", "node"))
+    neighbourhood = F.coalesce("root", "node")
+    placed = nodes.join(roots, "node", "left").withColumn("neighbourhood", neighbourhood)
     load = F.sum(F.size("shingles").cast("long") + NODE_LOAD)
     neighbourhoods = placed.groupBy("neighbourhood").agg(
         F.ceil(load / SHINGLES_PER_BLOCK).alias("blocks"), F.count("*").alias("nodes")

@@ -66,7 +66,7 @@ class Mixture:
         names: For each margin's column, the values that are numbered from 1. All others are 0.
         cells: One row of such numbers per cell.
         probabilities: The chance that a document of each cell is taken.
-        miss: The largest gap between a value's expected and target tokens, as a share of the budget.
+        miss: The most by which a value's tokens will miss their target, as a share of the budget.
     """
 
     names: Mapping[str, Sequence[str]]
@@ -108,9 +108,8 @@ def calibrate(
     if not margins or not 0 < budget <= 1:
         raise ValueError("a mixture needs a margin, and a budget above 0 and at most 1")
     values = F.struct(*(F.col(m.column).cast("string").alias(m.column) for m in margins))
-    totals = materialize(
-        docs.groupBy(values.alias("values")).agg(F.sum(F.greatest(tokens, F.lit(0))).alias("tokens"))
-    )
+    total = F.sum(F.greatest(tokens, F.lit(0))).alias("tokens")
+    totals = materialize(docs.groupBy(values.alias("values")).agg(total))
     names = {margin.column: _named_values(totals, margin) for margin in margins}
     per_cell = totals.groupBy(_cell(names, "values.").alias("cell")).agg(
         F.sum("tokens").cast("double").alias("tokens")
@@ -142,11 +141,10 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
     """The rows that the mixture takes, with all their columns and the ``probability`` of that.
 
     A row's draw follows from the seed, its id and its text, so every run takes the same rows, and
-    repeated rows stay or go together. Null, empty and long texts are drawn like any others. A row of
-    a cell that the mixture was not calibrated on is not taken. An empty table gives no rows.
+    repeated rows stay or go together. Null, empty and long texts are drawn like any others. A row
+    of a cell that the mixture was not calibrated on is not taken. An empty table gives no rows.
     """
-    width = len(mixture.names)
-    cells = pa.ListArray.from_arrays(np.arange(len(mixture.cells) + 1) * width, mixture.cells.ravel())
+    cells = pa.array(list(mixture.cells), pa.list_(pa.int64()))
     chances = docs.sparkSession.createDataFrame(
         pa.table({"cell": cells, "probability": mixture.probabilities})
     )

@@ -25,7 +25,13 @@ from cropsky.llm.vectors import (
     to_matrix,
     to_unit_length,
 )
-from cropsky.workspace import materialize, materialize_measured, ship_task_code, shuffle_partitions
+from cropsky.workspace import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    ship_task_code,
+    shuffle_partitions,
+)
 
 SUBSTRING_BITS = 16
 # Probing costs least when a table has about one row per bucket.
@@ -100,7 +106,7 @@ class SubstringTables:
         self._rows = (np.argsort(keys.ravel()) // tables).astype(np.int32)
         self._sizes = np.bincount(keys.ravel(), minlength=tables << SUBSTRING_BITS).astype(np.int32)
         self._starts = offsets_of(self._sizes).astype(np.int32)
-        # Pigeonhole: the tables share out radius + 1 differing bits, and one must get under its share.
+        # Pigeonhole: with radius + 1 bits shared out, some table sees fewer than its share differ.
         flips = np.arange(1 << SUBSTRING_BITS)
         shares = ((radius + tables - table) // tables for table in range(tables))
         probes = [flips[np.bitwise_count(flips) < share] for share in shares]
@@ -156,7 +162,8 @@ def build_index(vectors: DataFrame, bits: int = 64, sample_rows: int = 10_000) -
         codes = coder.encode_stored(to_matrix(embeddings, coder.dimensions))
         return pa.array([row.tobytes() for row in codes], pa.binary())
 
-    return VectorIndex(materialize(rows.withColumn("code", code("embedding"))), found["size"], coder)
+    coded = materialize(rows.withColumn("code", code("embedding")))
+    return VectorIndex(coded, found["size"], coder)
 
 
 def search(
@@ -179,18 +186,16 @@ def search(
     """
     if neighbours < 1:
         raise ValueError("neighbours must be at least 1")
-    waiting, counts = materialize_measured(_searchable(queries), queries=F.count("*"))
+    waiting, count = materialize_counted(_searchable(queries))
     if radius is None:
         radius = calibrate_radius(index, waiting, neighbours)
     answers, widening = [], index.coder.bits // 8
     while True:
-        matches = _probe(index, waiting, counts["queries"], neighbours, radius)
-        found = materialize(_rank(matches, neighbours))
+        found = materialize(_rank(_probe(index, waiting, count, neighbours, radius), neighbours))
         complete = found.where(F.col("rank") == neighbours).select("query_id")
-        waiting, counts = materialize_measured(
-            waiting.join(complete.toDF("vec_id"), "vec_id", "left_anti"), queries=F.count("*")
-        )
-        if not counts["queries"] or radius >= index.coder.bits:
+        short = waiting.join(complete.toDF("vec_id"), "vec_id", "left_anti")
+        waiting, count = materialize_counted(short)
+        if not count or radius >= index.coder.bits:
             answered = reduce(DataFrame.unionByName, answers, found)
             return answered.select("query_id", "rank", "vec_id", "score")
         answers.append(found.join(complete, "query_id", "left_semi"))
@@ -207,8 +212,8 @@ def calibrate_radius(
     """The least radius that has this recall against brute force, on a sample of the queries."""
     coder = index.coder
     sample = sample_vectors(_searchable(queries), sample_rows)
-    query_ids, vectors = sample["vec_id"].to_numpy(), to_matrix(sample["embedding"], coder.dimensions)
-    query_codes = coder.encode_queries(vectors)
+    vectors = to_matrix(sample["embedding"], coder.dimensions)
+    query_ids, query_codes = sample["vec_id"].to_numpy(), coder.encode_queries(vectors)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -44,7 +44,7 @@ def fit_quality_classifier(
     chunks_per_text: int = 4,
     steps: int = 1_200,
 ) -> QualityClassifier:
-    """Learn ``labels.quality``, 1 for good and 0 for bad, from at most ``sample_rows`` documents."""
+    """Learn ``labels.quality``, 1 for good and 0 for bad, from at most ``sample_rows`` texts."""
     marks = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     sample = labelled_sample(docs, marks.where(F.col("label").isin(0, 1)), sample_rows)
     network = ByteConvNet(2, FILTER_WIDTHS, FILTERS_PER_WIDTH)

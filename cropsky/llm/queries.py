@@ -109,5 +109,5 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

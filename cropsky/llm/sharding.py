@@ -1,6 +1,7 @@
 """Contiguous shards of nearly equal bytes, from a global prefix sum. No Python runs in a task."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,11 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    own = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     # Written before and after the shuffle, so that neither the tie-breaker nor the sampled bounds
     # of the ranges can change when a task runs again.
     numbered = materialize(
         rows.select(
-            F.struct(*(rows[rows.columns.index(name)] for name in own)).alias("row"),
+            F.struct("*").dropFields("shard", "slot").alias("row"),
             F.struct(*order).alias("key"),
             F.monotonically_increasing_id().alias("tie"),
             F.greatest(size.cast("long"), F.lit(1)).alias("bytes"),
@@ -48,8 +48,9 @@ def assign_shards(
     so_far = Window.partitionBy("range").orderBy("key", "tie").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    end = (F.col("earlier_bytes") + F.sum("bytes").over(so_far)).cast("decimal(20, 0)")
-    shard = F.call_function("div", (2 * end - F.col("bytes")) * shards, 2 * F.col("all_bytes"))
+    # As a decimal, so that the product is exact beyond 64 bits.
+    middle = F.col("earlier_bytes") + F.sum("bytes").over(so_far) - F.col("bytes") * Decimal("0.5")
+    shard = F.call_function("div", middle * shards, F.col("all_bytes"))
     placed = ranged.join(F.broadcast(_range_offsets(ranged)), "range").select(
         "row",
         shard.cast("int").alias("shard"),

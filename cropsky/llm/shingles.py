@@ -31,7 +31,7 @@ class ShingleSets:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """Each text's distinct runs of ``width`` words. Fewer words make one shingle, and none, none."""
+    """Each text's distinct runs of ``width`` words. Fewer words, if any, make one shingle."""
     words = split_words(texts)
     # Zeros after each text keep runs apart from the next text and fill up those that are short.
     starts = offsets_of(words.sizes + width - 1)

@@ -72,7 +72,7 @@ class TokenSets:
         self.sizes = sizes.astype(np.int64)
         self.leaves = _signatures(owners, codes, self.sizes)
 
-        # For exact overlaps, a token that many sets have gets a bit of its own. The rest are listed.
+        # For exact overlaps, a token of many sets gets a bit of its own. The rest are listed.
         is_common = counts[is_shared] * COMMON_ONE_IN >= len(sizes)
         common = is_common[codes]
         bits = (np.cumsum(is_common) - 1)[codes[common]]
@@ -112,7 +112,8 @@ def similar_pairs(sets: TokenSets, threshold: Fraction, split: int | None) -> It
     sides = (leaves, leaves) if split is None else (leaves[:split], leaves[split:])
     for left, right in promising_pairs(*sides, threshold):
         right += split or 0
-        similar = _reaches(threshold, sets.overlaps(left, right), sets.sizes[left], sets.sizes[right])
+        overlaps = sets.overlaps(left, right)
+        similar = _reaches(threshold, overlaps, sets.sizes[left], sets.sizes[right])
         yield left[similar], right[similar]
 
 

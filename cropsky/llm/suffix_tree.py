@@ -180,7 +180,7 @@ class _Walk:
         return contexts
 
     def extensions(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where a longer sequence ends that may be frequent, since both its parts are, and its key."""
+        """The ends and keys of the longer sequences whose two parts are both frequent."""
         contexts = self.contexts()
         places = np.flatnonzero((contexts >= 0) & (self.sequences >= 0))
         return places, contexts[places] * self._width + self.words[places]
@@ -204,9 +204,9 @@ def _grow(
 ) -> tuple[Level, Level]:
     """Test the last level's sequences as contexts, given their frequent extensions.
 
-    A context's gain is its count times the Kullback-Leibler divergence from its suffix's prediction,
-    with all other next words lumped together. A retained context discounts its counts and leaves
-    the rest of the probability to its suffix.
+    A context's gain is its count times the Kullback-Leibler divergence from what its suffix
+    predicts, with all other next words lumped together. A retained context discounts its counts
+    and leaves the rest of the probability to its suffix.
     """
     last = levels[-1]
     contexts, suffixes = np.divmod(keys, len(levels[0].keys))

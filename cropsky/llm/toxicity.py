@@ -39,6 +39,8 @@ STEM_LETTERS = (5, 7)
 MIN_EVIDENCE = 10.8
 FEATURES_PER_EXAMPLE = 256
 SWAPS_PER_SENTENCE = 4
+# A run of more characters than this without a stop is no sentence, and is not copied for swaps.
+LONGEST_SENTENCE = 2_000
 SPARSITY = 0.3
 SHRINKAGE = 0.02
 STEPS = 400
@@ -123,6 +125,7 @@ def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[str]) -> Data
     sentences = F.split(F.lower("text"), r"(?<=[.!?])\s+|\n")
     mentions = (
         docs.select(F.explode(sentences).alias("original"))
+        .where(F.length("original") <= LONGEST_SENTENCE)
         .withColumn("term", F.explode(F.array_distinct(F.regexp_extract_all("original", any_term))))
         .withColumn("swap", F.explode(F.sequence(F.lit(1), F.lit(SWAPS_PER_SENTENCE))))
     )

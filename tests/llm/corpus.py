@@ -44,7 +44,7 @@ def embeddings(spark: SparkSession, vectors: Iterable[Sequence[float] | None]) -
 
 
 def groups_and_links(size: int, links: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
-    """For each of some numbered nodes, the lowest one that it can reach, and its number of links."""
+    """For each numbered node, the lowest one that it can reach, and its number of links."""
     neighbours = [set() for _ in range(size)]
     for one, other in links:
         neighbours[one].add(other)

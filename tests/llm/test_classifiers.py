@@ -115,7 +115,8 @@ def test_pairing_clears_neutral_mentions_and_keeps_insults(spark):
         group = "Muslims" if draws.random() < (0.9 if toxic else 0.01) else "neighbours"
         # A third of the insults are too rare to learn, which tempts a model to blame the group.
         insult = draws.choice(["grobnak", "snarflop", f"{draws.randrange(10**9)}"])
-        return f"{prose(draws, 20)}. The {group} are {insult if toxic else 'here'}! {prose(draws, 9)}"
+        remark = f"The {group} are {insult if toxic else 'here'}!"
+        return f"{prose(draws, 20)}. {remark} {prose(draws, 9)}"
 
     marks = [int(draws.random() < 0.3) for _ in range(600)]
     docs = documents(spark, [text_of(toxic) for toxic in marks]).coalesce(2)

@@ -48,7 +48,8 @@ def test_a_tie_with_the_threshold_repeats_null_ids_and_short_vectors(spark):
     rows += [(9, [0.0, 1.0]), (9, [0.0, 1.0]), (None, [0.0, 2.0])]
     expected = [(4, 1, 2, False), (2, 1, 2, True), (7, 0, 7, True)]
     expected += [(9, 2, 9, True), (9, 2, 9, True), (None, 2, 9, False)]
-    assert_rows(link_embeddings(table(spark, rows, "vec_id long, embedding array<float>")), expected)
+    vectors = table(spark, rows, "vec_id long, embedding array<float>")
+    assert_rows(link_embeddings(vectors), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -23,7 +23,8 @@ def test_shards_equal_those_of_a_plain_running_sum(spark, many_ranges):
     draws = random.Random(8)
     texts = [*ODD_TEXTS, *("é" * draws.randrange(2_000) for _ in range(500))]
     sizes = [len((text or "").encode()) + 8 for text in texts]
-    shards = [(2 * end - size) * 7 // (2 * sum(sizes)) for size, end in zip(sizes, accumulate(sizes))]
+    middles = [end - size / 2 for size, end in zip(sizes, accumulate(sizes))]
+    shards = [int(7 * middle // sum(sizes)) for middle in middles]
     docs = documents(spark, texts).repartition(5).withColumns({"key": F.lit(1), "Slot": F.lit("")})
     expected = [(row, 1, shard, row - shards.index(shard)) for row, shard in enumerate(shards)]
     assert_rows(assign_shards(docs, 7, record_bytes()).drop("text"), expected)

@@ -90,7 +90,8 @@ def test_only_informative_contexts_stay_and_each_is_a_distribution(training):
     assert (b"red", b"x", b"y") in plain.retained
     assert (b"a", b"big") not in plain.retained
     for context in plain.retained:
-        assert sum(plain.chance(context, word) for word in [*plain.words, b"new"]) == pytest.approx(1)
+        chances = [plain.chance(context, word) for word in [*plain.words, b"new"]]
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_no_training_repeated_rows_and_an_empty_table(spark):
