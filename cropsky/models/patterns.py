@@ -4,7 +4,6 @@ Cells are many and dates are few. The principal directions are therefore found o
 from products that the executors add up, and each cell then works out its own loadings.
 """
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,19 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropsky.models.training import UnsettledFitError
 from cropsky.operators.grids import observed_cell_days
 from cropsky.operators.packing import in_chunks, pack_series, series_matrix
 from cropsky.schemas import CELL_SERIES
 from cropsky.workspace import materialize, ship_task_code
 
-logger = logging.getLogger(__name__)
-
-# The numbers in the one matrix that is broadcast and collected. Up to 1,500 dates it spans them
-# all, and one pass is exact. Longer records take a narrower matrix through several passes.
-BASIS_NUMBERS = 1500 * 1500
-MAX_PASSES = 100
-TOLERANCE = 1e-4
-NUMBERS_PER_STRIP = 1 << 16
+# The directions over the dates that one pass tries out, beyond the number of modes.
+SPARE_DIRECTIONS = 29
+MAX_PASSES = 40
+TOLERANCE = 1e-5
+NUMBERS_PER_STRIP = 1 << 10
 
 _NEGLIGIBLE_SHARE = 1e-12
 _SCHEMA = "mode int, lat double, lon double, loading double, variance_share double"
@@ -77,34 +74,30 @@ def _leading_directions(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights that turn a series into loadings, and the sum of squares of each mode.
 
-    They are found by subspace iteration, with a Rayleigh-Ritz step after each pass.
+    Each pass extends a block Krylov space, in which the best directions are then picked by a
+    Rayleigh-Ritz step. It is an error if they have not settled after ``MAX_PASSES``.
     """
-    width = min(days.size, max(BASIS_NUMBERS // days.size, 2 * modes))
-    if width == days.size:
-        basis = np.eye(width)
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(days.size, width)))[0]
+    basis = images = np.zeros((days.size, 0))
+    block = np.random.default_rng(0).normal(size=(days.size, modes + SPARE_DIRECTIONS))
     for _ in range(MAX_PASSES):
-        image = _covariance_times(cells, days, basis)
-        strengths, rotation = np.linalg.eigh(basis.T @ image)
+        added = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        block = _covariance_times(cells, days, added)
+        basis, images = np.hstack([basis, added]), np.hstack([images, block])
+        strengths, rotation = np.linalg.eigh(basis.T @ images)
         leading = np.flatnonzero(strengths > _NEGLIGIBLE_SHARE * strengths[-1])[::-1][:modes]
         strengths, rotation = strengths[leading], rotation[:, leading]
         # This equals the strength for a true direction and exceeds it for any other.
-        explained = ((image @ rotation) ** 2).sum(axis=0) / strengths
-        weights = basis @ rotation / np.sqrt(strengths)
+        explained = ((images @ rotation) ** 2).sum(axis=0) / strengths
         if np.allclose(explained, strengths, rtol=TOLERANCE, atol=0):
-            break
-        basis = np.linalg.qr(image)[0]
-    else:
-        logger.warning("the patterns had not settled after %d passes", MAX_PASSES)
-    return weights, explained
+            return basis @ rotation / np.sqrt(strengths), explained
+    raise UnsettledFitError(f"the patterns had not settled after {MAX_PASSES} passes")
 
 
 def _covariance_times(cells: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The date-by-date matrix of products over all cells, times ``basis``."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(basis)
+        product = np.zeros(basis.shape)
         for chunk in in_chunks(batches):
             matrix = np.nan_to_num(series_matrix(chunk, days))
             product += matrix.T @ (matrix @ basis)

@@ -15,6 +15,10 @@ from cropsky.sources.stored import publish
 logger = logging.getLogger(__name__)
 
 
+class UnsettledFitError(RuntimeError):
+    """An iterative fit used up its passes before it met its tolerance."""
+
+
 def feature_vector(features: Sequence[Column | str]) -> Column:
     """Numeric columns as one MLlib vector."""
     return array_to_vector(F.array(*features).cast("array<double>"))

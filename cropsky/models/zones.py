@@ -4,13 +4,17 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.models.training import feature_vector
+from cropsky.models.training import UnsettledFitError, feature_vector
 from cropsky.operators.grids import observed_cell_days
 from cropsky.schemas import CELL, VARIABLES
 from cropsky.workspace import materialize
 
 # k-means can settle on a poor split, so the best of several starts is kept.
 STARTS = 3
+STEPS_PER_START = 20
+# The best start goes on until this share of the cells is nearest to the mean of its own zone.
+SETTLED_SHARE = 0.99
+MAX_FURTHER_STEPS = 200
 
 _MEANS = [f"mean_{variable}" for variable in VARIABLES]
 
@@ -26,7 +30,8 @@ def assign_zones(readings: DataFrame, zones: int) -> DataFrame:
     if not varying:
         return cells.withColumn("zone", F.lit(0))
     profiles = cells.withColumn("features", feature_vector(varying))
-    return _best_model(profiles, zones).transform(profiles).drop("features")
+    centres = [centre.tolist() for centre in _best_model(profiles, zones).clusterCenters()]
+    return cells.withColumn("zone", _settled_zone(cells, varying, centres))
 
 
 def zone_centres(cells: DataFrame) -> DataFrame:
@@ -48,8 +53,24 @@ def _standardised(cells: DataFrame) -> list[Column]:
 def _best_model(profiles: DataFrame, zones: int) -> KMeansModel:
     # One seeding step per zone finds enough distinct centres even among very few cells.
     models = (
-        KMeans(k=zones, seed=seed, initSteps=zones, maxIter=50, tol=0.01, predictionCol="zone")
-        .fit(profiles)
+        KMeans(k=zones, seed=seed, initSteps=zones, maxIter=STEPS_PER_START, tol=0.01).fit(profiles)
         for seed in range(STARTS)
     )
     return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def _settled_zone(cells: DataFrame, profile: list[Column], centres: list[list[float]]) -> Column:
+    """A cell's zone, after as many more steps of k-means as it takes for the split to hold."""
+
+    def nearest(centres: list[list[float]]) -> Column:
+        squares = F.array(*(sum((x - at) ** 2 for x, at in zip(profile, c)) for c in centres))
+        return (F.array_position(squares, F.array_min(squares)) - 1).cast("int")
+
+    zone = nearest(centres)
+    for _ in range(MAX_FURTHER_STEPS):
+        means = cells.groupBy(zone.alias("zone")).agg(F.array(*map(F.avg, profile)))
+        by_means = nearest([centre for _, centre in sorted(means.collect())])
+        if cells.agg(F.avg((zone == by_means).cast("int"))).first()[0] >= SETTLED_SHARE:
+            return zone
+        zone = by_means
+    raise UnsettledFitError(f"the zones had not settled after {MAX_FURTHER_STEPS} further steps")

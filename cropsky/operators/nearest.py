@@ -1,7 +1,8 @@
-"""Exact nearest neighbours that compare each vector with only a small part of the others.
+"""Near neighbours within a stated allowance, from a small share of all pairs.
 
-Candidates are filed under the nearest of a few pivots. A query first searches its own pivot's
-list, which gives it a radius, and then just the lists whose border lies within that radius.
+Candidates are filed in lists under k-means centres. A query visits the nearest lists until it has
+met a number of candidates. That number is the least with which a sample of the queries keeps the
+allowance against brute force, so it adapts to the data and grows far more slowly than they do.
 """
 
 import math
@@ -14,87 +15,141 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from cropsky.operators.packing import in_chunks
+from cropsky.operators.packing import ROWS_PER_CHUNK, in_chunks
 from cropsky.workspace import materialize, ship_task_code
 
-MAX_PIVOTS = 2048
+MAX_LISTS = 4096
+SAMPLE_PER_LIST = 24
+TRAINING_STEPS = 8
+TRIAL_QUERIES = 400
+FEWEST_CANDIDATES = 128
 VECTORS_PER_BLOCK = 1024
 
-# Room for the rounding of distances, so that no list on the very border is passed over.
-_MARGIN = 1e-6
 
+def nearest_neighbours(
+    queries: DataFrame,
+    candidates: DataFrame,
+    count: int,
+    allowance: float = 1.1,
+    share: float = 0.985,
+) -> DataFrame:
+    """For each query's ``id``, ``count`` near candidates as ``match, distance, rank``.
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """For each query's ``id``, its ``count`` nearest candidates as ``match, distance, rank``.
-
-    Both sides have a unique ``id`` and a ``vector`` of one length. Distances are Euclidean.
+    Both sides have a unique ``id`` and a ``vector`` of one length. Distances are Euclidean and
+    exact. On up to ``TRIAL_QUERIES`` queries, ``share`` of the matches are at most ``allowance``
+    times as far as the true neighbour of their rank.
     """
+    return _search(*plan_visits(queries, candidates, count, allowance, share), count)
+
+
+def plan_visits(
+    queries: DataFrame, candidates: DataFrame, count: int, allowance: float, share: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each query once for every ``list`` that it visits, and each candidate with its ``list``."""
     ship_task_code()
     # Of candidates with the very same vector, no query can need more than ``count``.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = materialize(candidates.withColumn("copy", copy).where(F.col("copy") <= count))
-    pivots = _pick_pivots(candidates.where(F.col("copy") == 1))
-    lists = materialize(_file_under_pivots(candidates.drop("copy"), pivots))
-
-    at_home = materialize(_search(_file_under_pivots(queries, pivots), lists, count))
-    radii = at_home.where(F.col("rank") == count).select("id", F.col("distance").alias("radius"))
-    visits = _lists_in_reach(queries.join(radii, "id", "left"), pivots, count)
-    return _best(at_home.unionByName(_search(visits, lists, count)), count)
-
-
-def _pick_pivots(candidates: DataFrame) -> np.ndarray:
-    wanted = min(math.isqrt(candidates.count()), MAX_PIVOTS)
-    picked = candidates.select("vector").orderBy(F.xxhash64("vector")).limit(wanted)
-    return np.array([row.vector for row in picked.collect()])
-
-
-def _file_under_pivots(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches):
-            if pivots.size:
-                nearest = _squared_distances(_vectors(batch), pivots).argmin(axis=1)
-                yield batch.append_column("pivot", pa.array(nearest))
-
-    return rows.mapInArrow(file, _with_pivot(rows))
-
-
-def _lists_in_reach(queries: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
-    """Each query once for every other pivot whose list may hold a nearer candidate."""
+    needed = candidates.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy")
+    candidates = materialize(needed)
+    if candidates.isEmpty():
+        return _in_no_list(queries).limit(0), _in_no_list(candidates)
+    centres = _train_centres(candidates)
+    lists = materialize(_visit(candidates, centres, np.ones(len(centres), int), 1))
+    filled = dict(lists.groupBy("list").count().collect())
+    sizes = np.array([filled.get(number, 0) for number in range(len(centres))])
+
+    doublings = math.log2(max(sizes.sum() / FEWEST_CANDIDATES, 1))
+    budgets = max(FEWEST_CANDIDATES, count) * 2 ** np.arange(0, doublings + 0.5, 0.5)
+    distances = _try_budgets(_sample(queries, TRIAL_QUERIES), lists, centres, sizes, budgets, count)
+    misses = (distances > allowance * distances[-1]).sum(axis=1)
+    budget = budgets[misses <= (1 - share) * distances.shape[1]][0]
+    return _visit(queries, centres, sizes, budget), lists
+
+
+def _sample(rows: DataFrame, size: int) -> np.ndarray:
+    return _vectors(rows.orderBy(F.xxhash64("id")).limit(size).select("vector").toArrow())
+
+
+def _train_centres(candidates: DataFrame) -> np.ndarray:
+    """A few steps of k-means on a bounded sample. Better centres only make the search cheaper."""
+    lists = min(2 * math.isqrt(candidates.count()), MAX_LISTS)
+    sample = _sample(candidates, SAMPLE_PER_LIST * lists)
+    centres = sample[:lists].copy()
+    for _ in range(TRAINING_STEPS):
+        chunks = np.array_split(sample, len(sample) // ROWS_PER_CHUNK + 1)
+        home = np.concatenate([_squared_distances(rows, centres).argmin(axis=1) for rows in chunks])
+        totals, members = np.zeros_like(centres), np.bincount(home, minlength=len(centres))[:, None]
+        np.add.at(totals, home, sample)
+        np.divide(totals, members, out=centres, where=members > 0)
+    return centres
+
+
+def _met_before(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each vector and list, the number of candidates in the lists that are nearer to it."""
+    nearest_first = _squared_distances(vectors, centres).argsort(axis=1)
+    met, in_order = np.empty_like(nearest_first), sizes[nearest_first]
+    np.put_along_axis(met, nearest_first, in_order.cumsum(axis=1) - in_order, axis=1)
+    return met
+
+
+def _visit(rows: DataFrame, centres: np.ndarray, sizes: np.ndarray, budget: float) -> DataFrame:
+    """Each row once for each of its nearest lists, until those hold ``budget`` candidates."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
-            if not pivots.size:
-                continue
-            squares = _squared_distances(_vectors(batch), pivots)
-            home = squares.argmin(axis=1)
-            # Pivots are candidates too, so they bound the radius where the home list was short.
-            bound = np.sqrt(np.sort(squares)[:, count - 1]) if len(pivots) >= count else np.inf
-            radius = np.fmin(batch["radius"].to_numpy(zero_copy_only=False), bound)
-            spacing = np.sqrt(_squared_distances(pivots[home], pivots) + _MARGIN)
-            to_border = (squares - squares.min(axis=1, keepdims=True) - _MARGIN) / (2 * spacing)
-            is_home = np.arange(len(pivots)) == home[:, None]
-            rows, lists = np.nonzero((to_border <= radius[:, None]) & ~is_home)
-            yield batch.drop_columns("radius").take(rows).append_column("pivot", pa.array(lists))
-
-    return queries.mapInArrow(visit, _with_pivot(queries.drop("radius")))
+            in_budget = _met_before(_vectors(batch), centres, sizes) < budget
+            visitors, lists = np.nonzero(in_budget & (sizes > 0))
+            yield batch.take(visitors).append_column("list", pa.array(lists))
+
+    return rows.mapInArrow(visit, _in_no_list(rows).schema)
+
+
+def _try_budgets(
+    trials: np.ndarray,
+    lists: DataFrame,
+    centres: np.ndarray,
+    sizes: np.ndarray,
+    budgets: np.ndarray,
+    count: int,
+) -> np.ndarray:
+    """For each budget, the distances of the trial queries' matches, found in a single pass."""
+    if not len(trials):
+        return np.zeros((len(budgets), 0))
+    met = _met_before(trials, centres, sizes)
+
+    def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(budgets), len(trials), count), np.inf)
+        for batch in in_chunks(batches):
+            squares, before = _squared_distances(trials, _vectors(batch)), met[:, batch["list"]]
+            for so_far, budget in zip(best, budgets):
+                offered = np.hstack([so_far, np.where(before < budget, squares, np.inf)])
+                so_far[:] = np.partition(offered, count - 1)[:, :count]
+        budget, trial, _ = found = np.nonzero(best < np.inf)
+        yield pa.record_batch({"budget": budget, "trial": trial, "distance": np.sqrt(best[found])})
+
+    rank = F.row_number().over(Window.partitionBy("budget", "trial").orderBy("distance"))
+    ranked = lists.mapInArrow(try_out, "budget long, trial long, distance double")
+    table = ranked.withColumn("rank", rank).where(F.col("rank") <= count).toArrow()
+    in_order = table.sort_by([(name, "ascending") for name in ("budget", "trial", "rank")])
+    return in_order["distance"].to_numpy().reshape(len(budgets), -1)
 
 
 def _search(visits: DataFrame, lists: DataFrame, count: int) -> DataFrame:
-    """Each visit's best candidates. Both sides of a crowded pivot are cut into blocks."""
+    """Each visit's best candidates. Both sides of a crowded list are cut into blocks."""
     visits = materialize(visits)
 
     def count_blocks(rows: DataFrame, side: str) -> DataFrame:
         blocks = F.ceil(F.count("*") / VECTORS_PER_BLOCK)
-        return rows.groupBy("pivot").agg(blocks.alias(f"{side}_blocks"))
+        return rows.groupBy("list").agg(blocks.alias(f"{side}_blocks"))
 
-    # At most MAX_PIVOTS rows.
-    sizes = F.broadcast(count_blocks(visits, "query").join(count_blocks(lists, "list"), "pivot"))
+    # At most MAX_LISTS rows.
+    sizes = F.broadcast(count_blocks(visits, "query").join(count_blocks(lists, "list"), "list"))
 
     def deal(rows: DataFrame, side: str, other: str) -> DataFrame:
         """Put each row in one block of its side, and copy it to every block of the other."""
         other_blocks = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
         return (
-            rows.join(sizes, "pivot")
+            rows.join(sizes, "list")
             .withColumn(f"{side}_block", F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks")))
             .withColumn(f"{other}_block", F.explode(other_blocks))
             .drop("query_blocks", "list_blocks")
@@ -111,7 +166,7 @@ def _search(visits: DataFrame, lists: DataFrame, count: int) -> DataFrame:
         ids, matches = asked["id"].take(rows), offered["id"].take(columns)
         return pa.table({"id": ids, "match": matches, "distance": distance})
 
-    meeting = ["pivot", "query_block", "list_block"]
+    meeting = ["list", "query_block", "list_block"]
     layout = (
         StructType()
         .add("id", visits.schema["id"].dataType)
@@ -128,12 +183,13 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _with_pivot(rows: DataFrame) -> StructType:
-    return rows.withColumn("pivot", F.lit(None).cast("bigint")).schema
+def _in_no_list(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("list", F.lit(None).cast("bigint"))
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.asarray(pc.list_flatten(rows["vector"])).reshape(rows.num_rows, -1)
+    numbers = np.asarray(pc.list_flatten(rows["vector"]))
+    return numbers.reshape(rows.num_rows, numbers.size // max(rows.num_rows, 1))
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from cropsky.models import patterns
 from cropsky.models.next_day import forecast_frost, forecast_regional_tmax
 from cropsky.models.outlook import stress_outlook
 from cropsky.models.precip_index import gamma_cdf
+from cropsky.models.training import UnsettledFitError
 from cropsky.models.yields import predict_yields
 from cropsky.models.zones import assign_zones
 from cropsky.plans import models
@@ -167,9 +168,18 @@ def test_annual_cycles_are_the_least_squares_fits(spark, data_dir):
     assert_rows(models.seasonal_cycle_fit(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("basis_numbers", [patterns.BASIS_NUMBERS, 1096 * 20])
-def test_patterns_are_the_leading_singular_vectors(spark, data_dir, monkeypatch, basis_numbers):
-    monkeypatch.setattr(patterns, "BASIS_NUMBERS", basis_numbers)
+def test_fits_that_do_not_settle_are_errors(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(patterns, "MAX_PASSES", 1)
+    monkeypatch.setattr("cropsky.models.zones.SETTLED_SHARE", 1.5)
+    monkeypatch.setattr("cropsky.models.zones.MAX_FURTHER_STEPS", 2)
+    for job in (models.temperature_patterns, models.climate_zones):
+        with pytest.raises(UnsettledFitError):
+            job(spark, awkward_dir)
+
+
+@pytest.mark.parametrize("spare", [patterns.SPARE_DIRECTIONS, 5])
+def test_patterns_are_the_leading_singular_vectors(spark, data_dir, monkeypatch, spare):
+    monkeypatch.setattr(patterns, "SPARE_DIRECTIONS", spare)
     anomalies = """SELECT date, lat, lon,
         value - avg(value) OVER (PARTITION BY lat, lon, month(date))
         FROM measured WHERE variable = 'tmax'"""

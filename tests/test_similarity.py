@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cropsky.operators import correlation, nearest
-from cropsky.operators.nearest import nearest_neighbours
+from cropsky.operators.nearest import nearest_neighbours, plan_visits
 from cropsky.plans.common_sql import REGION
 from cropsky.plans.models import analog_year_search
 from cropsky.plans.reports import region_correlation
@@ -29,7 +29,7 @@ def assert_nearest(found, queries, candidates):
 
 
 @pytest.mark.parametrize("size", [0, 2, 600])
-def test_the_search_finds_the_true_neighbours(spark, monkeypatch, size):
+def test_without_an_allowance_the_search_finds_the_true_neighbours(spark, monkeypatch, size):
     monkeypatch.setattr(nearest, "VECTORS_PER_BLOCK", 16)
     random = np.random.default_rng(4)
 
@@ -40,10 +40,35 @@ def test_the_search_finds_the_true_neighbours(spark, monkeypatch, size):
         return frame(spark, by_id.items(), "id int, vector array<double>")
 
     queries, candidates = vectors(150), vectors(size)
-    found = nearest_neighbours(table(queries), table(candidates), 3)
+    found = nearest_neighbours(table(queries), table(candidates), 3, allowance=1, share=1)
     assert_nearest(found.select("id", "rank", "match", "distance").collect(), queries, candidates)
 
 
+def test_the_allowance_holds_while_a_small_and_falling_share_of_pairs_is_compared(spark):
+    random = np.random.default_rng(5)
+    months = np.arange(12) * np.pi / 6
+
+    def profiles(count):
+        """Yearly cycles of heat and rain, with a few degrees and millimetres of weather on top."""
+        level, swing, wetness = random.uniform([0, -14, 0.5], [32, 14, 5], (count, 3)).T[..., None]
+        heat = level + swing * np.cos(months) + random.normal(0, 1.5, (count, 12))
+        return np.hstack([heat, wetness * random.gamma(6, 1 / 6, (count, 12))])
+
+    def table(vectors):
+        return frame(spark, enumerate(vectors), "id int, vector array<double>")
+
+    def share_compared(size):
+        visits, lists = plan_visits(table(queries), table(candidates[:size]), 3, 1.1, 0.985)
+        return visits.join(lists, "list").count() / (len(queries) * size)
+
+    queries, candidates = profiles(1_500), profiles(40_000)
+    found = nearest_neighbours(table(queries), table(candidates), 3).sort("id", "rank").toPandas()
+    lengths = (candidates**2).sum(axis=1)
+    squares = [np.sort(lengths - 2 * candidates @ query)[:3] + query @ query for query in queries]
+    assert (found.distance <= 1.1 * np.sqrt(np.ravel(squares))).mean() >= 0.95
+    assert share_compared(40_000) < min(0.04, share_compared(5_000) / 2)
+
+
 def test_analog_years_are_the_nearest_earlier_profiles(spark, data_dir):
     months = f"""SELECT {REGION}, year(date) AS year, type, month(date) AS month, avg(value) AS mean
         FROM indicators WHERE type IN ('TMAX', 'PRCP') GROUP BY ALL"""
