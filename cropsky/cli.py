@@ -25,12 +25,19 @@ from cropsky.plans import (
     steps,
     streams,
 )
+from cropsky.schemas import EXPORT_KEY
 from cropsky.session import build_session, local_session
 from cropsky.settings import RunSettings
 from cropsky.sources.importing import import_files
-from cropsky.sources.sql_tables import DatabaseTable, rebuild_table
+from cropsky.sources.sql_tables import (
+    CatalogTable,
+    DatabaseTable,
+    MaintainedTable,
+    fitting_facts,
+    rebuild_table,
+)
 from cropsky.sources.stored import publish
-from cropsky.workspace import job_folder, scratch_scope
+from cropsky.workspace import scratch_scope
 
 Job = Callable[..., DataFrame]
 
@@ -87,17 +94,25 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "import":
         spark = _session(args)
-        import_files(spark, args.data, args.grid_files, args.region_files, work_dir=args.work_dir)
+        import_files(spark, args.data, args.grid_files, args.region_files)
     else:
         job = find_jobs()[args.job]
         given = {field.name: getattr(args, field.name) for field in fields(RunSettings)}
         try:
             arguments = job_arguments(job, {name: given[name] for name in given if given[name]})
+            _check_targets(job, args)
         except ValueError as error:
             parser.error(str(error))
         _run(job, arguments, args)
 
 
+def _check_targets(job: Job, args: argparse.Namespace) -> None:
+    if (args.jdbc_url or args.sql_schema) and not args.sql:
+        raise ValueError("say with --sql whether to append to the table or to rebuild it")
+    if not args.work_dir and (args.sql or "work_dir" in inspect.signature(job).parameters):
+        raise ValueError(f"{job.__name__} stores tables or reports, and needs --work-dir for them")
+
+
 @scratch_scope()
 def _run(job: Job, arguments: dict[str, Any], args: argparse.Namespace) -> None:
     spark = _session(args)
@@ -106,13 +121,25 @@ def _run(job: Job, arguments: dict[str, Any], args: argparse.Namespace) -> None:
     result = job(spark, args.data, **arguments)
     if args.output:
         result = publish(result, args.output)
-    if args.jdbc_url:
-        target = DatabaseTable(spark, args.jdbc_url, args.jdbc_schema)
-        rebuild_table(target, result, job_folder(spark, args.work_dir))
-    if not (args.output or args.jdbc_url):
+    if args.sql:
+        _load_sql_table(result, args)
+    if not (args.output or args.sql):
         result.show(truncate=False)
 
 
+def _load_sql_table(facts: DataFrame, args: argparse.Namespace) -> None:
+    if args.jdbc_url:
+        table = DatabaseTable(facts.sparkSession, args.jdbc_url, args.sql_schema)
+    else:
+        table = CatalogTable(facts.sparkSession, args.sql_schema)
+    if args.sql == "rebuild":
+        rebuild_table(table, facts, args.work_dir)
+    else:
+        fitting = fitting_facts(facts, f"{args.work_dir}/overlong_rows")
+        in_order = fitting.orderBy("id" if "id" in facts.columns else EXPORT_KEY)
+        MaintainedTable(table, args.work_dir).load(in_order, replace_copies=True)
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return local_session(args.local) if args.local else build_session()
 
@@ -120,7 +147,6 @@ def _session(args: argparse.Namespace) -> SparkSession:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder of the input tables")
-    shared.add_argument("--work-dir", help="folder of the job's own tables; reuse it to resume")
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
 
     parser = argparse.ArgumentParser(prog="cropsky", description="Crop-weather analytics on Spark.")
@@ -133,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=find_jobs(), metavar="JOB")
+    run.add_argument("--work-dir", help="folder of the job's own tables; reuse it to resume")
     run.add_argument("--countries", nargs="+", help="default: all")
     run.add_argument("--years", nargs="+", type=int, help="default: the last calendar year")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
@@ -141,6 +168,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--share-of-observed", action="store_true", help="divide by cells, not points")
     run.add_argument("--strict", action="store_true", help="stop at absent days or empty regions")
     run.add_argument("--output", help="store the result as Parquet under this folder")
-    run.add_argument("--jdbc-url", help="drop and rebuild this database's fact table as the result")
-    run.add_argument("--jdbc-schema", help="the schema of that table")
+    run.add_argument(
+        "--sql",
+        choices=("append", "rebuild"),
+        help="append the result to the SQL table weather and clean it, or drop and rebuild it",
+    )
+    run.add_argument("--sql-schema", help="the schema of that table")
+    run.add_argument("--jdbc-url", help="the database of that table; default: Spark's catalog")
     return parser

@@ -1,15 +1,45 @@
 """Folders on any file system that Spark can reach, resolved the way its readers resolve them."""
 
 import uuid
+from contextlib import closing
+from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrameWriter, SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
+
+class PathStatus(NamedTuple):
+    """A file, or a folder with all the files below it."""
+
+    is_folder: bool
+    size_bytes: int
+    modified_millis: int
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob."""
+    """The paths that match a glob, fetched from the JVM in one piece."""
     file_system, glob = _locate(spark, pattern)
-    return [match.getPath().toString() for match in file_system.globStatus(glob) or []]
+    matches = file_system.globStatus(glob)
+    if not matches:
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def status(spark: SparkSession, path: str) -> PathStatus:
+    """What lies at a path."""
+    file_system, located = _locate(spark, path)
+    found, size = file_system.getFileStatus(located), file_system.getContentSummary(located)
+    return PathStatus(found.isDirectory(), size.getLength(), found.getModificationTime())
 
 
 def create_folder(spark: SparkSession, folder: str) -> str:
@@ -19,18 +49,79 @@ def create_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-class ScratchFolder:
-    """A new folder of a unique name inside ``parent``, which only its maker can remove."""
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or ``None`` if there is none."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return None
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, draft)
+    with closing(file_system.create(located)) as stream:
+        stream.write(text.encode())
+    _move(spark, draft, path)
+
+
+def replace_files(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Make the files of ``writer`` the only data files directly in ``folder``.
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/rows-{uuid.uuid4().hex}"
-        self._file_system, self._own_path = _locate(spark, self.path)
+    They are written aside first, so a failed job leaves the earlier files as they were. Those are
+    then kept under ``_replaced``, which readers pass over. The success marker is absent from the
+    first move to the last.
+    """
+    version = uuid.uuid4().hex
+    incoming, replaced = ScratchFolder(spark, folder, "_incoming"), f"{folder}/_replaced/{version}"
+    writer.options(**MARK_SUCCESS).save(incoming.path)
 
-    def remove(self) -> None:
-        """Remove the folder and whatever was written to it."""
-        self._file_system.delete(self._own_path, True)
+    def move_all(source: str, names: str, target: str) -> None:
+        for path in list_paths(spark, f"{source}/{names}"):
+            create_folder(spark, target)
+            _move(spark, path, f"{target}/{path.rpartition('/')[2]}")
+
+    move_all(folder, SUCCESS_MARKER, replaced)
+    move_all(folder, "part-*", replaced)
+    move_all(incoming.path, "part-*", folder)
+    move_all(incoming.path, SUCCESS_MARKER, folder)
+    incoming.remove()
+
+
+class OwnFolder:
+    """A folder that did not exist before, and that its maker may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._own_path = _locate(spark, path)
+        if self._file_system.exists(self._own_path):
+            raise FileExistsError(path)
+
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder, or one ``/subfolder`` of it, and whatever was written there."""
+        self._file_system.delete(self._own_path.suffix(subfolder), True)
+
+
+class ScratchFolder(OwnFolder):
+    """A new folder of a unique name inside ``parent``."""
+
+    def __init__(self, spark: SparkSession, parent: str, kind: str = "rows"):
+        super().__init__(spark, f"{parent}/{kind}-{uuid.uuid4().hex}")
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, located = _locate(spark, source)
+    if not file_system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Found in one call to the JVM, where a dotted path would take one for each package."""
+    return getattr(spark._jvm, name)

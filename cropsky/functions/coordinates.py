@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 POINTS_PER_DEGREE = 4
+# A power of two that divides 180, so neither rounding nor wrapping moves a cell out of its box.
+BOX_DEGREES = 4
 
 
 def wrap_longitude(lon: Column) -> Column:
@@ -56,3 +58,8 @@ def neighbourhood() -> Column:
     """
     lat, lon = F.col("lat"), F.col("lon")
     return F.xxhash64(F.floor(lat), F.floor(lon), lattice_offset(lat), lattice_offset(lon))
+
+
+def map_box() -> Column:
+    """The square of ``BOX_DEGREES`` in which a cell lies."""
+    return F.struct(*(F.floor(F.col(name) / BOX_DEGREES) for name in ("lat", "lon")))

@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropsky.functions.dates import timestamp_literal, whole_seconds
-from cropsky.functions.facts import any_overlong, nan_to_null
+from cropsky.functions.facts import any_null, any_overlong, nan_to_null
 from cropsky.operators.catalog import Catalog
 from cropsky.schemas import EXPORT_KEY, FACT_COLUMNS, FACT_LABELS
 
@@ -39,9 +39,22 @@ def export_rows(facts: DataFrame) -> DataFrame:
 
 def split_overlong(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that fit the fact table's text columns, and the others with a ``reason``."""
-    overlong = any_overlong(FACT_LABELS)
-    rejected = facts.where(overlong).withColumn("reason", F.lit("overlong_text"))
-    return facts.where(~overlong), rejected
+    return _split(facts, any_overlong(FACT_LABELS), "overlong_text")
+
+
+def split_unexportable(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that an export carries unchanged, and the others with a ``reason``.
+
+    The format writes a null label like an empty one, and has no fractions of a second.
+    """
+    labelled, unlabelled = _split(facts, any_null(FACT_LABELS), "null_label")
+    has_fraction = ~F.equal_null("ts", whole_seconds(F.col("ts")))
+    exact, fractional = _split(labelled, has_fraction, "fraction_of_second")
+    return exact, unlabelled.unionByName(fractional)
+
+
+def _split(facts: DataFrame, is_flawed: Column, reason: str) -> tuple[DataFrame, DataFrame]:
+    return facts.where(~is_flawed), facts.where(is_flawed).withColumn("reason", F.lit(reason))
 
 
 def number_facts(facts: DataFrame, last_id: int) -> DataFrame:
@@ -54,6 +67,12 @@ def number_facts(facts: DataFrame, last_id: int) -> DataFrame:
     return facts.select(new_id.alias("id"), *FACT_COLUMNS)
 
 
+def without_copies_of(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows whose export key none of the facts has. Null keys equal each other."""
+    key = F.struct(*EXPORT_KEY)
+    return stored.join(facts.select(key.alias("new_key")), key == F.col("new_key"), "left_anti")
+
+
 def content_label(facts: DataFrame) -> str:
     """A short name that depends on the rows alone, not on their order or partitioning."""
     row_hash = F.xxhash64(*FACT_COLUMNS).cast("decimal(38, 0)")

@@ -10,10 +10,15 @@ from cropsky.operators.masks import Mask
 from cropsky.operators.regions import first_rings
 from cropsky.operators.seasons import with_season_weather
 from cropsky.sources.inputs import read_grids, read_table
+from cropsky.sources.stored import WriteLog, read_published
 
+ADOPTED_RINGS = "adopted_rings"
 
-def read_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ring in use for each region."""
+
+def read_rings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The ring in use for each region. A work folder that has adopted boundaries has its own."""
+    if work_dir and WriteLog(spark, f"{work_dir}/{ADOPTED_RINGS}").finished():
+        return read_published(spark, f"{work_dir}/{ADOPTED_RINGS}")
     return first_rings(read_table(spark, data_dir, "region_polygons"))
 
 
@@ -33,13 +38,16 @@ def read_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_catalog(
-    spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    countries: Sequence[str] | None = None,
+    work_dir: str | None = None,
 ) -> Catalog:
     """The checked catalog of some or all countries."""
     return Catalog(
         select_countries(read_entries(spark, data_dir), countries),
         read_seasons(spark, data_dir),
-        select_countries(read_rings(spark, data_dir), countries),
+        select_countries(read_rings(spark, data_dir, work_dir), countries),
     )
 
 

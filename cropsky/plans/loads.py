@@ -1,22 +1,26 @@
 """Jobs that export facts, load them and clean the fact table."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cropsky.operators.facts import content_label, export_rows, split_overlong
+from cropsky.operators.facts import content_label, export_rows
 from cropsky.plans.common import read_history
-from cropsky.schemas import EXPORT_KEY, FACT_SCHEMA
-from cropsky.sources.export_lines import parse_lines, read_lines
+from cropsky.schemas import EXPORT_KEY
 from cropsky.sources.exports import export_facts
 from cropsky.sources.fact_table import FactTable
 from cropsky.sources.inputs import read_table
-from cropsky.sources.landing import stage_files
-from cropsky.sources.quarantine import REJECTED_LINES, Quarantine, report
-from cropsky.sources.sql_tables import CatalogTable, DatabaseTable, create_schema, rebuild_table
-from cropsky.sources.stored import StoredTable
-from cropsky.workspace import job_folder, materialize
+from cropsky.sources.loaded_lines import LoadedLines
+from cropsky.sources.sql_tables import (
+    COLUMN_DEFINITION,
+    CatalogTable,
+    MaintainedTable,
+    SqlTable,
+    create_schema,
+    fitting_facts,
+    rebuild_table,
+)
+from cropsky.workspace import job_folder, scratch_scope
 
 
 def facts_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -28,19 +32,11 @@ def facts_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None =
 def facts_csv_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the valid lines of the delivered export files to a table, and set the rest aside.
 
-    Files that the table already holds are passed over, so a restart loads none twice.
+    Files that the table already holds are not opened again, so a restart loads none twice.
     """
-    folder = job_folder(spark, work_dir)
-    landing = f"{folder}/export_landing"
-    stage_files(read_table(spark, data_dir, "export_files"), landing)
-    schema = f"file_id bigint, line_no bigint, {FACT_SCHEMA}, file_name string"
-    table = StoredTable(spark, f"{folder}/loaded_lines", schema)
-    loaded = table.read().select("file_id", "file_name").distinct()
-    lines = parse_lines(read_lines(spark, landing))
-    new_lines = materialize(lines.join(loaded, loaded.columns, "left_anti"))
-    Quarantine(spark, f"{folder}/rejected_lines", REJECTED_LINES).add(new_lines)
-    table.append(new_lines.where(F.isnull("reason")))
-    return table.read().drop("file_name")
+    table = LoadedLines(spark, job_folder(spark, work_dir))
+    table.add(read_table(spark, data_dir, "export_files"))
+    return table.read()
 
 
 def history_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -51,19 +47,21 @@ def history_retention(spark: SparkSession, data_dir: str, work_dir: str | None =
     return table.read()
 
 
+@scratch_scope()
 def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the finished runs, load them into the fact table and clean it.
 
-    A load is known by its content: the same facts are loaded once, however often this is run.
+    A load is known by its content. Repeating the latest changes nothing, and repeating an earlier
+    one brings its values back.
     """
     folder = job_folder(spark, work_dir)
     table = FactTable(spark, folder)
     table.start_from(read_history(spark, data_dir))
     facts = read_table(spark, data_dir, "run_facts")
     label = content_label(facts)
-    if not table.has_load(label):
-        fitting, overlong = split_overlong(export_facts(export_rows(facts), f"{folder}/export"))
-        report(overlong, f"{folder}/overlong_facts/{label}", "facts have overlong text")
+    if not table.is_latest_load(label):
+        exported = export_facts(export_rows(facts), f"{folder}/export")
+        fitting = fitting_facts(exported, f"{folder}/overlong_facts/{label}")
         table.load(fitting.orderBy(*EXPORT_KEY), label)
     table.clean()
     return table.read()
@@ -72,21 +70,45 @@ def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None =
 def weather_table_rebuild(
     spark: SparkSession,
     data_dir: str,
-    target: CatalogTable | DatabaseTable | None = None,
+    target: SqlTable | None = None,
     work_dir: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Drop and recreate the SQL fact table, and fill it with the stored facts that fit it.
 
-    Without a ``target``, the table is built in a new schema of Spark's catalog.
+    Without a ``target``, it is ``weather`` in Spark's catalog, in ``schema`` or the current one.
     """
-    folder = job_folder(spark, work_dir)
-    target = target or table_in_new_schema(spark, folder)
-    rebuild_table(target, read_history(spark, data_dir), folder)
+    target = target or CatalogTable(spark, schema)
+    rebuild_table(target, read_history(spark, data_dir), job_folder(spark, work_dir))
     return target.read()
 
 
-def table_in_new_schema(spark: SparkSession, folder: str) -> CatalogTable:
-    """A SQL fact table under ``folder`` whose name collides with no other table."""
-    schema = f"cropsky_{uuid.uuid4().hex}"
-    create_schema(spark, schema, f"{folder}/{schema}")
-    return CatalogTable(spark, schema)
+def sql_table_append_clean(
+    spark: SparkSession, data_dir: str, target: SqlTable | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Load the delivered exports into an existing SQL fact table, and clean it there.
+
+    Its earlier years and its forecasts stay. A table that is absent, or lacks ``id`` or a fact
+    column, is refused. ``work_dir`` remembers the loaded files, so keep one for each table. Without
+    a ``target``, the work folder has a table of its own that starts as ``weather_history``.
+    """
+    folder = job_folder(spark, work_dir)
+    sql_table = target or _own_table(spark, folder)
+    maintained, lines = MaintainedTable(sql_table, folder), LoadedLines(spark, folder)
+    done = maintained.loads()
+    if not target and not done:
+        sql_table.keep_only(read_history(spark, data_dir))
+    lines.add(read_table(spark, data_dir, "export_files"))
+    for load in lines.loads():
+        if load not in done:
+            maintained.load(lines.read(load).orderBy("file_id", "line_no"), load)
+    return sql_table.read()
+
+
+def _own_table(spark: SparkSession, folder: str) -> CatalogTable:
+    """The SQL fact table that lies in a work folder, in a schema named after that folder."""
+    schema = f"cropsky_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    create_schema(spark, schema, f"{folder}/sql")
+    table = CatalogTable(spark, schema)
+    table.create(f"{folder}/sql/weather", f"id BIGINT, {COLUMN_DEFINITION}")
+    return table

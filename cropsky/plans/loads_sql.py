@@ -48,3 +48,10 @@ WITH appended AS (
     UNION ALL SELECT [1, epoch_us(ts)], NULL, * FROM ({FACTS_CSV_EXPORT}) WHERE {FITS_TABLE}
 )
 SELECT old_id AS id, {FACT_COLUMNS} FROM ({retained("appended")})"""
+
+TABLE_AFTER_APPENDING_EXPORTS = f"""
+WITH appended AS (
+    SELECT [0, id] AS id, id AS old_id, {FACT_COLUMNS} FROM weather_history
+    UNION ALL SELECT [1, file_id, line_no], NULL, {FACT_COLUMNS} FROM ({FACTS_CSV_LOAD})
+)
+SELECT old_id AS id, {FACT_COLUMNS} FROM ({retained("appended")})"""

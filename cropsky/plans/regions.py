@@ -11,7 +11,7 @@ from cropsky.schemas import CELL, REGION
 from cropsky.sources.inputs import read_grids, read_table
 from cropsky.sources.landing import read_files, stage_files
 from cropsky.sources.quarantine import report
-from cropsky.sources.region_files import latest_boundaries, load_region_files, parse_region_files
+from cropsky.sources.region_files import latest_boundaries, load_region_files, scan_region_files
 from cropsky.sources.stored import publish
 from cropsky.workspace import job_folder
 
@@ -53,10 +53,13 @@ def region_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps(read_mask(spark, data_dir))
 
 
-def boundary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_change_impact(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """How the delivered boundaries would change each region's mask, before they are adopted."""
-    delivered = latest_boundaries(parse_region_files(read_table(spark, data_dir, "region_files")))
-    return boundary_changes(read_rings(spark, data_dir), delivered)
+    files = read_table(spark, data_dir, "region_files")
+    delivered = latest_boundaries(scan_region_files(files, job_folder(spark, work_dir)))
+    return boundary_changes(read_rings(spark, data_dir, work_dir), delivered)
 
 
 def crop_belts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cropsky.functions.rings import is_usable_ring
 from cropsky.functions.windows import sum_of_last_days
 from cropsky.operators import grids
 from cropsky.operators.catalog import attach_seasons, select_countries
-from cropsky.operators.facts import export_columns, export_rows, split_overlong, stamp
+from cropsky.operators.facts import export_columns, export_rows, split_unexportable, stamp
 from cropsky.operators.history import forecast_rows, latest_rows, retained_rows
 from cropsky.operators.indicators import (
     SHARES,
@@ -36,23 +36,25 @@ from cropsky.plans.common import (
     read_rings,
     read_seasons,
 )
-from cropsky.plans.loads import table_in_new_schema
 from cropsky.plans.runs import SELECTED_RUN
 from cropsky.schemas import CELL, CELL_SERIES, EXPORT_KEY, FACT_KEY, REGION, VARIABLES
 from cropsky.settings import REPORT_RUN
 from cropsky.sources.export_lines import parse_lines, read_lines
 from cropsky.sources.exports import export_facts
-from cropsky.sources.grid_files import decode_grid_files
+from cropsky.sources.grid_files import check_grid_files, decode_grid_files
 from cropsky.sources.inputs import read_grids, read_raw_grid, read_table
 from cropsky.sources.landing import stage_files
-from cropsky.sources.region_files import parse_region_files, region_records
-from cropsky.sources.sql_tables import CatalogTable
+from cropsky.sources.quarantine import report, report_rejected_files
+from cropsky.sources.region_files import region_records, scan_region_files
+from cropsky.sources.sql_tables import CatalogTable, fitting_facts, rebuild_table
 from cropsky.workspace import job_folder
 
 
-def grid_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_file_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every cell-day of every accepted grid file, before overlapping files are resolved."""
-    return decode_grid_files(read_table(spark, data_dir, "grid_files"))
+    files, folder = read_table(spark, data_dir, "grid_files"), job_folder(spark, work_dir)
+    report_rejected_files(check_grid_files(files), f"{folder}/skipped_grid_files")
+    return decode_grid_files(files)
 
 
 def canonical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +96,10 @@ def clamp_precip(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.filled_cell_days(read_grids(spark, data_dir, ["precip"]))
 
 
-def region_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_json_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every record of every valid boundary file, with its place in the file."""
-    return region_records(parse_region_files(read_table(spark, data_dir, "region_files")))
+    files = read_table(spark, data_dir, "region_files")
+    return region_records(scan_region_files(files, job_folder(spark, work_dir)))
 
 
 def crop_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,9 +253,14 @@ def sort_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the cleaned fact table, to hand its content to another system, and read it back."""
-    facts = export_rows(retained_rows(read_history(spark, data_dir)))
-    return export_facts(facts, f"{job_folder(spark, work_dir)}/history_export")
+    """Export the cleaned fact table, to hand its content to another system, and read it back.
+
+    Rows are written as they are. Those that the format would alter are set aside instead.
+    """
+    folder = job_folder(spark, work_dir)
+    facts, altered = split_unexportable(retained_rows(read_history(spark, data_dir)))
+    report(altered, f"{folder}/unexportable_rows", "rows cannot be exported unchanged")
+    return export_facts(facts, f"{folder}/history_export")
 
 
 def csv_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -262,27 +270,29 @@ def csv_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     return parse_lines(read_lines(spark, landing))
 
 
-def table_recreate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A newly created SQL table that holds the waiting facts alone, for checking before a load."""
-    return _table_of_waiting_facts(spark, data_dir, work_dir).read()
-
+def table_recreate(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Recreate the SQL table ``waiting_facts`` with just those, for checking before a load.
 
-def table_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A SQL table with the stored facts appended to the waiting ones, as it is before cleaning."""
-    table = _table_of_waiting_facts(spark, data_dir, work_dir)
-    fitting, _ = split_overlong(read_history(spark, data_dir))
-    table.append(fitting)
+    Rows with overlong text are set aside in the work folder.
+    """
+    table = CatalogTable(spark, schema, "waiting_facts")
+    rebuild_table(table, duplicate_key_mean(spark, data_dir), job_folder(spark, work_dir))
     return table.read()
 
 
-def _table_of_waiting_facts(
-    spark: SparkSession, data_dir: str, work_dir: str | None
-) -> CatalogTable:
-    table = table_in_new_schema(spark, job_folder(spark, work_dir))
-    fitting, _ = split_overlong(duplicate_key_mean(spark, data_dir))
-    table.recreate()
-    table.append(fitting)
-    return table
+def table_append(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """The SQL table ``uncleaned_facts``: the stored facts appended to the waiting ones.
+
+    Rows with overlong text are set aside in the work folder.
+    """
+    table, folder = CatalogTable(spark, schema, "uncleaned_facts"), job_folder(spark, work_dir)
+    rebuild_table(table, duplicate_key_mean(spark, data_dir), folder)
+    table.append(fitting_facts(read_history(spark, data_dir), f"{folder}/overlong_stored_rows"))
+    return table.read()
 
 
 def forecast_filter(spark: SparkSession, data_dir: str) -> DataFrame:

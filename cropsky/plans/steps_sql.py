@@ -117,7 +117,9 @@ DUPLICATE_KEY_MEAN = exported("run_facts")
 
 SORT_EXPORT = f"{DUPLICATE_KEY_MEAN} ORDER BY ALL"
 
-CSV_SINK = exported(f"({HISTORY_RETENTION})")
+CSV_SINK = f"""SELECT * EXCLUDE (id) FROM ({HISTORY_RETENTION})
+WHERE type || location || sub_location || sub_sub_location || crop IS NOT NULL
+    AND ts IS NOT DISTINCT FROM date_trunc('second', ts)"""
 
 TABLE_RECREATE = f"SELECT * FROM ({DUPLICATE_KEY_MEAN}) WHERE {FITS_TABLE}"
 

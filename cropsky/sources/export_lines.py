@@ -29,9 +29,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.text(folder, **_TEXT_OPTIONS))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``read_lines`` as a stream. A batch holds whole files."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_AGE)
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
+    """The rows of ``read_lines`` as a stream. A batch holds whole files, up to ``batch_bytes``."""
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_AGE)
     return _with_origin(reader.text(folder, **_TEXT_OPTIONS))
 
 

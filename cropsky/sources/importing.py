@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropsky.folders import SUCCESS_MARKER, exists, list_paths, replace_files, status
 from cropsky.schemas import HISTORY_SCHEMA, REGION, VARIABLES
 from cropsky.sources.decoders import ALL_DECODERS, Decoder
 from cropsky.sources.grid_store import GridStore
@@ -13,7 +14,7 @@ from cropsky.sources.landing import read_files
 from cropsky.sources.region_files import load_region_files
 from cropsky.sources.stored import empty_frame
 from cropsky.sources.us_catalog import catalog_tables
-from cropsky.workspace import job_folder, scratch_scope
+from cropsky.workspace import scratch_scope
 
 
 @scratch_scope()
@@ -24,30 +25,48 @@ def import_files(
     region_folder: str,
     catalog: Mapping[str, DataFrame] | None = None,
     decoders: Mapping[str, Decoder] = ALL_DECODERS,
-    work_dir: str | None = None,
 ) -> None:
-    """Write the input tables of the yearly run, with an empty history. None may exist yet.
+    """Create or update the input tables of the yearly run. A stopped import can be repeated.
+
+    Grid files are merged with those of earlier imports, and only their variables and years are
+    written again. Boundaries and catalog replace the earlier ones. The history starts empty.
 
     Args:
         grid_folder: Holds files named like ``tmax.2024.nc``.
         region_folder: Holds files named like ``crop_regions_US.json``.
-        catalog: The result of ``catalog_tables``; by default that of the United States.
-        work_dir: Receives the rejected files.
+        catalog: The result of ``catalog_tables``. Without it, a new data folder gets that of the
+            United States, and any other keeps its own.
     """
-    folder = job_folder(spark, work_dir)
+    folder = f"{data_dir}/imports"
+    grids = {variable: table_path(data_dir, f"grid_{variable}") for variable in VARIABLES}
+    if not exists(spark, folder) and any(exists(spark, path) for path in grids.values()):
+        raise FileExistsError(f"{data_dir} holds grids that no import made")
+
+    def write(rows: DataFrame, path: str) -> None:
+        replace_files(spark, rows.write.format("parquet"), path)
+
     store = GridStore(spark, folder)
-    store.merge_files(read_files(spark, grid_folder), decoders)
+    for variable, year in store.merge_files(read_files(spark, grid_folder), decoders).collect():
+        cell_days = store.read().where(F.col("year") == year)
+        write(_as_raw_grid(cell_days, variable), f"{grids[variable]}/year={year}")
+    for variable, path in grids.items():
+        if not list_paths(spark, f"{path}/*/{SUCCESS_MARKER}"):
+            write(_as_raw_grid(store.read().limit(0), variable), f"{path}/year=0")
+
     boundaries = load_region_files(read_files(spark, region_folder), folder)
-    tables = {
-        **{f"grid_{variable}": _as_raw_grid(store.read(), variable) for variable in VARIABLES},
-        "region_polygons": boundaries.select(
-            F.monotonically_increasing_id().alias("record_id"), *REGION, "coordinates"
-        ),
-        "weather_history": empty_frame(spark, HISTORY_SCHEMA),
-        **(catalog or catalog_tables(spark)),
-    }
-    for name, rows in tables.items():
-        rows.write.parquet(table_path(data_dir, name))
+    record_id = F.monotonically_increasing_id().alias("record_id")
+    polygons = boundaries.select(record_id, *REGION, "coordinates")
+    given = {"region_polygons": polygons, **(catalog or {})}
+    defaults = {"weather_history": empty_frame(spark, HISTORY_SCHEMA), **catalog_tables(spark)}
+    for name, rows in (defaults | given).items():
+        path = table_path(data_dir, name)
+        if name in given or not _holds_table(spark, path):
+            write(rows, path)
+
+
+def _holds_table(spark: SparkSession, path: str) -> bool:
+    is_file = exists(spark, path) and not status(spark, path).is_folder
+    return is_file or bool(list_paths(spark, f"{path}/[!_.]*"))
 
 
 def _as_raw_grid(cell_days: DataFrame, variable: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cropsky.operators.grids import require_columns, require_variable, to_readings, union_all
 from cropsky.schemas import CELL, INPUT_SCHEMAS, VARIABLES
@@ -15,19 +16,22 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    schema = StructType.fromDDL(INPUT_SCHEMAS[table])
+    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.names)
 
 
-def read_raw_grid(spark: SparkSession, data_dir: str, variable: str) -> DataFrame:
-    """Read one variable's grid as delivered, after checking that it has its columns.
-
-    Without the check, the declared schema would turn an absent column into missing values.
-    """
+def check_raw_grid(spark: SparkSession, data_dir: str, variable: str) -> None:
+    """Refuse a grid that lacks a column, which the declared schema would fill with nulls."""
     require_variable(variable)
     table = f"grid_{variable}"
     stored = spark.read.parquet(table_path(data_dir, table))
     require_columns(stored, [*CELL, "time", variable], table)
-    return read_table(spark, data_dir, table)
+
+
+def read_raw_grid(spark: SparkSession, data_dir: str, variable: str) -> DataFrame:
+    """Read one variable's grid as delivered, after checking that it has its columns."""
+    check_raw_grid(spark, data_dir, variable)
+    return read_table(spark, data_dir, f"grid_{variable}")
 
 
 def read_grids(

@@ -39,6 +39,12 @@ def report(findings: DataFrame, folder: str, what: str) -> int:
     return _warn(counter, what, folder)
 
 
+def report_rejected_files(checked: DataFrame, folder: str) -> None:
+    """``report`` the files that have a ``reason``, for a job that passes over them."""
+    rejected = checked.dropna(subset="reason").select("file_id", "file_name", "reason")
+    report(rejected, folder, "files were rejected")
+
+
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     counter = Observation()
     return rows.observe(counter, F.count("*").alias("rows")), counter

@@ -1,14 +1,20 @@
 """The fact table as a SQL table, in Spark's catalog or in a database."""
 
+import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from cropsky.operators.facts import split_overlong
+from cropsky.folders import create_folder
+from cropsky.operators.facts import number_facts, split_overlong, without_copies_of
 from cropsky.operators.grids import require_columns
-from cropsky.schemas import FACT_COLUMNS, FACT_LABELS, FACT_SCHEMA, LABEL_LIMIT
+from cropsky.operators.history import retained_rows
+from cropsky.schemas import FACT_COLUMNS, FACT_LABELS, FACT_SCHEMA, HISTORY_COLUMNS, LABEL_LIMIT
 from cropsky.sources.quarantine import report
-from cropsky.sources.stored import empty_frame
+from cropsky.sources.stored import REPLACE, WriteLog, empty_frame, read_published
+from cropsky.workspace import materialize, scratch_scope
 
 # Name and columns of the SQL fact table.
 TABLE_NAME = "weather"
@@ -19,6 +25,8 @@ COLUMN_DEFINITION = f"ts TIMESTAMP_NTZ, date DATE, {TEXT_COLUMNS}, value DOUBLE"
 ROWS_PER_INSERT = 1000
 MAX_WRITERS = 6
 
+_APPLIED = "applied"
+
 
 class CatalogTable:
     """The fact table in Spark's catalog, optionally inside a ``schema``."""
@@ -27,30 +35,48 @@ class CatalogTable:
         self.spark = spark
         self.name = ".".join(_quoted(part) for part in (schema, name) if part)
 
-    def recreate(self) -> None:
-        """Drop any table of this name and create it empty from the column definition."""
+    def create(self, folder: str | None = None, columns: str = COLUMN_DEFINITION) -> None:
+        """Create the table unless it exists: on the files of ``folder``, or in the warehouse."""
+        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
+        if folder:
+            statement += _location(self.spark, folder)
+        self.spark.sql(statement)
+
+    def recreate(self, work_dir: str | None = None) -> None:
+        """Drop any table of this name and create it empty, in ``work_dir`` or the warehouse."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"CREATE TABLE {self.name} ({COLUMN_DEFINITION}) USING parquet")
+        self.create(work_dir and f"{work_dir}/sql_table-{uuid.uuid4().hex}")
 
     def append(self, facts: DataFrame) -> None:
         """Insert facts, matching their columns by name."""
         facts.select(*self.read().columns).write.insertInto(self.name)
 
+    def keep_only(self, rows: DataFrame) -> None:
+        """Make these rows, which are stored elsewhere, the table's whole content."""
+        rows.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
+
     def read(self) -> DataFrame:
         """The table's rows."""
+        if not self.spark.catalog.tableExists(self.name):
+            raise ValueError(f"there is no table {self.name}")
         return self.spark.table(self.name)
 
 
 def create_schema(spark: SparkSession, schema: str, folder: str) -> None:
     """Add a schema whose tables lie in ``folder`` to Spark's catalog, unless it is there."""
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION '{location}'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}{_location(spark, folder)}")
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _location(spark: SparkSession, folder: str) -> str:
+    """The clause with the folder's full path, since a relative one would lie in the warehouse."""
+    path = unquote(create_folder(spark, folder)).replace("\\", "\\\\").replace("'", "\\'")
+    return f" LOCATION '{path}'"
+
+
 class DatabaseTable:
     """The fact table in a database that JDBC reaches, optionally inside a ``schema``.
 
@@ -73,8 +99,8 @@ class DatabaseTable:
         self.name = f"{schema}.{name}" if schema else name
         self._options = {**(options or {}), "url": url, "dbtable": self.name}
 
-    def recreate(self) -> None:
-        """Drop any table of this name and create it empty from the column definition."""
+    def recreate(self, work_dir: str | None = None) -> None:
+        """Drop any table of this name and create it empty. A database needs no ``work_dir``."""
         writer = self._writer(empty_frame(self.spark, FACT_SCHEMA))
         # Spark sends Derby a null text as a CLOB, which a VARCHAR column would refuse.
         if not self._options["url"].startswith("jdbc:derby:"):
@@ -85,19 +111,91 @@ class DatabaseTable:
         """Insert facts by column name, in batches and through a bounded number of connections."""
         self._writer(facts.select(*FACT_COLUMNS)).save(mode="append")
 
-    def read(self) -> DataFrame:
+    def keep_only(self, rows: DataFrame) -> None:
+        """Insert the rows whose ``id`` the table lacks, and then delete those of all other ids.
+
+        The ids to delete are handed to the database in the side table ``<name>_superseded_ids``.
+        """
+        id_column = next(name for name in self.read().columns if name.lower() == "id")
+        stored_ids = materialize(self.read().select(id_column))
+        self._writer(rows.join(stored_ids, "id", "left_anti")).save(mode="append")
+        side_table = f"{self.name}_superseded_ids"
+        superseded = stored_ids.join(rows, "id", "left_anti")
+        self._writer(superseded).save(mode="overwrite", dbtable=side_table)
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        key = dialect.quoteIdentifier(id_column)
+        delete = f"DELETE FROM {self.name} WHERE {key} IN (SELECT {key} FROM {side_table})"
+        # Spark's JDBC source runs a statement of the caller's only on opening a read.
+        self.read(dbtable=side_table, sessionInitStatement=delete).take(1)
+
+    def read(self, **options: str) -> DataFrame:
         """The table's rows. ``partitionColumn`` and its bounds in ``options`` read in parallel."""
-        return self.spark.read.load(format="jdbc", preferTimestampNTZ=True, **self._options)
+        reader = self.spark.read.format("jdbc").options(**self._options)
+        return reader.load(preferTimestampNTZ=True, **options)
 
     def _writer(self, facts: DataFrame) -> DataFrameWriter:
         writer = facts.write.format("jdbc").options(**self._options)
         return writer.options(batchsize=ROWS_PER_INSERT, numPartitions=MAX_WRITERS)
 
 
-def rebuild_table(table: CatalogTable | DatabaseTable, facts: DataFrame, work_dir: str) -> None:
-    """Recreate a SQL table with the facts that fit it, and set the others aside in ``work_dir``."""
+SqlTable = CatalogTable | DatabaseTable
+
+
+def fitting_facts(facts: DataFrame, report_folder: str) -> DataFrame:
+    """The facts that fit a SQL table. The others are set aside in ``report_folder``."""
     require_columns(facts, FACT_COLUMNS, "a fact table")
     fitting, overlong = split_overlong(facts)
-    report(overlong, f"{work_dir}/overlong_rows", "rows have overlong text")
-    table.recreate()
+    report(overlong, report_folder, "rows have overlong text")
+    return fitting
+
+
+def rebuild_table(table: SqlTable, facts: DataFrame, work_dir: str) -> None:
+    """Recreate a SQL table with the facts that fit it, and set the others aside in ``work_dir``."""
+    fitting = fitting_facts(facts, f"{work_dir}/overlong_rows")
+    table.recreate(work_dir)
     table.append(fitting)
+
+
+class MaintainedTable:
+    """A SQL fact table with ids that the user already has, appended to and cleaned where it is.
+
+    Not every table can be changed atomically. The rows that it is to hold are therefore first
+    written to a journal in the work folder, from which the next load finishes a stopped one. The
+    table has one writer at a time. Its further columns are kept, and are null in new rows.
+    """
+
+    def __init__(self, table: SqlTable, work_dir: str):
+        self._table = table
+        require_columns(self._stored(), HISTORY_COLUMNS, table.name)
+        self._journal = WriteLog(table.spark, f"{work_dir}/sql_journal")
+
+    def loads(self) -> set[str]:
+        """The labels of the loads that are in the table, or will be after the next one."""
+        return set(self._journal.labels()) - {_APPLIED}
+
+    @scratch_scope()
+    def load(self, facts: DataFrame, label: str = "facts", replace_copies: bool = False) -> None:
+        """Append facts in their order under new ids, and delete all superseded rows.
+
+        With ``replace_copies``, stored rows with the export key of a new one go as well, so that
+        loading the same facts again does not double their forecasts.
+        """
+        rows = self._stored()
+        if self._journal.labels()[-1:] not in ([], [_APPLIED]):
+            rows = rows.unionByName(self._journalled().join(rows, "id", "left_anti"))
+        new = materialize(number_facts(facts, rows.agg(F.max("id")).first()[0] or 0))
+        if replace_copies:
+            rows = without_copies_of(new, rows)
+        self._record(retained_rows(rows.unionByName(new, allowMissingColumns=True)), label)
+        self._table.keep_only(self._journalled())
+        self._record(new.limit(0), _APPLIED)
+
+    def _stored(self) -> DataFrame:
+        rows = self._table.read()
+        return rows.toDF(*map(str.lower, rows.columns))
+
+    def _journalled(self) -> DataFrame:
+        return read_published(self._table.spark, self._journal.folder)
+
+    def _record(self, rows: DataFrame, label: str) -> None:
+        self._journal.save(rows.write.format("parquet"), REPLACE, label)

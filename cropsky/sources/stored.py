@@ -2,22 +2,33 @@
 
 Overwriting a folder in place loses it if the job stops halfway. Here every write goes to a new,
 numbered subfolder instead, and counts once Spark has left its ``_SUCCESS`` marker there. Readers
-thus see a write wholly or not at all, and nothing is deleted. A table has one writer at a time.
+thus see a write wholly or not at all. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import repeat
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from cropsky.folders import list_paths
+from cropsky.folders import (
+    MARK_SUCCESS,
+    SUCCESS_MARKER,
+    OwnFolder,
+    list_paths,
+    read_note,
+    write_note,
+)
 
-APPEND, REPLACE, REPLACE_PARTITIONS = "append", "replace", "partitions"
+APPEND, REPLACE, REPLACE_PARTITIONS, REPLACE_PERIODS = "append", "replace", "partitions", "periods"
+PLACES_SETTING = "spark.cropsky.placeBuckets"
+CORES_PER_PLACE_BUCKET = 8
 
 _WRITE_NAME = re.compile(r"/write=(\d+)-([a-z]+)-([\w.-]*)$")
+_LIVE_PARTS = "_live_parts"
 
 
 class Write(NamedTuple):
@@ -29,6 +40,17 @@ class Write(NamedTuple):
     path: str
 
 
+class Places(NamedTuple):
+    """Splits each partition of a table further, so that a local change rewrites little.
+
+    Rows with an equal ``key`` share a bucket. The number of buckets is fixed by a table's first
+    write: ``PLACES_SETTING``, or else a number that grows with the cluster from ``fewest`` on.
+    """
+
+    key: Column
+    fewest: int
+
+
 class _Part(NamedTuple):
     """The rows of one partition in one write."""
 
@@ -39,21 +61,30 @@ class _Part(NamedTuple):
     def path(self) -> str:
         return self.write.path + self.partition
 
+    @property
+    def period(self) -> str:
+        return self.partition.split("/place=")[0]
+
 
 class WriteLog:
-    """The numbered subfolders of one table or export, in any file format."""
+    """The numbered subfolders of one table."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.own_folders: dict[int, OwnFolder] = {}
 
     def finished(self) -> list[Write]:
         """The writes that completed, oldest first."""
-        return self._list("/_SUCCESS")
+        return self._list(f"/{SUCCESS_MARKER}")
+
+    def labels(self) -> list[str]:
+        """The labels of the writes that completed, oldest first."""
+        return [write.label for write in self.finished()]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label completed, so that a restarted job can skip it."""
-        return any(write.label == label for write in self.finished())
+        return label in self.labels()
 
     def latest_path(self) -> str:
         """The subfolder of the last write that completed."""
@@ -68,8 +99,8 @@ class WriteLog:
         name = f"/write={number:06d}-{mode}-{label}"
         if not _WRITE_NAME.match(name):
             raise ValueError(f"{label!r} cannot be part of a folder name")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(self.folder + name)
+        self.own_folders[number] = OwnFolder(self.spark, self.folder + name)
+        writer.options(**MARK_SUCCESS).save(self.folder + name)
 
     def _list(self, suffix: str) -> list[Write]:
         paths = list_paths(self.spark, f"{self.folder}/write=*{suffix}")
@@ -84,8 +115,8 @@ class StoredTable:
         schema: The columns, as DDL.
         partitions: Each partition column and the expression that derives it. Its values must be
             whole numbers or plain words, never null.
-        rebalance: Gather each partition's rows before writing. This costs a shuffle, and spares a
-            table of many partitions a small file from every task in each of them.
+        places: Splits those partitions by place. Their rows are then gathered before writing,
+            which spares the table a small file from every task in each of them.
     """
 
     def __init__(
@@ -94,14 +125,18 @@ class StoredTable:
         folder: str,
         schema: str,
         partitions: Mapping[str, Column] | None = None,
-        rebalance: bool = False,
+        places: Places | None = None,
     ):
         self.log = WriteLog(spark, folder)
         self._spark = spark
-        self._partitions = dict(partitions or {})
-        self._rebalance = rebalance
+        self.partitions = dict(partitions or {})
+        self._buckets_note = f"{folder}/_place_buckets"
+        self._buckets = places and self._place_buckets(places.fewest)
+        if places:
+            self.partitions["place"] = F.pmod(F.xxhash64(places.key), self._buckets)
         self._empty = empty_frame(spark, schema)
-        self._layout = self._empty.withColumns(self._partitions).schema
+        self._layout = self._empty.withColumns(self.partitions).schema
+        self._replaced: list[_Part] = []
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -111,13 +146,18 @@ class StoredTable:
         """The current rows that were written under this label."""
         return self._read([part for part in self._live_parts() if part.write.label == label])
 
+    def read_last_write(self) -> DataFrame:
+        """The rows of the last write that had any."""
+        parts = self._live_parts()
+        return self._read([part for part in parts if part.write == parts[-1].write])
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of just the partitions that ``rows`` would be written to."""
         parts = self._live_parts()
         if not parts:
             return self._empty
         # This collects one row per partition folder, however many rows there are.
-        values = rows.select(*self._partitions.values()).distinct().collect()
+        values = rows.select(*self.partitions.values()).distinct().collect()
         touched = {self._partition_path(row) for row in values}
         return self._read([part for part in parts if part.partition in touched])
 
@@ -139,38 +179,77 @@ class StoredTable:
         """Replace the partitions in which ``rows`` lie, and leave the others untouched."""
         self._save(rows, REPLACE_PARTITIONS, label)
 
+    def replace_periods(self, rows: DataFrame, label: str = "rows") -> None:
+        """Like ``replace_partitions``, but at all places, also where ``rows`` has none."""
+        self._save(rows, REPLACE_PERIODS, label)
+
+    def expire(self) -> None:
+        """Remove the partition folders that this object has written and since replaced.
+
+        Rows that were read before that replacement can no longer be computed afterwards.
+        """
+        for part in self._replaced:
+            if part.partition and part.write.number in self.log.own_folders:
+                self.log.own_folders[part.write.number].remove(part.partition)
+        self._replaced = []
+
     def obsolete_folders(self) -> list[str]:
         """The folders whose Parquet files were replaced, for the table's owner to expire."""
         live = set(self._live_parts())
-        return [part.path for part in self._all_parts(self.log.finished()) if part not in live]
+        parts = (part for write in self.log.finished() for part in self._parts_of(write))
+        return [part.path for part in parts if part not in live]
+
+    def _place_buckets(self, fewest: int) -> int:
+        fixed = read_note(self._spark, self._buckets_note)
+        if not fixed and self.log.finished():
+            raise ValueError(f"{self.log.folder} holds a table that is not split by place")
+        by_cores = self._spark.sparkContext.defaultParallelism // CORES_PER_PLACE_BUCKET
+        return int(fixed or self._spark.conf.get(PLACES_SETTING, None) or max(fewest, by_cores))
 
     def _save(self, rows: DataFrame, mode: str, label: str) -> None:
-        rows = rows.select(*self._empty.columns).withColumns(self._partitions)
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._layout))
-        if self._rebalance:
-            rows = rows.hint("rebalance", *self._partitions)
-        self.log.save(rows.write.format("parquet").partitionBy(*self._partitions), mode, label)
+        columns = (F.col(field.name).cast(field.dataType) for field in self._empty.schema)
+        rows = rows.select(*columns).withColumns(self.partitions)
+        if self._buckets:
+            rows = rows.hint("rebalance", *self.partitions)
+            if not read_note(self._spark, self._buckets_note):
+                write_note(self._spark, self._buckets_note, str(self._buckets))
+        before = self._live_parts()
+        self.log.save(rows.write.format("parquet").partitionBy(*self.partitions), mode, label)
+        write = self.log.finished()[-1]
+        live = self._after(before, write)
+        self._replaced += set(before).difference(live)
+        listing = "".join(f"{part.write.number} {part.partition}\n" for part in live)
+        write_note(self._spark, f"{write.path}/{_LIVE_PARTS}", listing)
 
     def _partition_path(self, values: Iterable[object]) -> str:
-        return "".join(f"/{name}={value}" for name, value in zip(self._partitions, values))
+        return "".join(f"/{name}={value}" for name, value in zip(self.partitions, values))
+
+    def _parts_of(self, write: Write) -> list[_Part]:
+        paths = list_paths(self._spark, write.path + self._partition_path(repeat("*")))
+        return [_Part(write, path.removeprefix(write.path)) for path in paths]
 
-    def _all_parts(self, writes: list[Write]) -> list[_Part]:
-        pattern = self._partition_path(repeat("*"))
-        return [
-            _Part(write, path.removeprefix(write.path))
-            for write in writes
-            for path in list_paths(self._spark, write.path + pattern)
-        ]
+    def _after(self, live: Sequence[_Part], write: Write) -> list[_Part]:
+        """The parts that are live once this write has been made, oldest first."""
+        new = self._parts_of(write)
+        if write.mode == REPLACE:
+            return new
+        scope = attrgetter("period" if write.mode == REPLACE_PERIODS else "partition")
+        replaced = set() if write.mode == APPEND else set(map(scope, new))
+        return [part for part in live if scope(part) not in replaced] + new
 
     def _live_parts(self) -> list[_Part]:
-        """The parts that no later write has replaced."""
-        writes = self.log.finished()
-        base = max((write.number for write in writes if write.mode == REPLACE), default=0)
-        parts = self._all_parts([write for write in writes if write.number >= base])
-        replaced_at = {
-            part.partition: part.write.number for part in parts if part.write.mode != APPEND
-        }
-        return [part for part in parts if part.write.number >= replaced_at.get(part.partition, 0)]
+        return self._live_after(self.log.finished())
+
+    def _live_after(self, writes: Sequence[Write]) -> list[_Part]:
+        """Each write notes the live parts. They are worked out only if it stopped short of that."""
+        if not writes:
+            return []
+        listing = read_note(self._spark, f"{writes[-1].path}/{_LIVE_PARTS}")
+        if listing is None:
+            return self._after(self._live_after(writes[:-1]), writes[-1])
+        by_number = {str(write.number): write for write in writes}
+        lines = (line.split(" ") for line in listing.splitlines())
+        return [_Part(by_number[number], partition) for number, partition in lines]
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         if not parts:

@@ -1,42 +1,40 @@
 """Fact tables kept clean while rows and export files arrive.
 
-Each batch is merged with the months that it touches. The merges pick a winner by a fixed order,
-so neither the order of batches nor a repeated batch changes the result.
+Each batch is merged with the months and places that it touches. The merges pick a winner by a fixed
+order, so neither the order of batches nor a repeated batch changes the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsky.functions.dates import month_key
-from cropsky.operators.history import latest_rows, retained_rows
+from cropsky.functions.facts import is_forecast
+from cropsky.operators.history import forecast_rows, latest_rows
 from cropsky.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_SCHEMA, NO_FILE
 from cropsky.sources.export_lines import parse_lines
+from cropsky.sources.fact_table import monthly_table
 from cropsky.sources.quarantine import REJECTED_LINES, Quarantine
-from cropsky.sources.stored import StoredTable
 from cropsky.workspace import materialize
 
 
-def _monthly_table(spark: SparkSession, folder: str, schema: str) -> StoredTable:
-    month = F.coalesce(month_key("date"), F.lit(0))
-    return StoredTable(spark, folder, schema, {"month": month}, rebalance=True)
-
-
 class RetainedHistory:
     """A fact table that only ever holds each fact's latest row and the forecasts."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
-        self._table = _monthly_table(spark, f"{work_dir}/retained_history", HISTORY_SCHEMA)
+        self._table = monthly_table(spark, f"{work_dir}/retained_history", HISTORY_SCHEMA)
 
     def read(self) -> DataFrame:
         """The rows kept so far."""
         return self._table.read()
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:
-        """Add loaded rows and delete those they supersede, once per batch number."""
+        """Add loaded rows and delete those they supersede. An id that comes again counts once."""
         label = f"batch{batch}"
         if not self._table.log.has(label):
+            self._table.expire()
             candidates = self._table.read_partitions_of(rows).unionByName(rows)
-            self._table.replace_partitions(retained_rows(candidates), label)
+            observed = latest_rows(candidates).where(~is_forecast())
+            forecasts = forecast_rows(candidates).distinct()
+            self._table.replace_partitions(observed.unionByName(forecasts), label)
 
 
 class CurrentFacts:
@@ -44,7 +42,7 @@ class CurrentFacts:
 
     def __init__(self, spark: SparkSession, work_dir: str):
         schema = f"{FACT_SCHEMA}, file_id bigint"
-        self._table = _monthly_table(spark, f"{work_dir}/current_facts", schema)
+        self._table = monthly_table(spark, f"{work_dir}/current_facts", schema)
         self.rejected = Quarantine(spark, f"{work_dir}/rejected_lines", REJECTED_LINES)
 
     def read(self) -> DataFrame:
@@ -59,6 +57,7 @@ class CurrentFacts:
 
     def add_batch(self, lines: DataFrame, batch: int) -> None:
         """Upsert the lines of whole files: the latest file wins, and within it the last line."""
+        self._table.expire()
         parsed = materialize(parse_lines(lines))
         self.rejected.add(parsed)
         accepted = parsed.where(F.isnull("reason")).select(*FACT_COLUMNS, "file_id", "line_no")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cropsky.functions.coordinates import map_box
 from cropsky.operators.grids import drop_repeats
 from cropsky.operators.indicators import HI35, qualifying_readings
 from cropsky.schemas import CELL
-from cropsky.sources.stored import StoredTable
+from cropsky.sources.stored import Places, StoredTable
 
 MIN_WAVE_DAYS = 3
-BOX_DEGREES = 10
 
 _RUN_SCHEMA = "lat double, lon double, start_date date, end_date date, days int, peak_tmax double"
 
@@ -18,14 +18,15 @@ class HeatWaveAlerts:
     """The alert table of a work folder.
 
     Its memory is each cell's runs of hot days, short ones included, since a late day may join
-    them into a wave. Both tables are cut into boxes of the map, and a batch rewrites only the
-    boxes in which it has hot days. Runs only ever grow, so a box with alerts never loses them all.
+    them into a wave. A run may cross any date, so both tables are split by place alone, and a batch
+    rewrites the places in which it has hot days. Runs only ever grow, so a place with alerts never
+    loses them all.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str):
-        box = {f"box_{name}": F.floor(F.col(name) / BOX_DEGREES) for name in CELL}
-        self._runs = StoredTable(spark, f"{work_dir}/hot_runs", _RUN_SCHEMA, box, rebalance=True)
-        self._alerts = StoredTable(spark, f"{work_dir}/alerts", _RUN_SCHEMA, box)
+        places = Places(map_box(), 16)
+        self._runs = StoredTable(spark, f"{work_dir}/hot_runs", _RUN_SCHEMA, places=places)
+        self._alerts = StoredTable(spark, f"{work_dir}/alerts", _RUN_SCHEMA, self._runs.partitions)
 
     def read(self) -> DataFrame:
         """One alert per cell and heat wave, those still going on included."""
@@ -41,6 +42,8 @@ class HeatWaveAlerts:
             F.col("value").alias("peak_tmax"),
         )
         label = f"batch{batch}"
+        self._runs.expire()
+        self._alerts.expire()
         known = self._runs.read_partitions_of(hot).drop("days")
         self._runs.replace_partitions(merge_runs(known.unionByName(hot_days)), label)
         waves = self._runs.read_write(label).where(F.col("days") >= MIN_WAVE_DAYS)

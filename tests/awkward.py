@@ -79,11 +79,13 @@ def box(south, west, north, east):
     return [[south, west], [south, east], [north, east], [north, west]]
 
 
-def write_table(folder: Path, name: str, rows) -> None:
-    """Write tuples as one of the input tables."""
+def write_table(folder: Path, name: str, rows, part: int | None = None) -> None:
+    """Write tuples as one of the input tables, or as one ``part`` of a table that is a folder."""
     records = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
-    pq.write_table(table, folder / f"{name}.parquet")
+    file = folder / f"{name}.parquet" / ("" if part is None else f"part-{part}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, file)
 
 
 def npz(variable, first_day, values, lat=(0.25,), lon=(0.25,), **changes) -> bytes:

@@ -7,7 +7,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cropsky.plans.common import read_history
 from cropsky.schemas import INPUT_SCHEMAS
 
 
@@ -45,6 +47,14 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float =
     assert_same_table(actual, pa.Table.from_pylist(rows, schema), tolerance)
 
 
+def assert_table_apart_from_new_ids(spark, table, statement, data_dir):
+    """A fact table has unique ids and the rows of a statement, in which new ids are null."""
+    last_old_id = read_history(spark, data_dir).agg(F.max("id")).first()[0]
+    assert table.select("id").dropna().distinct().count() == table.count()
+    old_ids_only = table.withColumn("id", F.when(F.col("id") <= last_old_id, F.col("id")))
+    assert_same_table(old_ids_only, run_sql(statement, data_dir))
+
+
 def tuples(table: pa.Table) -> list[tuple]:
     """The rows of an Arrow table."""
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -62,9 +62,12 @@ def stopping_at_write(label, occurrence=1):
 @contextmanager
 def session_setting(spark, name, value):
     """Change a setting of the session for a while."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -1,15 +1,20 @@
 import json
+import uuid
 from datetime import date, datetime
 
 import pytest
 
 from cropsky.cli import find_jobs, job_arguments, main
 from cropsky.operators.catalog import flatten_catalog
-from cropsky.sources.sql_tables import DatabaseTable
+from cropsky.schemas import HISTORY_SCHEMA
+from cropsky.sources.fact_table import FactTable
+from cropsky.sources.sql_tables import COLUMN_DEFINITION, CatalogTable, DatabaseTable, create_schema
 from cropsky.sources.stored import read_published
 from cropsky.sources.us_catalog import catalog_tables
 from tests.awkward import box, npz
 from tests.comparing import assert_rows
+from tests.rows import frame
+from tests.worked import fact
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -32,6 +37,16 @@ def test_an_option_that_a_job_cannot_take_is_refused(capsys):
     assert "heat_patches does not take: strict" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [("", "needs --work-dir"), ("--work-dir work --jdbc-url jdbc:any", "say with --sql")],
+)
+def test_a_job_is_refused_unless_it_is_clear_where_its_tables_go(capsys, options, complaint):
+    with pytest.raises(SystemExit):
+        main(f"run yearly_weather_run --data anywhere {options}".split())
+    assert complaint in capsys.readouterr().err
+
+
 def test_the_ready_made_catalog_has_34_entries_in_24_states(spark):
     entries = flatten_catalog(catalog_tables(spark)["crop_regions"]).collect()
     assert (len(entries), len({entry.sub_location for entry in entries})) == (34, 24)
@@ -48,11 +63,41 @@ def test_downloaded_files_become_a_loaded_fact_table(spark, database_url, tmp_pa
     (regions / "crop_regions_US.json").write_text(json.dumps([kansas]))
 
     main(f"import --data {data} --grid-files {grids} --region-files {regions}".split())
-    options = f"--countries US --run-time 2025-02-01T08:00 --output {output}"
-    main(f"run yearly_weather_run --data {data} {options} --jdbc-url {database_url}".split())
+    options = f"--countries US --run-time 2025-02-01T08:00 --output {output} --work-dir {tmp_path}"
+    database = f"--sql rebuild --jdbc-url {database_url}"
+    main(f"run yearly_weather_run --data {data} {options} {database}".split())
 
     values = {"TMAX": 36, "HI33": 2 / 9, "HI35": 1 / 9, "HI40": 0}
     entry, run_time = ("US", "Kansas", "", "HRW"), datetime(2025, 2, 1, 8)
     expected = [(run_time, july, code, *entry, value) for code, value in values.items()]
     assert_rows(read_published(spark, str(output)).drop("id"), expected)
     assert_rows(DatabaseTable(spark, database_url).read(), expected)
+
+
+def test_next_years_files_join_those_of_the_first_in_both_kinds_of_table(spark, tmp_path):
+    data, regions, schema = tmp_path / "data", tmp_path / "regions", f"farm_{uuid.uuid4().hex}"
+    # The readings and the boundary are made up.
+    kansas = {"location": "US", "sub_location": "Kansas", "coordinates": box(0, 0, 1, 1)}
+    regions.mkdir()
+    (regions / "crop_regions_US.json").write_text(json.dumps([kansas]))
+    for year in (2023, 2024):
+        grids = tmp_path / f"grids{year}"
+        grids.mkdir()
+        (grids / f"tmin.{year}.npz").write_bytes(npz("tmin", date(year, 7, 1), [year % 100]))
+        main(f"import --data {data} --grid-files {grids} --region-files {regions}".split())
+        main(f"run yearly_weather_run --data {data} --work-dir {tmp_path} --years {year}".split())
+    both_years = [(date(2023, 7, 1), 23), (date(2024, 7, 1), 24)]
+    stored = FactTable(spark, str(tmp_path)).read()
+    assert_rows(stored.where("type = 'TMIN'").select("date", "value"), both_years)
+
+    create_schema(spark, schema, f"{tmp_path}/farm")
+    table = CatalogTable(spark, schema)
+    table.create(columns=f"id BIGINT, {COLUMN_DEFINITION}")
+    forecast = fact(date(2024, 7, 1), "TMIN", 2, datetime(2024, 6, 1))
+    kept = [fact(date(1999, 1, 1), "TMIN", 1), forecast]
+    old = [*kept, fact(date(2024, 7, 1), "TMIN", 3)]
+    table.append(frame(spark, [(n, *row) for n, row in enumerate(old)], HISTORY_SCHEMA))
+    options = f"--years 2023 2024 --sql append --sql-schema {schema}"
+    main(f"run crop_weather_facts --data {data} --work-dir {tmp_path} {options}".split())
+    expected = both_years + [(row[1], row[-1]) for row in kept]
+    assert_rows(table.read().where("type = 'TMIN'").select("date", "value"), expected)

@@ -2,6 +2,7 @@ import csv
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
@@ -32,7 +33,7 @@ def test_the_export_has_the_published_format(spark, tmp_path):
         (RUN, *key[:-1], None, 9),
     ]
     export_facts(export_rows(frame(spark, rows, FACT_SCHEMA)), str(tmp_path))
-    (file,) = tmp_path.glob("*/*.csv")
+    (file,) = tmp_path.glob("*.csv")
     assert file.read_text("utf-8").split("\n") == [
         HEADER,
         LINE + "2.0",
@@ -52,7 +53,7 @@ def test_any_label_comes_back_unchanged(spark, tmp_path_factory, labels):
 def test_rows_ascend_across_files_in_name_order(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(exports, "ROWS_PER_FILE", 50)
     exported = facts_csv_export(spark, data_dir, str(tmp_path))
-    files, keys = sorted(tmp_path.glob("export/*/*.csv")), []
+    files, keys = sorted(tmp_path.glob("export/*.csv")), []
     for file in files:
         with file.open(encoding="utf-8", newline="") as text:
             header, *lines = csv.reader(text, delimiter="|")
@@ -68,6 +69,16 @@ def test_an_empty_export_replaces_the_earlier_one(spark, tmp_path):
     assert_rows(export_facts(frame(spark, [], FACT_SCHEMA), str(tmp_path)), [])
 
 
+def test_a_failed_export_leaves_the_earlier_one_and_other_files(spark, tmp_path):
+    rows = [(RUN, DAY, *"abcde", 1)]
+    (tmp_path / "notes.txt").write_text("mine")
+    exported = export_facts(frame(spark, rows, FACT_SCHEMA), str(tmp_path))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export_facts(exported.withColumn("value", 1 / (exported.value - 1)), str(tmp_path))
+    assert_rows(exports.read_export(spark, str(tmp_path)), rows)
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_sorted_steps_come_in_order(spark, awkward_dir):
     facts = [row[:7] for row in sort_export(spark, awkward_dir).collect()]
     cells = [(row.lat, row.lon, row.date) for row in sort_cell_series(spark, awkward_dir).collect()]
@@ -102,8 +113,9 @@ def test_bad_lines_are_set_aside_with_their_place_and_reason(spark, tmp_path):
 
 
 def test_no_file_is_loaded_or_reported_twice(spark, awkward_dir, tmp_path):
-    with stopping_at_write("rows", occurrence=2):
-        facts_csv_load(spark, awkward_dir, str(tmp_path))
+    for write in ("load1", "rows"):
+        with stopping_at_write(write):
+            facts_csv_load(spark, awkward_dir, str(tmp_path))
     for _ in range(2):
         loaded = facts_csv_load(spark, awkward_dir, str(tmp_path))
         assert_same_table(loaded, run_sql(FACTS_CSV_LOAD, awkward_dir))

@@ -3,8 +3,8 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from cropsky.plans.common import read_history
 from cropsky.plans.common_sql import FACT_KEY, nine_indicators
@@ -14,29 +14,30 @@ from cropsky.plans.quality_sql import DATE_GAP_CHECK
 from cropsky.plans.runs import (
     BACKFILL_RUN,
     IncompleteSeriesError,
+    boundary_restatement,
     crop_weather_facts,
     multi_year_backfill,
     region_facts,
     selected_countries_run,
+    successive_yearly_runs,
     yearly_weather_run,
 )
 from cropsky.plans.runs_sql import CROP_WEATHER_FACTS, MULTI_YEAR_BACKFILL, TABLE_AFTER_YEARLY_RUN
 from cropsky.settings import REPORT_RUN, RunSettings
 from cropsky.sources.fact_table import FactTable
 from cropsky.sources.stored import read_published
-from tests.awkward import LONG_NAME, write_table
-from tests.brute_force import select
-from tests.comparing import assert_rows, assert_same_table, run_sql
+from tests.awkward import COLUMNS, LONG_NAME, write_table
+from tests.brute_force import as_raw_grids, latest_boundaries, merged_values, select
+from tests.comparing import (
+    assert_rows,
+    assert_same_table,
+    assert_table_apart_from_new_ids,
+    run_sql,
+    tuples,
+)
 from tests.rows import stopping_at_write
 
 
-def assert_table_apart_from_new_ids(spark, table, statement, data_dir):
-    last_old_id = read_history(spark, data_dir).agg(F.max("id")).first()[0]
-    assert table.select("id").dropna().distinct().count() == table.count()
-    old_ids_only = table.withColumn("id", F.when(F.col("id") <= last_old_id, F.col("id")))
-    assert_same_table(old_ids_only, run_sql(statement, data_dir))
-
-
 def test_a_run_defaults_to_the_last_calendar_year():
     assert RunSettings().target_years == [date.today().year - 1]
     assert RunSettings(years=[2024, 2022, 2024]).target_years == [2022, 2024]
@@ -73,7 +74,7 @@ def test_a_strict_run_stops_before_writing_facts(spark, awkward_dir, tmp_path):
 def test_a_strict_export_stops_as_well(spark, awkward_dir, tmp_path):
     with pytest.raises(IncompleteSeriesError):
         selected_countries_run(spark, awkward_dir, replace(REPORT_RUN, strict=True), str(tmp_path))
-    assert not any(tmp_path.iterdir())
+    assert {path.name for path in tmp_path.iterdir()} == {"date_gaps", "skipped_entries"}
 
 
 def test_a_runs_rules_reach_its_facts(spark, awkward_dir):
@@ -90,8 +91,7 @@ def test_a_backfill_resumes_with_its_first_unfinished_year(spark, awkward_dir, t
     reordered = replace(BACKFILL_RUN, years=(2024, 2022, 2023))
     table = multi_year_backfill(spark, awkward_dir, reordered, str(tmp_path))
     assert_same_table(table, run_sql(MULTI_YEAR_BACKFILL, awkward_dir))
-    exports = [len(list(tmp_path.glob(f"export_{year}/*"))) for year in (2022, 2023, 2024)]
-    assert exports == [1, 2, 1]
+    assert [path.parts[-3] for path in tmp_path.glob("export_*/_replaced/*")] == ["export_2023"]
 
 
 def test_an_empty_country_list_gives_no_rows(spark, awkward_dir):
@@ -138,3 +138,44 @@ def test_later_loads_replace_earlier_ones_and_an_empty_one_adds_nothing(spark, t
     assert_rows(read_published(spark, str(set_aside)).drop("reason"), [fact(1, LONG_NAME)])
     assert_rows(load(fact(None)), [fact(None)])
     assert_rows(load(), [fact(None)])
+
+
+def test_successive_runs_keep_earlier_years_and_survive_a_stop(spark, awkward_dir, tmp_path):
+    with stopping_at_write("files"):
+        successive_yearly_runs(spark, awkward_dir, work_dir=str(tmp_path))
+    revised = as_raw_grids(merged_values(awkward_dir)[1])
+    run_times = {2022: datetime(2023, 1, 15, 6), 2023: datetime(2025, 1, 1, 6)}
+    earlier = tuples(run_sql(f"{MULTI_YEAR_BACKFILL} AND year(date) < 2024", awkward_dir))
+    expected = [(run_times[row[1].year], *row[1:]) for row in earlier]
+    expected += tuples(run_sql(CROP_WEATHER_FACTS, awkward_dir, **revised))
+    for _ in range(2):
+        assert_rows(successive_yearly_runs(spark, awkward_dir, work_dir=str(tmp_path)), expected)
+
+
+def test_restated_facts_equal_a_backfill_with_the_adopted_rings(spark, sample_dir, tmp_path):
+    def as_polygons(rings):
+        columns = COLUMNS["region_polygons"]
+        records = [dict(zip(columns, (0, *region, ring))) for region, ring in rings.items()]
+        return {"region_polygons": pa.Table.from_pylist(records, pa.schema(columns))}
+
+    def points_of(rings):
+        return set(select("SELECT * FROM mask", sample_dir, **as_polygons(rings)))
+
+    in_use = {row[1:3]: row[3] for row in select("SELECT * FROM rings", sample_dir)}
+    delivered = {row[:2]: row[2] for row in latest_boundaries(sample_dir)}
+    old, new = points_of(in_use), points_of(delivered)
+    changed = {point[:2] for point in old ^ new} & {point[:2] for point in new}
+    adopted = as_polygons(in_use | {region: delivered[region] for region in changed})
+    fresh = tuples(run_sql(MULTI_YEAR_BACKFILL, sample_dir, **adopted))
+    restated = datetime(2025, 1, 22, 6)
+    expected = [(restated, *row[1:]) if row[3:5] in changed else row for row in fresh]
+    assert len({row[0] for row in expected}) == 2
+
+    with stopping_at_write("20250122"):
+        boundary_restatement(spark, sample_dir, work_dir=str(tmp_path))
+    stored = FactTable(spark, str(tmp_path)).read().drop("id")
+    assert_same_table(stored, run_sql(MULTI_YEAR_BACKFILL, sample_dir))
+    for _ in range(2):
+        assert_rows(boundary_restatement(spark, sample_dir, work_dir=str(tmp_path)), expected)
+    later_run = crop_weather_facts(spark, sample_dir, work_dir=str(tmp_path))
+    assert_rows(later_run, [row for row in fresh if row[1].year == 2024])

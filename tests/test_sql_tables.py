@@ -1,16 +1,24 @@
 import uuid
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
-from cropsky.plans.loads import weather_table_rebuild
-from cropsky.plans.loads_sql import WEATHER_TABLE_REBUILD
+from cropsky.plans.common import read_history
+from cropsky.plans.loads import sql_table_append_clean, weather_table_rebuild
+from cropsky.plans.loads_sql import TABLE_AFTER_APPENDING_EXPORTS, WEATHER_TABLE_REBUILD
 from cropsky.schemas import FACT_COLUMNS, FACT_SCHEMA
-from cropsky.sources.sql_tables import CatalogTable, DatabaseTable, create_schema, rebuild_table
+from cropsky.sources.sql_tables import (
+    COLUMN_DEFINITION,
+    CatalogTable,
+    DatabaseTable,
+    create_schema,
+    rebuild_table,
+)
 from cropsky.sources.stored import read_published
 from tests.awkward import LONG_NAME, ODD_NAME
-from tests.comparing import assert_rows, assert_same_table, run_sql
-from tests.rows import frame
+from tests.comparing import assert_rows, assert_same_table, assert_table_apart_from_new_ids, run_sql
+from tests.rows import frame, stopping_at_write
 
 FITTING = [
     (datetime(2025, 1, 15, 6), date(2024, 1, 1), "TMAX", "it's", ODD_NAME, "", "x" * 50, 0.1),
@@ -51,3 +59,40 @@ def test_a_recreated_table_is_empty_until_rows_are_appended(spark, target):
 def test_the_stored_facts_reach_either_kind_of_table(spark, target, tiny_dir):
     rebuilt = weather_table_rebuild(spark, tiny_dir, target)
     assert_same_table(rebuilt, run_sql(WEATHER_TABLE_REBUILD, tiny_dir))
+
+
+def test_exports_are_appended_to_a_table_of_the_history_and_cleaned(spark, sample_dir):
+    table = sql_table_append_clean(spark, sample_dir)
+    assert_table_apart_from_new_ids(spark, table, TABLE_AFTER_APPENDING_EXPORTS, sample_dir)
+
+
+def test_a_users_table_keeps_its_definition_and_rows_through_stops(spark, awkward_dir, tmp_path):
+    def run():
+        return sql_table_append_clean(spark, awkward_dir, table, f"{tmp_path}/work")
+
+    def emptied_and_stopped(_, rows):
+        rows.select(*table.read().columns).limit(0).write.insertInto(table.name, overwrite=True)
+        raise RuntimeError("stopped by the test")
+
+    table = CatalogTable(spark, name=f"weather_{uuid.uuid4().hex}")
+    table.create(f"{tmp_path}/mine", f"note STRING, {COLUMN_DEFINITION}, ID BIGINT")
+    table.append(read_history(spark, awkward_dir).selectExpr("*", "'old' AS note"))
+    definition = spark.sql(f"DESCRIBE {table.name}").collect()
+    with stopping_at_write("load1", occurrence=2):
+        run()
+    with patch.object(CatalogTable, "keep_only", emptied_and_stopped), pytest.raises(RuntimeError):
+        run()
+    rows = run()
+    facts = rows.select(rows["ID"].alias("id"), *FACT_COLUMNS)
+    assert_table_apart_from_new_ids(spark, facts, TABLE_AFTER_APPENDING_EXPORTS, awkward_dir)
+    assert_rows(rows.select("note").distinct(), [("old",), (None,)])
+    assert spark.sql(f"DESCRIBE {table.name}").collect() == definition
+
+
+def test_a_table_that_is_absent_or_lacks_ids_is_refused(spark, awkward_dir):
+    table = CatalogTable(spark, name=f"weather_{uuid.uuid4().hex}")
+    with pytest.raises(ValueError, match="there is no table"):
+        sql_table_append_clean(spark, awkward_dir, table)
+    table.create()
+    with pytest.raises(ValueError, match="required columns: id"):
+        sql_table_append_clean(spark, awkward_dir, table)

@@ -1,14 +1,15 @@
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cropsky.folders import list_paths
-from cropsky.sources.stored import StoredTable, publish, read_published
+from cropsky.sources import stored
+from cropsky.sources.stored import PLACES_SETTING, Places, StoredTable, publish, read_published
 from cropsky.workspace import materialize, scratch_scope, shared_folder
 from tests.comparing import assert_rows
-from tests.rows import frame, stopping_at_write
+from tests.rows import frame, session_setting, stopping_at_write
 
 SCHEMA = "number int, word string"
 
@@ -55,6 +56,43 @@ def test_a_stopped_write_leaves_the_old_table_and_can_be_repeated(spark, table):
     assert_rows(table.read(), [(11, "b")])
 
 
+def test_reading_lists_no_past_write_and_bears_a_missing_note(spark, table, tmp_path):
+    for number in range(6):
+        table.replace_partitions(frame(spark, [(7 * number % 20, "a")], SCHEMA))
+    with patch.object(stored, "list_paths", wraps=list_paths) as listing:
+        rows = table.read()
+    assert listing.call_count == 1
+    assert_rows(rows, [(8, "a"), (15, "a")])
+    with patch.object(stored, "write_note", side_effect=OSError), pytest.raises(OSError):
+        table.replace_partitions(frame(spark, [(9, "b")], SCHEMA))
+    assert_rows(table.read(), [(9, "b"), (15, "a")])
+
+
+def test_only_a_tables_own_replaced_files_expire(spark, table):
+    table.append(frame(spark, [(1, "a")], SCHEMA))
+    later_run = StoredTable(spark, table.log.folder, SCHEMA, table.partitions)
+    for rows in ([(2, "b"), (11, "c")], [(3, "d")]):
+        later_run.replace_partitions(frame(spark, rows, SCHEMA))
+    later_run.expire()
+    assert_rows(table.read(), [(3, "d"), (11, "c")])
+    assert [Path(folder).parent.name for folder in table.obsolete_folders()] == [
+        "write=000001-append-rows"
+    ]
+
+
+def test_a_table_keeps_the_number_of_places_that_it_began_with(spark, table, tmp_path):
+    def by_place(folder):
+        return StoredTable(spark, folder, SCHEMA, places=Places(F.col("word"), 1))
+
+    rows = frame(spark, list(enumerate("abcdef")), SCHEMA)
+    by_place(f"{tmp_path}/placed").append(rows)
+    with session_setting(spark, PLACES_SETTING, 50):
+        assert by_place(f"{tmp_path}/placed").read_partitions_of(rows.limit(1)).count() == 6
+    table.append(rows)
+    with pytest.raises(ValueError, match="not split by place"):
+        by_place(table.log.folder)
+
+
 def test_a_label_cannot_lead_out_of_the_table(spark, table):
     with pytest.raises(ValueError, match="folder name"):
         table.append(frame(spark, [], SCHEMA), "a/../../b")

@@ -1,21 +1,27 @@
+from datetime import datetime
+
 import pytest
 
 from cropsky.operators.masks import Mask
 from cropsky.plans import streams, streams_sql
+from cropsky.plans.grids import grid_file_ingest
 from cropsky.sources.grid_store import GridStore
 from cropsky.sources.landing import stage_files, stream_files
+from cropsky.streaming import inputs
 from cropsky.streaming.batches import start_batches
 from cropsky.streaming.heat_waves import HeatWaveAlerts
 from cropsky.streaming.indicators import LiveIndicators
-from tests.awkward import npz
+from tests.awkward import COLUMNS, HEADER, npz, write_table
 from tests.brute_force import latest_cell_days
 from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.rows import UNIT_SQUARE, day, frame, readings, rings, stopping_at_write
+from tests.worked import cell, fact, history, write_tables
 
 
 @pytest.mark.parametrize(
     ("job", "last_write_of_batch"),
     [
+        (streams.stream_temperature_indicators, 2),
         (streams.stream_precip_indicators, 2),
         (streams.stream_heat_wave_alerts, 2),
         (streams.stream_history_retention, 1),
@@ -31,13 +37,69 @@ def test_a_stream_that_stops_within_a_batch_ends_with_the_same_table(
     assert_same_table(job(spark, awkward_dir, str(tmp_path)), expected)
 
 
+def arrivals():
+    """For each table, its first rows and those that come later: new, late and repeated ones."""
+    facts = [fact(day(1), "TMAX", 1), fact(day(900), "TMAX", 1), fact(day(1), "TMAX", 2)]
+    stored = history(*facts)["weather_history"]
+    series = cell(day(1), [36, 37]), cell(day(2), [37, 38]) + cell(day(1), [-4], lat=0.25)
+    line = f"{HEADER}\n2025-01-15 06:00:00|2024-01-01|PRCP|US|Kansas||HRW|"
+    fetched = ("tmax.2024.npz", datetime(2025, 1, 1))
+    return {
+        **{f"grid_{name}": series for name in ("tmax", "tmin", "precip")},
+        "weather_history": (stored[:2], stored[2:]),
+        "export_files": [[(number, "a.csv", f"{line}{number}")] for number in (1, 2)],
+        "grid_files": [[(number, *fetched, npz("tmax", day(1), [number]))] for number in (1, 2)],
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (streams.stream_temperature_indicators, ["grid_tmax", "grid_tmin"]),
+        (streams.stream_precip_indicators, ["grid_precip"]),
+        (streams.stream_heat_wave_alerts, ["grid_tmax"]),
+        (streams.stream_history_retention, ["weather_history"]),
+        (streams.stream_csv_upsert, ["export_files"]),
+        (streams.stream_grid_file_ingest, ["grid_files"]),
+    ],
+)
+def test_a_second_run_takes_in_a_file_that_was_added_to_the_source(spark, tmp_path, job, tables):
+    source, whole, work = (tmp_path / name for name in ("source", "whole", "work"))
+    rows = {name: parts for name, parts in arrivals().items() if name in tables}
+    write_tables(whole, {name: early + late for name, (early, late) in rows.items()})
+    write_tables(source, {}, only=COLUMNS.keys() - rows.keys())
+    for part in range(2):
+        for name, parts in rows.items():
+            write_table(source, name, parts[part], part)
+        result = job(spark, str(source), str(work))
+    assert not list(work.glob("*/pieces_of_*"))
+    if job is streams.stream_grid_file_ingest:
+        assert_same_table(result, grid_file_ingest(spark, str(whole)).toArrow())
+    else:
+        assert_same_table(result, run_sql(getattr(streams_sql, job.__name__.upper()), str(whole)))
+
+
+def test_a_new_version_of_a_single_file_arrives_and_doubles_no_forecast(spark, tmp_path):
+    early, late = arrivals()["weather_history"]
+    for rows in (early, early + late):
+        write_table(tmp_path, "weather_history", rows)
+        result = streams.stream_history_retention(spark, str(tmp_path), f"{tmp_path}/work")
+    assert_rows(result, early[1:] + late)
+
+
+def test_a_batch_is_bounded_however_large_the_backlog(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 10)
+    assert inputs.batch_bytes(spark, awkward_dir) == 10 * spark.sparkContext.defaultParallelism
+
+
 def test_arriving_grid_files_are_merged_once(spark, data_dir, tmp_path):
     with stopping_at_write("files", occurrence=2):
         streams.stream_grid_file_ingest(spark, data_dir, str(tmp_path))
     expected = [(*key, *winner) for key, winner in latest_cell_days(data_dir).items()]
     for _ in range(2):
         assert_rows(streams.stream_grid_file_ingest(spark, data_dir, str(tmp_path)), expected)
-    assert len(list(tmp_path.glob("live_grid/grid/*/_SUCCESS"))) == 3
+    batches = len(list(tmp_path.glob("live_grid/progress/commits/[0-9]*")))
+    assert len(list(tmp_path.glob("live_grid/grid/*/_SUCCESS"))) == batches >= 3
 
 
 def test_a_watching_stream_lets_no_earlier_delivery_overwrite_a_later_one(spark, tmp_path):
@@ -48,7 +110,7 @@ def test_a_watching_stream_lets_no_earlier_delivery_overwrite_a_later_one(spark,
     landing, store = f"{tmp_path}/landing", GridStore(spark, str(tmp_path))
     deliver(9, float("nan"))
     query = start_batches(
-        stream_files(spark, landing, files_per_batch=1),
+        stream_files(spark, landing, batch_bytes=1),
         lambda files, _: store.merge_files(files),
         f"{tmp_path}/progress",
         interval="1 second",
