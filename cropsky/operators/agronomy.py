@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from cropsky.functions.windows import so_far, sum_of_last_days
 from cropsky.operators.grids import clamp_precip, drop_missing, observed_cell_days, side_by_side
 from cropsky.operators.indicators import FRI0
 from cropsky.operators.masks import Mask
-from cropsky.schemas import CELL_SERIES, TEMPERATURES, VARIABLES
+from cropsky.schemas import CELL, CELL_SERIES, TEMPERATURES, VARIABLES
+from cropsky.workspace import ship_task_code
 
 # Above this mean temperature, in degrees Celsius, plants come out of dormancy.
 WAKING_TEMPERATURE = 5.0
@@ -25,20 +28,31 @@ def _complete_days(readings: DataFrame, mask: Mask, variables: tuple[str, ...])
     return side_by_side(observed, variables, gather=True).dropna(subset=variables)
 
 
-def moisture_deficits(readings: DataFrame, mask: Mask, critical_mm: float = 100.0) -> DataFrame:
-    """Per area and date: the water that its soil lacks, and the share of cells past a limit.
+def moisture_deficits(
+    readings: DataFrame, mask: Mask, capacity_mm: float = 150.0, critical_mm: float = 75.0
+) -> DataFrame:
+    """Per area and date: the water that its soil lacks, and the share of cells under stress.
 
-    A cell's deficit is 0 in midwinter. Each day adds evapotranspiration and takes off rain, and
-    rain beyond a full soil runs off. That equals the running balance less its lowest point so
-    far, so no day has to wait for the one before. Days that lack a variable change nothing.
+    Each cell's soil is a bucket that is full on its first day and is carried through all years, as
+    in ``drain_and_fill``. Days that lack a variable change nothing.
     """
-    lat, date, year = F.col("lat"), F.col("date"), so_far(_CELL_YEAR)
-    demand = potential_evapotranspiration(F.col("tmax"), F.col("tmin"), lat, date)
+    if not 0 <= critical_mm < capacity_mm:
+        raise ValueError("the critical deficit must be at least 0 and below the capacity")
+    ship_task_code()
+
+    @F.arrow_udf("array<double>")
+    def deficits(demands: pa.Array, rain: pa.Array) -> pa.Array:
+        return drain_and_fill(demands, rain, capacity_mm, critical_mm)
+
+    demand = potential_evapotranspiration(*map(F.col, ("tmax", "tmin", "lat", "date")))
+    # The calendar bounds a cell's list of days.
+    days = F.sort_array(F.collect_list(F.struct("date", demand.alias("demand"), "precip")))
     cell_days = (
         _complete_days(readings, mask, VARIABLES)
-        .withColumns({"year": F.year(as_in_north(date, lat)), "demand": demand})
-        .withColumn("balance", F.sum(F.col("demand") - F.col("precip")).over(year))
-        .withColumn("deficit", F.col("balance") - F.least(F.min("balance").over(year), F.lit(0)))
+        .groupBy(*CELL_SERIES)
+        .agg(*(days[name].alias(name) for name in ("date", "demand", "precip")))
+        .withColumn("deficit", deficits("demand", "precip"))
+        .select(*CELL, F.inline(F.arrays_zip("date", "demand", "deficit")))
     )
     return (
         mask.attach(cell_days)
@@ -52,6 +66,27 @@ def moisture_deficits(readings: DataFrame, mask: Mask, critical_mm: float = 100.
     )
 
 
+def drain_and_fill(
+    demands: pa.ListArray, rain: pa.ListArray, capacity_mm: float, critical_mm: float
+) -> pa.ListArray:
+    """The deficit after each day of some cells' series, stepping all cells at once.
+
+    Plants meet their whole demand up to the critical deficit, and ever less of it from there to an
+    empty soil (FAO Irrigation and Drainage Paper 56, equations 84 to 86). Rain beyond a full soil
+    runs off.
+    """
+    lengths = demands.value_lengths().to_numpy()
+    starts = np.r_[0, np.cumsum(lengths)]
+    demand, precip = demands.flatten().to_numpy(), rain.flatten().to_numpy()
+    deficits = np.zeros(len(demand))
+    for step in range(lengths.max(initial=0)):
+        today = starts[:-1][lengths > step] + step
+        before = deficits[today - 1] if step else 0.0
+        uptake = np.minimum((capacity_mm - before) / (capacity_mm - critical_mm), 1) * demand[today]
+        deficits[today] = np.clip(before + uptake - precip[today], 0, capacity_mm)
+    return pa.ListArray.from_arrays(starts, deficits)
+
+
 def false_springs(readings: DataFrame, mask: Mask, degree_days: float = 150.0) -> DataFrame:
     """Per area and year: the cells hit by frost before midsummer after this much warmth."""
     in_north = as_in_north(F.col("date"), F.col("lat"))

@@ -13,6 +13,11 @@ from cropsky.operators.joins import salted_lookup
 from cropsky.schemas import CELL, ENTRY, VARIABLES
 
 PLOT_SEASON = ["cell_lat", "cell_lon", "crop", "harvest_year"]
+# What a season adds up, and from which indicator.
+SEASON_SUMS = {
+    "precip_total": "PRCP",
+    **{f"{kind}_days": code for kind, code in STRESS_CODES.items()},
+}
 
 
 def season_totals(facts: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -22,10 +27,9 @@ def season_totals(facts: DataFrame, seasons: DataFrame) -> DataFrame:
         return F.when(F.col("type") == code, F.col("value"))
 
     means = {"mean_tmax": "TMAX", "mean_tmin": "TMIN"}
-    sums = {"precip_total": "PRCP", **{f"{kind}_days": code for kind, code in STRESS_CODES.items()}}
     months = facts.groupBy(*ENTRY, month_start("date").alias("month")).agg(
         F.bit_count(F.bit_or(day_bit("date"))).alias("days"),
-        *(F.sum(of_type(code)).alias(name) for name, code in (means | sums).items()),
+        *(F.sum(of_type(code)).alias(name) for name, code in (means | SEASON_SUMS).items()),
         *(F.count(of_type(code)).alias(f"{name}_facts") for name, code in means.items()),
     )
     return (
@@ -34,7 +38,7 @@ def season_totals(facts: DataFrame, seasons: DataFrame) -> DataFrame:
         .agg(
             F.sum("days").cast("int").alias("days"),
             *(F.try_divide(F.sum(name), F.sum(f"{name}_facts")).alias(name) for name in means),
-            *(F.sum(name).alias(name) for name in sums),
+            *(F.sum(name).alias(name) for name in SEASON_SUMS),
         )
     )
 

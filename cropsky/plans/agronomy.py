@@ -10,9 +10,13 @@ from cropsky.operators.agronomy import (
     moisture_deficits,
     workable_days,
 )
-from cropsky.plans.common import read_mask
-from cropsky.schemas import TEMPERATURES
-from cropsky.sources.inputs import read_grids
+from cropsky.operators.indicators import SHARES, STRESS_CODES, daily_indicators
+from cropsky.operators.masks import Mask
+from cropsky.operators.plots import regional_yields, with_season_sums
+from cropsky.plans.common import read_mask, read_rings, read_seasons
+from cropsky.schemas import REGION, TEMPERATURES
+from cropsky.sources.inputs import read_grids, read_table
+from cropsky.workspace import materialize
 
 
 def soil_moisture_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +41,15 @@ def heat_threshold_curve(
     """Each region's yearly heat exposure at every threshold, to fit a threshold to a crop."""
     readings = read_grids(spark, data_dir, ["tmax"])
     return exceedance_curves(readings, read_mask(spark, data_dir), thresholds)
+
+
+def region_yield_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's mean yield beside its season's indicators, to show how well they explain it."""
+    rings, reports = read_rings(spark, data_dir), read_table(spark, data_dir, "yield_reports")
+    yields = materialize(regional_yields(reports, rings, read_seasons(spark, data_dir)))
+    mask = Mask.of_rings(rings.join(yields, REGION, "left_semi"))
+    shares = [share for share in SHARES if share.code in STRESS_CODES.values()]
+    indicators = daily_indicators(read_grids(spark, data_dir), mask, shares=shares)
+    sums = ("heat_days", "frost_days", "precip_total", "dry_days", "flood_days")
+    panel = with_season_sums(yields, indicators)
+    return panel.select(*REGION, "crop", "harvest_year", "reports", "mean_yield", *sums)

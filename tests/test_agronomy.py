@@ -1,10 +1,11 @@
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cropsky.functions.evaporation import potential_evapotranspiration, radiation_above_atmosphere
-from cropsky.operators.agronomy import false_springs
+from cropsky.operators.agronomy import drain_and_fill, false_springs, moisture_deficits
 from cropsky.operators.masks import Mask
 from tests.awkward import box
 from tests.comparing import assert_rows
@@ -34,3 +35,20 @@ def test_only_frost_after_warmth_and_before_midsummer_is_a_false_spring(spark):
     mask = Mask.of_rings(rings(spark, {"both": box(-1, 0, 1, 1)}))
     result = false_springs(readings(spark, hit + spared), mask)
     assert_rows(result, [("Land", "both", 2024, 3, 2, 2 / 3, -3)])
+
+
+def test_drying_slows_past_the_critical_deficit_and_the_soil_has_two_ends():
+    demands = pa.array([[30.0, 30.0, 10.0, 10.0, 10.0], [500.0, 9.0], [4.0]])
+    rain = pa.array([[0.0, 0.0, 0.0, 4.4, 200.0], [0.0, 1.0], [1.0]])
+    deficits = drain_and_fill(demands, rain, capacity_mm=100, critical_mm=50)
+    assert deficits.flatten().to_pylist() == pytest.approx([30, 60, 68, 70, 0, 100, 99, 3])
+
+
+def test_a_deficit_stays_within_the_capacity_and_carries_over_new_year(spark):
+    weather = {"tmax": 35, "tmin": 20, "precip": 0}
+    rows = [(name, day(n), 0.5, 0.5, weather[name]) for name in weather for n in range(-60, 60)]
+    mask = Mask.of_rings(rings(spark, {"desert": box(0, 0, 1, 1)}))
+    days = moisture_deficits(readings(spark, rows), mask, 120, 60).orderBy("date").toPandas()
+    assert days.deficit.is_monotonic_increasing
+    assert 0 < days.deficit.iloc[0] < 10 and 119 < days.deficit.iloc[-1] <= 120
+    assert days.stressed_share.tolist() == (days.deficit > 60).tolist()
