@@ -1,5 +1,6 @@
 """Spark sessions with the settings that the jobs work best under. No job depends on them."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,10 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process to set the mode of every local file.
+    LOCAL_JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,17 +34,21 @@ def local_session(
     cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on this machine, sized for tables of megabytes to gigabytes."""
-    return build_session(
+    spark = build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-            # Small pages spare short tasks the clearing of large ones. They need this collector:
-            # the default one gives each page a whole heap region.
+            # Small pages spare short tasks the clearing of large ones. They need the parallel
+            # collector: the default one gives each page a whole heap region.
             "spark.buffer.pageSize": "2m",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             **(settings or {}),
         }
     )
+    # Checksum files would double the number of local files. Parquet pages carry their own.
+    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem
+    file_systems.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark

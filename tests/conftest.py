@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from cropsky.session import local_session
+from cropsky.session import LOCAL_JVM_OPTIONS, local_session
 from tests.awkward import write_awkward_tables
 
 
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         # A zone with clock changes, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.shuffle.partitions": "4",
+        # The tests are over before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
     }
     session = local_session(8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
