@@ -16,15 +16,13 @@ sets are known by 64-bit hashes.
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.llm.arrays import offsets_of, owners_of, run_starts
+from cropsky.llm.arrays import offsets_of
 from cropsky.llm.components import (
     FINDINGS,
     lowest_reachable,
@@ -32,15 +30,15 @@ from cropsky.llm.components import (
     name_components,
     summarise_links,
 )
+from cropsky.llm.private_shingles import count_private_shingles
 from cropsky.llm.shingles import shingle_sets
 from cropsky.llm.signature_tree import TokenSets, similar_pairs
-from cropsky.llm.texts import annotate, gather
+from cropsky.llm.texts import annotate
 from cropsky.operators.joins import sized_for_join
 from cropsky.workspace import materialize, materialize_counted, materialize_measured
 
 SET_KEY = ["digest", "size"]
 TILE = ["neighbourhood", "low", "high"]
-POSTINGS_PER_BUCKET = 3_000_000
 SHINGLES_PER_BLOCK = 600_000
 # Counted on top of a node's shingles, which also bounds the nodes of a block.
 NODE_LOAD = 150
@@ -131,7 +129,7 @@ def _join(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
         shingles=F.sum("size"),
     )
-    private = _count_private_shingles(docs, similarity.words, counts["shingles"] or 0)
+    private = count_private_shingles(docs, similarity.words, counts["shingles"] or 0)
     shareable = F.col("size") - F.coalesce("private", F.lit(0))
     candidates = sets.join(private, "digest", "left").where(
         shareable >= similarity.least_overlap(F.col("size"))
@@ -153,52 +151,6 @@ def _join(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _count_private_shingles(docs: DataFrame, words: int, shingles: int) -> DataFrame:
-    """For each set's ``digest``, a number of its shingles that are surely ``private`` to it.
-
-    This is the only shuffle of all shingles, so they travel in lists and cut to 32 bits within
-    their bucket. Two that then look alike only make the number smaller, which loses no link.
-    """
-    deal = partial(_deal_postings, words, shingles // POSTINGS_PER_BUCKET + 1)
-    postings = gather(docs, deal, "bucket long, shingles binary, digests binary")
-    counts = postings.groupBy("bucket").applyInArrow(_count_private, "digest long, private long")
-    return counts.groupBy("digest").agg(F.sum("private").alias("private"))
-
-
-def _deal_postings(words: int, buckets: int, texts: pa.Array) -> list[pa.Array]:
-    """Each shingle with the sets that have it. Two sets prove it shared, so no more are sent."""
-    sets = shingle_sets(texts, words)
-    digests, owners = sets.digests, owners_of(sets.sizes)
-    original = ~pd.Index(digests).duplicated()[owners]
-    hashes, owners = sets.hashes[original], owners[original]
-    surplus = pd.Index(hashes).duplicated()
-    surplus[surplus] = pd.Index(hashes[surplus]).duplicated()
-    hashes, owners = hashes[~surplus], owners[~surplus]
-
-    bucket = ((hashes >> 32).astype(np.uint32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(run_starts(bucket[order]))
-    packed = (
-        pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
-        for values in (hashes.astype(np.uint32)[order], digests[owners[order]])
-    )
-    return [pa.array(bucket[order[starts]], pa.int64()), *packed]
-
-
-def _count_private(bucket: pa.Table) -> pa.Table:
-    def unpack(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in bucket[name]])
-
-    postings, digests = pd.factorize(unpack("digests", np.int64))
-    postings |= unpack("shingles", np.uint32).astype(np.int64) << 32
-    postings.sort()
-    postings = postings[run_starts(postings)]
-    first = run_starts(postings >> 32)
-    alone = first & np.append(first[1:], True)
-    private = np.bincount(postings[alone].astype(np.int32), minlength=len(digests))
-    return pa.table({"digest": digests, "private": private}).filter(private > 0)
-
-
 def _shared_shingles(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that share enough, with the ``shingles`` that they share, rarest first."""
     candidates, count = materialize_counted(candidates.select("node", "row_key", "size", "copies"))
