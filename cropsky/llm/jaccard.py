@@ -6,69 +6,33 @@ takes the corpus apart in ways that cannot lose a link, and each part gets trees
 1. Documents with equal sets become one node.
 2. A set is put aside if so many of its shingles are its alone that nothing can be similar to it.
 3. Sets that differ only in such private shingles, like pages of one template, become one node.
-4. Similar sets must agree in one of their few rarest shingles. Sets that are connected through
-   these form a neighbourhood, and no link leaves one.
-5. A neighbourhood too large for one task is cut into blocks, and each pair of blocks is a tile.
+4. The remaining nodes meet in tiles of bounded size, if they share one of their rarest shingles.
 
 A tile's trees are traversed together, and the pairs that remain are checked exactly. Shingles and
 sets are known by 64-bit hashes.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.llm.arrays import offsets_of
-from cropsky.llm.components import (
-    FINDINGS,
-    lowest_reachable,
-    merge_findings,
-    name_components,
-    summarise_links,
-)
+from cropsky.llm.components import name_components
 from cropsky.llm.private_shingles import count_private_shingles
-from cropsky.llm.shingles import shingle_sets
-from cropsky.llm.signature_tree import TokenSets, similar_pairs
+from cropsky.llm.set_tiles import find_links
+from cropsky.llm.shingles import Similarity, shingle_sets
 from cropsky.llm.texts import annotate
 from cropsky.operators.joins import sized_for_join
 from cropsky.workspace import materialize, materialize_counted, materialize_measured
 
 SET_KEY = ["digest", "size"]
-TILE = ["neighbourhood", "low", "high"]
-SHINGLES_PER_BLOCK = 600_000
-# Counted on top of a node's shingles, which also bounds the nodes of a block.
-NODE_LOAD = 150
 # What a broadcast key takes in memory, with room for the copies that the sender makes.
 KEY_BYTES = 128
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are similar if their sets of ``words``-word shingles have this Jaccard index."""
-
-    words: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self):
-        if self.words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
-
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold in whole numbers, so that a tie with it is decided exactly."""
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-    def least_overlap(self, size: Column) -> Column:
-        """The fewest shingles that a set of this size shares with any similar set."""
-        numerator, denominator = self.ratio.as_integer_ratio()
-        return F.call_function("div", size * numerator + (denominator - 1), F.lit(denominator))
-
-
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Link all similar documents, and return one row for each input row.
 
     Texts count in full, however long. A pair exactly at the threshold links. A text that is null or
@@ -76,13 +40,20 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     other. A row with a null id links like any other but names no component. Other columns are
     ignored, and an empty table gives an empty result.
 
+    Args:
+        docs: Documents.
+        similarity: What links two of them.
+        count_links: Whether to return ``n_links``. The components are the same without, and a huge
+            group of near copies then costs time in proportion to its size instead of its links.
+
     Returns:
         ``doc_id``; ``n_shingles``, the size of its set; ``component_id``, the least id that links
         lead to, its own included; ``n_links``, the number of other rows similar to it.
     """
-    return _join(docs, similarity).select(
+    joined = _join(docs, similarity, count_links).select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -90,7 +61,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows that repeat an id and its text stay once.
     """
-    firsts = _join(docs, similarity).where(F.equal_null("doc_id", "component_id"))
+    joined = _join(docs, similarity, count_links=False)
+    firsts = joined.where(F.equal_null("doc_id", "component_id"))
     kept, counts = materialize_measured(
         firsts.groupBy("row_key").agg((F.count("*") > 1).alias("repeated")),
         keys=F.count("*"),
@@ -111,7 +83,7 @@ def _row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def _join(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     def profile(texts: pa.Array) -> list[np.ndarray]:
         found = shingle_sets(texts, similarity.words)
         return [found.digests, found.sizes]
@@ -134,7 +106,7 @@ def _join(docs: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = sets.join(private, "digest", "left").where(
         shareable >= similarity.least_overlap(F.col("size"))
     )
-    linked = _link_sets(_shared_shingles(docs, candidates, similarity), similarity)
+    linked = _link_sets(_shared_shingles(docs, candidates, similarity), similarity, count_links)
     named = name_components(
         sets.join(linked, "node", "left").select(
             *SET_KEY,
@@ -177,7 +149,7 @@ def _shared_shingles(docs: DataFrame, candidates: DataFrame, similarity: Similar
     )
 
 
-def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_sets(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """For each ``node`` that is similar to another set: its ``links`` and its ``component``.
 
     Sets of one ``look`` have the same size and the same shared shingles, so one stands for all.
@@ -195,10 +167,8 @@ def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = sets.select("node", "size", "shingles").join(
         looks.select(F.col("leader").alias("node"), F.col("rows").alias("copies")), "node"
     )
-    # Dealt out anew, or Spark would leave all tiles of a neighbourhood in the task that joined it.
-    tiles = _cut_tiles(materialize(leaders), similarity).repartition(*TILE).groupBy(*TILE)
-    findings = tiles.applyInArrow(lambda tile: _link_tile(tile, similarity.ratio), FINDINGS)
-    found = merge_findings(findings).withColumnRenamed("node", "leader")
+    found = find_links(materialize(leaders), similarity, count_links)
+    found = found.withColumnRenamed("node", "leader")
     inner = F.when(F.col("alike"), F.col("rows") - F.col("copies")).otherwise(0)
     return (
         sets.join(looks.join(found, "leader", "left"), "look")
@@ -209,46 +179,3 @@ def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .where(F.col("links") > 0)
     )
-
-
-def _cut_tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node once for every tile, a ``low`` and a ``high`` block of its ``neighbourhood``."""
-    rarest = F.size("shingles") - similarity.least_overlap(F.col("size")).cast("int") + 1
-    probes = nodes.select("node", F.explode(F.slice("shingles", 1, rarest)).alias("shingle"))
-    hubs = probes.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    edges = probes.hint("merge").join(materialize(hubs.where(F.col("nodes") > 1)), "shingle")
-    roots = lowest_reachable(edges.select("node", "hub"))
-
-    neighbourhood = F.coalesce("root", "node")
-    placed = nodes.join(roots, "node", "left").withColumn("neighbourhood", neighbourhood)
-    load = F.sum(F.size("shingles").cast("long") + NODE_LOAD)
-    neighbourhoods = placed.groupBy("neighbourhood").agg(
-        F.ceil(load / SHINGLES_PER_BLOCK).alias("blocks"), F.count("*").alias("nodes")
-    )
-    return (
-        placed.join(materialize(neighbourhoods.where(F.col("nodes") > 1)), "neighbourhood")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            *nodes.columns,
-            "neighbourhood",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            "block",
-        )
-    )
-
-
-def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    lists = tile["shingles"].combine_chunks()
-    # Similar sets mostly have the same least hash, so this order puts them under the same nodes.
-    least = np.minimum.reduceat(lists.flatten().to_numpy(), offsets_of(lists.value_lengths())[:-1])
-    blocks = tile["block"].to_numpy()
-    order = np.lexsort((tile["size"].to_numpy(), least, blocks))
-    tile, lists = tile.drop_columns("shingles").take(order), lists.take(order)
-    sets = TokenSets(
-        lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), tile["size"].to_numpy()
-    )
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    split = None if low == high else int((blocks == low).sum())
-    return summarise_links(tile, similar_pairs(sets, threshold, split))

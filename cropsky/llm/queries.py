@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from cropsky.llm.bpe import Vocabulary, decode, encode
 from cropsky.llm.bpe_expressions import concatenate_pieces
 from cropsky.llm.embedding_dedup import link_embeddings
-from cropsky.llm.jaccard import Similarity, jaccard_join
+from cropsky.llm.jaccard import jaccard_join
 from cropsky.llm.language import fit_language_identifier, identify_languages
 from cropsky.llm.mixing import mix_corpus
 from cropsky.llm.multi_index import build_index, search
 from cropsky.llm.quality import fit_quality_classifier, score_quality
 from cropsky.llm.sharding import assign_shards, record_bytes
+from cropsky.llm.shingles import Similarity
 from cropsky.llm.suffix_tree import fit_suffix_tree, score_texts
 from cropsky.llm.tables import read_documents, read_embeddings, read_labels
 from cropsky.llm.toxicity import fit_toxicity_classifier, score_toxicity
@@ -83,9 +84,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
 
 
-def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_documents(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
     """The groups of documents that share nine tenths of their three-word shingles."""
-    return jaccard_join(read_documents(spark, data_dir), Similarity(words=3, threshold=0.9))
+    similarity = Similarity(words=3, threshold=0.9)
+    return jaccard_join(read_documents(spark, data_dir), similarity, count_links)
 
 
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
-"""The sets of word n-grams of texts, as 64-bit hashes."""
+"""The sets of word n-grams of texts, as 64-bit hashes, and when two of them are similar."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from cropsky.llm.arrays import offsets_of, owners_of, ranges, run_starts, scramble, sums_of
 from cropsky.llm.texts import hash_strings, split_words
@@ -12,6 +15,28 @@ from cropsky.llm.texts import hash_strings, split_words
 ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Two texts are similar if their sets of ``words``-word shingles have this Jaccard index."""
+
+    words: int = 5
+    threshold: float = 0.8
+
+    def __post_init__(self):
+        if self.words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
+
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that a tie with it is decided exactly."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
+    def least_overlap(self, size: Column) -> Column:
+        """The fewest shingles that a set of this size shares with any similar set."""
+        numerator, denominator = self.ratio.as_integer_ratio()
+        return F.call_function("div", size * numerator + (denominator - 1), F.lit(denominator))
+
+
 @dataclass(frozen=True)
 class ShingleSets:
     """The size of each text's set, and the hashes of all sets end to end, ascending in each."""
