@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from cropsky.llm.arrays import offsets_of, owners_of, run_starts, sums_of
 from cropsky.workspace import ship_task_code
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[[pa.Array], Sequence[np.ndarray | pa.Array]]
 
@@ -34,7 +35,7 @@ def slices(texts: pa.Array, size_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def annotate(docs: DataFrame, compute: TextFunction, layout: str) -> DataFrame:
     """Add the columns of ``layout``, for which ``compute`` returns one value per text."""
-    ship_task_code()
+    _prepare(docs.sparkSession)
     schema = StructType.fromDDL(layout)
     names = schema.names
 
@@ -49,7 +50,7 @@ def annotate(docs: DataFrame, compute: TextFunction, layout: str) -> DataFrame:
 
 def gather(docs: DataFrame, compute: TextFunction, layout: str) -> DataFrame:
     """The rows, however many, whose columns ``compute`` returns for each slice of the texts."""
-    ship_task_code()
+    _prepare(docs.sparkSession)
     names = StructType.fromDDL(layout).names
 
     def gather_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +61,16 @@ def gather(docs: DataFrame, compute: TextFunction, layout: str) -> DataFrame:
     return docs.select(whole_text()).mapInArrow(gather_rows, layout)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session chose otherwise, send tasks one slice at a time.
+
+    A batch is held several times over outside the JVM's heap, where executors have least room.
+    """
+    ship_task_code()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts.
