@@ -69,7 +69,7 @@ class SuffixTree:
 def fit_suffix_tree(
     docs: DataFrame,
     depth: int = 3,
-    min_share: float = 2e-6,
+    min_share: float = 5e-7,
     min_count: int = 5,
     divergence: float = 1.0,
 ) -> SuffixTree:
