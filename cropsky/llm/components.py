@@ -11,6 +11,7 @@ from cropsky.operators.components import lowest_connected
 from cropsky.workspace import materialize, materialize_counted
 
 FINDINGS = "node long, root long, links long"
+EDGES_PER_FILE = 1_000_000
 
 
 def summarise_links(tile: pa.Table, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
@@ -60,26 +61,31 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
     stars. Each takes a minimum, which is combined before the shuffle, and joins a written table,
     which lets adaptive execution split the edges of a hub over many tasks.
     """
-    edges, size = _downward(edges)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    edges, size = materialize_counted(_downward(edges))
+
+    def written(rows: DataFrame) -> tuple[DataFrame, int]:
+        """No step adds edges, so the many small tables of this loop need few files each."""
+        return materialize_counted(rows.coalesce(max(cores, size // EDGES_PER_FILE)))
+
     while size:
-        lowest, nodes = _lowest_neighbours(edges)
+        lowest, nodes = written(_lowest_neighbours(edges))
         if nodes < size:
             ends = F.explode(F.array("node", "root"))
-            edges, size = _downward(edges.join(lowest, "node").select(ends, "lowest"))
-            lowest, nodes = _lowest_neighbours(edges)
+            edges, size = written(_downward(edges.join(lowest, "node").select(ends, "lowest")))
+            lowest, nodes = written(_lowest_neighbours(edges))
         onward = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
         if nodes == size and not onward.where(F.col("lowest").isNotNull()).count():
             break
-        edges, size = _downward(onward.select("node", F.coalesce("lowest", "root")))
+        edges, size = written(_downward(onward.select("node", F.coalesce("lowest", "root"))))
     return edges
 
 
-def _downward(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges from a higher ``node`` to a lower ``root``, and their number."""
+def _downward(edges: DataFrame) -> DataFrame:
+    """The distinct edges, each from a higher ``node`` to a lower ``root``."""
     ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
-    proper = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    return materialize_counted(proper.select(*ends).distinct())
+    return edges.toDF("one", "other").where(F.col("one") != F.col("other")).select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counted(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
