@@ -11,7 +11,7 @@ import heapq
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 from pathlib import Path
 
@@ -19,18 +19,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropsky.llm.arrays import offsets_of, sums_of
 from cropsky.llm.bpe_expressions import concatenate_pieces, merge_bytes
-from cropsky.llm.texts import Words, annotate, gather, hash_strings
+from cropsky.llm.bpe_words import split_by_pattern
+from cropsky.llm.texts import annotate, gather, hash_strings
 from cropsky.workspace import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# The words within which that vocabulary merges.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fold takes time in the square of a word's length, so longer words are merged with a heap.
 LONGEST_FOLDED_WORD = 256
 LEXICON_ENTRY_BYTES = 8
@@ -39,10 +37,9 @@ TOKEN_LISTS = pa.list_(pa.int32())
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of each token's bytes, which is also its id, and the pattern that finds words."""
+    """The rank of each token's bytes, which is also its id."""
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if sorted(self.ranks.values()) != list(range(len(self.ranks))):
@@ -51,16 +48,11 @@ class Vocabulary:
             raise ValueError("every single byte must be a token")
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def load(cls, path: str | None = None) -> "Vocabulary":
         """Read lines of a Base64 token and its rank, by default in ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
         lines = (line.split() for line in file.read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
-
-    def split(self, texts: pa.Array) -> Words:
-        """The matches of the pattern in each text."""
-        matches = map(regex.compile(self.pattern).findall, texts.to_pylist())
-        return Words.from_lists(pa.array(matches, pa.list_(pa.string()), size=len(texts)))
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def prepare(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Each word's ids, and whether they are still those of single bytes that await the fold."""
@@ -79,18 +71,24 @@ class Vocabulary:
 
 
 class Lexicon:
-    """Words with their token ids."""
+    """Words with their token ids, as a table of ``text, hash, ids`` that each task indexes."""
+
+    def __init__(self, table: pa.Table):
+        self._table = table
 
-    def __init__(self, words: pa.Array, ids: pa.ListArray):
-        hashes, firsts = np.unique(hash_strings(words), return_index=True)
-        self._index, self._words = pd.Index(hashes), words.take(firsts)
-        self.ids = ids.take(firsts).cast(TOKEN_LISTS)
+    @cached_property
+    def _indexed(self) -> tuple[pd.Index, pa.Array, pa.ListArray]:
+        distinct = self._table.filter(~pd.Index(self._table["hash"].to_numpy()).duplicated())
+        words, hashes, ids = (column.combine_chunks() for column in distinct.columns)
+        return pd.Index(hashes.to_numpy()), words, ids.cast(TOKEN_LISTS)
 
-    def find(self, words: pa.Array) -> np.ndarray:
-        """The position of each word in ``ids``, or -1."""
-        places = self._index.get_indexer(hash_strings(words))
-        same = pc.equal(self._words.take(pa.array(places, mask=places < 0)), words)
-        return np.where(same.fill_null(False), places, -1)
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Whether each word is here, and the ids of those that are."""
+        index, own_words, ids = self._indexed
+        places = index.get_indexer(hash_strings(words))
+        same = pc.equal(own_words.take(pa.array(places, mask=places < 0)), words)
+        is_known = same.fill_null(False).to_numpy(zero_copy_only=False)
+        return is_known, ids.take(places[is_known])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = 16 << 20) -> DataFrame:
@@ -120,9 +118,12 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def _build_lexicon(docs: DataFrame, vocabulary: Vocabulary, size_bytes: int) -> Lexicon:
     def count_words(texts: pa.Array) -> list[np.ndarray | pa.Array]:
-        words = vocabulary.split(texts)
+        words = split_by_pattern(texts)
         return [words.vocabulary, words.counts]
 
+    def prepare(words: pa.Array) -> list[np.ndarray | pa.Array]:
+        return [hash_strings(words), *vocabulary.prepare(words)]
+
     # Quarter steps of the logarithm make at most 256 classes of frequency.
     words = materialize(
         gather(docs, count_words, "text string, count long")
@@ -137,20 +138,20 @@ def _build_lexicon(docs: DataFrame, vocabulary: Vocabulary, size_bytes: int) ->
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     frequent = words.where(F.col("frequency").isin(fitting)).repartition(cores)
-    prepared = annotate(frequent, vocabulary.prepare, "ids array<int>, unmerged boolean")
+    prepared = annotate(frequent, prepare, "hash long, ids array<int>, unmerged boolean")
     ids = F.when(F.col("unmerged"), merge_bytes(F.col("ids"), vocabulary.ranks))
-    table = prepared.select("text", ids.otherwise(F.col("ids")).alias("ids")).toArrow()
-    return Lexicon(table["text"].combine_chunks(), table["ids"].combine_chunks())
+    merged = prepared.select("text", "hash", ids.otherwise(F.col("ids")).alias("ids"))
+    return Lexicon(merged.toArrow())
 
 
 def _look_up(vocabulary: Vocabulary, lexicon: Lexicon, texts: pa.Array) -> list[pa.Array]:
     """Each text in parts: finished ids at the even places, and one unmerged word at the odd."""
-    words = vocabulary.split(texts)
-    places = lexicon.find(words.vocabulary)
-    known, unknown = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-    unmerged = np.zeros(len(places), bool)
+    words = split_by_pattern(texts)
+    is_known, known_ids = lexicon.find(words.vocabulary)
+    known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+    unmerged = np.zeros(len(is_known), bool)
     unknown_ids, unmerged[unknown] = vocabulary.prepare(words.vocabulary.take(unknown))
-    distinct_ids = pa.concat_arrays([lexicon.ids.take(places[known]), unknown_ids])
+    distinct_ids = pa.concat_arrays([known_ids, unknown_ids])
     ids = distinct_ids.take(np.argsort(np.r_[known, unknown])[words.codes])
 
     starts, waits = ids.offsets.to_numpy(), unmerged[words.codes]

@@ -4,12 +4,14 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cropsky.llm.bpe import LONGEST_FOLDED_WORD, Vocabulary, decode, encode
+from cropsky.llm.bpe_words import SPLIT_PATTERN, split_by_pattern
 from cropsky.llm.queries import token_round_trip
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table
@@ -29,13 +31,13 @@ def small_vocabulary(vocabulary):
 
 def library_encoder(vocabulary):
     return tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     ).encode_ordinary
 
 
 def hard_texts():
     draws = random.Random(4)
-    pieces = [*"aA1é中🙂'.!=- \n\t\r\x1c\x85  ", "'s", "'ll", "'S", "  ", " the", "aaaa"]
+    pieces = [*"aA1é中🙂'.!=- \n\t\r\x1c\x85\xa0\u2028", "'s", "'ll", "'S", "  ", " the", "aaaa"]
     return [
         *ODD_TEXTS,
         "<|endoftext|> qzxjv qzxjvs",
@@ -76,6 +78,15 @@ def test_long_words_merge_like_short_ones(small_vocabulary, word):
     assert (ids[0].as_py(), unmerged[0]) == (library_encoder(small_vocabulary)(word), False)
 
 
+@settings(max_examples=1_000, deadline=None)
+@given(st.lists(st.text("as'1.é \n\x1c\x85\xa0\u1680\u2003\u3000") | st.text(), max_size=5))
+def test_cutting_at_spaces_first_changes_no_match(texts):
+    words = split_by_pattern(pa.array(texts, pa.string()))
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert words.sizes.tolist() == list(map(len, expected))
+    assert words.vocabulary.take(words.codes).to_pylist() == sum(expected, [])
+
+
 def test_an_empty_table_gives_no_rows(spark, small_vocabulary):
     assert encode(documents(spark, []), small_vocabulary).collect() == []
 
