@@ -18,6 +18,8 @@ from cropsky.workspace import materialize
 MIN_QUALITY = 0.5
 # A document that quotes a second language at length still gives its own about half the votes.
 MIN_LANGUAGE_SCORE = 0.45
+# After four other stages a session has little memory to spare. The tokens do not depend on this.
+LEXICON_BYTES = 3 << 20
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and their number, in place of its text. Null has no tokens."""
-    encoded = encode(docs, Vocabulary.load()).drop("text")
+    encoded = encode(docs, Vocabulary.load(), LEXICON_BYTES).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

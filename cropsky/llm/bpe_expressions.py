@@ -1,8 +1,7 @@
 """Byte-level BPE as Spark expressions: a fold of ranked merges, and concatenation to decode."""
 
 import base64
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,9 +51,9 @@ def merge_bytes(byte_ids: Column, ranks: Mapping[bytes, int]) -> Column:
 
 def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
     """The pieces that the ids number, end to end. Null gives null, and null ids are skipped."""
-    encoded = [base64.b64encode(piece).decode() for piece in pieces]
+    encoded = (f'"{base64.b64encode(piece).decode()}"' for piece in pieces)
     # Spark joins only strings in linear time. Neither cast looks at the bytes.
-    table = _literal(encoded, "array<binary>").cast("array<string>")
+    table = _literal_array(encoded, "binary").cast("array<string>")
     return F.array_join(F.transform(ids, lambda token: table[token]), "").cast("binary")
 
 
@@ -67,19 +66,19 @@ def _rank_map(ranks: Mapping[bytes, int]) -> Column:
 
     Spark searches a map from its start, so the pairs are dealt out over many short maps.
     """
-    buckets = [{} for _ in range(1 << (max(ranks.values()) + 1).bit_length())]
+    entries = [""] * (1 << (max(ranks.values()) + 1).bit_length())
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                buckets[left ^ right][left] = rank << TOKEN_BITS | left
-    maps = _literal([bucket or None for bucket in buckets], "array<map<string, long>>")
-    return maps.cast("array<map<int, long>>")
+                entries[left ^ right] += f',"{left}":{rank << TOKEN_BITS | left}'
+    maps = ("{" + bucket[1:] + "}" if bucket else "null" for bucket in entries)
+    return _literal_array(maps, "map<string, long>").cast("array<map<int, long>>")
 
 
-def _literal(value: list, data_type: str) -> Column:
+def _literal_array(json_items: Iterable[str], item_type: str) -> Column:
     """A large constant, sent as one string that the optimiser folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+    return F.from_json(F.lit(f"[{','.join(json_items)}]"), f"array<{item_type}>")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

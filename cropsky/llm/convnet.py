@@ -72,14 +72,19 @@ def training_windows(
         taken = np.minimum(windows.counts, per_text)
         steps = (ranges(0, taken) + 0.5) * np.repeat(windows.counts / taken, taken)
         rows = np.repeat(offsets_of(windows.counts)[:-1], taken) + steps.astype(int)
-        packed = pa.array([window.tobytes() for window in windows.symbols[rows]], pa.binary())
-        return [pa.ListArray.from_arrays(offsets_of(taken), packed)]
+        unpadded = [row[row != PADDING].astype(np.uint8).tobytes() for row in windows.symbols[rows]]
+        return [pa.ListArray.from_arrays(offsets_of(taken), pa.array(unpadded, pa.binary()))]
 
     examples = annotate(sample, spread_windows, "windows array<binary>")
-    table = examples.select(F.explode("windows").alias("window"), "label").toArrow()
-    table = table.sort_by([("window", "ascending"), ("label", "ascending")])
-    symbols = np.frombuffer(b"".join(table["window"].to_pylist()), np.int16)
-    return symbols.reshape(-1, length), table["label"].to_numpy()
+    examples = examples.select(F.explode("windows").alias("window"), "label")
+    table = examples.withColumn("draw", F.xxhash64("window", "label")).toArrow()
+    # Ordered by content, so that the network does not depend on how the sample was partitioned.
+    order = np.argsort(table["draw"].to_numpy())
+    places, symbols = np.argsort(order), np.empty((len(table), length), np.int16)
+    for batch in table.to_batches(BATCH_WINDOWS):
+        own, places = np.split(places, [len(batch)])
+        symbols[own] = cut_windows(batch["window"], length, length).symbols
+    return symbols, table["label"].to_numpy()[order]
 
 
 class ByteConvNet:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from cropsky.llm.arrays import offsets_of, owners_of, run_starts, sums_of
 from cropsky.workspace import ship_task_code
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[[pa.Array], Sequence[np.ndarray | pa.Array]]
