@@ -2,6 +2,10 @@
 
 Each stage takes what the one before it kept, and its result is written to the shared folder. The
 two filters learn from the labelled tables of the data folder, whatever documents they are given.
+
+Every stage reads whole texts and passes an empty table on. All but the last return rows exactly as
+they came, nulls and further columns included. The filters treat repeated rows alike, and the third
+stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +53,10 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and their number, in place of its text. Null has no tokens."""
+    """Each document's ``token_ids`` and ``n_tokens``, in place of its text and any such columns.
+
+    A null text has no tokens.
+    """
     encoded = encode(docs, Vocabulary.load(), LEXICON_BYTES).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -94,8 +94,9 @@ class Lexicon:
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = 16 << 20) -> DataFrame:
     """Add ``token_ids`` to every row, repeated or not. No text is read as a special token.
 
-    Texts and words are encoded in full, however long. A null or empty text has no tokens, and an
-    empty table gives an empty result.
+    Texts and words are encoded in full, however long, and of tied merges the leftmost comes first.
+    A null or empty text has no tokens, and an empty table gives an empty result. A column
+    ``token_ids`` of the input is replaced.
 
     Args:
         docs: Documents.

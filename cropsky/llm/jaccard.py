@@ -59,7 +59,7 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the row with the least id of each component of ``jaccard_join``, with all its columns.
 
-    Rows that repeat an id and its text stay once.
+    Rows that repeat an id and its text stay once. Texts without words are in no group and all stay.
     """
     joined = _join(docs, similarity, count_links=False)
     firsts = joined.where(F.equal_null("doc_id", "component_id"))

@@ -62,7 +62,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     All windows of a text vote, however long it is, and a tie goes to the language that sorts first.
     A text that is null or has no letter is ``und`` with score 0, as is every text if the identifier
-    had nothing to learn from. An empty table gives an empty result.
+    had nothing to learn from. An empty table gives an empty result. Input columns of the two names
+    are replaced.
     """
     return annotate(docs, identifier.predict, "lang_pred string, score double")
 

@@ -88,7 +88,8 @@ def mix_corpus(
     """``calibrate`` on the documents and sample them, adding ``topic`` and ``n_tokens`` as well.
 
     Tokens are the words between white space. Without a ``topic`` of the caller's, a document has
-    that of ``TOPIC_PHRASES``, or else ``general``.
+    that of ``TOPIC_PHRASES``, or else ``general``. A null text has no tokens. Input columns named
+    ``topic``, ``n_tokens`` or ``probability`` are replaced.
     """
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     topic = _topic_by_phrases() if topic is None else topic

@@ -62,6 +62,7 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
 
     Every byte of a text counts, however long it is. A null text is scored as the empty one, which
     is a chunk of padding. A classifier that had no labels gives 0.5, and an empty table no rows.
+    A column ``score`` of the input is replaced.
     """
     return annotate(docs, classifier.predict, "score double")
 

@@ -27,7 +27,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
     classifier = fit_toxicity_classifier(docs, read_labels(spark, data_dir).where(~held_out))
-    return _verdicts(score_toxicity(docs, classifier), held_out)
+    return _predictions(score_toxicity(docs, classifier), held_out)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
     classifier = fit_quality_classifier(docs, read_labels(spark, data_dir).where(~held_out))
-    return _verdicts(score_quality(docs, classifier), held_out)
+    return _predictions(score_quality(docs, classifier), held_out)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
@@ -110,6 +110,6 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -27,7 +27,8 @@ def assign_shards(
 
     Null keys sort first. Tied and repeated rows each get a slot, in any order among themselves, and
     may span ranges and shards. A size that is null or below 1 counts as 1. With few or very large
-    rows some shards stay empty, and an empty table gives an empty result.
+    rows some shards stay empty, and an empty table gives an empty result. Input columns named
+    ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

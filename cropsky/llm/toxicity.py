@@ -111,7 +111,8 @@ def score_toxicity(docs: DataFrame, classifier: ToxicityClassifier) -> DataFrame
     """Add ``score``, the probability of being toxic, to every row, repeated or not.
 
     Every word of a text counts, however long it is. Null and empty texts get the lowest score that
-    there is. A classifier that had no labels gives 0.5, and an empty table no rows.
+    there is. A classifier that had no labels gives 0.5, and an empty table no rows. A column
+    ``score`` of the input is replaced.
     """
     return annotate(docs, classifier.predict, "score double")
 
