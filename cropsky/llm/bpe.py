@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropsky.llm.arrays import offsets_of, sums_of
-from cropsky.llm.bpe_expressions import concatenate_pieces, merge_bytes
+from cropsky.llm.bpe_expressions import concatenate_pieces, merge_parts
 from cropsky.llm.bpe_words import split_by_pattern
 from cropsky.llm.texts import annotate, gather, hash_strings
 from cropsky.workspace import materialize
@@ -105,11 +105,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = 16 << 2
     """
     lexicon = _build_lexicon(docs, vocabulary, lexicon_bytes)
     parted = annotate(docs, partial(_look_up, vocabulary, lexicon), "token_ids array<array<int>>")
-
-    def finish(part: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, merge_bytes(part, vocabulary.ranks)).otherwise(part)
-
-    return parted.withColumn("token_ids", F.flatten(F.transform("token_ids", finish)))
+    return merge_parts(parted, "token_ids", vocabulary.ranks)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -140,9 +136,9 @@ def _build_lexicon(docs: DataFrame, vocabulary: Vocabulary, size_bytes: int) ->
     cores = docs.sparkSession.sparkContext.defaultParallelism
     frequent = words.where(F.col("frequency").isin(fitting)).repartition(cores)
     prepared = annotate(frequent, prepare, "hash long, ids array<int>, unmerged boolean")
-    ids = F.when(F.col("unmerged"), merge_bytes(F.col("ids"), vocabulary.ranks))
-    merged = prepared.select("text", "hash", ids.otherwise(F.col("ids")).alias("ids"))
-    return Lexicon(merged.toArrow())
+    parts = F.when(F.col("unmerged"), F.array(F.array(), "ids")).otherwise(F.array("ids"))
+    parted = prepared.select("text", "hash", parts.alias("ids"))
+    return Lexicon(merge_parts(parted, "ids", vocabulary.ranks).toArrow())
 
 
 def _look_up(vocabulary: Vocabulary, lexicon: Lexicon, texts: pa.Array) -> list[pa.Array]:

@@ -1,59 +1,80 @@
 """Byte-level BPE as Spark expressions: a fold of ranked merges, and concatenation to decode."""
 
 import base64
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropsky.llm.arrays import offsets_of
+
 # The fold's state has a cell per token: its id, and above that the rank of its merge to the right.
 TOKEN_BITS = 32
 TOKEN_MASK = (1 << TOKEN_BITS) - 1
 NO_MERGE = 1 << 62
 
 
-def merge_bytes(byte_ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The token ids of a word, given the ids of its single bytes.
+def merge_parts(rows: DataFrame, parts: str, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Replace the column ``parts``, a list of lists, by the token ids of all its parts.
 
-    Each step of the fold joins the leftmost pair of the lowest rank, which is also the id of the
-    joined token, and looks up only the two pairs that this changes.
+    The even parts are finished ids. Each odd one is a word, as the ids of its single bytes.
     """
-    # Both ends carry an id that joins with nothing, so every token has two neighbours.
-    edge = F.lit(max(ranks.values()) + 1)
+    edge = F.lit(len(ranks))
+
+    def finish(rank_map: Column) -> Column:
+        def finish_part(part: Column, place: Column) -> Column:
+            return F.when(place % 2 == 1, _merge_bytes(part, rank_map, edge)).otherwise(part)
+
+        return F.transform(parts, finish_part)
+
+    # A higher-order function takes a subquery only by way of a column, which the optimiser inlines.
+    name = f"ranks_{uuid.uuid4().hex}"
+    with_ranks = rows.withColumn(name, _rank_map(rows.sparkSession, ranks))
+    return with_ranks.withColumn(parts, F.flatten(_let(F.col(name), finish))).drop(name)
 
-    def fold(rank_map: Column) -> Column:
-        def cell(token: Column, following: Column) -> Column:
-            return F.coalesce(rank_map[token.bitwiseXOR(following)][token], token + NO_MERGE)
 
-        def join_at(cells: Column, place: Column) -> Column:
-            joined = F.shiftright(cells[place - 1], TOKEN_BITS).cast("int")
-            before, after = _token(cells[place - 2]), _token(cells[place + 1])
-            return F.concat(
-                F.slice(cells, 1, place - 2),
-                F.array(cell(before, joined), cell(joined, after)),
-                F.slice(cells, place + 2, F.size(cells)),
-            )
+def _merge_bytes(byte_ids: Column, rank_map: Column, edge: Column) -> Column:
+    """Fold a word's merges. Both its ends get an ``edge``, an id that joins with nothing.
+
+    Each step joins the leftmost pair of the lowest rank, which is also the id of the joined token,
+    and looks up only the two pairs that this changes.
+    """
+
+    def cell(token: Column, following: Column) -> Column:
+        return F.coalesce(rank_map[token.bitwiseXOR(following)][token], token + NO_MERGE)
 
-        def step(cells: Column, _: Column) -> Column:
-            place = F.array_position(cells, F.array_min(cells)).cast("int")
-            merged = _let(place, lambda place: join_at(cells, place))
-            return F.when(F.array_min(cells) < NO_MERGE, merged).otherwise(cells)
+    def join_at(cells: Column, place: Column) -> Column:
+        joined = F.shiftright(cells[place - 1], TOKEN_BITS).cast("int")
+        before, after = _token(cells[place - 2]), _token(cells[place + 1])
+        return F.concat(
+            F.slice(cells, 1, place - 2),
+            F.array(cell(before, joined), cell(joined, after)),
+            F.slice(cells, place + 2, F.size(cells)),
+        )
 
-        def finish(cells: Column) -> Column:
-            return F.transform(F.slice(cells, 2, F.size(cells) - 2), _token)
+    def step(cells: Column, _: Column) -> Column:
+        place = F.array_position(cells, F.array_min(cells)).cast("int")
+        merged = _let(place, lambda place: join_at(cells, place))
+        return F.when(F.array_min(cells) < NO_MERGE, merged).otherwise(cells)
 
-        tokens = F.concat(F.array(edge), byte_ids, F.array(edge))
-        followers = F.concat(byte_ids, F.array(edge, edge))
-        return F.aggregate(byte_ids, F.zip_with(tokens, followers, cell), step, finish)
+    def finish(cells: Column) -> Column:
+        return F.transform(F.slice(cells, 2, F.size(cells) - 2), _token)
 
-    return _let(_rank_map(ranks), fold)
+    tokens = F.concat(F.array(edge), byte_ids, F.array(edge))
+    followers = F.concat(byte_ids, F.array(edge, edge))
+    return F.aggregate(byte_ids, F.zip_with(tokens, followers, cell), step, finish)
 
 
 def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
     """The pieces that the ids number, end to end. Null gives null, and null ids are skipped."""
-    encoded = (f'"{base64.b64encode(piece).decode()}"' for piece in pieces)
+    # Sent as one string, which the optimiser folds into a literal array.
+    encoded = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
     # Spark joins only strings in linear time. Neither cast looks at the bytes.
-    table = _literal_array(encoded, "binary").cast("array<string>")
+    table = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
     return F.array_join(F.transform(ids, lambda token: table[token]), "").cast("binary")
 
 
@@ -61,24 +82,25 @@ def _token(cell: Column) -> Column:
     return cell.bitwiseAND(TOKEN_MASK).cast("int")
 
 
-def _rank_map(ranks: Mapping[bytes, int]) -> Column:
-    """The literal in which ``[left ^ right][left]`` is the cell of a token that joins the next.
+def _rank_map(spark: SparkSession, ranks: Mapping[bytes, int]) -> Column:
+    """The constant in which ``[left ^ right][left]`` is the cell of a token that joins the next.
 
-    Spark searches a map from its start, so the pairs are dealt out over many short maps.
+    Spark searches a map from its start, so the pairs are dealt out over many short maps. They enter
+    the plan as the value of a one-row table: spelt out in an expression, they would be copied into
+    every description of the plan, at a cost of hundreds of megabytes.
     """
-    entries = [""] * (1 << (max(ranks.values()) + 1).bit_length())
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                entries[left ^ right] += f',"{left}":{rank << TOKEN_BITS | left}'
-    maps = ("{" + bucket[1:] + "}" if bucket else "null" for bucket in entries)
-    return _literal_array(maps, "map<string, long>").cast("array<map<int, long>>")
-
-
-def _literal_array(json_items: Iterable[str], item_type: str) -> Column:
-    """A large constant, sent as one string that the optimiser folds into a literal."""
-    return F.from_json(F.lit(f"[{','.join(json_items)}]"), f"array<{item_type}>")
+    splits = (
+        (ranks[piece[:cut]], ranks[piece[cut:]], rank)
+        for piece, rank in ranks.items()
+        for cut in range(1, len(piece))
+        if piece[:cut] in ranks and piece[cut:] in ranks
+    )
+    left, right, joined = np.fromiter(splits, (np.int64, 3)).T
+    order, cells = np.argsort(left ^ right), joined << TOKEN_BITS | left
+    sizes = np.bincount(left ^ right, minlength=1 << len(ranks).bit_length())
+    maps = pa.MapArray.from_arrays(offsets_of(sizes), left[order].astype(np.int32), cells[order])
+    literal = pa.table({"ranks": pa.ListArray.from_arrays([0, len(maps)], maps)})
+    return spark.createDataFrame(literal).scalar()
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -87,6 +87,12 @@ def test_cutting_at_spaces_first_changes_no_match(texts):
     assert words.vocabulary.take(words.codes).to_pylist() == sum(expected, [])
 
 
+def test_the_rank_map_is_a_constant_of_the_plan_and_in_no_row(spark, small_vocabulary, capsys):
+    encode(documents(spark, ["some text"]), small_vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert "Subquery" in plan and "AS ranks_" not in plan and "Join" not in plan
+
+
 def test_an_empty_table_gives_no_rows(spark, small_vocabulary):
     assert encode(documents(spark, []), small_vocabulary).collect() == []
 
