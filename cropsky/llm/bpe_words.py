@@ -1,42 +1,76 @@
-"""Cutting texts into the words within which byte-level BPE merges."""
+"""Cutting texts into the words within which byte-level BPE merges.
+
+Where a match of the split pattern begins depends only on the few characters around it. So all the
+cuts of a batch follow from comparing arrays of character classes, with no search text by text.
+"""
+
+from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from cropsky.llm.arrays import offsets_of, ranges, sums_of
+from cropsky.llm.arrays import offsets_of
 from cropsky.llm.texts import Words
 
-# The split pattern of the 50k byte-level vocabularies.
+# The split pattern of the 50k byte-level vocabularies, its contractions and its character classes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The bytes with which a white-space character can begin in UTF-8.
-SPACE_LEAD_BYTES = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
+CLASS_PATTERN = r"(\s)|(\p{L})|(\p{N})|(.)"
+WHITE_SPACE = 1
 
 
 def split_by_pattern(texts: pa.Array) -> Words:
-    """The matches of ``SPLIT_PATTERN`` in each text, found once for each distinct chunk."""
-    chunks, find_all = _cut_before_spaces(texts), regex.compile(SPLIT_PATTERN).findall
-    matches = [
-        (chunk,) if chunk.removeprefix(" ").isalpha() else find_all(chunk)
-        for chunk in chunks.vocabulary.to_numpy(zero_copy_only=False)
-    ]
-    words = Words.from_lists(pa.array(matches, pa.list_(pa.string())))
-    counts = words.sizes[chunks.codes]
-    codes = words.codes[ranges(offsets_of(words.sizes)[chunks.codes], counts)]
-    return Words(sums_of(counts, chunks.sizes), codes, words.vocabulary)
-
-
-def _cut_before_spaces(texts: pa.Array) -> Words:
-    """A space in front of anything but white space starts a match, whatever came before it."""
-    joined = b"".join(texts.cast(pa.binary()).to_pylist())
-    data, starts = np.frombuffer(joined, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~np.isin(data[spaces + 1], list(SPACE_LEAD_BYTES))
-    is_cut[starts - 1] = False
-    is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
-    coded = chunks.dictionary_encode()
+    """The matches of ``SPLIT_PATTERN`` in each text, which must be valid UTF-8 and not null."""
+    starts = offsets_of(pc.binary_length(texts).to_numpy())
+    look_ahead = bytes(max(map(len, CONTRACTIONS)))
+    joined = b"".join([*texts.cast(pa.binary()).to_pylist(), look_ahead])
+    cuts = np.flatnonzero(_begins_match(joined, starts)[: starts[-1] + 1]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    coded = words.dictionary_encode()
     return Words(np.diff(np.searchsorted(cuts, starts)), coded.indices.to_numpy(), coded.dictionary)
+
+
+def _begins_match(joined: bytes, text_starts: np.ndarray) -> np.ndarray:
+    """For each byte, whether a match begins there: as a rule, where the class changes."""
+    data, classes = np.frombuffer(joined, np.uint8), _byte_classes(joined)
+    begins_text = np.zeros(len(data), bool)
+    begins_text[text_starts] = True
+    begins = begins_text.copy()
+    begins[1:] |= classes[1:] != classes[:-1]
+
+    # White space before a word gives up its last character, which joins the word if it is a blank.
+    last = np.flatnonzero((classes[:-1] == WHITE_SPACE) & begins[1:] & ~begins_text[1:])
+    begins[last + 1] = data[last] != ord(" ")
+    while (is_continuation := data[last] >> 6 == 0b10).any():
+        last -= is_continuation
+    begins[last] = True
+
+    # A contraction counts only where its apostrophe begins a match.
+    apostrophes = np.flatnonzero((data == ord("'")) & begins)
+    for _, *letters in CONTRACTIONS:
+        places = apostrophes[:, None] + np.arange(1, len(letters) + 1)
+        places = places[((data[places] == letters) & ~begins_text[places]).all(axis=1)]
+        begins[places] = False
+        begins[places[:, -1] + 1] = True
+    return begins
+
+
+def _byte_classes(joined: bytes) -> np.ndarray:
+    """For each byte, the class of the character that it is part of."""
+    data = np.frombuffer(joined, np.uint8)
+    classes = np.frombuffer(joined.translate(_classes_of(range(256)).tobytes()), np.uint8).copy()
+    beyond_ascii = np.flatnonzero(data >= 0x80)
+    points = np.frombuffer(data[beyond_ascii].tobytes().decode().encode("utf-32-le"), "<u4")
+    codes, distinct = pd.factorize(points)
+    widths = 2 + (points >= 0x800) + (points >= 0x10000)
+    classes[beyond_ascii] = np.repeat(_classes_of(distinct)[codes], widths)
+    return classes
+
+
+def _classes_of(code_points: Iterable[int]) -> np.ndarray:
+    """The number of the group of ``CLASS_PATTERN`` that matches each character."""
+    match = regex.compile(CLASS_PATTERN).match
+    return np.array([match(chr(point)).lastindex for point in code_points], np.uint8)

@@ -80,7 +80,7 @@ def test_long_words_merge_like_short_ones(small_vocabulary, word):
 
 @settings(max_examples=1_000, deadline=None)
 @given(st.lists(st.text("as'1.é \n\x1c\x85\xa0\u1680\u2003\u3000") | st.text(), max_size=5))
-def test_cutting_at_spaces_first_changes_no_match(texts):
+def test_the_words_are_the_matches_of_the_pattern(texts):
     words = split_by_pattern(pa.array(texts, pa.string()))
     expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
     assert words.sizes.tolist() == list(map(len, expected))
