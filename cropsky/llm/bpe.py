@@ -12,7 +12,7 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, compress
 from pathlib import Path
 
 import numpy as np
@@ -56,18 +56,21 @@ class Vocabulary:
 
     def prepare(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Each word's ids, and whether they are still those of single bytes that await the fold."""
-        byte_ids = [self.ranks[bytes([byte])] for byte in range(256)]
-
-        def ids_of(word: bytes) -> tuple[list[int], bool]:
-            if word in self.ranks:
-                return [self.ranks[word]], False
-            if len(word) > LONGEST_FOLDED_WORD:
-                return _merge_long_word(word, self.ranks), False
-            return [byte_ids[byte] for byte in word], True
-
-        prepared = [ids_of(word) for word in words.cast(pa.binary()).to_pylist()]
-        unmerged = np.array([waits for _, waits in prepared], bool)
-        return pa.array([ids for ids, _ in prepared], TOKEN_LISTS), unmerged
+        ranks, listed = self.ranks, words.cast(pa.binary()).to_pylist()
+        lengths = pc.binary_length(words).to_numpy()
+        is_token = np.array([word in ranks for word in listed], bool)
+        is_finished = is_token | (lengths > LONGEST_FOLDED_WORD)
+        finished = [
+            [ranks[word]] if word in ranks else _merge_long_word(word, ranks)
+            for word in compress(listed, is_finished)
+        ]
+        id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        byte_ids = id_of_byte[np.frombuffer(b"".join(listed), np.uint8)]
+        spelt_out = pa.ListArray.from_arrays(offsets_of(lengths), byte_ids)
+        places = np.arange(len(listed))
+        places[is_finished] = len(listed) + np.arange(len(finished))
+        ids = pa.concat_arrays([spelt_out, pa.array(finished, TOKEN_LISTS)]).take(places)
+        return ids, ~is_finished
 
 
 class Lexicon:
