@@ -16,6 +16,8 @@ from cropsky.llm.arrays import offsets_of
 TOKEN_BITS = 32
 TOKEN_MASK = (1 << TOKEN_BITS) - 1
 NO_MERGE = 1 << 62
+# Most pairs are of low ids. Shifting the left one keeps them from crowding into the same few maps.
+LEFT_SHIFT = 8
 
 
 def merge_parts(rows: DataFrame, parts: str, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -23,11 +25,10 @@ def merge_parts(rows: DataFrame, parts: str, ranks: Mapping[bytes, int]) -> Data
 
     The even parts are finished ids. Each odd one is a word, as the ids of its single bytes.
     """
-    edge = F.lit(len(ranks))
 
     def finish(rank_map: Column) -> Column:
         def finish_part(part: Column, place: Column) -> Column:
-            return F.when(place % 2 == 1, _merge_bytes(part, rank_map, edge)).otherwise(part)
+            return F.when(place % 2 == 1, _merge_bytes(part, rank_map, len(ranks))).otherwise(part)
 
         return F.transform(parts, finish_part)
 
@@ -37,15 +38,17 @@ def merge_parts(rows: DataFrame, parts: str, ranks: Mapping[bytes, int]) -> Data
     return with_ranks.withColumn(parts, F.flatten(_let(F.col(name), finish))).drop(name)
 
 
-def _merge_bytes(byte_ids: Column, rank_map: Column, edge: Column) -> Column:
-    """Fold a word's merges. Both its ends get an ``edge``, an id that joins with nothing.
+def _merge_bytes(byte_ids: Column, rank_map: Column, vocabulary_size: int) -> Column:
+    """Fold a word's merges. Both its ends get an edge, an id that joins with nothing.
 
     Each step joins the leftmost pair of the lowest rank, which is also the id of the joined token,
     and looks up only the two pairs that this changes.
     """
+    edge, mask = F.lit(vocabulary_size), _bucket_mask(vocabulary_size)
 
     def cell(token: Column, following: Column) -> Column:
-        return F.coalesce(rank_map[token.bitwiseXOR(following)][token], token + NO_MERGE)
+        bucket = F.shiftleft(token, LEFT_SHIFT).bitwiseXOR(following).bitwiseAND(mask)
+        return F.coalesce(rank_map[bucket][token], token + NO_MERGE)
 
     def join_at(cells: Column, place: Column) -> Column:
         joined = F.shiftright(cells[place - 1], TOKEN_BITS).cast("int")
@@ -82,8 +85,13 @@ def _token(cell: Column) -> Column:
     return cell.bitwiseAND(TOKEN_MASK).cast("int")
 
 
+def _bucket_mask(vocabulary_size: int) -> int:
+    """All bits of an id, so that a pair's bucket and its left token determine the right one."""
+    return (1 << vocabulary_size.bit_length()) - 1
+
+
 def _rank_map(spark: SparkSession, ranks: Mapping[bytes, int]) -> Column:
-    """The constant in which ``[left ^ right][left]`` is the cell of a token that joins the next.
+    """The constant in which ``[bucket][left]`` is the cell of a token that joins the next.
 
     Spark searches a map from its start, so the pairs are dealt out over many short maps. They enter
     the plan as the value of a one-row table: spelt out in an expression, they would be copied into
@@ -96,8 +104,9 @@ def _rank_map(spark: SparkSession, ranks: Mapping[bytes, int]) -> Column:
         if piece[:cut] in ranks and piece[cut:] in ranks
     )
     left, right, joined = np.fromiter(splits, (np.int64, 3)).T
-    order, cells = np.argsort(left ^ right), joined << TOKEN_BITS | left
-    sizes = np.bincount(left ^ right, minlength=1 << len(ranks).bit_length())
+    mask = _bucket_mask(len(ranks))
+    buckets, cells = (left << LEFT_SHIFT ^ right) & mask, joined << TOKEN_BITS | left
+    order, sizes = np.lexsort((joined, buckets)), np.bincount(buckets, minlength=mask + 1)
     maps = pa.MapArray.from_arrays(offsets_of(sizes), left[order].astype(np.int32), cells[order])
     literal = pa.table({"ranks": pa.ListArray.from_arrays([0, len(maps)], maps)})
     return spark.createDataFrame(literal).scalar()
