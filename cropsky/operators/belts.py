@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cropsky.operators.catalog import Catalog
 from cropsky.operators.components import connected_components
+from cropsky.operators.joins import salted_lookup
 from cropsky.operators.spans import count_points, cut_into_segments, interior_spans, unite_spans
 from cropsky.schemas import REGION
 from cropsky.workspace import materialize
@@ -28,7 +29,9 @@ def belts(catalog: Catalog) -> DataFrame:
         F.min(F.struct(*REGION)).alias("first"), F.count("*").alias("belt_regions")
     )
     points = count_points(unite_spans(spans.join(members, _MEMBER), ["belt"]), ["belt"])
-    return members.join(materialize(sizes.join(points, "belt", "left")), "belt").select(
+    totals = materialize(sizes.join(points, "belt", "left"))
+    named = members.withColumn("member", F.struct(*_MEMBER))
+    return salted_lookup(named, totals, ["belt"], "member").select(
         *_MEMBER,
         *(F.col("first")[name].alias(f"belt_{name}") for name in REGION),
         "belt_regions",

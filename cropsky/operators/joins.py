@@ -35,16 +35,20 @@ def sized_for_join(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(size_bytes) else rows.hint("merge")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str | Column], least_rows: int | None = None
+) -> Column | None:
     """A condition that holds for every key with too many rows for one task; ``None`` if none has.
 
     Rows are counted per hash bucket of the key, so the pass shuffles next to nothing and returns
     at most ``KEY_BUCKETS`` counts. The few ordinary keys that share a hot bucket also pass.
+    A key needs more than ``least_rows`` to be hot, by default ``HOT_KEY_ROWS``.
     """
+    least_rows = HOT_KEY_ROWS if least_rows is None else least_rows
     bucket = F.pmod(F.xxhash64(*keys), KEY_BUCKETS)
     sizes = rows.groupBy(bucket).count()
-    large = dict(sizes.where(F.col("count") > HOT_KEY_ROWS).collect())
-    limit = HOT_KEY_ROWS + HOT_KEY_FACTOR * sum(large.values()) / KEY_BUCKETS
+    large = dict(sizes.where(F.col("count") > least_rows).collect())
+    limit = least_rows + HOT_KEY_FACTOR * sum(large.values()) / KEY_BUCKETS
     hot = [number for number, size in large.items() if size > limit]
     return bucket.isin(hot) if hot else None
 
@@ -54,6 +58,20 @@ def hot_key_pieces(spark: SparkSession) -> int:
     return PIECES_PER_TASK * shuffle_partitions(spark)
 
 
+def add_salt(
+    dealt: DataFrame, copied: DataFrame, hot: Column, deal_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with one more key, ``salt``, on which each pair still meets once.
+
+    Where ``hot`` holds, one side's rows are dealt out, and the other's go to every piece.
+    """
+    salts = F.when(hot, hot_key_pieces(dealt.sparkSession)).otherwise(1).cast("long")
+    return (
+        dealt.withColumn("salt", F.pmod(F.xxhash64(*deal_by), salts)),
+        copied.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
@@ -64,9 +82,7 @@ def salted_lookup(
     """
     hot = find_hot_keys(rows, keys)
     if hot is not None:
-        salts = F.when(hot, hot_key_pieces(rows.sparkSession)).otherwise(1).cast("long")
-        rows = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), salts))
-        lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        rows, lookup = add_salt(rows, lookup, hot, [row_id])
         keys = [*keys, "salt"]
     twins = {name: f"lookup_{name}" for name in keys}
     same_key = reduce(operator.and_, (F.equal_null(name, twin) for name, twin in twins.items()))

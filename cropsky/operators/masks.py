@@ -1,17 +1,19 @@
 """The mask that ties grid cells to regions or other areas."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsky.functions.coordinates import POINTS_PER_DEGREE
-from cropsky.operators.joins import fits_broadcast, row_bytes, sized_for_join
+from cropsky.operators.joins import add_salt, find_hot_keys, fits_broadcast, row_bytes
 from cropsky.operators.spans import interior_spans, span_points, span_width
 from cropsky.schemas import CELL, REGION
 from cropsky.workspace import materialize_measured
 
 POINT_BYTES_PER_TASK = 64 << 20
+CROWDED_AREAS = 1_000
 
 
 class Mask:
@@ -58,5 +60,19 @@ class Mask:
         return cells.where(self._in_band).join(F.broadcast(points), CELL, "left_semi")
 
     def attach(self, cells: DataFrame) -> DataFrame:
-        """Repeat each row for every area that holds its cell, with its keys and ``points``."""
-        return cells.join(sized_for_join(self.points(), self._size_bytes), CELL)
+        """Repeat each row for every area that holds its cell, with its keys and ``points``.
+
+        If the mask is too large to broadcast, the areas of a crowded cell go to several tasks.
+        """
+        if fits_broadcast(self._size_bytes):
+            return cells.join(F.broadcast(self.points()), CELL)
+        if self._is_crowded is None:
+            return cells.join(self.points().hint("merge"), CELL)
+        points, cells = add_salt(self.points(), cells, self._is_crowded, self.keys)
+        return cells.join(points.hint("merge"), [*CELL, "salt"]).drop("salt")
+
+    @cached_property
+    def _is_crowded(self) -> Column | None:
+        # Equal coordinates hash alike only if they have the same type.
+        place = [F.col(name).cast("double") for name in CELL]
+        return find_hot_keys(self.points(), place, CROWDED_AREAS)

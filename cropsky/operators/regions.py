@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cropsky.functions.coordinates import lattice_index_toward_zero
 from cropsky.functions.rings import is_usable_ring, ring_bounds
 from cropsky.operators.grids import drop_missing
+from cropsky.operators.joins import add_salt, find_hot_keys
 from cropsky.operators.masks import Mask
 from cropsky.operators.spans import (
     count_points,
@@ -16,7 +17,9 @@ from cropsky.operators.spans import (
     unite_spans,
 )
 from cropsky.schemas import CELL, REGION
-from cropsky.workspace import materialize
+from cropsky.workspace import materialize, shuffle_partitions
+
+STACKED_SHAPES = 500
 
 
 def first_rings(polygons: DataFrame) -> DataFrame:
@@ -104,14 +107,21 @@ def _shared_points(shapes: DataFrame) -> DataFrame:
     """The points that each shape has in common with itself and with others.
 
     Short pieces of spans meet on their lattice row and segment, so only shapes at the same place
-    are compared, and no point is ever listed.
+    are compared, and no point is ever listed. A place with many shapes goes to several tasks.
     """
-    pieces = cut_into_segments(shapes)
+    pieces, place = cut_into_segments(shapes), ["row", "segment"]
     renamed = {name: f"other_{name}" for name in ("shape", "west", "east")}
     others = pieces.withColumnsRenamed(renamed)
+    stacked = find_hot_keys(pieces, place, STACKED_SHAPES)
+    if stacked is not None:
+        place = [*place, "salt"]
+        # The count is fixed because few bytes make many pairs, so merging partitions would hurt.
+        tasks = shuffle_partitions(shapes.sparkSession)
+        sides = add_salt(pieces, others, stacked, ["shape"])
+        pieces, others = (side.repartition(tasks, *place) for side in sides)
     common = F.least("east", "other_east") - F.greatest("west", "other_west") + 1
     return (
-        pieces.join(others.hint("merge"), ["row", "segment"])
+        pieces.join(others.hint("merge"), place)
         .where(common > 0)
         .groupBy("shape", "other_shape")
         .agg(F.sum(common).alias("shared_points"))
