@@ -5,48 +5,29 @@ the tree is the add-one distribution over the whole vocabulary. Deeper contexts
 a time from the frequent sequences of the corpus, and are retained only where their next token
 diverges from what their suffix predicts. A token is scored in the longest retained context.
 
-A sequence is frequent from a share of all tokens on, which bounds the tree for broadcasting. The
-vocabulary has no bound, so it stays a table and its rare words are joined. Words are known by
-64-bit hashes.
+A sequence is frequent from a fixed count on, so the tree grows with the corpus and is a table. A
+text's score is a sum of one term for each of its sequences. The terms of the commonest sequences
+are sent to every task, and all others are joined. Words and sequences are known by 64-bit hashes.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.llm.arrays import offsets_of, sums_of
-from cropsky.llm.texts import TextFunction, Words, annotate, gather, hash_strings, split_words
-from cropsky.workspace import materialize, materialize_measured
+from cropsky.llm.arrays import offsets_of, scramble
+from cropsky.llm.texts import Words, annotate, gather, hash_strings, split_words
+from cropsky.workspace import materialize, materialize_counted, materialize_measured
 
 DISCOUNT = 0.75
-LEAST_SHARE = 1e-7
-
-
-@dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length.
-
-    Attributes:
-        keys: A word's hash, or else the position of the sequence without its last word, times the
-            number of frequent words, plus the position of that word.
-        counts: How often each occurs in training.
-        suffixes: The position of each without its first word, one level up.
-        probabilities: That of the last word after the others, in the longest retained context.
-        backoffs: As a context, the weight that each leaves to its suffix: 1 unless it is retained.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    probabilities: np.ndarray
-    backoffs: np.ndarray
+# Bounds on what a task holds. No score depends on them.
+BROADCAST_SEQUENCES = 500_000
+SIEVE_BLOCKS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -54,91 +35,128 @@ class SuffixTree:
     """A trained model.
 
     Attributes:
-        levels: The frequent words, pairs of words, and so on.
-        rare_words: The hash of every other ``word`` of the training texts, and its ``count``.
+        sequences: The ``key`` and ``count`` of every word (``is_word``) and of every longer
+            sequence that bears on a score, and the ``gain`` in log10 probability over the root
+            that each occurrence brings.
+        depth: The longest context, in tokens.
         tokens: The number of training tokens.
         vocabulary: The number of distinct ones.
     """
 
-    levels: tuple[Level, ...]
-    rare_words: DataFrame
+    sequences: DataFrame
+    depth: int
     tokens: int
     vocabulary: int
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    depth: int = 3,
-    min_share: float = 5e-7,
-    min_count: int = 5,
-    divergence: float = 1.0,
+    docs: DataFrame, depth: int = 3, min_count: int = 5, divergence: float = 1.0
 ) -> SuffixTree:
     """Count all whole texts, null ones as empty, with one pass for each level.
 
     Args:
         docs: The training documents. With none, every token has probability 1.
         depth: The longest context, in tokens.
-        min_share: The share of all tokens from which a sequence is frequent. No level has more than
-            its inverse in sequences.
-        min_count: The fewest occurrences of a frequent sequence.
+        min_count: The fewest occurrences of a frequent sequence, whatever the corpus's size.
         divergence: A context is retained if it gains this many times the Bayesian information
             criterion's price of its parameters.
     """
-    if min_share < LEAST_SHARE:
-        raise ValueError(f"min_share must be at least {LEAST_SHARE}, or the tree is too large")
+    counts = gather(docs, _count_words, "key long, count long")
     words, totals = materialize_measured(
-        _total_counts(docs, _count_words), tokens=F.sum("count"), vocabulary=F.count("*")
+        counts.groupBy("key").agg(F.sum("count").alias("count")),
+        tokens=F.sum("count"),
+        vocabulary=F.count("*"),
+        frequent=F.count_if(F.col("count") >= min_count),
     )
-    tokens, vocabulary = totals["tokens"] or 0, totals["vocabulary"]
-    is_frequent = F.col("count") >= max(min_count, min_share * tokens)
-
-    def frequent(sequences: DataFrame) -> list[np.ndarray]:
-        table = sequences.where(is_frequent).toArrow().sort_by("key")
-        return [table["key"].to_numpy(), table["count"].to_numpy()]
-
-    keys, counts = frequent(words)
-    roots = np.zeros(len(keys), np.int64)
-    add_one = (counts + 1) / (tokens + vocabulary + 1)
-    levels = [Level(pd.Index(keys), counts, roots, add_one, np.ones(len(keys)))]
-    price = divergence * np.log(tokens + 1) / 2
-    while len(levels) <= depth and len(levels[-1].keys):
-        extensions = _total_counts(docs, partial(_count_extensions, [lv.keys for lv in levels]))
-        levels[-1:] = _grow(levels, *frequent(extensions), price)
-    rare_words = words.where(~is_frequent).withColumnRenamed("key", "word")
-    return SuffixTree(tuple(levels), rare_words, tokens, vocabulary)
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    tokens, vocabulary, size = totals["tokens"] or 0, totals["vocabulary"], totals["frequent"]
+    price = float(divergence * np.log(tokens + 1) / 2)
+    add_one = (F.col("count") + 1) / (tokens + vocabulary + 1)
+    level = words.where(F.col("count") >= min_count).withColumn("probability", add_one)
+    terms, sieves = [words.withColumns({"gain": F.lit(0.0), "is_word": F.lit(True)})], []
+    while len(sieves) < depth and size:
+        sieves.append(_Sieve.of(level, size))
+        extensions, size = materialize_counted(_frequent_extensions(docs, level, sieves, min_count))
+        level, gains = _grow(extensions, price)
+        terms.append(gains.withColumn("is_word", F.lit(False)))
+    sequences = reduce(DataFrame.unionByName, terms).groupBy("key").agg(
+        F.max("count").alias("count"),
+        F.sum("gain").alias("gain"),
+        F.max("is_word").alias("is_word"),
+    )
+    return SuffixTree(materialize(sequences), len(sieves), tokens, vocabulary)
+
+
+def score_texts(
+    docs: DataFrame, tree: SuffixTree, broadcast_sequences: int = BROADCAST_SEQUENCES
+) -> DataFrame:
     """Score every whole text, and return one row for each input row, repeated or not.
 
     A null or empty text is the end mark alone. Null ids pass through, other columns are ignored,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. At most ``broadcast_sequences`` are looked up within
+    the tasks, and the others by a join.
 
     Returns:
         ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``base_score``, the log10
         probability under the root alone; ``score``, that under the whole tree.
     """
-    mass = tree.tokens + tree.vocabulary + 1
-    layout = "n_tokens long, base_score double, gain double, rare array<long>"
-    partly = annotate(docs.select("doc_id", "text"), partial(_score, tree.levels, mass), layout)
+    known, names = F.col("is_word").cast("long"), ("known", "log_counts", "gain")
+    terms = tree.sequences.withColumns(
+        {"known": known, "log_counts": known * F.log10(F.col("count") + 1)}
+    )
+    highest_rare, size = _rare_counts(terms, broadcast_sequences)
+    common = terms.where(F.col("count") > highest_rare).select("key", *names).toArrow()
+    rare = terms.where(F.col("count") <= highest_rare).select("key", *names)
+    keys, *values = (column.to_numpy() for column in common.columns)
+    score = partial(_score, pd.Index(keys), values, _Sieve.of(rare, size), tree.depth)
+    layout = "n_tokens long, known long, log_counts double, gain double, rare array<long>"
+    partly = annotate(docs.select("doc_id", "text"), score, layout)
     partly = materialize(partly.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    known = (
-        partly.select("row", F.explode("rare").alias("word"))
+    joined = (
+        partly.select("row", F.explode("rare").alias("key"))
         .hint("merge")
-        .join(tree.rare_words, "word")
+        .join(rare, "key")
         .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
+        .agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
     )
-    base_score = F.col("base_score") + F.coalesce("log_counts", F.lit(0.0))
-    return partly.withColumn("rare", F.size("rare")).join(known, "row", "left").select(
+
+    def total(name: str) -> Column:
+        return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
+
+    mass = tree.tokens + tree.vocabulary + 1
+    base_score = total("log_counts") - F.col("n_tokens") * F.log10(F.lit(mass))
+    return partly.join(joined, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("rare") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        total("known").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + total("gain")).alias("score"),
     )
 
 
+@dataclass(frozen=True)
+class _Sieve:
+    """A Bloom filter with two bits of one block per key.
+
+    It passes every key of its table, and more others the fuller it is. Those only cost time, since
+    the table itself is joined afterwards.
+    """
+
+    blocks: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, rows: int) -> "_Sieve":
+        blocks = np.zeros(min(rows // 2 + 1, SIEVE_BLOCKS), np.int64)
+        block = F.pmod(F.shiftright("key", 12), F.lit(len(blocks))).alias("block")
+        bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))")
+        filled = table.groupBy(block).agg(F.bit_or(bits).alias("bits")).toArrow()
+        blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(blocks)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63)
+        return self.blocks[(keys >> 12) % len(self.blocks)] & bits == bits
+
+
 def _tokenise(texts: pa.Array) -> Words:
     """The words of each text and then the end mark, which is the empty word."""
     words = split_words(texts)
@@ -147,110 +165,146 @@ def _tokenise(texts: pa.Array) -> Words:
     return Words(words.sizes + 1, codes, pa.concat_arrays([words.vocabulary, end]))
 
 
-def _total_counts(docs: DataFrame, count_slice: TextFunction) -> DataFrame:
-    counts = gather(docs, count_slice, "key long, count long")
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
-
-
 def _count_words(texts: pa.Array) -> list[np.ndarray]:
     tokens = _tokenise(texts)
     return [hash_strings(tokens.vocabulary), tokens.counts]
 
 
+def _keys_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """A sequence's key, from its keys without the last word and without the first."""
+    return scramble(scramble(contexts) + suffixes)
+
+
 class _Walk:
     """Follows all tokens of some texts down the levels at once.
 
     Attributes:
-        words: Each token's position among the frequent words, or -1.
-        sequences: The position in the current level of the sequence that ends with it, or -1.
+        places: The tokens at which a sequence of the current level ends.
+        keys: Those sequences.
     """
 
-    def __init__(self, frequent_words: pd.Index, texts: pa.Array):
+    def __init__(self, texts: pa.Array):
         self.tokens = _tokenise(texts)
-        self.hashes = hash_strings(self.tokens.vocabulary)
-        positions = frequent_words.get_indexer(self.hashes)
-        self.words = self.sequences = positions[self.tokens.codes]
-        self.firsts = offsets_of(self.tokens.sizes)[:-1]
-        self._before_first, self._width = positions[-1], len(frequent_words)
-
-    def contexts(self) -> np.ndarray:
-        """The position in the current level of the sequence just before each token, or -1."""
-        contexts = np.roll(self.sequences, 1)
-        contexts[self.firsts] = self._before_first
-        return contexts
-
-    def extensions(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the longer sequences whose two parts are both frequent."""
-        contexts = self.contexts()
-        places = np.flatnonzero((contexts >= 0) & (self.sequences >= 0))
-        return places, contexts[places] * self._width + self.words[places]
-
-    def descend(self, frequent: pd.Index) -> None:
-        """Go to the next level, which has these keys."""
-        places, keys = self.extensions()
-        self.sequences, self._before_first = np.full(len(self.words), -1), -1
-        self.sequences[places] = frequent.get_indexer(keys)
-
-
-def _count_extensions(levels: Sequence[pd.Index], texts: pa.Array) -> tuple[np.ndarray, ...]:
-    walk = _Walk(levels[0], texts)
-    for keys in levels[1:]:
-        walk.descend(keys)
-    return np.unique(walk.extensions()[1], return_counts=True)
-
-
-def _grow(
-    levels: Sequence[Level], keys: np.ndarray, counts: np.ndarray, price: float
-) -> tuple[Level, Level]:
-    """Test the last level's sequences as contexts, given their frequent extensions.
-
-    A context's gain is its count times the Kullback-Leibler divergence from what its suffix
-    predicts, with all other next words lumped together. A retained context discounts its counts
-    and leaves the rest of the probability to its suffix.
-    """
-    last = levels[-1]
-    contexts, suffixes = np.divmod(keys, len(levels[0].keys))
-    if len(levels) > 1:
-        suffixes = last.keys.get_indexer(last.suffixes[contexts] * len(levels[0].keys) + suffixes)
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(contexts, values, len(last.keys))
-
-    seen, expected = counts / last.counts[contexts], last.probabilities[suffixes]
-    other_seen, other_expected = (np.maximum(1 - per_context(p), 1e-15) for p in (seen, expected))
-    gain = per_context(seen * np.log(seen / expected))
-    gain = last.counts * (gain + other_seen * np.log(other_seen / other_expected))
-    retained = gain > per_context(np.full(len(keys), price))
+        hashes = hash_strings(self.tokens.vocabulary)
+        self.places, self.keys = np.arange(len(self.tokens.codes)), hashes[self.tokens.codes]
+        self._is_first = np.zeros(len(self.keys), bool)
+        self._is_first[offsets_of(self.tokens.sizes)[:-1]] = True
+        self._length = 1
+
+    def descend(self, frequent: _Sieve | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Go to the sequences of one more token whose two parts pass, and return those parts."""
+        kept = np.ones(len(self.keys), bool) if frequent is None else frequent.passes(self.keys)
+        kept &= np.roll(kept, 1)
+        # Before a first word comes the end mark of another text, and nothing further.
+        if self._length > 1:
+            kept &= (np.roll(self.places, 1) == self.places - 1) & ~self._is_first[self.places]
+        contexts, suffixes = np.roll(self.keys, 1)[kept], self.keys[kept]
+        self.places, self.keys = self.places[kept], _keys_of(contexts, suffixes)
+        self._length += 1
+        return contexts, suffixes
+
+
+def _count_extensions(sieves: Sequence[_Sieve], texts: pa.Array) -> list[np.ndarray]:
+    walk = _Walk(texts)
+    for sieve in sieves:
+        contexts, suffixes = walk.descend(sieve)
+    _, firsts, counts = np.unique(walk.keys, return_index=True, return_counts=True)
+    return [contexts[firsts], suffixes[firsts], counts]
+
+
+def _frequent_extensions(
+    docs: DataFrame, level: DataFrame, sieves: Sequence[_Sieve], min_count: int
+) -> DataFrame:
+    """The next level's sequences, with their context's count and what their suffix ``expected``."""
+
+    @F.arrow_udf("long")
+    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_keys_of(contexts.to_numpy(), suffixes.to_numpy()))
+
+    layout = "context long, suffix long, count long"
+    contexts = level.select(F.col("key").alias("context"), F.col("count").alias("context_count"))
+    suffixes = level.select(F.col("key").alias("suffix"), F.col("probability").alias("expected"))
+    return (
+        gather(docs, partial(_count_extensions, tuple(sieves)), layout)
+        .groupBy("context", "suffix")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= min_count)
+        .join(contexts, "context")
+        .join(suffixes, "suffix")
+        .withColumn("key", key("context", "suffix"))
+        .drop("suffix")
+    )
 
-    own = retained[contexts] * (counts - DISCOUNT) / last.counts[contexts]
-    backoffs = 1 - per_context(own)
-    probabilities = own + backoffs[contexts] * expected
-    grown = Level(pd.Index(keys), counts, suffixes, probabilities, np.ones(len(keys)))
-    return replace(last, backoffs=backoffs), grown
 
+def _grow(extensions: DataFrame, price: float) -> tuple[DataFrame, DataFrame]:
+    """Test the contexts of some frequent extensions.
 
-def _score(levels: Sequence[Level], mass: int, texts: pa.Array) -> list[np.ndarray | pa.Array]:
-    """Per text: its tokens, its base score if its rare words were unseen, what the contexts add to
-    that, and those rare words.
+    A context's evidence is its count times the Kullback-Leibler divergence from what its suffix
+    predicts, with all other next words lumped together. A retained context discounts its counts
+    and leaves the rest of the probability, its backoff, to its suffix.
 
-    A rare word always backs off to the root, so its gain does not depend on its count.
+    Returns:
+        The extensions with the ``probability`` of their last word, and the terms of a score. The
+        ``gain`` of a retained context is its backoff, which every next token pays. That of its
+        extensions is what then still lacks to their probability.
     """
-
-    def log_of(values: np.ndarray, absent: float) -> np.ndarray:
-        return np.log10(np.append(values, absent))
-
-    walk = _Walk(levels[0].keys, texts)
-    scores = base = log_of(levels[0].probabilities, 1 / mass)[walk.words]
-    for shorter, longer in pairwise(levels):
-        scores = scores + log_of(shorter.backoffs, 1)[walk.contexts()]
-        walk.descend(longer.keys)
-        found = np.flatnonzero(walk.sequences >= 0)
-        scores[found] = np.log10(longer.probabilities)[walk.sequences[found]]
-    is_rare, sizes = walk.words < 0, walk.tokens.sizes
-    rare = walk.hashes[walk.tokens.codes[is_rare]]
-    return [
-        sizes,
-        np.add.reduceat(base, walk.firsts),
-        np.add.reduceat(scores - base, walk.firsts),
-        pa.ListArray.from_arrays(offsets_of(sums_of(is_rare, sizes)), rare),
-    ]
+    count, context_count, expected = F.col("count"), F.col("context_count"), F.col("expected")
+    sums = extensions.groupBy("context", "context_count").agg(
+        F.count("*").alias("followers"),
+        F.sum(count).alias("count"),
+        F.sum(expected).alias("expected"),
+        F.sum(count * F.log(count / context_count / expected)).alias("evidence"),
+    )
+    other_seen, other_expected = (
+        F.greatest(1 - share, F.lit(1e-15)) for share in (count / context_count, expected)
+    )
+    evidence = F.col("evidence") + context_count * other_seen * F.log(other_seen / other_expected)
+    left_over = (context_count - count + DISCOUNT * F.col("followers")) / context_count
+    retained = materialize(
+        sums.where(evidence > price * F.col("followers")).select(
+            "context", "context_count", left_over.alias("backoff")
+        )
+    )
+    backed_off = F.col("backoff") * expected
+    probability = (count - DISCOUNT) / context_count + backed_off
+    level = materialize(
+        extensions.join(retained.drop("context_count"), "context", "left").select(
+            "key",
+            "count",
+            F.coalesce(probability, expected).alias("probability"),
+            F.log10(probability / backed_off).alias("gain"),
+        )
+    )
+    gains = level.select("key", "count", "gain").dropna()
+    return level, gains.union(retained.select("context", "context_count", F.log10("backoff")))
+
+
+def _rare_counts(sequences: DataFrame, common: int) -> tuple[int, int]:
+    """The least count that at most ``common`` sequences exceed, and how many do not exceed it."""
+    # There are fewer distinct counts than the square root of twice their sum.
+    sizes = sorted(sequences.groupBy("count").agg(F.count("*")).collect())
+    while sizes and sizes[-1][1] <= common:
+        common -= sizes.pop()[1]
+    return sizes[-1][0] if sizes else 0, sum(size for _, size in sizes)
+
+
+def _score(
+    common: pd.Index, terms: Sequence[np.ndarray], rare: _Sieve, depth: int, texts: pa.Array
+) -> list[np.ndarray | pa.Array]:
+    """Per text: its tokens, the sums of its common sequences' terms, and the keys to be joined."""
+    walk = _Walk(texts)
+    token_owners, waiting = walk.tokens.owners, []
+    sums = [np.zeros(len(texts), values.dtype) for values in terms]
+    for level in range(depth + 1):
+        if level:
+            walk.descend()
+        owners, positions = token_owners[walk.places], common.get_indexer(walk.keys)
+        found = np.flatnonzero(positions >= 0)
+        for total, values in zip(sums, terms, strict=True):
+            np.add.at(total, owners[found], values[positions[found]])
+        may_be_rare = (positions < 0) & rare.passes(walk.keys)
+        waiting.append((owners[may_be_rare], walk.keys[may_be_rare]))
+    owners, keys = map(np.concatenate, zip(*waiting, strict=True))
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    lists = pa.ListArray.from_arrays(offsets, keys[np.argsort(owners, kind="stable")])
+    return [walk.tokens.sizes, *sums, lists]

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cropsky.llm import suffix_tree
 from cropsky.llm.suffix_tree import DISCOUNT, fit_suffix_tree, score_texts
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, table
@@ -99,3 +100,25 @@ def test_no_training_repeated_rows_and_an_empty_table(spark):
     docs = table(spark, [(None, "a b")] * 2, "doc_id long, text string")
     assert_rows(score_texts(docs, tree), [(None, 3, 0, 0.0, 0.0)] * 2)
     assert score_texts(docs.limit(0), tree).collect() == []
+
+
+@pytest.mark.parametrize(("broadcast", "blocks"), [(0, 1), (20, suffix_tree.SIEVE_BLOCKS)])
+def test_scores_do_not_depend_on_what_tasks_hold(spark, training, monkeypatch, broadcast, blocks):
+    monkeypatch.setattr(suffix_tree, "SIEVE_BLOCKS", blocks)
+    texts = [*phrases(random.Random(6), 100), *ODD_TEXTS]
+    tree = fit_suffix_tree(documents(spark, training))
+    scored = score_texts(documents(spark, texts), tree, broadcast)
+    plain = PlainTree(training, depth=3, min_count=5)
+    assert_rows(scored, [(number, *plain.result(text)) for number, text in enumerate(texts)])
+
+
+def test_a_phrase_seen_five_times_counts_among_eleven_million_tokens(spark):
+    filler = spark.range(1100).select(F.repeat(F.lit("a "), 10_000).alias("text"))
+    tree = fit_suffix_tree(filler.union(documents(spark, ["hoar frost"] * 5).select("text")))
+    assert tree.tokens > 11_000_000
+    scored = score_texts(documents(spark, ["hoar frost"]), tree).first()
+    # Each token has its predecessor as context. Longer ones add too little to be retained.
+    mass, own = tree.tokens + tree.vocabulary + 1, 5 - DISCOUNT
+    hoar = (own + 2 * DISCOUNT * 6 / mass) / 1105
+    frost, end = ((own + DISCOUNT * (count + 1) / mass) / 5 for count in (5, 1105))
+    assert scored.score == pytest.approx(math.log10(hoar * frost * end))
