@@ -2,7 +2,8 @@
 
 Tokens are totalled per cell, which is one value of each margin, such as source, language and topic.
 Raking finds one factor per value such that the cells, sampled with the product of their factors,
-meet the targets of all margins at once (Deming and Stephan 1940). Only the totals are shuffled.
+meet the targets of all margins at once (Deming and Stephan 1940). Few cells are raked in memory and
+broadcast. Many stay a table, which takes the same steps and is joined to the documents.
 """
 
 import logging
@@ -16,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropsky.folders import ScratchFolder
 from cropsky.llm.training import uniform_draw
-from cropsky.workspace import materialize
+from cropsky.operators.joins import sized_for_join
+from cropsky.workspace import materialize, materialize_measured, scratch_folder
 
 log = logging.getLogger(__name__)
 
-MAX_CELLS = 500_000
+# The most that is raked in memory, and what a cell takes there besides its values.
+MEMORY_BYTES = 64 << 20
+CELL_BYTES = 128
 MAX_SWEEPS = 2_000
 TOLERANCE = 1e-6
 # Keeps the factors finite when targets are out of reach.
@@ -42,15 +47,12 @@ class Margin:
         column: Its values are compared as text.
         shares: The shares of some values. All others, null among them, have the rest together.
         exponent: Without ``shares``, a value's share follows its tokens to this power: 1 keeps the
-            corpus as it is, and 0 makes all values equal.
-        values: Without ``shares``, how many of the largest values get a share of their own. The
-            others and null count as one value.
+            corpus as it is, and 0 makes all values equal. Null is one more value.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     exponent: float = 0.7
-    values: int = 200
 
     def __post_init__(self):
         shares = list((self.shares or {}).values())
@@ -63,17 +65,23 @@ class Mixture:
     """Calibrated probabilities.
 
     Attributes:
-        names: For each margin's column, the values that are numbered from 1. All others are 0.
-        cells: One row of such numbers per cell.
-        probabilities: The chance that a document of each cell is taken.
+        margins: What makes a cell.
+        chances: Each ``cell``, which lists a value of every margin, and the ``probability`` that a
+            document of it is taken. Values that a margin's ``shares`` leave out are null.
+        size_bytes: About what ``chances`` takes in memory.
         miss: The most by which a value's tokens will miss their target, as a share of the budget.
     """
 
-    names: Mapping[str, Sequence[str]]
-    cells: np.ndarray
-    probabilities: np.ndarray
+    margins: Sequence[Margin]
+    chances: DataFrame
+    size_bytes: int
     miss: float
 
+    @property
+    def probabilities(self) -> np.ndarray:
+        """All chances, collected in the order of their cells."""
+        return self.chances.orderBy("cell").toArrow()["probability"].to_numpy()
+
 
 CORPUS_MARGINS = (Margin("source"), Margin("lang"), Margin("topic", exponent=0.85))
 
@@ -108,34 +116,25 @@ def calibrate(
     """
     if not margins or not 0 < budget <= 1:
         raise ValueError("a mixture needs a margin, and a budget above 0 and at most 1")
-    values = F.struct(*(F.col(m.column).cast("string").alias(m.column) for m in margins))
-    total = F.sum(F.greatest(tokens, F.lit(0))).alias("tokens")
-    totals = materialize(docs.groupBy(values.alias("values")).agg(total))
-    names = {margin.column: _named_values(totals, margin) for margin in margins}
-    per_cell = totals.groupBy(_cell(names, "values.").alias("cell")).agg(
-        F.sum("tokens").cast("double").alias("tokens")
-    )
-    table = per_cell.orderBy("cell").limit(MAX_CELLS + 1).toArrow()
-    if len(table) > MAX_CELLS:
-        raise ValueError(f"the margins make more than {MAX_CELLS} cells; name fewer values")
-    cells = table["cell"].combine_chunks().flatten().to_numpy().reshape(-1, len(margins))
-    supply = table["tokens"].to_numpy()
-    if not supply.sum():
-        return Mixture(names, cells, np.full(len(cells), float(budget)), 0.0)
-
-    supply = supply / (budget * supply.sum())
-    targets = [
-        _target_shares(margin, np.bincount(numbers, supply, len(names[margin.column]) + 1))
-        for margin, numbers in zip(margins, cells.T, strict=True)
-    ]
-    probabilities = rake(cells, supply, targets)
-    miss = max(
-        np.abs(np.bincount(numbers, supply * probabilities, len(target)) - target).max()
-        for numbers, target in zip(cells.T, targets, strict=True)
+    total = F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens")
+    totals, measures = materialize_measured(
+        docs.groupBy(_cell(margins).alias("cell")).agg(total),
+        tokens=F.sum("tokens"),
+        size=F.sum(F.octet_length(F.array_join("cell", "")) + CELL_BYTES),
     )
+    size = measures["size"] or 0
+    if not measures["tokens"]:
+        chances = totals.select("cell", F.lit(float(budget)).alias("probability"))
+        return Mixture(margins, chances, size, 0.0)
+
+    cells = totals.select("cell", (F.col("tokens") / (budget * measures["tokens"])).alias("supply"))
+    if size <= MEMORY_BYTES:
+        chances, miss = _fit_in_memory(cells, margins)
+    else:
+        chances, miss = _fit_in_tables(cells, margins, budget)
     if miss > 1e-3:
         log.warning("the corpus cannot meet all targets; one is off by %.3f of the budget", miss)
-    return Mixture(names, cells, probabilities, float(miss))
+    return Mixture(margins, chances, size, miss)
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -145,16 +144,13 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
     repeated rows stay or go together. Null, empty and long texts are drawn like any others. A row
     of a cell that the mixture was not calibrated on is not taken. An empty table gives no rows.
     """
-    cells = pa.array(list(mixture.cells), pa.list_(pa.int64()))
-    chances = docs.sparkSession.createDataFrame(
-        pa.table({"cell": cells, "probability": mixture.probabilities})
-    )
     rows = docs.drop("probability").select(
         F.struct("*").alias("row"),
-        _cell(mixture.names).alias("cell"),
+        _cell(mixture.margins).alias("cell"),
         uniform_draw(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    taken = rows.join(F.broadcast(chances), "cell").where(F.col("draw") < F.col("probability"))
+    chances = sized_for_join(mixture.chances, mixture.size_bytes)
+    taken = rows.join(chances, "cell").where(F.col("draw") < F.col("probability"))
     return taken.select("row.*", "probability")
 
 
@@ -208,17 +204,94 @@ def _target_shares(margin: Margin, supply: np.ndarray) -> np.ndarray:
     return flattened / flattened.sum()
 
 
-def _named_values(totals: DataFrame, margin: Margin) -> list[str]:
-    if margin.shares is not None:
-        return list(margin.shares)
-    sizes = totals.groupBy(F.col("values")[margin.column].alias("value")).sum("tokens").dropna()
-    largest = sizes.orderBy(F.desc("sum(tokens)"), "value").limit(margin.values)
-    return [row.value for row in largest.collect()]
+def _fit_in_memory(cells: DataFrame, margins: Sequence[Margin]) -> tuple[DataFrame, float]:
+    """Each cell's ``probability``, and the largest miss of a target."""
+    table = cells.orderBy("cell").toArrow()
+    values, supply = table["cell"].combine_chunks().flatten(), table["supply"].to_numpy()
+    numbered, targets = [], []
+    for place, margin in enumerate(margins):
+        names = pa.array([None, *(margin.shares or {})], values.type)
+        column = values.take(np.arange(place, len(values), len(margins)))
+        coded = pa.concat_arrays([names, column]).dictionary_encode(null_encoding="encode")
+        numbers = coded.indices.to_numpy()[len(names) :]
+        numbered.append(numbers)
+        targets.append(_target_shares(margin, np.bincount(numbers, supply, len(coded.dictionary))))
+    probabilities = rake(np.array(numbered, np.int64).T, supply, targets)
+    miss = max(
+        np.abs(np.bincount(numbers, supply * probabilities, len(target)) - target).max()
+        for numbers, target in zip(numbered, targets, strict=True)
+    )
+    chances = pa.table({"cell": table["cell"], "probability": probabilities})
+    return cells.sparkSession.createDataFrame(chances), float(miss)
+
 
+def _fit_in_tables(
+    cells: DataFrame, margins: Sequence[Margin], budget: float
+) -> tuple[DataFrame, float]:
+    """The result of ``_fit_in_memory`` for any number of cells, by the sweeps of ``rake``."""
+    spark, probability = cells.sparkSession, F.least("weight", F.lit(1.0))
+    # A value is a list of one, so that null joins like any other.
+    values = [F.slice("cell", place + 1, 1).alias("value") for place in range(len(margins))]
+    targets = [
+        _target_table(margin, cells.groupBy(value).agg(F.sum("supply").alias("supply")))
+        for margin, value in zip(margins, values, strict=True)
+    ]
 
-def _cell(names: Mapping[str, Sequence[str]], prefix: str = "") -> Column:
-    def number(column: str) -> Column:
-        known = F.lit(list(names[column])).cast("array<string>")
-        return F.coalesce(F.array_position(known, F.col(prefix + column).cast("string")), F.lit(0))
+    def progress(cells: DataFrame, value: Column, target: DataFrame) -> DataFrame:
+        reached = cells.groupBy(value).agg(F.sum(F.col("supply") * probability).alias("reached"))
+        return target.join(reached, "value", "left").fillna(0.0, "reached")
 
-    return F.array(*map(number, names))
+    factor = F.coalesce(F.try_divide("reachable", "reached"), F.lit(1.0)).alias("factor")
+    weight = F.least(F.col("weight") * F.col("factor"), F.lit(LARGEST_FACTOR)).alias("weight")
+    cells, work, steps = cells.withColumn("weight", F.lit(float(budget))), scratch_folder(spark), []
+    for _ in range(MAX_SWEEPS):
+        cells = cells.withColumn("before", probability)
+        for value, target in zip(values, targets, strict=True):
+            factors = progress(cells, value, target).select("value", factor)
+            scaled = cells.select("*", value).join(factors, "value")
+            scaled = scaled.select("cell", "supply", "before", weight)
+            steps.append(ScratchFolder(spark, work))
+            scaled.write.parquet(steps[-1].path)
+            cells = spark.read.schema(scaled.schema).parquet(steps[-1].path)
+            if len(steps) > 1:
+                steps.pop(0).remove()
+        if cells.agg(F.max(F.abs(probability - F.col("before")))).first()[0] < TOLERANCE**2:
+            break
+    largest_miss = F.max(F.abs(F.col("reached") - F.col("target")))
+    miss = max(
+        progress(cells, value, target).agg(largest_miss).first()[0]
+        for value, target in zip(values, targets, strict=True)
+    )
+    return cells.select("cell", probability.alias("probability")), miss
+
+
+def _target_table(margin: Margin, supplies: DataFrame) -> DataFrame:
+    """Each ``value``'s ``target``, and the ``reachable`` one that ``_within_supply`` would give."""
+    supply, target = F.col("supply"), F.col("target")
+    if margin.shares is None:
+        flattened = F.when(supply > 0, supply**margin.exponent).otherwise(0.0)
+        share = flattened / supplies.agg(F.sum(flattened)).first()[0]
+        targets = supplies.withColumn("target", share)
+    else:
+        names = pa.array([[name] for name in (None, *margin.shares)], pa.list_(pa.string()))
+        given = pa.table({"value": names, "target": _target_shares(margin, np.zeros(0))})
+        targets = supplies.join(supplies.sparkSession.createDataFrame(given), "value", "full")
+    targets, measures = materialize_measured(targets.fillna(0.0), total=F.sum(target))
+    scale, exhausted = 1.0, 0
+    while True:
+        is_short = target * scale > supply
+        short, taken, rest = targets.agg(
+            F.count_if(is_short), F.sum(F.when(is_short, supply)), F.sum(F.when(~is_short, target))
+        ).first()
+        if short <= exhausted or not rest:
+            reachable = F.least(target * scale, supply).alias("reachable")
+            return targets.select("value", "target", reachable)
+        scale, exhausted = (measures["total"] - taken) / rest, short
+
+
+def _cell(margins: Sequence[Margin]) -> Column:
+    def value(margin: Margin) -> Column:
+        text = F.col(margin.column).cast("string")
+        return text if margin.shares is None else F.when(text.isin(list(margin.shares)), text)
+
+    return F.array(*map(value, margins))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cropsky.llm import mixing
 from cropsky.llm.mixing import Margin, calibrate, mix_corpus, rake, sample_mixture
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, table
@@ -72,3 +73,26 @@ def test_tables_without_tokens(spark, rows):
 def test_shares_beyond_one_are_refused():
     with pytest.raises(ValueError, match="beyond 1"):
         Margin("source", {"web": 0.7, "books": 0.4})
+
+
+def test_each_of_a_thousand_sources_has_its_own_target(spark):
+    docs = table(spark, [(number, "x", f"site{number}", None) for number in range(1000)], COLUMNS)
+    mixture = calibrate(docs, [Margin("source")], F.lit(1), budget=0.5)
+    assert mixture.probabilities == pytest.approx([0.5] * 1000)
+    assert mixture.miss == pytest.approx(0)
+
+
+@pytest.mark.parametrize("lang", [Margin("lang"), Margin("lang", {"north": 0.45, "absent": 0.1})])
+def test_cells_beyond_memory_get_the_same_probabilities(spark, monkeypatch, lang):
+    sizes = {None: 900, "web": 90_000, "void": 0, **{f"site{n}": 1 + n for n in range(300)}}
+    cells = [(name, side, size) for name, size in sizes.items() for side in ("north", "south")]
+    docs = table(spark, [(n, "x", *cell) for n, cell in enumerate(cells)], f"{COLUMNS}, size long")
+    arguments = (docs, [Margin("source"), lang], F.col("size"))
+    in_memory = calibrate(*arguments)
+    monkeypatch.setattr(mixing, "MEMORY_BYTES", 0)
+    in_tables = calibrate(*arguments)
+    assert in_memory.probabilities.max() == pytest.approx(1)
+    assert in_tables.probabilities == pytest.approx(in_memory.probabilities)
+    assert in_tables.miss == pytest.approx(in_memory.miss)
+    taken = sample_mixture(docs, in_memory).select("doc_id").collect()
+    assert sorted(sample_mixture(docs, in_tables).select("doc_id").collect()) == sorted(taken)
