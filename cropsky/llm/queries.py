@@ -84,7 +84,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
 
 
-def similar_documents(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+def similar_documents(spark: SparkSession, data_dir: str, count_links: bool = True) -> DataFrame:
     """The groups of documents that share nine tenths of their three-word shingles."""
     similarity = Similarity(words=3, threshold=0.9)
     return jaccard_join(read_documents(spark, data_dir), similarity, count_links)

@@ -71,3 +71,9 @@ def test_the_search_has_a_recall_of_nine_tenths(spark, sample_dir):
     exact = {(query, other) for query, others in nearest if query % 20 == 0 for other in others}
     found = queries.nearest_embeddings(spark, sample_dir).select("query_id", "vec_id").collect()
     assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.9 * len(exact)
+
+
+def test_similar_documents_come_with_their_number_of_links(spark, sample_dir, docs):
+    rows = per_document(queries.similar_documents(spark, sample_dir), docs)
+    others = rows.groupby("component_id").doc_id.transform("size") - 1
+    assert rows.n_links.any() and rows.n_links.between(others.clip(upper=1), others).all()
