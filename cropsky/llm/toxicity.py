@@ -37,7 +37,6 @@ IDENTITY_TERMS = (
 STEM_LETTERS = (5, 7)
 # A feature is kept if its G statistic is as unlikely as one in a thousand by chance.
 MIN_EVIDENCE = 10.8
-FEATURES_PER_EXAMPLE = 256
 SWAPS_PER_SENTENCE = 4
 # A run of more characters than this without a stop is no sentence, and is not copied for swaps.
 LONGEST_SENTENCE = 2_000
@@ -76,8 +75,8 @@ def fit_toxicity_classifier(
         identity_terms: Single lower-case words whose exchange should not change a score.
         fairness: The weight of the mean squared change of logits, beside the mean log loss.
         sample_rows: The most labelled documents to learn from, and the most swapped sentences.
-        max_features: The most features to weigh. Those with the strongest evidence come first,
-            and a training example is described by its first ``FEATURES_PER_EXAMPLE``.
+            Each is held in memory with all the features that it has.
+        max_features: The most features to weigh. Those with the strongest evidence come first.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = labelled_sample(docs, marks.where(F.col("label").isin(0, 1)), sample_rows)
@@ -89,8 +88,7 @@ def fit_toxicity_classifier(
             partial(_describe, features),
             "features array<int>, counts array<int>",
         )
-        lists = (F.slice(name, 1, FEATURES_PER_EXAMPLE) for name in ("features", "counts"))
-        return found.withColumn(column, F.struct(*lists)).select(*rows.columns)
+        return found.withColumn(column, F.struct("features", "counts")).select(*rows.columns)
 
     ordered = sample.withColumn("draw", F.xxhash64("text", "label"))
     examples = described(ordered, "text").toArrow().sort_by("draw")

@@ -152,3 +152,12 @@ def test_empty_tables_give_an_undecided_model_and_no_rows(spark, fit, apply, unt
     model = fit(nothing, table(spark, [], "doc_id long, quality int, toxic int"))
     assert apply(nothing, model).collect() == []
     assert scores_of(apply(documents(spark, ["some text"]), model)).tolist() == [untrained]
+
+
+def test_every_feature_of_a_long_toxic_text_is_fitted(spark):
+    insults = " ".join(f"z{number}" for number in range(300))
+    texts = [f"{insults if number < 20 else 'fine'} n{number}" for number in range(40)]
+    labels = table(spark, [(n, int(n < 20)) for n in range(40)], "doc_id long, toxic int")
+    classifier = fit_toxicity_classifier(documents(spark, texts), labels)
+    # The 300 words and their 299 pairs always occur together, so they weigh the same.
+    assert classifier.weights == pytest.approx([classifier.weights[0]] * 599)
