@@ -47,7 +47,7 @@ from cropsky.sources.landing import stage_files
 from cropsky.sources.quarantine import report, report_rejected_files
 from cropsky.sources.region_files import region_records, scan_region_files
 from cropsky.sources.sql_tables import CatalogTable, fitting_facts, rebuild_table
-from cropsky.workspace import job_folder
+from cropsky.workspace import job_folder, materialize, scratch_scope
 
 
 def grid_file_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -252,13 +252,14 @@ def sort_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_key_mean(spark, data_dir).orderBy(*EXPORT_KEY)
 
 
+@scratch_scope()
 def csv_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the cleaned fact table, to hand its content to another system, and read it back.
 
     Rows are written as they are. Those that the format would alter are set aside instead.
     """
     folder = job_folder(spark, work_dir)
-    facts, altered = split_unexportable(retained_rows(read_history(spark, data_dir)))
+    facts, altered = split_unexportable(materialize(retained_rows(read_history(spark, data_dir))))
     report(altered, f"{folder}/unexportable_rows", "rows cannot be exported unchanged")
     return export_facts(facts, f"{folder}/history_export")
 

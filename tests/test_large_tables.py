@@ -91,6 +91,15 @@ def gathering_tasks(rows, capsys):
     return found and int(found[1])
 
 
+def test_pieces_are_sorted_like_a_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 10)
+    labels, dates = ["é", "a", None, "", "Z", "\U0001f33d", "Ａ"], [day(2), None, day(1)]
+    rows = [(datetime(2025, 1, 1), date, *[label] * 5, 1) for label in labels for date in dates]
+    facts = frame(spark, rows * 2, FACT_SCHEMA)
+    expected = facts.orderBy(*EXPORT_KEY).collect()
+    assert pieces.sorted_in_pieces(facts, EXPORT_KEY).collect() == expected
+
+
 def test_null_keys_are_equal_and_a_null_id_never_wins(spark):
     keys = [(None,) * 7, (None, day(1), *"abcde")]
     rows = [(2, *keys[0], None), (1, *keys[0], 1), (None, *keys[0], 3), (None, *keys[1], 4)]
@@ -103,3 +112,20 @@ def test_the_history_is_copied_with_little_shuffle_into_few_files(spark, history
         table.start_from(history)
     assert table.read().count() == ROWS
     assert len(table.read().inputFiles()) == 4
+
+
+def test_the_history_is_cleaned_only_once_for_its_export(spark, history, tmp_path, monkeypatch):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            cleaned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(
+        "cropsky.plans.steps.retained_rows",
+        lambda rows: retained_rows(rows).mapInArrow(counting, HISTORY_SCHEMA),
+    )
+    with shuffling_under(spark):
+        assert csv_sink(spark, str(tmp_path)).count() == FACTS
+    assert cleaned.value == FACTS
