@@ -129,3 +129,12 @@ def test_the_history_is_cleaned_only_once_for_its_export(spark, history, tmp_pat
     with shuffling_under(spark):
         assert csv_sink(spark, str(tmp_path)).count() == FACTS
     assert cleaned.value == FACTS
+
+
+def test_a_sql_table_is_cleaned_in_pieces_and_keeps_further_columns(spark, history, tmp_path):
+    table = CatalogTable(spark, name="large_weather")
+    table.create(f"{tmp_path}/sql", f"id BIGINT, {COLUMN_DEFINITION}, position DECIMAL(9, 2)")
+    table.append(history.withColumn("position", F.lit(1)))
+    with shuffling_under(spark):
+        MaintainedTable(table, str(tmp_path)).load(history.where("id < 10"))
+    assert_rows(table.read().agg(F.count("*"), F.count("position")), [(FACTS, FACTS - 10)])
