@@ -138,3 +138,9 @@ def test_a_sql_table_is_cleaned_in_pieces_and_keeps_further_columns(spark, histo
     with shuffling_under(spark):
         MaintainedTable(table, str(tmp_path)).load(history.where("id < 10"))
     assert_rows(table.read().agg(F.count("*"), F.count("position")), [(FACTS, FACTS - 10)])
+
+
+def test_the_tasks_of_the_normals_grow_with_the_grid(spark, small_tasks):
+    normals = daily_normals(grid(spark, "tmax"))
+    assert normals.rdd.getNumPartitions() == 10
+    assert normals.count() == CELLS * (99 + 14)
