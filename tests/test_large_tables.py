@@ -140,6 +140,16 @@ def test_a_sql_table_is_cleaned_in_pieces_and_keeps_further_columns(spark, histo
     assert_rows(table.read().agg(F.count("*"), F.count("position")), [(FACTS, FACTS - 10)])
 
 
+def test_a_late_row_shuffles_little_of_the_stored_indicators(spark, tmp_path):
+    square = [[-0.25, -0.25], [-0.25, 0.5], [0.5, 0.5], [0.5, -0.25]]
+    stacked = Mask.of_rings(rings(spark, dict.fromkeys(range(250), square)))
+    table = LiveIndicators(spark, str(tmp_path), stacked, ["tmax"])
+    table.add_batch(readings(spark, [("tmax", day(n), 0, 0, 1) for n in range(2, 41)]), 0)
+    with shuffling_under(spark):
+        table.add_batch(readings(spark, [("tmax", day(1), 0, 0, 1)]), 1)
+    assert table.read().count() == ROWS
+
+
 def test_the_tasks_of_the_normals_grow_with_the_grid(spark, small_tasks):
     normals = daily_normals(grid(spark, "tmax"))
     assert normals.rdd.getNumPartitions() == 10
