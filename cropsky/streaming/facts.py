@@ -7,8 +7,10 @@ order, so neither the order of batches nor a repeated batch changes the result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropsky.functions.dates import month_key
 from cropsky.functions.facts import is_forecast
 from cropsky.operators.history import forecast_rows, latest_rows
+from cropsky.operators.pieces import aggregate_in_pieces
 from cropsky.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_SCHEMA, NO_FILE
 from cropsky.sources.export_lines import parse_lines
 from cropsky.sources.fact_table import monthly_table
@@ -33,8 +35,8 @@ class RetainedHistory:
             self._table.expire()
             candidates = self._table.read_partitions_of(rows).unionByName(rows)
             observed = latest_rows(candidates).where(~is_forecast())
-            forecasts = forecast_rows(candidates).distinct()
-            self._table.replace_partitions(observed.unionByName(forecasts), label)
+            forecasts = aggregate_in_pieces(forecast_rows(candidates), [month_key("date")], {})
+            self._table.replace_partitions(observed.unionByName(forecasts), label, gathered=True)
 
 
 class CurrentFacts:

@@ -154,3 +154,11 @@ def test_the_tasks_of_the_normals_grow_with_the_grid(spark, small_tasks):
     normals = daily_normals(grid(spark, "tmax"))
     assert normals.rdd.getNumPartitions() == 10
     assert normals.count() == CELLS * (99 + 14)
+
+
+def test_a_batch_of_history_shuffles_little(spark, history, tmp_path):
+    table = RetainedHistory(spark, str(tmp_path))
+    forecast = (-1, datetime(2023, 1, 1), day(1), None, *"bcde", float("nan"))
+    with shuffling_under(spark):
+        table.add_batch(history.union(frame(spark, [forecast] * 2, HISTORY_SCHEMA)), 0)
+    assert table.read().count() == FACTS + 1
