@@ -162,3 +162,9 @@ def test_a_batch_of_history_shuffles_little(spark, history, tmp_path):
     with shuffling_under(spark):
         table.add_batch(history.union(frame(spark, [forecast] * 2, HISTORY_SCHEMA)), 0)
     assert table.read().count() == FACTS + 1
+
+
+def test_the_tasks_of_the_extremes_grow_with_the_grid(spark, small_tasks):
+    extremes = annual_extremes(grid(spark, "tmax"))
+    assert extremes.rdd.getNumPartitions() == 10
+    assert extremes.where("max_tmax = 6").count() == CELLS
