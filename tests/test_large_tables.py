@@ -168,3 +168,10 @@ def test_the_tasks_of_the_extremes_grow_with_the_grid(spark, small_tasks):
     extremes = annual_extremes(grid(spark, "tmax"))
     assert extremes.rdd.getNumPartitions() == 10
     assert extremes.where("max_tmax = 6").count() == CELLS
+
+
+def test_no_task_picks_more_than_its_share_of_the_latest_rows(history, small_tasks):
+    latest = latest_rows(history)
+    sizes = dict(latest.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) == 10 and max(sizes.values()) < FACTS / 5
+    assert_rows(latest.agg(F.min("id"), F.count("*")), [(FACTS, FACTS)])
