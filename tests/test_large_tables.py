@@ -175,3 +175,10 @@ def test_no_task_picks_more_than_its_share_of_the_latest_rows(history, small_tas
     sizes = dict(latest.groupBy(F.spark_partition_id()).count().collect())
     assert len(sizes) == 10 and max(sizes.values()) < FACTS / 5
     assert_rows(latest.agg(F.min("id"), F.count("*")), [(FACTS, FACTS)])
+
+
+def test_superseded_rows_are_found_with_little_shuffle(spark, history):
+    with shuffling_under(spark):
+        replaced = replaced_rows(history).collect()
+    pairs = sorted((row.id, row.superseded_by, row.new_value) for row in replaced)
+    assert pairs == [(number, number + FACTS, (number + FACTS) % 7) for number in range(FACTS)]
