@@ -182,3 +182,9 @@ def test_superseded_rows_are_found_with_little_shuffle(spark, history):
         replaced = replaced_rows(history).collect()
     pairs = sorted((row.id, row.superseded_by, row.new_value) for row in replaced)
     assert pairs == [(number, number + FACTS, (number + FACTS) % 7) for number in range(FACTS)]
+
+
+def test_the_ids_to_keep_are_found_with_little_shuffle(spark, history):
+    with shuffling_under(spark):
+        kept = retained_rows(history).select("id").collect()
+    assert sorted(row.id for row in kept) == list(range(FACTS, ROWS))
