@@ -55,7 +55,8 @@ class CurrentFacts:
         """Begin with each fact's latest row, unless the table has been written before."""
         if not self._table.log.finished():
             no_file = F.lit(None).cast("bigint")
-            self._table.replace(latest_rows(history).withColumn("file_id", no_file), "history")
+            latest = latest_rows(history).withColumn("file_id", no_file)
+            self._table.replace(latest, "history", gathered=True)
 
     def add_batch(self, lines: DataFrame, batch: int) -> None:
         """Upsert the lines of whole files: the latest file wins, and within it the last line."""
@@ -66,4 +67,4 @@ class CurrentFacts:
         last_lines = latest_rows(accepted, order=F.struct("file_id", "line_no")).drop("line_no")
         candidates = self._table.read_partitions_of(accepted).unionByName(last_lines)
         winners = latest_rows(candidates, order=F.coalesce("file_id", F.lit(NO_FILE)))
-        self._table.replace_partitions(winners, f"batch{batch}")
+        self._table.replace_partitions(winners, f"batch{batch}", gathered=True)

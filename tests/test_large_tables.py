@@ -188,3 +188,10 @@ def test_the_ids_to_keep_are_found_with_little_shuffle(spark, history):
     with shuffling_under(spark):
         kept = retained_rows(history).select("id").collect()
     assert sorted(row.id for row in kept) == list(range(FACTS, ROWS))
+
+
+def test_the_current_facts_start_with_little_shuffle(spark, history, tmp_path):
+    table = CurrentFacts(spark, str(tmp_path))
+    with shuffling_under(spark):
+        table.start_from(history)
+    assert table.read().count() == FACTS
