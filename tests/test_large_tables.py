@@ -195,3 +195,9 @@ def test_the_current_facts_start_with_little_shuffle(spark, history, tmp_path):
     with shuffling_under(spark):
         table.start_from(history)
     assert table.read().count() == FACTS
+
+
+def test_the_audit_of_runs_shuffles_little(spark, history):
+    with shuffling_under(spark):
+        (run,) = run_summaries(history).collect()
+    assert run[1:] == (ROWS, FACTS, 0, 0, FACTS, day(1), day(40), 0, ROWS - 1)
