@@ -201,3 +201,11 @@ def test_the_audit_of_runs_shuffles_little(spark, history):
     with shuffling_under(spark):
         (run,) = run_summaries(history).collect()
     assert run[1:] == (ROWS, FACTS, 0, 0, FACTS, day(1), day(40), 0, ROWS - 1)
+
+
+def test_a_stream_slides_no_window_but_the_sums(spark, mask, tmp_path, capsys):
+    table = LiveIndicators(spark, str(tmp_path), mask, ["precip"])
+    blocks = grids.cell_blocks(grid(spark, "precip")).withColumn("batch", F.col("first_day") % 2)
+    table._news(blocks, 1).explain()
+    sliding = re.findall(r"RowFrame, -(\d+), currentrow", capsys.readouterr().out)
+    assert sorted(sliding) == ["39", "9"]
