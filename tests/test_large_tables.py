@@ -209,3 +209,7 @@ def test_a_stream_slides_no_window_but_the_sums(spark, mask, tmp_path, capsys):
     table._news(blocks, 1).explain()
     sliding = re.findall(r"RowFrame, -(\d+), currentrow", capsys.readouterr().out)
     assert sorted(sliding) == ["39", "9"]
+
+
+def test_the_tasks_of_the_hot_dry_shares_grow_with_the_grid(spark, mask, small_tasks, capsys):
+    assert gathering_tasks(hot_dry_shares(grid(spark, "precip"), mask), capsys) == 10
