@@ -19,8 +19,10 @@ from cropsky.operators.grids import (
     union_all,
 )
 from cropsky.operators.masks import Mask
+from cropsky.operators.pieces import task_count
 from cropsky.schemas import CELL_SERIES, VARIABLES
 from cropsky.settings import RunSettings
+from cropsky.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -215,8 +217,10 @@ def zero_fill_calendar(daily: DataFrame, series: Sequence[str], count: str) -> D
     """Add the dates absent between each series' first and last row, with ``count`` set to 0."""
     last_covered = F.coalesce(F.date_sub(F.lead("date").over(by_date(series)), 1), "date")
     own_count = F.when(F.col("day") == F.col("date"), F.col(count)).otherwise(0)
+    daily = materialize(daily)
     return (
-        daily.withColumn("last_covered", last_covered)
+        daily.repartition(task_count(daily.sparkSession, daily.count()), *series)
+        .withColumn("last_covered", last_covered)
         .withColumn("day", F.explode(F.sequence("date", "last_covered")))
         .withColumns({count: own_count, "date": F.col("day")})
         .drop("day", "last_covered")

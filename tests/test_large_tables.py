@@ -213,3 +213,10 @@ def test_a_stream_slides_no_window_but_the_sums(spark, mask, tmp_path, capsys):
 
 def test_the_tasks_of_the_hot_dry_shares_grow_with_the_grid(spark, mask, small_tasks, capsys):
     assert gathering_tasks(hot_dry_shares(grid(spark, "precip"), mask), capsys) == 10
+
+
+def test_the_tasks_that_fill_calendars_grow_with_the_series(history, small_tasks):
+    counts = history.selectExpr("id div 40 AS series", "date_add(date, int(id % 40)) AS date")
+    filled = zero_fill_calendar(counts.withColumn("cells", F.lit(1)), ["series"], "cells")
+    assert filled.rdd.getNumPartitions() == 10
+    assert_rows(filled.agg(F.count("*"), F.sum("cells")), [(ROWS // 40 * 79, ROWS)])
