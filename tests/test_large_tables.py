@@ -91,6 +91,13 @@ def gathering_tasks(rows, capsys):
     return found and int(found[1])
 
 
+def test_an_import_shuffles_no_single_cell_days(spark, tmp_path):
+    store = GridStore(spark, str(tmp_path))
+    with shuffling_under(spark):
+        store.merge_readings(grid(spark, "tmax"))
+    assert store.read().count() == ROWS
+
+
 def test_pieces_are_sorted_like_a_whole_table(spark, monkeypatch):
     monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 10)
     labels, dates = ["é", "a", None, "", "Z", "\U0001f33d", "Ａ"], [day(2), None, day(1)]
