@@ -113,6 +113,15 @@ def test_null_keys_are_equal_and_a_null_id_never_wins(spark):
     assert_rows(latest_rows(frame(spark, rows, HISTORY_SCHEMA)), [rows[0], (None, *keys[1], None)])
 
 
+def test_a_restatement_shuffles_little(spark, history, tmp_path):
+    table = FactTable(spark, str(tmp_path))
+    table.start_from(history)
+    facts = history.where("id < 10")
+    with shuffling_under(spark):
+        table.restate(facts.select(*REGION), facts, "restated")
+    assert table.read().count() == FACTS - 30
+
+
 def test_the_history_is_copied_with_little_shuffle_into_few_files(spark, history, tmp_path):
     table = FactTable(spark, str(tmp_path))
     with shuffling_under(spark):
