@@ -227,6 +227,11 @@ def test_a_stream_slides_no_window_but_the_sums(spark, mask, tmp_path, capsys):
     assert sorted(sliding) == ["39", "9"]
 
 
+def test_retention_shuffles_little(spark, history, tmp_path):
+    with shuffling_under(spark):
+        assert history_retention(spark, str(tmp_path)).count() == FACTS
+
+
 def test_the_tasks_of_the_hot_dry_shares_grow_with_the_grid(spark, mask, small_tasks, capsys):
     assert gathering_tasks(hot_dry_shares(grid(spark, "precip"), mask), capsys) == 10
 
