@@ -122,6 +122,13 @@ def test_a_restatement_shuffles_little(spark, history, tmp_path):
     assert table.read().count() == FACTS - 30
 
 
+def test_a_year_is_exported_and_loaded_with_little_shuffle(spark, history, tmp_path):
+    table = FactTable(spark, str(tmp_path))
+    with shuffling_under(spark):
+        table.load(export_facts(history, f"{tmp_path}/export"), "year")
+    assert table.read().count() == ROWS
+
+
 def test_the_history_is_copied_with_little_shuffle_into_few_files(spark, history, tmp_path):
     table = FactTable(spark, str(tmp_path))
     with shuffling_under(spark):
