@@ -220,6 +220,12 @@ def test_the_current_facts_start_with_little_shuffle(spark, history, tmp_path):
     assert table.read().count() == FACTS
 
 
+def test_an_incremental_load_shuffles_little(spark, history, tmp_path):
+    history.where("id < 10").drop("id").write.parquet(f"{tmp_path}/run_facts.parquet")
+    with shuffling_under(spark):
+        assert incremental_load(spark, str(tmp_path)).where(f"id >= {ROWS}").count() == 10
+
+
 def test_the_audit_of_runs_shuffles_little(spark, history):
     with shuffling_under(spark):
         (run,) = run_summaries(history).collect()
