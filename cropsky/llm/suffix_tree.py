@@ -17,6 +17,7 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ DISCOUNT = 0.75
 # Bounds on what a task holds. No score depends on them.
 BROADCAST_SEQUENCES = 500_000
 SIEVE_BLOCKS = 1 << 21
+TOKENS_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,8 @@ def fit_suffix_tree(
     terms, sieves = [words.withColumns({"gain": F.lit(0.0), "is_word": F.lit(True)})], []
     while len(sieves) < depth and size:
         sieves.append(_Sieve.of(level, size))
-        extensions, size = materialize_counted(_frequent_extensions(docs, level, sieves, min_count))
+        frequent = _frequent_extensions(docs, level, sieves, min_count, tokens)
+        extensions, size = materialize_counted(frequent)
         level, gains = _grow(extensions, price)
         terms.append(gains.withColumn("is_word", F.lit(False)))
     sequences = reduce(DataFrame.unionByName, terms).groupBy("key").agg(
@@ -204,16 +207,24 @@ class _Walk:
         return contexts, suffixes
 
 
-def _count_extensions(sieves: Sequence[_Sieve], texts: pa.Array) -> list[np.ndarray]:
+def _count_extensions(
+    sieves: Sequence[_Sieve], buckets: int, texts: pa.Array
+) -> list[np.ndarray | pa.Array]:
+    """Per hash bucket of the sequences: the lists of their contexts, suffixes and counts."""
     walk = _Walk(texts)
     for sieve in sieves:
         contexts, suffixes = walk.descend(sieve)
-    _, firsts, counts = np.unique(walk.keys, return_index=True, return_counts=True)
-    return [contexts[firsts], suffixes[firsts], counts]
+    keys, firsts, counts = np.unique(walk.keys, return_index=True, return_counts=True)
+    # Equal contexts side by side take little room in the shuffle.
+    order = np.argsort(keys % buckets << 32 | contexts[firsts] & 0xFFFFFFFF)
+    sizes = np.bincount(keys % buckets)
+    filled = np.flatnonzero(sizes)
+    offsets, columns = offsets_of(sizes[filled]), (contexts[firsts], suffixes[firsts], counts)
+    return [filled, *(pa.ListArray.from_arrays(offsets, column[order]) for column in columns)]
 
 
 def _frequent_extensions(
-    docs: DataFrame, level: DataFrame, sieves: Sequence[_Sieve], min_count: int
+    docs: DataFrame, level: DataFrame, sieves: Sequence[_Sieve], min_count: int, tokens: int
 ) -> DataFrame:
     """The next level's sequences, with their context's count and what their suffix ``expected``."""
 
@@ -221,14 +232,21 @@ def _frequent_extensions(
     def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
         return pa.array(_keys_of(contexts.to_numpy(), suffixes.to_numpy()))
 
-    layout = "context long, suffix long, count long"
+    def add_up(bucket: pa.Table) -> pa.Table:
+        names = ["context", "suffix", "count"]
+        rows = pa.table([pc.list_flatten(bucket[name]) for name in names], names)
+        totals = rows.group_by(names[:2], use_threads=False).aggregate([("count", "sum")])
+        totals = totals.rename_columns({"count_sum": "count"})
+        return totals.filter(pc.greater_equal(totals["count"], min_count))
+
+    buckets = tokens // TOKENS_PER_BUCKET + 1
+    layout = "bucket long, context array<long>, suffix array<long>, count array<long>"
     contexts = level.select(F.col("key").alias("context"), F.col("count").alias("context_count"))
     suffixes = level.select(F.col("key").alias("suffix"), F.col("probability").alias("expected"))
     return (
-        gather(docs, partial(_count_extensions, tuple(sieves)), layout)
-        .groupBy("context", "suffix")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
+        gather(docs, partial(_count_extensions, tuple(sieves), buckets), layout)
+        .groupBy("bucket")
+        .applyInArrow(add_up, "context long, suffix long, count long")
         .join(contexts, "context")
         .join(suffixes, "suffix")
         .withColumn("key", key("context", "suffix"))

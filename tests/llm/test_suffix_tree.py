@@ -122,3 +122,12 @@ def test_a_phrase_seen_five_times_counts_among_eleven_million_tokens(spark):
     hoar = (own + 2 * DISCOUNT * 6 / mass) / 1105
     frost, end = ((own + DISCOUNT * (count + 1) / mass) / 5 for count in (5, 1105))
     assert scored.score == pytest.approx(math.log10(hoar * frost * end))
+
+
+def test_counts_travel_in_buckets_and_no_score_depends_on_them(spark, training, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_BUCKET", 200)
+    texts = [*phrases(random.Random(7), 100), *ODD_TEXTS]
+    tree = fit_suffix_tree(documents(spark, training).repartition(3))
+    plain = PlainTree(training, depth=3, min_count=5)
+    expected = [(number, *plain.result(text)) for number, text in enumerate(texts)]
+    assert_rows(score_texts(documents(spark, texts), tree), expected)
