@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from cropsky.operators.facts import content_label, export_rows
+from cropsky.operators.pieces import sorted_in_pieces
 from cropsky.plans.common import read_history
 from cropsky.schemas import EXPORT_KEY
 from cropsky.sources.exports import export_facts
@@ -101,7 +102,7 @@ def sql_table_append_clean(
     lines.add(read_table(spark, data_dir, "export_files"))
     for load in lines.loads():
         if load not in done:
-            maintained.load(lines.read(load).orderBy("file_id", "line_no"), load)
+            maintained.load(sorted_in_pieces(lines.read(load), ["file_id", "line_no"]), load)
     return sql_table.read()
 
 

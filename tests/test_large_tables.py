@@ -13,7 +13,7 @@ from cropsky.operators.exposure import hot_dry_shares
 from cropsky.operators.history import latest_rows, replaced_rows, retained_rows, run_summaries
 from cropsky.operators.indicators import zero_fill_calendar
 from cropsky.operators.masks import Mask
-from cropsky.plans.loads import history_retention, incremental_load
+from cropsky.plans.loads import history_retention, incremental_load, sql_table_append_clean
 from cropsky.plans.steps import csv_sink
 from cropsky.schemas import EXPORT_KEY, FACT_SCHEMA, HISTORY_SCHEMA, REGION
 from cropsky.sources.exports import export_facts
@@ -254,3 +254,18 @@ def test_the_tasks_that_fill_calendars_grow_with_the_series(history, small_tasks
     filled = zero_fill_calendar(counts.withColumn("cells", F.lit(1)), ["series"], "cells")
     assert filled.rdd.getNumPartitions() == 10
     assert_rows(filled.agg(F.count("*"), F.sum("cells")), [(ROWS // 40 * 79, ROWS)])
+
+
+def test_delivered_lines_are_numbered_in_order_by_many_tasks(spark, history, tmp_path, small_tasks):
+    def export(values):
+        lines = (f"2023-01-01 00:00:00|2024-01-01|TMAX|Land|New||Corn|{n}\n" for n in values)
+        return "header\n" + "".join(lines)
+
+    files = [(2, "a.csv", export(range(FACTS, ROWS))), (1, "b.csv", export(range(FACTS)))]
+    deliveries = spark.createDataFrame(files, "file_id long, file_name string, content string")
+    deliveries.write.parquet(f"{tmp_path}/export_files.parquet")
+    new = sql_table_append_clean(spark, str(tmp_path)).where(f"id >= {ROWS}")
+    ids, values = zip(*sorted(new.select("id", "value").collect()), strict=True)
+    assert values == tuple(range(ROWS))
+    # Each task hands out one unbroken run of ids.
+    assert len(set(ids) - {number + 1 for number in ids}) == 10
