@@ -1,6 +1,7 @@
 """What keeps the shuffles and the tasks small when the tables are large."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -269,3 +270,20 @@ def test_delivered_lines_are_numbered_in_order_by_many_tasks(spark, history, tmp
     assert values == tuple(range(ROWS))
     # Each task hands out one unbroken run of ids.
     assert len(set(ids) - {number + 1 for number in ids}) == 10
+
+
+def test_a_large_grid_is_gathered_before_it_is_folded(spark, monkeypatch, capsys):
+    rows = [("tmax", day(1), 0, 0, -5), ("tmax", day(2), 9, None, None), ("tmax", None, 0, 0, 50)]
+    odd = readings(spark, [*rows, ("precip", day(3), 9, None, 0.5)] * 2)
+    cells = grid(spark, "tmax").unionByName(odd)
+
+    def results():
+        return annual_extremes(cells), grids.drop_repeats(cells, gather=True)
+
+    expected = [Counter(result.collect()) for result in results()]
+    monkeypatch.setattr(grids, "CELL_DAYS_PER_TASK", ROWS // 10)
+    for result, same_rows in zip(results(), expected, strict=True):
+        result.explain()
+        _, below_the_shuffle = capsys.readouterr().out.split("Exchange")
+        assert "Aggregate" not in below_the_shuffle
+        assert Counter(result.collect()) == same_rows
