@@ -8,6 +8,7 @@ from cropsky.functions.dates import month_start
 from cropsky.functions.windows import so_far
 from cropsky.operators.catalog import Catalog, within_seasons
 from cropsky.operators.grids import (
+    cell_day_tasks,
     clamp_precip,
     drop_missing,
     fill_missing,
@@ -73,19 +74,21 @@ def hot_dry_shares(readings: DataFrame, mask: Mask) -> DataFrame:
     cleaned = clamp_precip(fill_missing(mask.clip(readings)))
     flagged = side_by_side(cleaned, ["tmax", "precip"], gather=True).select(
         *CELL,
+        "neighbourhood",
         "date",
         HI35.is_met(F.col("tmax")).alias("hot"),
         PL40.is_met(F.col("precip")).alias("dry"),
     )
-    hot, dry, points = F.col("hot"), F.col("dry"), F.max("points")
+    states = {"hot": F.col("hot"), "dry": F.col("dry"), "hot_dry": F.col("hot") & F.col("dry")}
+    area_day = [*mask.keys, "date"]
+    # Each neighbourhood is counted where it lies. The tasks that add those up grow with the grid.
     return (
         mask.attach(flagged)
-        .groupBy(*mask.keys, "date")
-        .agg(
-            (F.count_if(hot) / points).alias("hot_share"),
-            (F.count_if(dry) / points).alias("dry_share"),
-            (F.count_if(hot & dry) / points).alias("hot_dry_share"),
-        )
+        .groupBy("neighbourhood", *area_day, "points")
+        .agg(*(F.count_if(state).alias(name) for name, state in states.items()))
+        .repartition(cell_day_tasks(readings.sparkSession, readings.count()), *area_day)
+        .groupBy(*area_day)
+        .agg(*((F.sum(name) / F.max("points")).alias(f"{name}_share") for name in states))
     )
 
 

@@ -287,3 +287,13 @@ def test_a_large_grid_is_gathered_before_it_is_folded(spark, monkeypatch, capsys
         _, below_the_shuffle = capsys.readouterr().out.split("Exchange")
         assert "Aggregate" not in below_the_shuffle
         assert Counter(result.collect()) == same_rows
+
+
+def test_the_tasks_that_add_up_hot_and_dry_cells_grow_with_the_grid(spark, mask, small_tasks):
+    rain = grid(spark, "precip").withColumn("value", F.expr("double(lat >= 1)"))
+    heat = grid(spark, "tmax").withColumn("value", 36 - F.col("lon"))
+    shares = hot_dry_shares(rain.union(heat), mask)
+    assert shares.rdd.getNumPartitions() == 20
+    points = 27 * 27
+    expected = [(80 / points, 0.0, 0.0, 39), (80 / points, 80 / points, 16 / points, 61)]
+    assert_rows(shares.groupBy("hot_share", "dry_share", "hot_dry_share").count(), expected)
