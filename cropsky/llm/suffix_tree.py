@@ -8,28 +8,54 @@ diverges from what their suffix predicts. A token is scored in the longest retai
 A sequence is frequent from a fixed count on, so the tree grows with the corpus and is a table. A
 text's score is a sum of one term for each of its sequences. The terms of the commonest sequences
 are sent to every task, and all others are joined. Words and sequences are known by 64-bit hashes.
+
+Those hashes take several times the room of the text. They are therefore shuffled in compressed
+packets, and only one level of the tree or one share of the scored texts is on disk at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsky.llm.arrays import offsets_of, scramble
-from cropsky.llm.texts import Words, annotate, gather, hash_strings, split_words
-from cropsky.workspace import materialize, materialize_counted, materialize_measured
+from cropsky.llm.arrays import offsets_of, run_starts, scramble
+from cropsky.llm.packets import (
+    PACKET_LAYOUT,
+    Columns,
+    bucket_of,
+    by_bucket,
+    end_to_end,
+    enlarged,
+    pack,
+    unpack,
+)
+from cropsky.llm.texts import TextFunction, Words, annotate, gather, hash_strings, split_words
+from cropsky.operators.pieces import task_count
+from cropsky.workspace import (
+    materialize,
+    materialize_measured,
+    materialize_step,
+    short_lived_shuffles,
+)
 
 DISCOUNT = 0.75
-# Bounds on what a task holds. No score depends on them.
+# Bounds on what a task and the disk hold. No score depends on them.
 BROADCAST_SEQUENCES = 500_000
 SIEVE_BLOCKS = 1 << 21
 TOKENS_PER_BUCKET = 1_000_000
+SCORING_SHARES = 3
+
+_SUMS = ("known", "log_counts", "gain")
+_SUMS_LAYOUT = "known long, log_counts double, gain double"
 
 
 @dataclass(frozen=True)
@@ -64,29 +90,37 @@ def fit_suffix_tree(
             criterion's price of its parameters.
     """
     counts = gather(docs, _count_words, "key long, count long")
-    words, totals = materialize_measured(
-        counts.groupBy("key").agg(F.sum("count").alias("count")),
-        tokens=F.sum("count"),
-        vocabulary=F.count("*"),
-        frequent=F.count_if(F.col("count") >= min_count),
-    )
-    tokens, vocabulary, size = totals["tokens"] or 0, totals["vocabulary"], totals["frequent"]
+    with short_lived_shuffles(docs.sparkSession):
+        words, totals = materialize_measured(
+            counts.groupBy("key").agg(F.sum("count").alias("count")),
+            tokens=F.sum("count"),
+            vocabulary=F.count("*"),
+        )
+    spark, tokens, vocabulary = docs.sparkSession, totals["tokens"] or 0, totals["vocabulary"]
     price = float(divergence * np.log(tokens + 1) / 2)
-    add_one = (F.col("count") + 1) / (tokens + vocabulary + 1)
-    level = words.where(F.col("count") >= min_count).withColumn("probability", add_one)
-    terms, sieves = [words.withColumns({"gain": F.lit(0.0), "is_word": F.lit(True)})], []
-    while len(sieves) < depth and size:
-        sieves.append(_Sieve.of(level, size))
+    sieves = []
+
+    def next_level(level: DataFrame) -> DataFrame:
         frequent = _frequent_extensions(docs, level, sieves, min_count, tokens)
-        extensions, size = materialize_counted(frequent)
-        level, gains = _grow(extensions, price)
-        terms.append(gains.withColumn("is_word", F.lit(False)))
-    sequences = reduce(DataFrame.unionByName, terms).groupBy("key").agg(
-        F.max("count").alias("count"),
-        F.sum("gain").alias("gain"),
-        F.max("is_word").alias("is_word"),
-    )
-    return SuffixTree(materialize(sequences), len(sieves), tokens, vocabulary)
+        return _grow(materialize(frequent), price)
+
+    def all_terms() -> DataFrame:
+        add_one = (F.col("count") + 1) / (tokens + vocabulary + 1)
+        level = words.where(F.col("count") >= min_count).withColumn("probability", add_one)
+        terms = [words.withColumns({"gain": F.lit(0.0), "is_word": F.lit(True)})]
+        while len(sieves) < depth and (size := level.count()):
+            sieves.append(_Sieve.of(level, size))
+            grown = materialize_step(spark, partial(next_level, level))
+            level = grown.dropna(subset="probability")
+            terms.append(grown.drop("probability").dropna().withColumn("is_word", F.lit(False)))
+        return reduce(DataFrame.unionByName, terms).groupBy("key").agg(
+            F.max("count").alias("count"),
+            F.sum("gain").alias("gain"),
+            F.max("is_word").alias("is_word"),
+        )
+
+    sequences = materialize_step(spark, all_terms)
+    return SuffixTree(sequences, len(sieves), tokens, vocabulary)
 
 
 def score_texts(
@@ -102,25 +136,42 @@ def score_texts(
         ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``base_score``, the log10
         probability under the root alone; ``score``, that under the whole tree.
     """
-    known, names = F.col("is_word").cast("long"), ("known", "log_counts", "gain")
-    terms = tree.sequences.withColumns(
-        {"known": known, "log_counts": known * F.log10(F.col("count") + 1)}
-    )
-    highest_rare, size = _rare_counts(terms, broadcast_sequences)
-    common = terms.where(F.col("count") > highest_rare).select("key", *names).toArrow()
-    rare = terms.where(F.col("count") <= highest_rare).select("key", *names)
+    spark, word_count = docs.sparkSession, F.col("is_word").cast("long") * F.col("count")
+    columns = ("key", word_count.alias("word_count"), "gain")
+    highest_rare, size = _rare_counts(tree.sequences, broadcast_sequences)
+    common = tree.sequences.where(F.col("count") > highest_rare).select(*columns).toArrow()
+    rare = tree.sequences.where(F.col("count") <= highest_rare).select(*columns)
     keys, *values = (column.to_numpy() for column in common.columns)
-    score = partial(_score, pd.Index(keys), values, _Sieve.of(rare, size), tree.depth)
-    layout = "n_tokens long, known long, log_counts double, gain double, rare array<long>"
-    partly = annotate(docs.select("doc_id", "text"), score, layout)
-    partly = materialize(partly.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    joined = (
-        partly.select("row", F.explode("rare").alias("key"))
-        .hint("merge")
-        .join(rare, "key")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
+    sieve = _Sieve.of(rare, size)
+    model = spark.sparkContext.broadcast((pd.Index(keys), _terms_of(*values), sieve.blocks))
+    score = partial(_score, model, tree.depth)
+    # A full sieve leaves the sequences of every level to the join, so the shares must be smaller.
+    shares = round(SCORING_SHARES * (1 + tree.depth * sieve.leak))
+    shares = min(shares, size // BROADCAST_SEQUENCES + 1)
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(shares))
+    steps = (
+        partial(_score_share, docs.where(share == number), tree, score, rare, size)
+        for number in range(shares)
+    )
+    scored = [materialize_step(spark, step) for step in steps]
+    model.unpersist()
+    return reduce(DataFrame.unionByName, scored)
+
+
+def _score_share(
+    docs: DataFrame, tree: SuffixTree, score: TextFunction, rare: DataFrame, size: int
+) -> DataFrame:
+    """Complete what ``score`` finds within the tasks by the ``size`` terms of ``rare``."""
+    layout = f"n_tokens long, {_SUMS_LAYOUT}, rare binary"
+    partly, totals = materialize_measured(
+        annotate(docs.select("doc_id", "text"), score, layout)
+        .drop("text")
+        .withColumn("row", F.monotonically_increasing_id()),
+        key_bytes=F.sum(F.octet_length("rare")),
     )
+    keys = (totals["key_bytes"] or 0) // 8
+    buckets = task_count(docs.sparkSession, max(size, keys), TOKENS_PER_BUCKET)
+    joined = _rare_sums(partly.select("row", "rare"), rare, buckets)
 
     def total(name: str) -> Column:
         return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
@@ -149,15 +200,20 @@ class _Sieve:
     @classmethod
     def of(cls, table: DataFrame, rows: int) -> "_Sieve":
         blocks = np.zeros(min(rows // 2 + 1, SIEVE_BLOCKS), np.int64)
-        block = F.pmod(F.shiftright("key", 12), F.lit(len(blocks))).alias("block")
+        block = F.shiftright(F.shiftrightunsigned("key", 32) * len(blocks), 32).alias("block")
         bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))")
         filled = table.groupBy(block).agg(F.bit_or(bits).alias("bits")).toArrow()
         blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
         return cls(blocks)
 
+    @property
+    def leak(self) -> float:
+        """About what share of all other keys passes."""
+        return float(np.bitwise_count(self.blocks.view(np.uint64)).mean() / 64) ** 2
+
     def passes(self, keys: np.ndarray) -> np.ndarray:
         bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63)
-        return self.blocks[(keys >> 12) % len(self.blocks)] & bits == bits
+        return self.blocks[bucket_of(keys, len(self.blocks))] & bits == bits
 
 
 def _tokenise(texts: pa.Array) -> Words:
@@ -207,54 +263,72 @@ class _Walk:
         return contexts, suffixes
 
 
-def _count_extensions(
-    sieves: Sequence[_Sieve], buckets: int, texts: pa.Array
-) -> list[np.ndarray | pa.Array]:
-    """Per hash bucket of the sequences: the lists of their contexts, suffixes and counts."""
+def _extensions(sieves: Sequence[_Sieve], texts: pa.Array) -> Columns:
+    """The key, context and suffix of each occurrence of a sequence that may be frequent."""
     walk = _Walk(texts)
     for sieve in sieves:
         contexts, suffixes = walk.descend(sieve)
-    keys, firsts, counts = np.unique(walk.keys, return_index=True, return_counts=True)
-    # Equal contexts side by side take little room in the shuffle.
-    order = np.argsort(keys % buckets << 32 | contexts[firsts] & 0xFFFFFFFF)
-    sizes = np.bincount(keys % buckets)
-    filled = np.flatnonzero(sizes)
-    offsets, columns = offsets_of(sizes[filled]), (contexts[firsts], suffixes[firsts], counts)
-    return [filled, *(pa.ListArray.from_arrays(offsets, column[order]) for column in columns)]
+    return walk.keys, contexts, suffixes
 
 
 def _frequent_extensions(
     docs: DataFrame, level: DataFrame, sieves: Sequence[_Sieve], min_count: int, tokens: int
 ) -> DataFrame:
-    """The next level's sequences, with their context's count and what their suffix ``expected``."""
+    """The next level's sequences, with their context's count and what their suffix ``expected``.
+
+    The commonest contexts and suffixes are shuffled as their ranks from 1, and all others as 0
+    and their key.
+    """
+    highest_rare, _ = _rare_counts(level, BROADCAST_SEQUENCES)
+    common = level.where(F.col("count") > highest_rare).select("key", "count").toArrow()
+    ranked = common.sort_by([("count", "descending")])["key"].to_numpy()
+    buckets = tokens // TOKENS_PER_BUCKET + 1
 
-    @F.arrow_udf("long")
-    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
-        return pa.array(_keys_of(contexts.to_numpy(), suffixes.to_numpy()))
+    def count(occurrences: Iterator[Columns]) -> Iterator[Sequence]:
+        index = pd.Index(ranked)
+
+        def packet(parts: np.ndarray, counts: np.ndarray) -> bytes:
+            ranks = index.get_indexer(parts) + 1
+            return pack(ranks, parts[ranks == 0], counts)
+
+        for keys, *parts in enlarged(occurrences):
+            order = np.argsort(keys)
+            starts = np.flatnonzero(run_starts(keys[order]))
+            firsts, counts = order[starts], np.diff(starts, append=len(keys))
+            pairs = np.stack([part[firsts] for part in parts])
+            numbers, members = by_bucket(keys[firsts], buckets)
+            packets = [packet(pairs[:, own].ravel(), counts[own]) for own in members]
+            yield numbers, pa.array(packets)
+
+    def spelt_out(packet: pa.Scalar) -> Columns:
+        parts, unranked, counts = unpack(packet.as_py())
+        has_rank = parts > 0
+        parts[has_rank] = ranked[parts[has_rank] - 1]
+        parts[~has_rank] = unranked
+        return *parts.reshape(2, -1), counts
 
     def add_up(bucket: pa.Table) -> pa.Table:
         names = ["context", "suffix", "count"]
-        rows = pa.table([pc.list_flatten(bucket[name]) for name in names], names)
+        rows = pa.table(end_to_end(map(spelt_out, bucket["packet"])), names)
         totals = rows.group_by(names[:2], use_threads=False).aggregate([("count", "sum")])
         totals = totals.rename_columns({"count_sum": "count"})
-        return totals.filter(pc.greater_equal(totals["count"], min_count))
+        totals = totals.filter(pc.greater_equal(totals["count"], min_count))
+        keys = _keys_of(totals["context"].to_numpy(), totals["suffix"].to_numpy())
+        return totals.append_column("key", pa.array(keys))
 
-    buckets = tokens // TOKENS_PER_BUCKET + 1
-    layout = "bucket long, context array<long>, suffix array<long>, count array<long>"
     contexts = level.select(F.col("key").alias("context"), F.col("count").alias("context_count"))
     suffixes = level.select(F.col("key").alias("suffix"), F.col("probability").alias("expected"))
     return (
-        gather(docs, partial(_count_extensions, tuple(sieves), buckets), layout)
+        gather(docs, partial(_extensions, tuple(sieves)), PACKET_LAYOUT, count)
         .groupBy("bucket")
-        .applyInArrow(add_up, "context long, suffix long, count long")
+        .applyInArrow(add_up, "context long, suffix long, count long, key long")
         .join(contexts, "context")
         .join(suffixes, "suffix")
-        .withColumn("key", key("context", "suffix"))
         .drop("suffix")
     )
 
 
-def _grow(extensions: DataFrame, price: float) -> tuple[DataFrame, DataFrame]:
+def _grow(extensions: DataFrame, price: float) -> DataFrame:
     """Test the contexts of some frequent extensions.
 
     A context's evidence is its count times the Kullback-Leibler divergence from what its suffix
@@ -262,9 +336,9 @@ def _grow(extensions: DataFrame, price: float) -> tuple[DataFrame, DataFrame]:
     and leaves the rest of the probability, its backoff, to its suffix.
 
     Returns:
-        The extensions with the ``probability`` of their last word, and the terms of a score. The
-        ``gain`` of a retained context is its backoff, which every next token pays. That of its
-        extensions is what then still lacks to their probability.
+        The extensions with the ``probability`` of their last word, and the retained contexts with
+        none. The ``gain`` of a retained context is its backoff, which every next token pays. That
+        of its extensions is what then still lacks to their probability, and others have none.
     """
     count, context_count, expected = F.col("count"), F.col("context_count"), F.col("expected")
     sums = extensions.groupBy("context", "context_count").agg(
@@ -285,16 +359,13 @@ def _grow(extensions: DataFrame, price: float) -> tuple[DataFrame, DataFrame]:
     )
     backed_off = F.col("backoff") * expected
     probability = (count - DISCOUNT) / context_count + backed_off
-    level = materialize(
-        extensions.join(retained.drop("context_count"), "context", "left").select(
-            "key",
-            "count",
-            F.coalesce(probability, expected).alias("probability"),
-            F.log10(probability / backed_off).alias("gain"),
-        )
+    level = extensions.join(retained.drop("context_count"), "context", "left").select(
+        "key",
+        "count",
+        F.coalesce(probability, expected).alias("probability"),
+        F.log10(probability / backed_off).alias("gain"),
     )
-    gains = level.select("key", "count", "gain").dropna()
-    return level, gains.union(retained.select("context", "context_count", F.log10("backoff")))
+    return level.union(retained.select("context", "context_count", F.lit(None), F.log10("backoff")))
 
 
 def _rare_counts(sequences: DataFrame, common: int) -> tuple[int, int]:
@@ -306,10 +377,14 @@ def _rare_counts(sequences: DataFrame, common: int) -> tuple[int, int]:
     return sizes[-1][0] if sizes else 0, sum(size for _, size in sizes)
 
 
-def _score(
-    common: pd.Index, terms: Sequence[np.ndarray], rare: _Sieve, depth: int, texts: pa.Array
-) -> list[np.ndarray | pa.Array]:
+def _terms_of(word_counts: np.ndarray, gains: np.ndarray) -> Columns:
+    """What each sequence adds to the sums of a text. One that is no word has a count of 0."""
+    return np.sign(word_counts), np.log10(word_counts + 1), gains
+
+
+def _score(model: Broadcast, depth: int, texts: pa.Array) -> list[np.ndarray | pa.Array]:
     """Per text: its tokens, the sums of its common sequences' terms, and the keys to be joined."""
+    common, terms, blocks = model.value
     walk = _Walk(texts)
     token_owners, waiting = walk.tokens.owners, []
     sums = [np.zeros(len(texts), values.dtype) for values in terms]
@@ -320,9 +395,70 @@ def _score(
         found = np.flatnonzero(positions >= 0)
         for total, values in zip(sums, terms, strict=True):
             np.add.at(total, owners[found], values[positions[found]])
-        may_be_rare = (positions < 0) & rare.passes(walk.keys)
+        missed = np.flatnonzero(positions < 0)
+        may_be_rare = missed[_Sieve(blocks).passes(walk.keys[missed])]
         waiting.append((owners[may_be_rare], walk.keys[may_be_rare]))
-    owners, keys = map(np.concatenate, zip(*waiting, strict=True))
-    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-    lists = pa.ListArray.from_arrays(offsets, keys[np.argsort(owners, kind="stable")])
-    return [walk.tokens.sizes, *sums, lists]
+    owners, keys = end_to_end(waiting)
+    ends = np.cumsum(np.bincount(owners, minlength=len(texts)))
+    lists = np.split(keys[np.argsort(owners, kind="stable")], ends[:-1])
+    return [walk.tokens.sizes, *sums, pa.array([own.tobytes() for own in lists])]
+
+
+def _rare_sums(texts: DataFrame, terms: DataFrame, buckets: int) -> DataFrame:
+    """Per ``row`` of the texts: the sums of the terms of its ``rare`` keys.
+
+    Each task holds the terms of one bucket, and takes the keys that ask for them a batch at a time.
+    With many buckets there is a partial sum for nearly every key, so those return in packets too.
+    """
+
+    def in_packets(hashes: np.ndarray, columns: Columns) -> pa.RecordBatch:
+        numbers, members = by_bucket(hashes, buckets)
+        packets = [pack(*(column[own] for column in columns)) for own in members]
+        return pa.record_batch([numbers, pa.array(packets)], ["bucket", "packet"])
+
+    def keys_of(batch: pa.RecordBatch) -> Columns:
+        keys = np.frombuffer(b"".join(batch["rare"].to_pylist()), np.int64)
+        sizes = pc.binary_length(batch["rare"]).to_numpy() // 8
+        return keys, np.repeat(batch["row"].to_numpy(), sizes)
+
+    def send(asks: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (keys_of(batch) if asks else [*map(np.array, batch.columns)] for batch in batches)
+        return (in_packets(columns[0], columns) for columns in enlarged(parts))
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows, index = (row for batch in batches for row in batch.to_pylist()), None
+        for asks, run in groupby(rows, itemgetter("asks")):
+            parts = (unpack(row["packet"]) for row in run)
+            if not asks:
+                keys, word_counts, gains = end_to_end(parts)
+                index, values = pd.Index(keys), _terms_of(word_counts, gains.view(np.float64))
+            elif index is not None:
+                for keys, owners in enlarged(parts):
+                    positions = index.get_indexer(keys)
+                    owners, positions = owners[positions >= 0], positions[positions >= 0]
+                    starts = np.flatnonzero(run_starts(owners))
+                    sums = (np.add.reduceat(column[positions], starts) for column in values)
+                    yield owners[starts], *sums
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (in_packets(scramble(sums[0]), sums) for sums in enlarged(partial_sums(batches)))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, known, *logs = end_to_end(map(unpack, bucket["packet"].to_pylist()))
+        sums = pa.table([owners, known, *(log.view(np.float64) for log in logs)], ["row", *_SUMS])
+        totals = sums.group_by("row", use_threads=False).aggregate([(n, "sum") for n in _SUMS])
+        return totals.rename_columns({f"{name}_sum": name for name in _SUMS})
+
+    offered, asked = (
+        side.mapInArrow(partial(send, asks), PACKET_LAYOUT).withColumn("asks", F.lit(asks))
+        for side, asks in ((terms, False), (texts, True))
+    )
+    return (
+        offered.union(asked)
+        .repartitionById(buckets, "bucket")
+        .sortWithinPartitions("asks")
+        .mapInArrow(look_up, PACKET_LAYOUT)
+        .groupBy("bucket")
+        .applyInArrow(add_up, f"row long, {_SUMS_LAYOUT}")
+        .withColumnsRenamed({name: f"rare_{name}" for name in _SUMS})
+    )

@@ -2,12 +2,14 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cropsky.llm import suffix_tree
+from cropsky.llm import packets, suffix_tree
 from cropsky.llm.suffix_tree import DISCOUNT, fit_suffix_tree, score_texts
+from cropsky.workspace import shared_folder
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, table
 
@@ -131,3 +133,23 @@ def test_counts_travel_in_buckets_and_no_score_depends_on_them(spark, training,
     plain = PlainTree(training, depth=3, min_count=5)
     expected = [(number, *plain.result(text)) for number, text in enumerate(texts)]
     assert_rows(score_texts(documents(spark, texts), tree), expected)
+
+
+def test_no_score_depends_on_ranks_batches_or_shares(spark, training, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SEQUENCES", 8)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_BUCKET", 150)
+    monkeypatch.setattr(packets, "ROWS_PER_BATCH", 20)
+    texts = [*phrases(random.Random(8), 100), *ODD_TEXTS]
+    rows = [*enumerate(texts), *[(None, texts[0]), (1, texts[2])] * 2]
+    tree = fit_suffix_tree(documents(spark, training))
+    scored = score_texts(table(spark, rows, "doc_id long, text string"), tree, 8)
+    plain = PlainTree(training, depth=3, min_count=5)
+    assert_rows(scored, [(number, *plain.result(text)) for number, text in rows])
+    assert len({Path(file).parent for file in scored.inputFiles()}) == suffix_tree.SCORING_SHARES
+
+
+def test_fitting_leaves_only_the_words_and_the_tree_on_disk(spark, training):
+    folder = Path(shared_folder(spark))
+    before = set(folder.rglob("_SUCCESS"))
+    assert fit_suffix_tree(documents(spark, training), depth=1).depth == 1
+    assert len(set(folder.rglob("_SUCCESS")) - before) == 2
